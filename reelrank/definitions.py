@@ -14,3 +14,9 @@ def _read(package: str, name: str) -> str:
 def definition(name: str, package: str = "plans") -> str:
     """A statement over the tables of a data folder, complete with the shared terms that it uses."""
     return f"{_read('plans', 'shared_terms')}\nSELECT * FROM (\n{_read(package, name)})"
+
+
+def defined_jobs(package: str) -> list[str]:
+    """The names of the jobs in ``package`` that have a definition."""
+    entries = (files("reelrank") / package / "sql").iterdir()
+    return sorted({entry.name.removesuffix(".sql") for entry in entries} - {"shared_terms"})

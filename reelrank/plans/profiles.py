@@ -38,11 +38,13 @@ def unseen_candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = data.movie_factors.selectExpr("id AS movie_id", "true AS scorable")
     listed = catalog.movie_ids(data.movies).join(vectors, "movie_id", "left")
     listed = materialize(listed.fillna(False, "scorable"))
+    # Rows without a movie stay, so that a user who has only such rows is counted too.
+    pairs = data.ratings.select(R.PAIR).dropna(subset="user_id").distinct()
     seen = (
-        skew_join(seen_pairs(data.ratings), listed, "movie_id", "left", costly=True)
+        skew_join(pairs, listed, "movie_id", "left", costly=True)
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("n_seen"),
+            F.count("movie_id").alias("n_seen"),
             F.count("scorable").alias("seen_listed"),
             F.count_if("scorable").alias("seen_scorable"),
         )
