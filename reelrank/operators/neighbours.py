@@ -56,7 +56,9 @@ def nearest_neighbours(
     queries = materialize(queries.withColumn("cell", own_cell))
     at_home = materialize(_search_cells(queries, corpus, goal))
 
-    kth = at_home.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+    # A crowded cell is searched in several tiles, each with a k-th best of its own.
+    kth = at_home.where(F.col("rank") == k).groupBy(F.col("query_id").alias("id"))
+    kth = kth.agg(F.max("score").alias("score"))
     floor = F.coalesce("score", F.lit(-1.0)) - _TIE_TOLERANCE
     radius = reach * F.sqrt(2 - 2 * floor)
     others = F.array_except(cells_near("features", radius), F.array("cell"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.operators.skew import find_hot_keys
 from reelrank.sources.scratch import materialize
 
@@ -85,21 +86,21 @@ def _throughout(window):
 def _running_total_in_ranges(
     rows: DataFrame, amount: str, order: Sequence[Column | str], per: list[str]
 ) -> DataFrame:
-    piece = F.struct(F.spark_partition_id().alias("range"), *per)
-    # Range bounds come from a sample, so the pieces are stored to keep them the same for both uses.
-    pieces = materialize(rows.repartitionByRange(*per, *order).withColumn("_piece", piece))
-    across = Window.partitionBy(*[f"_piece.{key}" for key in per]).orderBy("_piece.range")
+    ranges = limits.shuffle_partitions(rows)
+    labels = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *per)}
+    # Range bounds come from a sample, so the ranges are stored to keep them the same for both uses.
+    pieces = materialize(rows.repartitionByRange(ranges, *per, *order).withColumns(labels))
+    across = Window.partitionBy("_group").orderBy("_range")
     offsets = (
-        pieces.groupBy("_piece")
+        pieces.groupBy(*labels)
         .agg(F.sum(amount).alias("_sum"))
         .select(
-            "_piece",
+            *labels,
             (F.sum("_sum").over(_so_far(across)) - F.col("_sum")).alias("_before"),
             F.sum("_sum").over(_throughout(across)).alias("total"),
         )
     )
-    within = F.sum(amount).over(_so_far(Window.partitionBy("_piece").orderBy(*order)))
     # There is one offset per range and hot key: at most three per shuffle partition.
-    return pieces.join(F.broadcast(offsets), "_piece").select(
-        *rows.columns, (F.col("_before") + within).alias("running"), "total"
-    )
+    placed = pieces.repartitionById(ranges, "_range").join(F.broadcast(offsets), list(labels))
+    within = F.sum(amount).over(_so_far(Window.partitionBy(*labels).orderBy(*order)))
+    return placed.select(*rows.columns, (F.col("_before") + within).alias("running"), "total")

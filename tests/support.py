@@ -54,7 +54,9 @@ def add_file(folder, name: str, rows: list[tuple]) -> None:
     table_folder = Path(folder) / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(as_table(name, rows), table_folder / f"part-{number}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(as_table(name, rows), table_folder / "_arriving")
+    (table_folder / "_arriving").rename(table_folder / f"part-{number}.parquet")
 
 
 def write_tables(folder, **tables: list[tuple]) -> str:
@@ -73,10 +75,6 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def read_frame(data_dir: str, name: str) -> pd.DataFrame:
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas(types_mapper=pd.ArrowDtype)
-
-
 def valid_ratings(data_dir: str) -> pd.DataFrame:
     statement = """SELECT user_id, movie_id, rating, ts FROM ratings
         WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5"""
