@@ -1,5 +1,6 @@
 """Random draws that depend on a row's values and not on where the row is stored."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ def uniform(columns: Sequence[str], purpose: str, seed: int = DEFAULT_SEED) -> C
     Draws for different purposes are independent. With one shared draw, a 5% sample would lie
     wholly inside an 80% training split.
     """
-    # The hash skips nulls, so the flags are what tells (null, 7) from (7, null).
-    null_flags = [F.col(column).isNull() for column in columns]
-    bits = F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns, *null_flags)
+    salt = zlib.crc32(f"{purpose}:{seed}".encode())
+    # The hash skips nulls, so this mask is what tells (null, 7) from (7, null).
+    nulls = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(columns))
+    bits = F.xxhash64(F.lit(salt), *columns, nulls)
     return F.shiftrightunsigned(bits, 11) / float(1 << 53)

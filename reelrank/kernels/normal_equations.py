@@ -6,6 +6,9 @@ number of tasks can share the observations of one id.
 """
 
 import numpy as np
+import pyarrow as pa
+
+from reelrank.kernels.arrays import to_lists
 
 _ENTRIES_PER_SOLVE = 1 << 22
 
@@ -36,7 +39,7 @@ def sum_observations(owners, n_owners: int, vectors, partners, weights, targets)
     return sums
 
 
-def solve_sums(sums: np.ndarray, rank: int, reg: float, background=0.0):
+def solve_sums(ids, sums: np.ndarray, rank: int, reg: float, background=0.0) -> pa.RecordBatch:
     """The best vector for each row of sums, and how much squared error that vector removes.
 
     The penalty is ``reg`` times the total weight. ``background`` is added to every upper triangle.
@@ -52,4 +55,6 @@ def solve_sums(sums: np.ndarray, rank: int, reg: float, background=0.0):
         matrices = (triangles[part] + background + penalties[part, None] * (i == j))[:, unfold]
         vectors[part] = np.linalg.solve(matrices, moments[part, :, None])[:, :, 0]
     explained = (vectors * (moments + penalties[:, None] * vectors)).sum(axis=1)
-    return vectors, explained
+    return pa.record_batch(
+        {"id": ids, "features": to_lists(vectors), "weight": sums[:, 0], "explained": explained}
+    )

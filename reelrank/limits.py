@@ -28,6 +28,9 @@ TILE_VECTORS = Limit("spark.reelrank.tileVectors", 32_768)
 # Vectors in one cell of the nearest-neighbour index.
 CELL_VECTORS = Limit("spark.reelrank.cellVectors", 4_096)
 
+# Up to this many pairs of vectors, an exact search is faster than preparing an approximate one.
+EXACT_PAIRS = Limit("spark.reelrank.exactPairs", 2_000_000_000)
+
 # A key with fewer rows than this is never worth splitting over several tasks.
 HOT_KEY_ROWS = Limit("spark.reelrank.hotKeyRows", 50_000)
 
@@ -40,6 +43,9 @@ SUMS_IN_MEMORY = Limit("spark.reelrank.sumsInMemory", 16_000_000)
 # Likes in one tile of the co-occurrence count.
 TILE_LIKES = Limit("spark.reelrank.tileLikes", 8_000_000)
 
+# Edges that one task may connect, once a graph has been contracted that far.
+EDGES_IN_MEMORY = Limit("spark.reelrank.edgesInMemory", 100_000)
+
 
 def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

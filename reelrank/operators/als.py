@@ -10,14 +10,15 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.functions.draws import DEFAULT_SEED, uniform
 from reelrank.functions.ratings import PAIR, has_ids
+from reelrank.kernels.sweep import Objective
 from reelrank.model import FactorModel, in_single_precision, new_metadata
-from reelrank.operators.alternation import Objective, alternation
+from reelrank.operators.alternation import alternation
 from reelrank.operators.history import ends_of
 from reelrank.operators.least_squares import DEFAULT_REG, as_observations, with_counts
 from reelrank.operators.ranking import compact_code
@@ -129,8 +130,8 @@ def _fit_across_tasks(
     movies = movie_ids.select("id", F.array(F.lit(1.0), *noise).alias("features"))
     with alternation(observations, n_movies, objective) as steps:
         for _ in range(settings.iterations):
-            movies = materialize(steps.next_movies(movies))
-        movies = in_single_precision(with_counts(movies, unit))
+            movies = steps.next_movies(movies)
+        movies = materialize(in_single_precision(with_counts(movies, unit)))
         return materialize(in_single_precision(with_counts(steps.users(movies), unit))), movies
 
 
@@ -165,10 +166,10 @@ def continue_als(
     with alternation(observations, n_movies, Objective(settings.rank, settings.reg)) as steps:
         for iteration in range(finished + 1, settings.iterations + 1):
             solved = steps.next_movies(movies).withColumn("iteration", F.lit(iteration))
-            movies = progress.append(solved)
+            fit = Observation()
+            movies = progress.append(solved.observe(fit, F.sum("explained").alias("explained")))
             if n_ratings:
-                error = squares - movies.agg(F.sum("explained")).first()[0]
-                rmse = math.sqrt(max(error, 0.0) / n_ratings)
+                rmse = math.sqrt(max(squares - fit.get["explained"], 0.0) / n_ratings)
                 log.info("Iteration %d: training RMSE %.6f", iteration, rmse)
         users = materialize(with_counts(steps.users(movies_after(settings.iterations - 1))))
     return _trained_model(users, with_counts(movies_after(settings.iterations)), settings)

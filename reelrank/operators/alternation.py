@@ -6,33 +6,19 @@ are merged first, and each movie's normal equations are summed across tasks.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import limits
-from reelrank.functions.vectors import entrywise
-from reelrank.kernels.arrays import to_lists, to_matrix, unnest
-from reelrank.kernels.normal_equations import solve_sums, sum_observations, sums_width
+from reelrank.kernels.normal_equations import sums_width
+from reelrank.kernels.sweep import Objective, Sweep
 from reelrank.operators import least_squares
 from reelrank.sources.scratch import cached, materialize
 
 
-@dataclass(frozen=True)
-class Objective:
-    """With ``implicit``, every pair of a user and a movie also counts once as a rating of zero."""
-
-    rank: int
-    reg: float
-    implicit: bool = False
-
-    def background(self, fixed: DataFrame):
-        return least_squares.gram_triangle(fixed, self.rank) if self.implicit else 0.0
-
-
 class JoinedSteps:
     """For any catalog: every half-step joins the pairs with the other side's vectors."""
 
@@ -41,17 +27,17 @@ class JoinedSteps:
         self._objective = objective
 
     def _fit(self, key: str, fixed: DataFrame) -> DataFrame:
-        goal = self._objective
-        background = goal.background(fixed)
-        return least_squares.fit_side(self._pairs, key, fixed, goal.rank, goal.reg, background)
+        rank, reg, implicit = self._objective
+        background = least_squares.gram_triangle(fixed, rank) if implicit else 0.0
+        return least_squares.fit_side(self._pairs, key, fixed, rank, reg, background)
 
     def users(self, movies: DataFrame) -> DataFrame:
         """The best user vectors for ``movies``."""
         return self._fit("user_id", movies)
 
     def next_movies(self, movies: DataFrame) -> DataFrame:
-        """The best movie vectors for ``users(movies)``."""
-        return self._fit("movie_id", materialize(self.users(movies)))
+        """The best movie vectors for ``users(movies)``, free of the lineage of ``movies``."""
+        return materialize(self._fit("movie_id", materialize(self.users(movies))))
 
 
 class BroadcastSteps:
@@ -65,54 +51,34 @@ class BroadcastSteps:
         self._histories = histories
         self._objective = objective
 
-    def _user_solver(self, movies: DataFrame):
+    def _share(self, movies: DataFrame) -> Broadcast:
         table = movies.select("id", "features").toArrow().sort_by("id")
-        shared = movies.sparkSession.sparkContext.broadcast(
-            (np.asarray(table["id"]), to_matrix(table["features"]))
-        )
-        rank, reg = self._objective.rank, self._objective.reg
-        background = self._objective.background(movies)
-
-        def solve_users(batch: pa.RecordBatch):
-            movie_ids, movie_vectors = shared.value
-            users, entries = unnest(batch["history"])
-            rated, *values = map(np.asarray, entries.flatten())
-            rated = np.searchsorted(movie_ids, rated)
-            sums = sum_observations(users, len(batch), movie_vectors, rated, *values)
-            return (users, rated, values), sums[:, 0], *solve_sums(sums, rank, reg, background)
-
-        return shared, solve_users
+        return movies.sparkSession.sparkContext.broadcast(table)
 
     def users(self, movies: DataFrame) -> DataFrame:
-        _, solve_users = self._user_solver(movies)
-        names = least_squares.SOLUTION_COLUMNS
+        shared, objective = self._share(movies), self._objective
 
-        def solve_partition(batches):
-            for batch in batches:
-                _, weights, vectors, explained = solve_users(batch)
-                columns = [batch["user_id"], to_lists(vectors), weights, explained]
-                yield pa.record_batch(columns, names)
+        def solve_users(batches):
+            sweep = Sweep(shared.value, objective)
+            return map(sweep.solve_users, batches)
 
-        return self._histories.mapInArrow(solve_partition, least_squares.SOLUTION_SCHEMA)
+        return self._histories.mapInArrow(solve_users, least_squares.SOLUTIONS)
 
     def next_movies(self, movies: DataFrame) -> DataFrame:
-        goal = self._objective
-        shared, solve_users = self._user_solver(movies)
-        width = sums_width(goal.rank)
-
-        def sum_partition(batches):
-            movie_ids = shared.value[0]
-            sums = np.zeros((len(movie_ids), width))
-            for batch in batches:
-                (users, rated, values), _, vectors, _ = solve_users(batch)
-                sums += sum_observations(rated, len(movie_ids), vectors, users, *values)
-            touched = sums[:, 0] > 0
-            yield pa.record_batch([movie_ids[touched], to_lists(sums[touched])], ["id", "sums"])
-
-        shares = self._histories.mapInArrow(sum_partition, "id bigint, sums array<double>")
-        sums = shares.groupBy("id").agg(entrywise("sum", "sums", width).alias("sums"))
-        background = goal.background(self.users(movies)) if goal.implicit else 0.0
-        return least_squares.solve(sums, goal.rank, goal.reg, background)
+        shared, objective = self._share(movies), self._objective
+        n_blocks = limits.shuffle_partitions(movies)
+
+        def sum_shares(batches):
+            yield Sweep(shared.value, objective).movie_shares(batches, n_blocks)
+
+        def solve_block(
+            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            yield Sweep(shared.value, objective).solve_movies(batches, key[0].as_py(), n_blocks)
+
+        shares = self._histories.mapInArrow(sum_shares, "block int, sums binary")
+        blocks = shares.repartitionById(n_blocks, "block").groupBy("block")
+        return blocks.applyInArrow(solve_block, least_squares.SOLUTIONS)
 
 
 @contextmanager

@@ -25,7 +25,7 @@ def genre_sets(movies: DataFrame) -> DataFrame:
 
 def listed_vectors(vectors: DataFrame, movies: DataFrame) -> DataFrame:
     """The movie vectors whose id is in the catalog: all that can be recommended."""
-    return vectors.join(movie_ids(movies).toDF("id"), "id", "left_semi")
+    return vectors.join(movies.selectExpr("movie_id AS id"), "id", "left_semi")
 
 
 def attach_titles(

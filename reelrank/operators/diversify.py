@@ -1,20 +1,17 @@
 """Lists that trade predicted rating against sameness of genres (maximal marginal relevance)."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import COMPARISON_SCALE, comparable
+from reelrank.kernels.greedy import pick_diverse
 from reelrank.model import FactorModel
 from reelrank.operators.catalog import genre_sets
+from reelrank.operators.ranking import top_k
 from reelrank.operators.recommend import LIST_LENGTH, best_unseen
 from reelrank.operators.skew import skew_join
 
 
-def _overlap(left: Column, right: Column) -> Column:
-    shared = F.size(F.array_intersect(left, right))
-    return shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))
-
-
 def diverse_unseen(
     model: FactorModel,
     ratings: DataFrame,
@@ -30,17 +27,18 @@ def diverse_unseen(
     further than that below the k-th best can win. Only the others are looked at, which is exact.
     """
     contenders = best_unseen(model, ratings, movies, users, k, penalty + 2 / COMPARISON_SCALE)
-    state = skew_join(contenders, genre_sets(movies), "movie_id", costly=True).withColumns(
-        {"rank": F.lit(None).cast("int"), "gain": F.col("score")}
+    described = skew_join(contenders, genre_sets(movies), "movie_id", costly=True)
+    # Movies of equal genres are picked in the order of their scores, so k of each kind are enough.
+    # That bounds a user's contenders even if all their scores tie.
+    described = described.withColumn("kind", F.array_join("genre_set", "|"))
+    order = [comparable(F.col("score")).desc(), "movie_id"]
+    entries = F.sort_array(F.collect_list(F.struct("movie_id", "score", "genre_set")))
+    per_user = top_k(described, k, order, ["user_id", "kind"]).groupBy("user_id")
+
+    def pick_partition(batches):
+        for batch in batches:
+            yield from pick_diverse(batch, k, penalty)
+
+    return per_user.agg(entries.alias("contenders")).mapInArrow(
+        pick_partition, "user_id bigint, rank int, movie_id bigint, score double, gain double"
     )
-    free = F.col("rank").isNull()
-    bid = F.struct((-comparable(F.col("gain")) + 0.0).alias("loss"), "movie_id", "genre_set")
-    winner = F.min(F.when(free, bid)).over(Window.partitionBy("user_id"))
-    won = F.col("movie_id") == F.col("winner.movie_id")
-    lowered = F.col("score") - penalty * _overlap(F.col("genre_set"), F.col("winner.genre_set"))
-    gain = F.when(free & ~won, F.least("gain", lowered)).otherwise(F.col("gain"))
-    # All picks share one shuffle, since their windows have the same partitioning.
-    for pick in range(1, k + 1):
-        rank = F.when(won, pick).otherwise(F.col("rank"))
-        state = state.withColumn("winner", winner).withColumns({"rank": rank, "gain": gain})
-    return state.where(~free).select("user_id", "rank", "movie_id", "score", "gain")

@@ -5,7 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions.ratings import PAIR, is_valid
+from reelrank.kernels.union_find import find_roots
 from reelrank.model import both_sides
 from reelrank.operators.history import ends_of
 from reelrank.operators.skew import skew_join
@@ -49,8 +51,7 @@ def components(ratings: DataFrame) -> DataFrame:
     edges = skew_join(links, anchors, "user_id").selectExpr("node AS a", "movie_id AS b")
     movies = links.selectExpr("movie_id AS id", "movie_id AS node").distinct()
     members = both_sides(anchors.withColumnRenamed("user_id", "id"), movies)
-    roots = _contract(edges)
-    members = materialize(_follow(members, "node", roots) if roots is not None else members)
+    members = materialize(_follow(members, "node", _contract(edges)))
 
     is_movie = F.col("side") == "movie"
     summary = members.groupBy("node").agg(
@@ -67,8 +68,8 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
 
 
-def _contract(edges: DataFrame) -> DataFrame | None:
-    """Map the nodes of the edges ``a, b`` to one root per component; None if nothing is linked.
+def _contract(edges: DataFrame) -> DataFrame:
+    """Map the nodes of the edges ``a, b`` to one root per component.
 
     In each pass every node moves to whichever of itself and its neighbours draws the lowest number.
     That removes a constant share of the nodes, so even a long chain takes only a logarithmic number
@@ -78,7 +79,7 @@ def _contract(edges: DataFrame) -> DataFrame | None:
     for number in count():
         ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = materialize(ordered.where("a != b").distinct())
-        if edges.isEmpty():
+        if edges.count() <= limits.EDGES_IN_MEMORY.of(edges):
             break
         draws = [F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("node")) for end in "ab"]
         offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("to"))
@@ -86,7 +87,7 @@ def _contract(edges: DataFrame) -> DataFrame | None:
         passes.append(moves)
         edges = _follow(_follow(edges, "a", moves), "b", moves)
 
-    roots = None
+    roots = materialize(edges.coalesce(1).mapInArrow(find_roots, "node bigint, target bigint"))
     for moves in reversed(passes):
-        roots = moves if roots is None else materialize(_follow(moves, "target", roots))
+        roots = materialize(_follow(moves, "target", roots))
     return roots

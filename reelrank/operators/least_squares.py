@@ -5,13 +5,12 @@ meet in one task. Python only solves the resulting small systems.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.functions.ratings import PAIR, is_valid
-from reelrank.kernels.arrays import to_lists, to_matrix
+from reelrank.kernels.arrays import to_matrix
 from reelrank.kernels.normal_equations import solve_sums
 from reelrank.model import FactorModel
 from reelrank.operators.skew import gather, skew_join
@@ -19,8 +18,7 @@ from reelrank.sources.scratch import materialize
 
 DEFAULT_REG = 0.01
 
-SOLUTION_COLUMNS = ["id", "features", "weight", "explained"]
-SOLUTION_SCHEMA = "id bigint, features array<double>, weight double, explained double"
+SOLUTIONS = "id bigint, features array<double>, weight double, explained double"
 
 
 def as_observations(ratings: DataFrame) -> DataFrame:
@@ -61,15 +59,12 @@ def solve(sums: DataFrame, rank: int, reg: float, background=0.0) -> DataFrame:
 
     ``explained`` is the squared error that the vector removes, compared with predicting zero.
     """
-    names = SOLUTION_COLUMNS
 
     def solve_partition(batches):
         for batch in batches:
-            rows = to_matrix(batch["sums"])
-            vectors, explained = solve_sums(rows, rank, reg, background)
-            yield pa.record_batch([batch["id"], to_lists(vectors), rows[:, 0], explained], names)
+            yield solve_sums(batch["id"], to_matrix(batch["sums"]), rank, reg, background)
 
-    return sums.select("id", "sums").mapInArrow(solve_partition, SOLUTION_SCHEMA)
+    return sums.select("id", "sums").mapInArrow(solve_partition, SOLUTIONS)
 
 
 def fit_side(

@@ -21,11 +21,6 @@ _DECIMAL = r"[0-9]++(?:\.[0-9]++)?+"
 _FIELD = '(?:"[^"]*+")++|[^,"]*+'
 
 
-def _number(field: Column, pattern: str, data_type: str) -> Column:
-    """The number in a field that matches ``pattern``, bare or quoted; else null."""
-    return F.regexp_extract(field, rf'\A("?)({pattern})\1\z', 2).try_cast(data_type)
-
-
 def _text(field: Column) -> Column:
     """A well-formed field with its quoting undone; null if that leaves nothing."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
@@ -35,27 +30,41 @@ def _text(field: Column) -> Column:
 def _judge(parsed: DataFrame, header: Sequence[str], fault: Column) -> DataFrame:
     skipped = F.coalesce("line", F.lit("")).isin("", ",".join(header))
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    return parsed.withColumn("reason", F.when(~skipped, fault)).withColumn("status", status)
+    judged = parsed.withColumn("reason", F.when(~skipped, fault))
+    # Spark would copy all the parsing into every filter on a plain column, but not on an exploded.
+    return judged.withColumn("status", F.explode(F.array(status)))
+
+
+def _record(patterns: Sequence[str]) -> str:
+    """A pattern for the start of a line with these fields, each bare or quoted."""
+    return r"\A" + ",".join(f'(?:"{pattern}"|{pattern})' for pattern in patterns)
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Read ``line`` as ``user_id, movie_id, rating, ts``; only the time may be empty."""
+    line, patterns = F.col("line"), [_INTEGER, _INTEGER, _DECIMAL, "[0-9]*+"]
+    # One match settles a good line. Only the others are examined field by field, for the reason.
+    fields = F.when(line.rlike(_record(patterns) + r"\z"), F.split(F.replace(line, F.lit('"')), ","))
     user, movie, rating, ts = (F.get("fields", position) for position in range(4))
-    parsed = lines.withColumn("fields", F.split("line", ",", 5)).withColumns(
+    parsed = lines.withColumn("fields", fields).withColumns(
         {
-            "user_id": _number(user, _INTEGER, "long"),
-            "movie_id": _number(movie, _INTEGER, "long"),
-            "rating": _number(rating, _DECIMAL, "double"),
-            "ts": _number(ts, _INTEGER, "long"),
+            "user_id": user.try_cast("long"),
+            "movie_id": movie.try_cast("long"),
+            "rating": rating.try_cast("double"),
+            "ts": F.when(ts != "", ts.try_cast("long")),
         }
     )
-    fault = (
-        F.when(F.size("fields") != 4, "wrong_field_count")
-        .when(F.col("user_id").isNull(), "bad_user_id")
-        .when(F.col("movie_id").isNull(), "bad_movie_id")
-        .when(~in_scale(), "bad_rating")
-        .when(F.col("ts").isNull() & ~ts.isin("", '""'), "bad_timestamp")
-    )
+    out_of_range = {
+        "bad_user_id": F.col("user_id").isNull(),
+        "bad_movie_id": F.col("movie_id").isNull(),
+        "bad_rating": ~in_scale(),
+        "bad_timestamp": F.col("ts").isNull() & (ts != ""),
+    }
+    malformed = F.col("fields").isNull()
+    fault = F.when(malformed & (F.size(F.split(line, ",", 5)) != 4), "wrong_field_count")
+    for count, (reason, unusable) in enumerate(out_of_range.items(), 1):
+        misspelled = ~line.rlike(_record(patterns[:count]) + r"(?:,|\z)")
+        fault = fault.when(F.when(malformed, misspelled).otherwise(unusable), reason)
     return _judge(parsed, RATINGS_HEADER, fault).drop("fields")
 
 
@@ -64,12 +73,9 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     record = rf"\A({_FIELD}),({_FIELD}),({_FIELD})\z"
     well_quoted = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
     movie, title, genres = (F.regexp_extract("line", record, group) for group in (1, 2, 3))
+    digits = F.regexp_extract(movie, rf'\A"?({_INTEGER})"?\z', 1)
     parsed = lines.withColumns(
-        {
-            "movie_id": _number(movie, _INTEGER, "long"),
-            "title": _text(title),
-            "genres": _text(genres),
-        }
+        {"movie_id": digits.try_cast("long"), "title": _text(title), "genres": _text(genres)}
     )
     fault = (
         F.when(F.col("movie_id").isNotNull(), None)

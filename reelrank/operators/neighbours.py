@@ -43,10 +43,10 @@ def nearest_neighbours(
     """
     goal = Goal(k, cosine=True)
     queries = queries.where(has_direction("features")).withColumn("barred", F.array("id"))
-    # Of any number of equal vectors, only the k + 1 with the lowest ids can be in a list.
-    corpus = top_k(corpus.where(has_direction("features")), k + 1, ["id"], ["features"])
+    corpus = _without_spare_copies(corpus.where(has_direction("features")), k + 1)
     corpus_size = corpus.count()
-    if corpus_size <= limits.BROADCAST_VECTORS.of(corpus) * reach**2:
+    worth_approximating = reach < 1 and queries.count() * corpus_size > limits.EXACT_PAIRS.of(corpus)
+    if corpus_size <= limits.BROADCAST_VECTORS.of(corpus) and not worth_approximating:
         spread = queries.repartition(limits.shuffle_partitions(queries), "id")
         return search.search_broadcast(spread, corpus, goal).drop("shelf")
 
@@ -70,6 +70,13 @@ def nearest_neighbours(
     return search.merge_matches(at_home.unionByName(elsewhere), goal).drop("shelf")
 
 
+def _without_spare_copies(corpus: DataFrame, needed: int) -> DataFrame:
+    """Of any number of equal vectors, only the first few by id can ever be in a list."""
+    # The hash comes first because it is much faster to sort by than an array.
+    hashed = corpus.withColumn("hash", F.xxhash64("features"))
+    return top_k(hashed, needed, ["id"], ["hash", "features"]).select("id", "features")
+
+
 def _fit_index(corpus: DataFrame, corpus_size: int):
     """A column function of a vector and a radius: its own cell, then the others within reach."""
     cells = corpus_size / limits.CELL_VECTORS.of(corpus)

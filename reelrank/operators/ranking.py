@@ -26,14 +26,11 @@ def top_k(
 
 
 def nest_lists(ranked: DataFrame, users: DataFrame) -> DataFrame:
-    """One row for each of the distinct ``users``, with their ranked movies as an array."""
-    entries = F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score")))
-    lists = ranked.groupBy("user_id").agg(
-        F.transform(entries, lambda entry: entry.dropFields("rank")).alias("recommendations")
-    )
-    return users.join(lists, "user_id", "left").withColumn(
-        "recommendations", F.coalesce("recommendations", F.array())
-    )
+    """One row for each of the ``users``, with their ranked movies as an array, maybe empty."""
+    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", "movie_id", "score"))
+    entries = F.transform(F.sort_array(F.collect_list(entry)), lambda one: one.dropFields("rank"))
+    everyone = ranked.unionByName(users, allowMissingColumns=True)
+    return everyone.groupBy("user_id").agg(entries.alias("recommendations"))
 
 
 def flatten_lists(lists: DataFrame) -> DataFrame:

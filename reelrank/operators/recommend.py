@@ -7,6 +7,7 @@ unknown ids in it do no harm. Ranks count from 1 by score; ties go to the lower
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions.draws import uniform
 from reelrank.model import FactorModel
 from reelrank.operators import catalog
@@ -117,6 +118,8 @@ def _shortlist(
     another user's places the shortlist misses. The panel grows until that share is low enough.
     """
     n_users = model.users.count()
+    if n_users * model.movies.count() <= limits.EXACT_PAIRS.of(ratings):
+        return None
     while 4 * panel_size <= n_users:
         panel = known_users(model).where(uniform(["user_id"], "panel") < panel_size / n_users)
         lists = best_unseen(model, ratings, movies, materialize(panel), k)

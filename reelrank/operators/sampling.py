@@ -20,7 +20,7 @@ def is_drawn(share: float, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """True for ``share`` of the rows. For one purpose, a larger share contains the smaller ones."""
     if not 0 <= share <= 1:
         raise ValueError(f"A share must be from 0 to 1, not {share}")
-    return uniform(RATING_COLUMNS, purpose, seed) < share
+    return F.lit(True) if share == 1 else uniform(RATING_COLUMNS, purpose, seed) < share
 
 
 def in_sample(fraction: float = QUICK_SAMPLE, seed: int = DEFAULT_SEED) -> Column:

@@ -32,7 +32,7 @@ def ranking_metrics(
     lists = best_unseen(data.model, pairs.where("NOT relevant"), data.movies, relevant, k)
 
     per_user = (
-        relevant.join(lists, PAIR, "left")
+        relevant.join(lists.hint("shuffle_hash"), PAIR, "left")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_relevant"),

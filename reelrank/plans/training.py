@@ -69,25 +69,43 @@ def train_and_save(
     train = sampled & in_training(train_share, settings.seed)
     model = train_als(ratings.where(train), settings)
     model_store.save_model(model, model_dir)
-
-    parts = ratings.withColumns({"train": train, "test": sampled & ~train})
-    train, test = F.col("train"), F.col("test")
-    scored = test & F.col("score").isNotNull()
-    train_stars, test_stars = F.when(train, F.col("rating")), F.when(scored, F.col("rating"))
-    shift = F.avg(test_stars) - F.avg(train_stars)
-    report = score_pairs(model, parts, keep_cold=True).agg(
-        F.count_if(is_valid()).alias("n_valid"),
-        F.count_if(~is_valid()).alias("n_invalid"),
-        F.count_if(train | test).alias("n_sample"),
-        F.count_if(train).alias("n_train"),
-        F.count_if(test).alias("n_test"),
-        F.count_if(scored).alias("n_scored"),
-        F.count_if(test & ~scored).alias("n_dropped"),
-        _rmse_where(train).alias("train_rmse"),
-        _rmse_where(test).alias("test_rmse"),
-        F.sqrt(F.var_pop(test_stars) + shift * shift).alias("baseline_rmse"),
+    part = F.when(train, "train").when(sampled, "test").when(is_valid(), "unused")
+    return ModelRun(model, _report(model, ratings.withColumn("part", part.otherwise("invalid"))))
+
+
+def _report(model: FactorModel, parts: DataFrame) -> DataFrame:
+    groups = (
+        score_pairs(model, parts, keep_cold=True)
+        .groupBy("part", F.col("score").isNotNull().alias("scored"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("rating").alias("mean"),
+            F.var_pop("rating").alias("variance"),
+            rmse(error()).alias("rmse"),
+        )
+    )
+    invalid, train, test = (F.col("part") == name for name in ("invalid", "train", "test"))
+    scored = test & F.col("scored")
+
+    def size(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0))
+
+    def figure(name: str, which: Column) -> Column:
+        return F.max(F.when(which, F.col(name)))
+
+    shift = figure("mean", scored) - figure("mean", train)
+    return groups.agg(
+        size(~invalid).alias("n_valid"),
+        size(invalid).alias("n_invalid"),
+        size(train | test).alias("n_sample"),
+        size(train).alias("n_train"),
+        size(test).alias("n_test"),
+        size(scored).alias("n_scored"),
+        size(test & ~scored).alias("n_dropped"),
+        figure("rmse", train).alias("train_rmse"),
+        figure("rmse", scored).alias("test_rmse"),
+        F.sqrt(figure("variance", scored) + shift * shift).alias("baseline_rmse"),
     )
-    return ModelRun(model, report)
 
 
 def load_or_train(

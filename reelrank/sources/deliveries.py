@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 from reelrank.sources.dataset import batch_bytes
 
 _LINE_SCHEMA = "line string"
+_PIECES_PREFIX = "file_name="
 
 
-def _delivery_name() -> Column:
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _unescape(text: Column) -> Column:
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
 
-    path = unescape(F.col("_metadata.file_path"))
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    prefix = "file_name="
-    in_pieces = unescape(F.substr(folder, F.lit(len(prefix) + 1)))
-    whole = F.substring_index(path, "/", -1)
-    return F.when(folder.startswith(prefix), in_pieces).otherwise(whole).alias("file_name")
+
+def _with_file_name(files: DataFrame, *columns: Column | str) -> DataFrame:
+    tail = F.col("tail")
+    folder_value = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PIECES_PREFIX) + 1))
+    # A path is escaped as a URL, and the value in a folder's name was escaped once before that.
+    in_pieces, whole = _unescape(_unescape(folder_value)), _unescape(F.substring_index(tail, "/", -1))
+    name = F.when(tail.startswith(_PIECES_PREFIX), in_pieces).otherwise(whole)
+    located = files.select(F.substring_index("_metadata.file_path", "/", -2).alias("tail"), *columns)
+    return located.select(name.alias("file_name"), *located.columns[1:])
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,13 +39,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return files.select(_delivery_name(), position.alias("line_no"), "line")
+    return _with_file_name(files, position.alias("line_no"), "line")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they land in ``folder``, as ``file_name, line``."""
     reader = spark.readStream.schema(_LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return reader.text(folder, recursiveFileLookup=True).select(_delivery_name(), "line")
+    return _with_file_name(reader.text(folder, recursiveFileLookup=True), "line")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

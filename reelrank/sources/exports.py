@@ -3,7 +3,7 @@
 Files from outside, whose lines cannot be trusted, go through ``deliveries`` instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.sources import schemas
@@ -12,6 +12,9 @@ from reelrank.sources import schemas
 RATINGS_HEADER = ("userId", "movieId", "rating", "timestamp")
 MOVIES_HEADER = ("movieId", "title", "genres")
 
+_RATINGS_FILE = "userId bigint, movieId bigint, rating double, timestamp bigint"
+_MOVIES_FILE = "movieId bigint, title string, genres string"
+
 # Quotes are doubled and spaces are data. Spark's defaults would escape with a backslash and trim.
 _DIALECT = {
     "header": True,
@@ -48,21 +51,23 @@ def as_movies(
     )
 
 
-def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read a ratings export. ``infer`` finds the columns by name, at the cost of one more pass."""
-    reader = spark.read.options(**_DIALECT)
+def _read(reader: DataFrameReader, path: str, schema: str, infer: bool) -> DataFrame:
     if infer:
-        return as_ratings(reader.csv(path, inferSchema=True))
-    return reader.schema(schemas.RATINGS).csv(path)
+        return reader.csv(path, inferSchema=True)
+    # A file whose header differs from the schema fails, rather than being read by position.
+    return reader.csv(path, schema, enforceSchema=False)
+
+
+def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Read a ratings export. ``infer`` takes the columns in any order, but costs one more pass."""
+    return as_ratings(_read(spark.read.options(**_DIALECT), path, _RATINGS_FILE, infer))
 
 
 def read_movies(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read a catalog export. ``infer`` finds the columns by name, at the cost of one more pass."""
+    """Read a catalog export. ``infer`` takes the columns in any order, but costs one more pass."""
     # Under Spark's default null marker, a quoted empty title would be read as null too.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0null")
-    if infer:
-        return as_movies(reader.csv(path, inferSchema=True))
-    return reader.schema(schemas.MOVIES).csv(path)
+    return as_movies(_read(reader, path, _MOVIES_FILE, infer))
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:

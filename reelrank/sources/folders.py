@@ -1,5 +1,8 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries of ``folder``; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+def literal_pattern(path: str) -> str:
+    """A file pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of the entries of ``folder``, last first; none if it does not exist."""
+    # A pattern, unlike a listing, comes back sorted, so a caller can stop after the first entries.
+    system, pattern = locate(spark, f"{literal_pattern(folder)}/*")
+    for entry in reversed(system.globStatus(pattern) or []):
+        yield entry.getPath().getName()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -75,17 +75,17 @@ def load_model(spark: SparkSession, path: str, version: str | None = None) -> Fa
     def vectors(part: str) -> DataFrame:
         return spark.read.parquet(f"{folder}/{part}").select(F.col("id").cast("long"), "features")
 
-    metadata_file = min(_data_files(spark, f"{folder}/{METADATA}"))
-    metadata = json.loads(folders.read_text(spark, f"{folder}/{METADATA}/{metadata_file}"))
+    metadata = json.loads(folders.read_text(spark, _data_file(spark, f"{folder}/{METADATA}")))
     return FactorModel(vectors(USER_VECTORS), vectors(MOVIE_VECTORS), metadata)
 
 
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in folders.list_names(spark, folder) if name.startswith("part-")]
+def _data_file(spark: SparkSession, folder: str) -> str | None:
+    names = folders.names_descending(spark, folder)
+    return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)
 
 
 def _has_data(spark: SparkSession, folder: str) -> bool:
-    return bool(_data_files(spark, folder))
+    return _data_file(spark, folder) is not None
 
 
 def _has_finished_data(spark: SparkSession, folder: str) -> bool:

@@ -7,7 +7,7 @@ read from a table keeps its contents while the table moves on. One job at a time
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,9 +27,9 @@ class Versions:
         self._spark = spark
         self._folder = f"{path}/_versions"
 
-    def _numbers(self) -> list[int]:
-        names = folders.list_names(self._spark, self._folder)
-        return sorted((int(name) for name in names if name.isdigit()), reverse=True)
+    def _numbers(self) -> Iterator[int]:
+        names = folders.names_descending(self._spark, self._folder)
+        return (int(name) for name in names if name.isdigit())
 
     def latest(self) -> dict | None:
         for number in self._numbers():
@@ -41,7 +41,7 @@ class Versions:
         return None
 
     def publish(self, manifest: dict) -> None:
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
         folders.create_text(self._spark, f"{self._folder}/{number:010d}", json.dumps(manifest))
 
 
@@ -70,52 +70,50 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self.spark.createDataFrame([], if_absent).limit(0)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._commit(rows, [], key=(), batch_id=None)
+        return self._commit(rows, [], batch_id, keep_stored=False)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        return self._extend(rows, (), batch_id)
+        return self._commit(rows, [], batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> DataFrame:
         """Insert ``rows``, one per non-null ``key``, in place of stored rows with the same key.
 
         Only ``rows`` are written, however large the table is.
         """
-        return self._extend(rows, key, batch_id)
+        return self._commit(rows, list(key), batch_id)
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier or unfinished versions, for a retention job to remove."""
         in_use = (self._versions.latest() or {}).get("parts", [])
-        names = folders.list_names(self.spark, f"{self.path}/data")
+        names = folders.names_descending(self.spark, f"{self.path}/data")
         return [self._part_path(name) for name in sorted(set(names) - set(in_use))]
 
-    def _extend(self, rows: DataFrame, key: Sequence[str], batch_id: int | None) -> DataFrame:
+    def _commit(
+        self, rows: DataFrame, key: list[str], batch_id: int | None, keep_stored: bool = True
+    ) -> DataFrame:
         manifest = self._versions.latest()
-        if manifest is None:
-            return self._commit(rows, [], key, batch_id)
-        if batch_id is not None and batch_id == manifest["batch_id"]:
+        if manifest and batch_id is not None and batch_id == manifest["batch_id"]:
             # A stateful stream commits its state only if the batch is computed to the end.
             rows.write.format("noop").mode("append").save()
             return self._scan(manifest, manifest["parts"][-1:])
-        stored = self._contents(manifest)
-        pending = len(manifest["parts"]) - 1
-        if pending and (manifest["key"] != list(key) or key and pending >= MAX_PENDING_UPSERTS):
-            manifest["parts"] = [self._write(stored)]
-        return self._commit(rows.to(stored.schema), manifest["parts"], key, batch_id)
-
-    def _commit(
-        self, rows: DataFrame, earlier: list[str], key: Sequence[str], batch_id: int | None
-    ) -> DataFrame:
-        part = self._write(rows)
-        manifest = {
-            "parts": [*earlier, part],
-            "key": list(key),
-            "batch_id": batch_id,
-            "schema": rows.schema.jsonValue(),
-        }
+        parts = []
+        if manifest and keep_stored:
+            rows = rows.to(StructType.fromJson(manifest["schema"]))
+            parts = self._parts_to_build_on(manifest, key)
+        parts.append(self._write(rows))
+        schema = rows.schema.toNullable().jsonValue()
+        manifest = {"parts": parts, "key": key, "batch_id": batch_id, "schema": schema}
         self._versions.publish(manifest)
-        return self._scan(manifest, [part])
+        return self._scan(manifest, parts[-1:])
+
+    def _parts_to_build_on(self, manifest: dict, key: list[str]) -> list[str]:
+        """The stored parts; merged into one if the key changes or too many upserts are pending."""
+        pending = len(manifest["parts"]) - 1
+        rekeyed = pending > 0 and manifest["key"] != key
+        overdue = bool(key) and pending >= MAX_PENDING_UPSERTS
+        return [self._write(self._contents(manifest))] if rekeyed or overdue else manifest["parts"]
 
     def _part_path(self, part: str) -> str:
         return f"{self.path}/data/{part}"

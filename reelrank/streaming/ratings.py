@@ -103,7 +103,7 @@ def start_daily_errors(
             F.sum("errors").alias("errors"),
             F.sum("squares").alias("squares"),
         )
-        table.upsert(totals, ["day"], batch_id)
+        table.replace(totals, batch_id)
 
     dated = ratings.where(is_valid()).withColumn("day", utc_day(F.col("ts"))).dropna(subset="day")
     return start_batches(dated, add, f"{output_dir}/checkpoints/daily_errors", interval)
@@ -130,8 +130,7 @@ def start_trending(
         both = table.read(if_absent=TRENDING).drop("rank").unionByName(listed)
         rivals = both.groupBy("window_start", "movie_id").agg(F.max("n_fans").alias("n_fans"))
         best = top_k(rivals, TRENDING_LENGTH, [F.desc("n_fans"), "movie_id"], ["window_start"])
-        key = ["window_start", "rank"]
-        table.upsert(best.select(*key, "movie_id", "n_fans"), key, batch_id)
+        table.replace(best.select("window_start", "rank", "movie_id", "n_fans"), batch_id)
 
     return start_batches(counts, rerank, f"{output_dir}/checkpoints/trending", interval)
 

@@ -20,6 +20,7 @@ LARGE_INPUT_SETTINGS = {
     limits.HOT_KEY_ROWS.key: 5,
     limits.MLLIB_RATINGS_PER_ID.key: 5,
     limits.SUMS_IN_MEMORY.key: 5,
+    limits.EDGES_IN_MEMORY.key: 5,
     limits.TILE_LIKES.key: 300,
 }
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank import FactorModel
+from reelrank import FactorModel, limits
 from reelrank.operators import recommend
 from reelrank.operators.ranking import flatten_lists
 from reelrank.plans import lists
@@ -15,7 +15,7 @@ from reelrank.sources import schemas
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.table import Table
 from tests.odd_data import COLD_USER, HOT_USER, ZERO_USER
-from tests.support import read_vectors, rows_of, run_sql, write_tables
+from tests.support import read_vectors, rows_of, run_sql, session_settings, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +109,8 @@ def test_a_shortlist_serves_most_users_and_the_sated_get_exact_lists(spark, tmp_
         ratings=ratings,
     )
     data = Dataset(spark, folder)
-    found = recommend.nearly_best_unseen(data.model, data.ratings, data.movies, panel_size=20)
+    with session_settings(spark, {limits.EXACT_PAIRS.key: 0}):
+        found = recommend.nearly_best_unseen(data.model, data.ratings, data.movies, panel_size=20)
     assert assert_nearly_best(data, found) < 1
 
 

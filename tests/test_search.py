@@ -117,7 +117,7 @@ def recall(found, vectors, k):
 def test_a_shorter_reach_still_finds_most_neighbours(spark, offset):
     vectors = tastes(6_000, 10, offset)
     frame = as_frame(spark, vectors)
-    with session_settings(spark, {limits.BROADCAST_VECTORS.key: 5, limits.CELL_VECTORS.key: 100}):
+    with session_settings(spark, {limits.EXACT_PAIRS.key: 0, limits.CELL_VECTORS.key: 100}):
         found = nearest_neighbours(frame, frame, 10, APPROXIMATE_REACH).toPandas()
     assert 0.85 < recall(found, vectors, 10) < 1
 
