@@ -1,6 +1,10 @@
-"""The sparse product of two blocks of a user-by-movie matrix: how many users each pair shares."""
+"""Counting the fans that movies share, in tiles of the movie-by-movie matrix.
 
-from collections.abc import Iterator
+A movie's code is ``block << 32 | slot``. A cell's key is ``row_code << 16 | column_code``, so its
+upper half names the tile and its lower half the place in that tile.
+"""
+
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,42 +14,58 @@ from reelrank.kernels.arrays import places_in_runs, unnest
 _PRODUCTS_PER_STRIP = 1 << 20
 
 
-class Block:
-    """Rows of ``user_id, movies`` as parallel arrays of users and movie numbers, sorted by user."""
+def count_baskets(baskets: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
+    """The sparse product of the baskets with themselves, as packed ``tile, cells, counts``."""
+    users, codes = map(np.asarray, unnest(baskets))
+    basket_sizes = np.bincount(users)
+    by_movie = np.argsort(codes)
+    sizes, ends = basket_sizes[users[by_movie]], np.cumsum(basket_sizes)[users[by_movie]]
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PRODUCTS_PER_STRIP)) + 1
+    for rows, size, end in zip(*(np.split(part, cuts) for part in (codes[by_movie], sizes, ends))):
+        partners = np.arange(size.sum()) + np.repeat(end - np.cumsum(size), size)
+        keys, counts = np.unique(np.repeat(rows << 16, size) | codes[partners], return_counts=True)
+        starts = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
+
+        def packed(values: np.ndarray) -> list[bytes]:
+            return [part.tobytes() for part in np.split(values.astype(np.uint32), starts[1:])]
 
-    def __init__(self, baskets: pa.Table):
-        baskets = baskets.sort_by("user_id")
-        rows, movies = unnest(baskets["movies"])
-        self.users = np.asarray(baskets["user_id"])[rows]
-        self.ids, self.movies, self.n_fans = np.unique(
-            np.asarray(movies), return_inverse=True, return_counts=True
+        yield pa.record_batch(
+            {"tile": keys[starts] >> 32, "cells": packed(keys), "counts": packed(counts)}
         )
 
 
-def common_users(left: Block, right: Block) -> Iterator[tuple[np.ndarray, ...]]:
-    """Left movie numbers, right movie numbers and their counts, a few whole rows at a time."""
-    by_movie = np.argsort(left.movies, kind="stable")
-    starts = np.searchsorted(right.users, left.users, "left")[by_movie]
-    sizes = np.searchsorted(right.users, left.users, "right")[by_movie] - starts
-    movies = left.movies[by_movie]
-    strips = np.cumsum(np.bincount(movies, sizes)) // _PRODUCTS_PER_STRIP
-    for part in np.split(np.arange(len(movies)), np.flatnonzero(np.diff(strips[movies])) + 1):
-        size = sizes[part]
-        partners = np.arange(size.sum()) + np.repeat(starts[part] + size - np.cumsum(size), size)
-        cells = np.repeat(movies[part] * len(right.ids), size) + right.movies[partners]
-        cells = cells.astype(np.min_scalar_type(len(left.ids) * len(right.ids)))
-        cells, counts = np.unique(cells, return_counts=True)
-        rows, columns = np.divmod(cells, len(right.ids))
-        different = left.ids[rows] != right.ids[columns]
-        yield rows[different], columns[different], counts[different]
-
-
-def strongest(left: Block, right: Block, rows, columns, counts, k: int, fewest: int):
-    """Cut complete counts to each row's ``k`` best by Jaccard index, among those of ``fewest`` on."""
-    enough = counts >= fewest
-    rows, columns, counts = rows[enough], columns[enough], counts[enough]
-    jaccard = counts / (left.n_fans[rows] + right.n_fans[columns] - counts)
-    # The columns are in order already and the sort is stable, so ties go to the lower id.
-    order = np.lexsort((-jaccard, rows))
-    best = order[places_in_runs(rows[order]) < k]
-    return rows[best], columns[best], counts[best]
+def best_of_tile(
+    shares: Iterable[pa.RecordBatch], width: int, most_fans: int, k: int, fewest: int
+) -> pa.RecordBatch:
+    """Add up one tile, and keep each row's ``k`` best by Jaccard index among counts of ``fewest`` on.
+
+    A share is packed counts, or one user's ``row_slots`` and ``column_slots``, or the tile's axes.
+    """
+    common = np.zeros((width, width), np.min_scalar_type(most_fans))
+    for share in (share for batch in shares for share in batch.to_struct_array()):
+        if share["cells"].is_valid:
+            cells = np.frombuffer(share["cells"].as_buffer(), np.uint32)
+            counts = np.frombuffer(share["counts"].as_buffer(), np.uint32)
+            common.ravel()[(cells >> 16) * width + (cells & 0xFFFF)] += counts
+        elif share["row_slots"].is_valid:
+            common[np.ix_(share["row_slots"].values, share["column_slots"].values)] += 1
+        else:
+            row_ids, row_fans = map(np.asarray, share["row_movies"].values.flatten())
+            column_ids, column_fans = map(np.asarray, share["column_movies"].values.flatten())
+
+    if row_ids[0] == column_ids[0]:
+        np.fill_diagonal(common, 0)
+    rows, columns = np.divmod(np.flatnonzero(common >= max(fewest, 1)), width)
+    counts = common[rows, columns].astype(np.int64)
+    jaccard = counts / (row_fans[rows] + column_fans[columns] - counts)
+    # Slots are in the order of the ids and the sort is stable, so ties go to the lower id.
+    order = np.lexsort((-jaccard, rows.astype(np.uint16)))
+    best = order[places_in_runs(rows) < k]
+    return pa.record_batch(
+        {
+            "movie_id": row_ids[rows[best]],
+            "other_id": column_ids[columns[best]],
+            "n_common": counts[best],
+            "jaccard": jaccard[best],
+        }
+    )

@@ -18,7 +18,10 @@ _SCORES_PER_STRIP = 1 << 19
 
 
 class Goal(NamedTuple):
-    """Keep each query's ``k`` best, and all others that are within ``margin`` of the k-th."""
+    """Keep each query's ``k`` best, and all others that are within ``margin`` of the k-th.
+
+    With ``cosine``, the score is the cosine and a query does not match its own id.
+    """
 
     k: int
     cosine: bool = False

@@ -40,8 +40,11 @@ MLLIB_RATINGS_PER_ID = Limit("spark.reelrank.mllibRatingsPerId", 250_000)
 # Most running sums, at eight bytes each, that one process keeps for a least-squares fit.
 SUMS_IN_MEMORY = Limit("spark.reelrank.sumsInMemory", 16_000_000)
 
-# Likes in one tile of the co-occurrence count.
-TILE_LIKES = Limit("spark.reelrank.tileLikes", 8_000_000)
+# Likes that a task counts together before it passes the counts on.
+LIKES_IN_MEMORY = Limit("spark.reelrank.likesInMemory", 4_000_000)
+
+# A user who likes more movies than this is avid: their likes are never multiplied out into rows.
+LIKES_PER_USER = Limit("spark.reelrank.likesPerUser", 4_096)
 
 # Edges that one task may connect, once a graph has been contracted that far.
 EDGES_IN_MEMORY = Limit("spark.reelrank.edgesInMemory", 100_000)

@@ -1,26 +1,25 @@
-"""Movies that share fans, counted exactly and without a row per user and pair of movies.
+"""Movies that share fans, counted exactly and without a row per pair of movies.
 
-The movie-by-movie count matrix is cut into tiles, and the users into shards once a tile would hold
-too many likes. A user who likes much of the catalog is thus spread over all tiles, and a movie
-that most users like over all shards.
+The movie-by-movie count matrix is cut into square tiles. Tasks add up the counts of many ordinary
+users at a time and send each tile its packed share. A user who likes much of the catalog would fill
+most of the matrix that way, so the tiles are sent just the lists of what such a user likes.
 """
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelrank import limits
-from reelrank.functions.ratings import PAIR, is_like
-from reelrank.kernels.pair_counts import Block, common_users, strongest
+from reelrank.kernels.pair_counts import best_of_tile, count_baskets
+from reelrank.operators.history import avid_users, liked_pairs
 from reelrank.operators.ranking import top_k
 from reelrank.operators.skew import skew_join
 from reelrank.sources.scratch import materialize
 
-# Each like is copied twice per block, so beyond this many blocks it is cheaper to add shards.
-_BLOCKS_BEFORE_SHARDING = 16
+_MOVIES_PER_BLOCK = 2_048
 
 
 def co_liked(ratings: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
@@ -28,67 +27,62 @@ def co_liked(ratings: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
 
     Returns ``movie_id, rank, other_id, n_common, jaccard``; ties go to the lower id.
     """
-    likes = ratings.where(is_like()).select(*PAIR)
-    blocks, shards = _choose_grid(likes)
-    block = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int").alias("block")
-    baskets = materialize(
-        likes.groupBy("user_id", block).agg(F.collect_set("movie_id").alias("movies"))
+    likes = materialize(liked_pairs(ratings))
+    fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
+    fans = fans.where(F.col("n_fans") >= min_common)
+    enough_tiles = math.sqrt(8 * limits.shuffle_partitions(likes))
+    blocks = math.ceil(max(fans.count() / _MOVIES_PER_BLOCK, enough_tiles))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    movies = fans.withColumn("block", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)))
+    movies = materialize(movies.withColumn("slot", slot))
+    width, most_fans = movies.agg(F.max("slot") + 1, F.max("n_fans")).first()
+
+    placed, avid = skew_join(likes, movies, "movie_id"), avid_users(likes)
+    counted = _packed_counts(skew_join(placed, avid, "user_id", "left_anti"))
+    lists = skew_join(placed, avid, "user_id", "left_semi").groupBy("user_id", "block")
+    lists = _at_tiles(lists.agg(F.collect_list("slot").alias("slots")), "slots", blocks)
+    axis = F.sort_array(F.collect_list(F.struct("movie_id", "n_fans"))).alias("movies")
+    axes = _at_tiles(movies.groupBy("block").agg(axis), "movies", blocks)
+    shares = counted.unionByName(lists.drop("user_id"), True).unionByName(axes, True)
+
+    def merge_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield best_of_tile(batches, width, most_fans, k, min_common)
+
+    tiles = shares.repartition(limits.shuffle_partitions(likes), "tile").groupBy("tile")
+    pairs = tiles.applyInArrow(
+        merge_tile, "movie_id bigint, other_id bigint, n_common bigint, jaccard double"
     )
-    # With a single shard a tile's counts are final, and it can pass on just its best.
-    pairs = _count_in_tiles(baskets, blocks, shards, (k, min_common) if shards == 1 else None)
-    if shards > 1:
-        pairs = pairs.groupBy("movie_id", "other_id").agg(F.sum("n_common").alias("n_common"))
-        pairs = pairs.where(F.col("n_common") >= min_common)
-
-    fans = materialize(baskets.select(F.explode("movies").alias("id")).groupBy("id").count())
-    pairs = skew_join(pairs, fans.toDF("movie_id", "n_fans"), "movie_id", costly=True)
-    pairs = skew_join(pairs, fans.toDF("other_id", "n_other_fans"), "other_id")
-    either = F.col("n_fans") + F.col("n_other_fans") - F.col("n_common")
-    pairs = pairs.withColumn("jaccard", F.col("n_common") / either)
     best = top_k(pairs, k, [F.desc("jaccard"), "other_id"], ["movie_id"])
     return best.select("movie_id", "rank", "other_id", "n_common", "jaccard")
 
 
-def _choose_grid(likes: DataFrame) -> tuple[int, int]:
-    """Blocks of movies and shards of users that keep all cores busy and every tile bounded."""
-    per_movie = likes.groupBy("movie_id").count()
-    n_movies, n_likes, most = per_movie.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    if not n_movies:
-        return 1, 1
-    side = limits.TILE_LIKES.of(likes) / 2
-    wanted = max(math.sqrt(2 * limits.shuffle_partitions(likes)), 2 * n_likes / side)
-    needed = n_movies / limits.TILE_VECTORS.of(likes)
-    blocks = math.ceil(max(min(wanted, _BLOCKS_BEFORE_SHARDING), needed))
-    return blocks, math.ceil((n_likes / blocks + most) / side)
-
-
-def _count_in_tiles(
-    baskets: DataFrame, blocks: int, shards: int, cut: tuple[int, int] | None
-) -> DataFrame:
-    schema = pa.schema({"movie_id": pa.int64(), "other_id": pa.int64(), "n_common": pa.int64()})
-
-    def count_tile(row_baskets: pa.Table, column_baskets: pa.Table) -> pa.Table:
-        if not len(row_baskets) or not len(column_baskets):
-            return schema.empty_table()
-        left, right = Block(row_baskets), Block(column_baskets)
-        parts = []
-        for strip in common_users(left, right):
-            rows, columns, counts = strongest(left, right, *strip, *cut) if cut else strip
-            parts.append(pa.record_batch([left.ids[rows], right.ids[columns], counts], schema))
-        return pa.Table.from_batches(parts, schema)
-
-    tile = ["row_block", "column_block", "shard"]
-
-    def side(own: str, other: str):
-        copies = baskets.select(
-            "user_id",
-            "movies",
-            F.col("block").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(other),
-            F.pmod(F.xxhash64("user_id"), F.lit(shards)).alias("shard"),
-        )
-        partitions = max(limits.shuffle_partitions(baskets), blocks * blocks)
-        return copies.repartition(partitions, *tile).groupBy(*tile)
-
-    tiles = side("row_block", "column_block").cogroup(side("column_block", "row_block"))
-    return tiles.applyInArrow(count_tile, from_arrow_schema(schema))
+def _packed_counts(likes: DataFrame) -> DataFrame:
+    most_likes = limits.LIKES_IN_MEMORY.of(likes)
+
+    def count_partition(batches):
+        held = []
+        for batch in batches:
+            held.append(batch["codes"])
+            if sum(len(baskets.values) for baskets in held) >= most_likes:
+                yield from count_baskets(pa.chunked_array(held))
+                held = []
+        if held:
+            yield from count_baskets(pa.chunked_array(held))
+
+    codes = likes.select("user_id", (F.shiftleft("block", 32) + F.col("slot")).alias("code"))
+    baskets = codes.repartition(limits.shuffle_partitions(likes), "user_id").groupBy("user_id")
+    baskets = baskets.agg(F.collect_list("code").alias("codes"))
+    return baskets.mapInArrow(count_partition, "tile bigint, cells binary, counts binary")
+
+
+def _at_tiles(per_block: DataFrame, value: str, blocks: int) -> DataFrame:
+    """Turn rows of ``block, <value>`` into rows of ``tile, row_<value>, column_<value>``."""
+    owner = per_block.drop("block", value).columns
+    copies = per_block.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
+    def side(name: str, row: str, column: str) -> DataFrame:
+        tile = F.shiftleft(F.col(row).cast("long"), 16) + F.col(column)
+        return copies.select(*owner, tile.alias("tile"), F.col(value).alias(f"{name}_{value}"))
+
+    columns = side("column", "other", "block").hint("merge")
+    return side("row", "block", "other").join(columns, [*owner, "tile"])

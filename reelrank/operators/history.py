@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions.ratings import PAIR, has_ids, is_like, is_valid, vote
 from reelrank.operators.skew import skew_join
+from reelrank.sources.scratch import materialize
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -27,6 +29,12 @@ def liked_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_like()).select(*PAIR).distinct()
 
 
+def avid_users(likes: DataFrame) -> DataFrame:
+    """The users with so many distinct ``likes`` that they need a plan of their own."""
+    counts = likes.groupBy("user_id").count()
+    return materialize(counts.where(F.col("count") > limits.LIKES_PER_USER.of(likes)).drop("count"))
+
+
 def exclude_seen(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
     """The rows of ``pairs`` whose user has not seen their movie."""
     return pairs.join(seen_pairs(ratings), PAIR, "left_anti").select(*pairs.columns)

@@ -42,7 +42,7 @@ def nearest_neighbours(
     factor: far fewer cells are visited, and a neighbour is missed now and then.
     """
     goal = Goal(k, cosine=True)
-    queries = queries.where(has_direction("features")).withColumn("barred", F.array("id"))
+    queries = queries.where(has_direction("features")).select("id", "features")
     corpus = _without_spare_copies(corpus.where(has_direction("features")), k + 1)
     corpus_size = corpus.count()
     worth_approximating = reach < 1 and queries.count() * corpus_size > limits.EXACT_PAIRS.of(corpus)
@@ -54,7 +54,7 @@ def nearest_neighbours(
     own_cell = cells_near("features", F.lit(0.0))[0]
     corpus = materialize(corpus.select("id", "features", own_cell.alias("cell")))
     queries = materialize(queries.withColumn("cell", own_cell))
-    at_home = materialize(_search_cells(queries, corpus, goal))
+    at_home = materialize(search.search_cells(queries, corpus, goal))
 
     # A crowded cell is searched in several tiles, each with a k-th best of its own.
     kth = at_home.where(F.col("rank") == k).groupBy(F.col("query_id").alias("id"))
@@ -62,11 +62,9 @@ def nearest_neighbours(
     floor = F.coalesce("score", F.lit(-1.0)) - _TIE_TOLERANCE
     radius = reach * F.sqrt(2 - 2 * floor)
     others = F.array_except(cells_near("features", radius), F.array("cell"))
-    routes = queries.join(kth, "id", "left").select(
-        "id", "features", "barred", others.alias("cells")
-    )
+    routes = queries.join(kth, "id", "left").select("id", "features", others.alias("cells"))
     visits = materialize(routes).withColumn("cell", F.explode("cells"))
-    elsewhere = _search_cells(visits, corpus, goal)
+    elsewhere = search.search_cells(visits, corpus, goal)
     return search.merge_matches(at_home.unionByName(elsewhere), goal).drop("shelf")
 
 
@@ -95,17 +93,3 @@ def _fit_index(corpus: DataFrame, corpus_size: int):
         return pa.ListArray.from_arrays(offsets.astype(np.int32), found[order])
 
     return cells_near
-
-
-def _search_cells(queries: DataFrame, corpus: DataFrame, goal: Goal) -> DataFrame:
-    """Search each query row in its ``cell``; a crowded cell is cut into several tiles."""
-
-    def pieces(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(search.pieces_needed(side, F.count("*")).alias(name))
-
-    # One row per cell, and the depth of the tree is limited.
-    grid = F.broadcast(materialize(pieces(queries, "blocks").join(pieces(corpus, "shards"), "cell")))
-    queries, corpus = search.cut_into_tiles(
-        queries.join(grid, "cell"), corpus.join(grid, "cell"), F.col("blocks"), F.col("shards")
-    )
-    return search.search_tiles(queries, corpus, goal, "cell")

@@ -6,24 +6,26 @@ merged.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from reelrank import limits
 from reelrank.functions.vectors import comparable
 from reelrank.kernels.top_scores import Goal, match, shelves_of
 from reelrank.operators.ranking import top_k
 from reelrank.operators.skew import skew_join
-
-_MATCHES = pa.schema(
-    {
-        "shelf": pa.string(),
-        "query_id": pa.int64(),
-        "rank": pa.int32(),
-        "match_id": pa.int64(),
-        "score": pa.float64(),
-    }
+from reelrank.sources.scratch import materialize
+
+_MATCHES = StructType(
+    [
+        StructField("shelf", StringType()),
+        StructField("query_id", LongType()),
+        StructField("rank", IntegerType()),
+        StructField("match_id", LongType()),
+        StructField("score", DoubleType()),
+    ]
 )
 
 
@@ -51,23 +53,20 @@ def best_matches(
         known = corpus.select(F.col("id").alias("match_id"))
         barred = skew_join(barred, known, "match_id", "left_semi")
 
-    corpus_size = corpus.count()
-    if corpus_size <= limits.BROADCAST_VECTORS.of(corpus):
-        spread = queries.repartition(limits.shuffle_partitions(queries), "id")
-        return search_broadcast(_with_barred(spread, barred, []), corpus, goal)
+    if corpus.count() <= limits.BROADCAST_VECTORS.of(corpus):
+        return search_broadcast(queries, corpus, goal, barred)
 
-    shards = pieces_needed(corpus, F.lit(corpus_size))
-    blocks = pieces_needed(queries, F.lit(queries.count()))
-    queries, corpus = cut_into_tiles(queries, corpus, blocks, shards)
-    if barred is not None:
-        barred = barred.withColumn("shard", _piece_of("match_id", shards))
-    found = search_tiles(_with_barred(queries, barred, ["shard"]), corpus, goal)
+    def in_one_cell(frame: DataFrame | None) -> DataFrame | None:
+        return None if frame is None else frame.withColumn("cell", F.lit(0))
+
+    found = search_cells(in_one_cell(queries), in_one_cell(corpus), goal, in_one_cell(barred))
     return merge_matches(found, goal)
 
 
-def _with_barred(queries: DataFrame, barred: DataFrame | None, keys: list[str]) -> DataFrame:
+def _with_barred(queries: DataFrame, barred: DataFrame | None, goal: Goal, *keys: str) -> DataFrame:
     if barred is None:
-        return queries.withColumn("barred", F.lit(None).cast("array<bigint>"))
+        own_id = F.array("id") if goal.cosine else F.array()
+        return queries.withColumn("barred", own_id.cast("array<bigint>"))
     lists = barred.groupBy(F.col("query_id").alias("id"), *keys).agg(
         F.collect_set("match_id").alias("barred")
     )
@@ -79,8 +78,10 @@ def _shelved(corpus: DataFrame, *keys: str) -> DataFrame:
     return corpus.select(*keys, shelf.alias("shelf"), "id", "features")
 
 
-def search_broadcast(queries: DataFrame, corpus: DataFrame, goal: Goal) -> DataFrame:
-    """Search a corpus whose size the caller has checked, for queries with ``barred`` lists."""
+def search_broadcast(
+    queries: DataFrame, corpus: DataFrame, goal: Goal, barred: DataFrame | None = None
+) -> DataFrame:
+    """Search a corpus whose size the caller has checked."""
     shared = corpus.sparkSession.sparkContext.broadcast(_shelved(corpus).toArrow())
 
     def search_partition(batches):
@@ -88,50 +89,47 @@ def search_broadcast(queries: DataFrame, corpus: DataFrame, goal: Goal) -> DataF
         for batch in batches:
             yield from match(batch, shelves)
 
-    queries = queries.select("id", "features", "barred")
-    return queries.mapInArrow(search_partition, from_arrow_schema(_MATCHES))
-
-
-def pieces_needed(frame: DataFrame, size: Column) -> Column:
-    """Into how many pieces ``size`` vectors must be cut to fit the side of a tile."""
-    return F.greatest(F.ceil(size / limits.TILE_VECTORS.of(frame)), F.lit(1)).cast("int")
+    # Queries are small but slow, so their partitions must not be merged by size.
+    spread = queries.select("id", "features").repartition(limits.shuffle_partitions(queries), "id")
+    return _with_barred(spread, barred, goal).mapInArrow(search_partition, _MATCHES)
 
 
-def _piece_of(id_column: str, pieces: Column) -> Column:
-    return F.pmod(F.xxhash64(id_column), pieces).cast("int")
+def search_cells(
+    queries: DataFrame, corpus: DataFrame, goal: Goal, barred: DataFrame | None = None
+) -> DataFrame:
+    """Search each query row among the corpus rows with the same ``cell``.
 
+    A cell's queries are cut into blocks and its corpus into shards, and every block meets every
+    shard in a tile of bounded size. Returns the winners of all tiles, for ``merge_matches``.
+    """
+    tile = ["cell", "block", "shard"]
+    pieces = F.ceil(F.count("*") / limits.TILE_VECTORS.of(corpus))
+    grid = queries.groupBy("cell").agg(pieces.alias("blocks"))
+    grid = materialize(grid.join(corpus.groupBy("cell").agg(pieces.alias("shards")), "cell"))
 
-def cut_into_tiles(
-    queries: DataFrame, corpus: DataFrame, blocks: Column, shards: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``block`` and ``shard`` so that each block of queries meets each shard of the corpus."""
+    def cut(rows: DataFrame, id_column: str, piece: str) -> DataFrame:
+        number = F.pmod(F.xxhash64(id_column), F.col(f"{piece}s"))
+        return skew_join(rows, grid, "cell").withColumn(piece, number)
 
-    def every(pieces: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), pieces - 1))
+    def for_every(piece: str, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(piece, F.explode(F.sequence(F.lit(0), F.col(f"{piece}s") - 1)))
 
-    return (
-        queries.withColumn("block", _piece_of("id", blocks)).withColumn("shard", every(shards)),
-        corpus.withColumn("shard", _piece_of("id", shards)).withColumn("block", every(blocks)),
-    )
+    def by_tile(rows: DataFrame):
+        return rows.repartition(limits.shuffle_partitions(rows), *tile).groupBy(*tile)
 
-
-def search_tiles(queries: DataFrame, corpus: DataFrame, goal: Goal, *within: str) -> DataFrame:
-    """The winners of every tile. Queries meet only corpus rows that agree in ``within``."""
-    tile = [*within, "block", "shard"]
-    schema = _MATCHES
+    blocks = for_every("shard", cut(queries, "id", "block"))
+    shards = for_every("block", cut(corpus, "id", "shard"))
+    barred = None if barred is None else cut(barred, "match_id", "shard")
+    blocks = _with_barred(blocks, barred, goal, "cell", "shard")
+    schema = to_arrow_schema(_MATCHES)
 
     def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shelves = shelves_of(shard, goal) if len(block) else []
+        shelves = shelves_of(shard, goal)
         found = (part for batch in block.to_batches() for part in match(batch, shelves))
         return pa.Table.from_batches(found, schema)
 
-    def by_tile(side: DataFrame):
-        # Tiles are small but slow, so their partitions must not be merged by size.
-        return side.repartition(limits.shuffle_partitions(side), *tile).groupBy(*tile)
-
-    blocks = by_tile(queries.select(*tile, "id", "features", "barred"))
-    shards = by_tile(_shelved(corpus, *tile))
-    return blocks.cogroup(shards).applyInArrow(search_tile, from_arrow_schema(_MATCHES))
+    blocks, shards = blocks.select(*tile, "id", "features", "barred"), _shelved(shards, *tile)
+    return by_tile(blocks).cogroup(by_tile(shards)).applyInArrow(search_tile, _MATCHES)
 
 
 def merge_matches(found: DataFrame, goal: Goal) -> DataFrame:

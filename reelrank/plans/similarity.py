@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank import limits
 from reelrank.functions.ratings import PAIR
 from reelrank.functions.vectors import comparable, cosine, has_direction
 from reelrank.operators import catalog, recommend
 from reelrank.operators.cooccurrence import co_liked
-from reelrank.operators.history import exclude_seen, liked_pairs, ratings_of
+from reelrank.operators.history import liked_pairs, ratings_of
 from reelrank.operators.neighbours import nearest_neighbours
 from reelrank.operators.ranking import top_k
-from reelrank.operators.scoring import score_pairs
 from reelrank.operators.search import best_matches
 from reelrank.operators.segments import segment
 from reelrank.operators.skew import skew_join
+from reelrank.operators.word_of_mouth import liked_by_neighbours
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import materialize
 
@@ -78,19 +77,7 @@ def neighbour_recommendations(
     """Each target user's ten best unseen movies among those that their closest users liked."""
     data = Dataset(spark, data_dir)
     closest = similar_users(spark, data_dir, neighbourhood)
-    closest = materialize(closest.select("user_id", "neighbour_id"))
-    their_ratings = ratings_of(data.ratings, closest.selectExpr("neighbour_id AS user_id"))
-    listed = skew_join(their_ratings, catalog.movie_ids(data.movies), "movie_id", "left_semi")
-    likes = materialize(liked_pairs(listed).withColumnRenamed("user_id", "neighbour_id"))
-
-    # The join multiplies the rows, so they are spread out before it and not after.
-    closest = closest.repartition(limits.shuffle_partitions(closest), "user_id")
-    votes = skew_join(closest, likes, "neighbour_id").groupBy(*PAIR)
-    votes = votes.agg(F.count("*").alias("n_neighbours"))
-    unseen = exclude_seen(votes, ratings_of(data.ratings, data.target_users))
-    scored = score_pairs(data.model, unseen, costly=True)
-    best = top_k(scored, recommend.LIST_LENGTH, [F.desc("score"), "movie_id"], ["user_id"])
-    return best.select(*recommend.LIST_COLUMNS, "n_neighbours")
+    return liked_by_neighbours(data.model, data.ratings, data.movies, closest)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

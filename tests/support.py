@@ -21,7 +21,8 @@ LARGE_INPUT_SETTINGS = {
     limits.MLLIB_RATINGS_PER_ID.key: 5,
     limits.SUMS_IN_MEMORY.key: 5,
     limits.EDGES_IN_MEMORY.key: 5,
-    limits.TILE_LIKES.key: 300,
+    limits.LIKES_IN_MEMORY.key: 10,
+    limits.LIKES_PER_USER.key: 8,
 }
 
 _ARROW_TYPES = {
