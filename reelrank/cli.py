@@ -76,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
         default = getattr(AlsSettings(), setting)
         batch.add_argument(f"--{setting}", type=type(default), default=default)
 
-    user = command("user", _user, "show one user's best unseen movies", "ratings", "movies", "model")
+    paths = "ratings", "movies", "model"
+    user = command("user", _user, "show one user's best unseen movies", *paths)
     user.add_argument("user_id", type=int)
     for sub in (batch, user):
         sub.add_argument("-k", type=int, default=LIST_LENGTH, help="movies per list")

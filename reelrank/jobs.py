@@ -11,7 +11,7 @@ from reelrank import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function in ``plans`` and ``streaming`` that starts from a session and a data folder."""
+    """Every function in ``plans`` and ``streaming`` that takes a session and a data folder."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

@@ -37,7 +37,7 @@ def count_baskets(baskets: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
 def best_of_tile(
     shares: Iterable[pa.RecordBatch], width: int, most_fans: int, k: int, fewest: int
 ) -> pa.RecordBatch:
-    """Add up one tile, and keep each row's ``k`` best by Jaccard index among counts of ``fewest`` on.
+    """Add up one tile, and keep each row's ``k`` best among the counts of at least ``fewest``.
 
     A share is packed counts, or one user's ``row_slots`` and ``column_slots``, or the tile's axes.
     """

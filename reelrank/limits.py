@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+_BYTES_PER_BUSY_TASK = 2 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Limit:
@@ -54,8 +56,21 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of ``frame`` is within the session's broadcast threshold."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def busy_tasks(frame: DataFrame) -> int:
+    """Tasks for a step that does much work per byte of ``frame``: at least one for each core.
+
+    Left alone, Spark would merge the partitions of such a step by their size.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    by_size = _estimated_bytes(frame) // _BYTES_PER_BUSY_TASK
+    return max(cores, min(by_size, shuffle_partitions(frame)))

@@ -7,6 +7,7 @@ is that of Hu et al., "Collaborative Filtering for Implicit Feedback Datasets",
 
 import logging
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
@@ -22,7 +23,7 @@ from reelrank.operators.alternation import alternation
 from reelrank.operators.history import ends_of
 from reelrank.operators.least_squares import DEFAULT_REG, as_observations, with_counts
 from reelrank.operators.ranking import compact_code
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import ensure_checkpoint_dir, materialize
 from reelrank.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ log = logging.getLogger(__name__)
 # MLlib's ids have 32 bits; this leaves room for the gaps between compact codes.
 _MLLIB_MAX_IDS = 1 << 30
 
-# An MLlib block is added for every so many ratings while cores are idle, and at the latest.
+# MLlib gets small blocks while there are idle cores, and larger ones after that.
 _RATINGS_PER_BLOCK = 125_000
 _MAX_RATINGS_PER_BLOCK = 5_000_000
 
@@ -58,7 +59,7 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
     MLlib trains unless an id has too many ratings for one task, or there are too many ids. Both
     vector tables of the result also have the column ``n_ratings``.
     """
-    observations = _links(ratings, settings.alpha) if settings.implicit else as_observations(ratings)
+    observations = _observations(ratings, settings)
     counts = ends_of(observations).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
     ids = materialize(counts.withColumn("code", compact_code("side", "id")))
     is_movie = F.col("side") == "movie"
@@ -66,19 +67,26 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
         F.count("*"), F.count_if(is_movie), F.sum("n_ratings"), F.max("n_ratings")
     ).first()
 
-    if 0 < n_ids <= _MLLIB_MAX_IDS and most <= limits.MLLIB_RATINGS_PER_ID.of(ratings):
+    if n_ids == 0:
+        users = movies = ids.selectExpr("id", "n_ratings", "array(float(0)) AS features")
+    elif n_ids <= _MLLIB_MAX_IDS and most <= limits.MLLIB_RATINGS_PER_ID.of(ratings):
         users, movies = _fit_with_mllib(observations, ids, n_ends // 2, settings)
     else:
         users, movies = _fit_across_tasks(observations, ids.where(is_movie), n_movies, settings)
     return _trained_model(users, movies, settings)
 
 
-def _links(ratings: DataFrame, alpha: float) -> DataFrame:
+def _observations(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
+    if not settings.implicit:
+        return as_observations(ratings)
+    alpha = float(settings.alpha)
     links = materialize(ratings.where(has_ids()).select(*PAIR).distinct())
-    return links.withColumns({"weight": F.lit(float(alpha)), "target": F.lit(1.0 + alpha)})
+    return links.withColumns({"weight": F.lit(alpha), "target": F.lit(1.0 + alpha)})
 
 
-def _trained_model(users: DataFrame, movies: DataFrame, settings: AlsSettings) -> FactorModel:
+def _trained_model(
+    users: DataFrame, movies: DataFrame, settings: AlsSettings, **results
+) -> FactorModel:
     metadata = new_metadata(
         users.sparkSession,
         settings.rank,
@@ -86,7 +94,7 @@ def _trained_model(users: DataFrame, movies: DataFrame, settings: AlsSettings) -
         regParam=settings.reg,
         implicitPrefs=settings.implicit,
     )
-    return FactorModel(users, movies, metadata)
+    return FactorModel(users, movies, metadata | results)
 
 
 def _fit_with_mllib(
@@ -102,6 +110,7 @@ def _fit_with_mllib(
     blocks = math.ceil(
         max(min(n_ratings / _RATINGS_PER_BLOCK, cores), n_ratings / _MAX_RATINGS_PER_BLOCK)
     )
+    ensure_checkpoint_dir(observations.sparkSession)
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -136,40 +145,50 @@ def _fit_across_tasks(
 
 
 def continue_als(
-    ratings: DataFrame, start: DataFrame, progress: Table, settings: AlsSettings = AlsSettings()
+    ratings: DataFrame, start: DataFrame, progress_dir: str, settings: AlsSettings = AlsSettings()
 ) -> FactorModel:
     """Fit ``ratings`` in double precision from the movie vectors ``start``; movies are solved last.
 
-    Movies that ``start`` lacks begin at zero. Each iteration's movie vectors are appended to
-    ``progress`` and its training error is logged. Called again with the same inputs and table, the
-    fit resumes after the last finished iteration.
+    Movies that ``start`` lacks begin at zero. Each iteration's movie vectors are stored under
+    ``progress_dir``, so a stopped fit of the same inputs resumes after its last finished iteration.
+    Each iteration's training error is logged, and listed as ``trainRmse`` in the metadata.
     """
     if settings.implicit:
         raise ValueError("Only a fit of explicit ratings can be continued")
     observations = as_observations(ratings)
-    rated = materialize(
-        observations.groupBy(F.col("movie_id").alias("id")).agg(
-            F.count("*").alias("n"), F.sum(F.pow("target", 2)).alias("squares")
-        )
-    )
-    n_movies, n_ratings, squares = rated.agg(F.count("*"), F.sum("n"), F.sum("squares")).first()
+    first = _starting_point(observations, start, settings.rank)
+    n_movies, n_ratings, squares, checksum = first.agg(
+        F.count("*"), F.sum("n"), F.sum("squares"), F.bit_xor(F.xxhash64("checksum", "features"))
+    ).first()
+    fit_name = uuid.uuid5(uuid.NAMESPACE_OID, f"{checksum} {settings.reg}")
+    progress = Table(ratings.sparkSession, f"{progress_dir}/{fit_name}")
 
     def movies_after(iteration: int) -> DataFrame:
-        if iteration:
-            return progress.read().where(F.col("iteration") == iteration)
-        vector = F.coalesce("features", F.array_repeat(F.lit(0.0), settings.rank))
-        return rated.join(start, "id", "left").select("id", vector.alias("features"))
-
-    finished = progress.read().agg(F.max("iteration")).first()[0] if progress.exists() else 0
-    finished = finished or 0
-    movies = movies_after(finished)
+        return progress.read().where(F.col("iteration") == iteration) if iteration else first
+
+    unexplained = F.greatest(F.lit(squares) - F.sum("explained"), F.lit(0.0))
+    rmse = F.sqrt(unexplained / (n_ratings or 1)).alias("rmse")
+    finished = progress.read().groupBy("iteration").agg(rmse).collect() if progress.exists() else []
+    errors = [row.rmse for row in sorted(finished)[: settings.iterations]]
+    movies = movies_after(len(errors))
     with alternation(observations, n_movies, Objective(settings.rank, settings.reg)) as steps:
-        for iteration in range(finished + 1, settings.iterations + 1):
-            solved = steps.next_movies(movies).withColumn("iteration", F.lit(iteration))
+        for iteration in range(len(errors) + 1, settings.iterations + 1):
             fit = Observation()
-            movies = progress.append(solved.observe(fit, F.sum("explained").alias("explained")))
-            if n_ratings:
-                rmse = math.sqrt(max(squares - fit.get["explained"], 0.0) / n_ratings)
-                log.info("Iteration %d: training RMSE %.6f", iteration, rmse)
+            solved = steps.next_movies(movies).withColumn("iteration", F.lit(iteration))
+            movies = progress.append(solved.observe(fit, rmse))
+            errors.append(fit.get["rmse"])
+            log.info("Iteration %d: training RMSE %.6f", iteration, errors[-1])
         users = materialize(with_counts(steps.users(movies_after(settings.iterations - 1))))
-    return _trained_model(users, with_counts(movies_after(settings.iterations)), settings)
+    return _trained_model(users, with_counts(movies), settings, trainRmse=errors)
+
+
+def _starting_point(observations: DataFrame, start: DataFrame, rank: int) -> DataFrame:
+    """Every rated movie's first vector, with totals of its ratings."""
+    rated = observations.groupBy(F.col("movie_id").alias("id")).agg(
+        F.count("*").alias("n"),
+        F.sum(F.pow("target", 2)).alias("squares"),
+        F.sum(F.hash(*PAIR, "target") % (1 << 16)).alias("checksum"),
+    )
+    vector = F.coalesce("features", F.array_repeat(F.lit(0.0), rank))
+    joined = rated.join(start.select("id", "features"), "id", "left")
+    return materialize(joined.withColumn("features", vector))

@@ -47,8 +47,9 @@ class BroadcastSteps:
     to the movies' sums. A history has at most one entry per movie, so it is bounded as well.
     """
 
-    def __init__(self, histories: DataFrame, objective: Objective):
+    def __init__(self, histories: DataFrame, n_movies: int, objective: Objective):
         self._histories = histories
+        self._n_movies = n_movies
         self._objective = objective
 
     def _share(self, movies: DataFrame) -> Broadcast:
@@ -66,7 +67,7 @@ class BroadcastSteps:
 
     def next_movies(self, movies: DataFrame) -> DataFrame:
         shared, objective = self._share(movies), self._objective
-        n_blocks = limits.shuffle_partitions(movies)
+        n_blocks = min(movies.sparkSession.sparkContext.defaultParallelism, self._n_movies)
 
         def sum_shares(batches):
             yield Sweep(shared.value, objective).movie_shares(batches, n_blocks)
@@ -91,5 +92,6 @@ def alternation(
         yield JoinedSteps(materialize(pairs), objective)
         return
     history = F.collect_list(F.struct("movie_id", "weight", "target")).alias("history")
-    with cached(pairs.repartition("user_id").groupBy("user_id").agg(history)) as histories:
-        yield BroadcastSteps(histories, objective)
+    by_user = pairs.repartition(limits.busy_tasks(observations), "user_id").groupBy("user_id")
+    with cached(by_user.agg(history)) as histories:
+        yield BroadcastSteps(histories, n_movies, objective)

@@ -7,7 +7,7 @@ from reelrank import limits
 from reelrank.functions.ratings import PAIR, is_valid
 from reelrank.model import both_sides
 from reelrank.operators.skew import skew_join
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import cached, materialize
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -> DataFrame:
@@ -19,7 +19,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     valid = ratings.where(is_valid())
-    mean, n_movies = valid.agg(F.avg("rating"), F.count_distinct("movie_id")).first()
+    mean, n_movies = valid.agg(F.avg("rating"), F.approx_count_distinct("movie_id")).first()
     global_mean = F.lit(mean).cast("double")
     pairs = valid.groupBy(*PAIR).agg(
         F.count("*").alias("n"), F.sum(F.col("rating") - global_mean).alias("excess")
@@ -27,28 +27,33 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -
 
     # A user has one pair per movie at most. So with a small catalog the pairs can stay partitioned
     # by user, and no iteration shuffles them again.
-    by_user = n_movies <= limits.HOT_KEY_ROWS.of(ratings)
-    pairs = pairs.repartition("user_id").persist() if by_user else materialize(pairs)
+    if n_movies <= limits.HOT_KEY_ROWS.of(ratings):
+        with cached(pairs.repartition(limits.busy_tasks(valid), "user_id")) as by_user:
+            biases = _alternate(by_user, iterations, damping, _join_in_place)
+    else:
+        biases = _alternate(materialize(pairs), iterations, damping, _join_salted)
+    return biases.withColumn("global_mean", global_mean)
+
+
+def _join_in_place(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    return pairs.join(users.hint("shuffle_hash"), "user_id")
+
 
+def _join_salted(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    return skew_join(pairs, materialize(users), "user_id")
+
+
+def _alternate(pairs: DataFrame, iterations: int, damping: float, join_users) -> DataFrame:
     def refit(key: str, with_other_bias: DataFrame) -> DataFrame:
         residual = F.sum(F.col("excess") - F.col("n") * F.col("bias"))
         return with_other_bias.groupBy(key).agg(
             F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")
         )
 
-    try:
-        with_user_bias = pairs.withColumn("bias", F.lit(0.0))
-        for _ in range(iterations):
-            movies = materialize(refit("movie_id", with_user_bias))
-            users = refit("user_id", skew_join(pairs, movies, "movie_id"))
-            if by_user:
-                with_user_bias = pairs.join(users.hint("shuffle_hash"), "user_id")
-            else:
-                users = materialize(users)
-                with_user_bias = skew_join(pairs, users, "user_id")
-        users = materialize(users) if by_user else users
-    finally:
-        pairs.unpersist()
+    users = None
+    for _ in range(iterations):
+        biased = pairs.withColumn("bias", F.lit(0.0)) if users is None else join_users(pairs, users)
+        movies = materialize(refit("movie_id", biased))
+        users = refit("user_id", skew_join(pairs, movies, "movie_id"))
     columns = ["id", "n_ratings", "bias"]
-    biases = both_sides(users.toDF(*columns), movies.toDF(*columns))
-    return biases.withColumn("global_mean", global_mean)
+    return both_sides(materialize(users).toDF(*columns), movies.toDF(*columns))

@@ -74,6 +74,7 @@ def open_lookups(movies: DataFrame, responses: DataFrame) -> DataFrame:
     keys = keyed_movies(movies).where(F.col("search_key").isNotNull())
     keys = keys.groupBy("search_key").agg(F.count("*").alias("n_movies"))
     answered = R.hits(F.col("body")).isNotNull().alias("answered")
-    joined = keys.join(latest_bodies(responses).select("search_key", answered), "search_key", "left")
+    latest = latest_bodies(responses).select("search_key", answered)
+    joined = keys.join(latest, "search_key", "left")
     reason = F.when(F.col("answered").isNull(), "never_fetched").when(~F.col("answered"), "failed")
     return joined.select("search_key", reason.alias("reason"), "n_movies").dropna(subset="reason")

@@ -20,6 +20,7 @@ from reelrank.operators.skew import skew_join
 from reelrank.sources.scratch import materialize
 
 _MOVIES_PER_BLOCK = 2_048
+_TILES_PER_TASK = 8
 
 
 def co_liked(ratings: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
@@ -30,15 +31,15 @@ def co_liked(ratings: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
     likes = materialize(liked_pairs(ratings))
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n_fans"))
     fans = fans.where(F.col("n_fans") >= min_common)
-    enough_tiles = math.sqrt(8 * limits.shuffle_partitions(likes))
-    blocks = math.ceil(max(fans.count() / _MOVIES_PER_BLOCK, enough_tiles))
+    tasks = limits.busy_tasks(likes)
+    blocks = math.ceil(max(fans.count() / _MOVIES_PER_BLOCK, math.sqrt(_TILES_PER_TASK * tasks)))
     slot = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
     movies = fans.withColumn("block", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)))
     movies = materialize(movies.withColumn("slot", slot))
     width, most_fans = movies.agg(F.max("slot") + 1, F.max("n_fans")).first()
 
     placed, avid = skew_join(likes, movies, "movie_id"), avid_users(likes)
-    counted = _packed_counts(skew_join(placed, avid, "user_id", "left_anti"))
+    counted = _packed_counts(skew_join(placed, avid, "user_id", "left_anti"), tasks)
     lists = skew_join(placed, avid, "user_id", "left_semi").groupBy("user_id", "block")
     lists = _at_tiles(lists.agg(F.collect_list("slot").alias("slots")), "slots", blocks)
     axis = F.sort_array(F.collect_list(F.struct("movie_id", "n_fans"))).alias("movies")
@@ -48,7 +49,7 @@ def co_liked(ratings: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
     def merge_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield best_of_tile(batches, width, most_fans, k, min_common)
 
-    tiles = shares.repartition(limits.shuffle_partitions(likes), "tile").groupBy("tile")
+    tiles = shares.repartition(tasks, "tile").groupBy("tile")
     pairs = tiles.applyInArrow(
         merge_tile, "movie_id bigint, other_id bigint, n_common bigint, jaccard double"
     )
@@ -56,7 +57,7 @@ def co_liked(ratings: DataFrame, k: int = 10, min_common: int = 2) -> DataFrame:
     return best.select("movie_id", "rank", "other_id", "n_common", "jaccard")
 
 
-def _packed_counts(likes: DataFrame) -> DataFrame:
+def _packed_counts(likes: DataFrame, tasks: int) -> DataFrame:
     most_likes = limits.LIKES_IN_MEMORY.of(likes)
 
     def count_partition(batches):
@@ -70,7 +71,7 @@ def _packed_counts(likes: DataFrame) -> DataFrame:
             yield from count_baskets(pa.chunked_array(held))
 
     codes = likes.select("user_id", (F.shiftleft("block", 32) + F.col("slot")).alias("code"))
-    baskets = codes.repartition(limits.shuffle_partitions(likes), "user_id").groupBy("user_id")
+    baskets = codes.repartition(tasks, "user_id").groupBy("user_id")
     baskets = baskets.agg(F.collect_list("code").alias("codes"))
     return baskets.mapInArrow(count_partition, "tile bigint, cells binary, counts binary")
 

@@ -27,9 +27,8 @@ def vectors_from_genres(movies: DataFrame, vectors: DataFrame, reg: float = 0.01
     stored = vectors.selectExpr("id AS movie_id", "features")
     entries = described.join(stored, "movie_id").select("genre_set", F.posexplode("features"))
     # Movies with the same genres are one weighted example.
-    examples = materialize(
-        entries.groupBy("genre_set", "pos").agg(F.count("*").alias("n"), F.sum("col").alias("total"))
-    )
+    alike = entries.groupBy("genre_set", "pos")
+    examples = materialize(alike.agg(F.count("*").alias("n"), F.sum("col").alias("total")))
     terms = examples.withColumn("genre", F.explode("genre_set"))
     n_genres = terms.select("genre").distinct().count()
     fits_memory = n_genres**2 <= limits.SUMS_IN_MEMORY.of(movies)

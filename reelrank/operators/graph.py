@@ -82,7 +82,8 @@ def _contract(edges: DataFrame) -> DataFrame:
         if edges.count() <= limits.EDGES_IN_MEMORY.of(edges):
             break
         draws = [F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("node")) for end in "ab"]
-        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("to"))
+        either_end = F.explode(F.array("a", "b"))
+        offers = edges.select(either_end.alias("node"), F.least(*draws).alias("to"))
         moves = materialize(offers.groupBy("node").agg(F.min("to")["node"].alias("target")))
         passes.append(moves)
         edges = _follow(_follow(edges, "a", moves), "b", moves)

@@ -31,7 +31,7 @@ def _judge(parsed: DataFrame, header: Sequence[str], fault: Column) -> DataFrame
     skipped = F.coalesce("line", F.lit("")).isin("", ",".join(header))
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
     judged = parsed.withColumn("reason", F.when(~skipped, fault))
-    # Spark would copy all the parsing into every filter on a plain column, but not on an exploded.
+    # Exploding keeps Spark from copying all the parsing into every filter on the status.
     return judged.withColumn("status", F.explode(F.array(status)))
 
 
@@ -44,7 +44,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Read ``line`` as ``user_id, movie_id, rating, ts``; only the time may be empty."""
     line, patterns = F.col("line"), [_INTEGER, _INTEGER, _DECIMAL, "[0-9]*+"]
     # One match settles a good line. Only the others are examined field by field, for the reason.
-    fields = F.when(line.rlike(_record(patterns) + r"\z"), F.split(F.replace(line, F.lit('"')), ","))
+    well_formed = line.rlike(_record(patterns) + r"\z")
+    fields = F.when(well_formed, F.split(F.replace(line, F.lit('"')), ","))
     user, movie, rating, ts = (F.get("fields", position) for position in range(4))
     parsed = lines.withColumn("fields", fields).withColumns(
         {

@@ -45,10 +45,9 @@ def nearest_neighbours(
     queries = queries.where(has_direction("features")).select("id", "features")
     corpus = _without_spare_copies(corpus.where(has_direction("features")), k + 1)
     corpus_size = corpus.count()
-    worth_approximating = reach < 1 and queries.count() * corpus_size > limits.EXACT_PAIRS.of(corpus)
-    if corpus_size <= limits.BROADCAST_VECTORS.of(corpus) and not worth_approximating:
-        spread = queries.repartition(limits.shuffle_partitions(queries), "id")
-        return search.search_broadcast(spread, corpus, goal).drop("shelf")
+    approximate = reach < 1 and queries.count() * corpus_size > limits.EXACT_PAIRS.of(corpus)
+    if corpus_size <= limits.BROADCAST_VECTORS.of(corpus) and not approximate:
+        return search.search_broadcast(queries, corpus, goal).drop("shelf")
 
     cells_near = _fit_index(corpus, corpus_size)
     own_cell = cells_near("features", F.lit(0.0))[0]

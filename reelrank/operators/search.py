@@ -89,9 +89,10 @@ def search_broadcast(
         for batch in batches:
             yield from match(batch, shelves)
 
-    # Queries are small but slow, so their partitions must not be merged by size.
-    spread = queries.select("id", "features").repartition(limits.shuffle_partitions(queries), "id")
-    return _with_barred(spread, barred, goal).mapInArrow(search_partition, _MATCHES)
+    queries = queries.select("id", "features")
+    if barred is None:
+        queries = queries.repartition(limits.busy_tasks(queries), "id")
+    return _with_barred(queries, barred, goal).mapInArrow(search_partition, _MATCHES)
 
 
 def search_cells(
@@ -115,7 +116,7 @@ def search_cells(
         return rows.withColumn(piece, F.explode(F.sequence(F.lit(0), F.col(f"{piece}s") - 1)))
 
     def by_tile(rows: DataFrame):
-        return rows.repartition(limits.shuffle_partitions(rows), *tile).groupBy(*tile)
+        return rows.repartition(limits.busy_tasks(rows), *tile).groupBy(*tile)
 
     blocks = for_every("shard", cut(queries, "id", "block"))
     shards = for_every("block", cut(corpus, "id", "shard"))

@@ -1,6 +1,6 @@
 """Groups of similar vectors, by MLlib's k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,7 @@ def segment(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFr
         members = vectors.join(F.broadcast(own), "features")
     else:
         point = array_to_vector(F.col("features"))
-        fitted = KMeans(
-            k=k, seed=seed, featuresCol="point", weightCol="copies", predictionCol="segment"
-        ).fit(points.withColumn("point", point))
+        fitted = _fit_all_segments(points.withColumn("point", point), k, seed)
         members = fitted.transform(vectors.withColumn("point", point))
 
     centres = members.groupBy("segment").agg(
@@ -36,3 +34,13 @@ def segment(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFr
     return members.join(F.broadcast(centres), "segment").select(
         "id", "segment", "segment_size", distance("features", "centre", rank).alias("distance")
     )
+
+
+def _fit_all_segments(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    """Far outliers can starve k-means' quick start of centres; then it gets more steps."""
+    kmeans = KMeans(k=k, featuresCol="point", weightCol="copies", predictionCol="segment")
+    for attempt, steps in enumerate([2, k, 2 * k, 4 * k]):
+        fitted = kmeans.setSeed(seed + attempt).setInitSteps(steps).fit(points)
+        if sum(size > 0 for size in fitted.summary.clusterSizes) == k:
+            break
+    return fitted

@@ -38,13 +38,14 @@ def liked_by_neighbours(
 
     # The join multiplies the rows, so they are spread out before it and not after.
     ordinary = skew_join(ties, avid, "neighbour_id", "left_anti")
-    ordinary = ordinary.repartition(limits.shuffle_partitions(ties), "user_id")
+    ordinary = ordinary.repartition(limits.busy_tasks(ties), "user_id")
     candidates = skew_join(ordinary, likes, "neighbour_id").select(PAIR)
     best = _best_of(model, candidates.distinct().join(seen, PAIR, "left_anti"), k)
     if not avid.isEmpty():
         to_avid = skew_join(ties, avid, "neighbour_id", "left_semi")
-        shelves = skew_join(skew_join(likes, avid, "neighbour_id", "left_semi"), vectors, "movie_id")
-        found = _search_long_histories(model, to_avid, shelves, seen, k)
+        of_avid = skew_join(likes, avid, "neighbour_id", "left_semi")
+        of_avid = materialize(skew_join(of_avid, vectors, "movie_id"))
+        found = _search_long_histories(model, to_avid, of_avid, seen, k)
         best = _best_of(model, best.select(PAIR).union(found).distinct(), k)
 
     # Not a hot join: a user has k entries and a fixed number of neighbours.
@@ -60,10 +61,13 @@ def _best_of(model: FactorModel, pairs: DataFrame, k: int) -> DataFrame:
 def _search_long_histories(
     model: FactorModel, ties: DataFrame, likes: DataFrame, seen: DataFrame, k: int
 ) -> DataFrame:
-    """For each tie, just the ``k`` best unseen of the neighbour's likes instead of a row for each."""
+    """For each tie, only the ``k`` best unseen of the neighbour's likes, not a row for each."""
     users = model.users.selectExpr("id AS user_id", "features")
-    queries = ties.join(users, "user_id").selectExpr("neighbour_id AS cell", "user_id AS id", "features")
-    corpus = likes.selectExpr("neighbour_id AS cell", "movie_id AS id", "features")
     barred = skew_join(seen, ties, "user_id").join(likes, ["neighbour_id", "movie_id"], "left_semi")
-    barred = barred.selectExpr("neighbour_id AS cell", "user_id AS query_id", "movie_id AS match_id")
-    return search_cells(queries, corpus, Goal(k), barred).select("query_id", "match_id")
+    found = search_cells(
+        ties.join(users, "user_id").selectExpr("neighbour_id AS cell", "user_id AS id", "features"),
+        likes.selectExpr("neighbour_id AS cell", "movie_id AS id", "features"),
+        Goal(k),
+        barred.selectExpr("neighbour_id AS cell", "user_id AS query_id", "movie_id AS match_id"),
+    )
+    return found.select("query_id", "match_id")

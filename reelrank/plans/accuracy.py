@@ -55,7 +55,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _band(count: Column) -> Column:
-    """The largest power of ten not above ``count``; counting digits is exact, a logarithm is not."""
+    """The largest power of ten up to ``count``. Counting digits is exact; a logarithm is not."""
     return F.rpad(F.lit("1"), F.length(count.cast("string")), "0").cast("long")
 
 

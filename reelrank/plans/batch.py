@@ -4,13 +4,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.functions.ratings import is_valid
 from reelrank.operators.als import AlsSettings
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.recommend import LIST_LENGTH, best_unseen
-from reelrank.plans.training import load_or_train
+from reelrank.plans.training import train_and_save
 from reelrank.sources import exports, model_store
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.scratch import output_folder, scratch_path
+from reelrank.sources.scratch import materialize, output_folder, scratch_path
 from reelrank.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -30,16 +31,21 @@ def run_batch(
 ) -> DataFrame:
     """Load or train the model, then publish the users' lists as the table ``recommendations``.
 
-    A training run fits 80% of ``fraction`` of the valid ratings and adds its sizes and errors to
-    the table ``training_reports``. Seen movies are always taken from all ratings.
+    A training run sets ``invalid_ratings`` aside, fits 80% of ``fraction`` of the others, and adds
+    its sizes and errors to ``training_reports``. Seen movies are always taken from all ratings.
     """
     ratings = exports.read_ratings(spark, ratings_csv)
     movies = exports.read_movies(spark, movies_csv)
-    run = load_or_train(ratings, model_dir, fraction, settings=settings, force=retrain)
-    if run.trained_now:
+    model = None if retrain else model_store.find_model(spark, model_dir)
+    if model is None:
+        # Training passes over the ratings several times, so the CSV is parsed just once.
+        ratings = materialize(ratings)
+        Table(spark, f"{output_dir}/invalid_ratings").replace(ratings.where(~is_valid()))
+        run = train_and_save(ratings, model_dir, fraction, settings=settings)
         report = Table(spark, f"{output_dir}/training_reports").append(run.report)
         log.info("Trained a model: %s", report.first().asDict())
-    lists = best_unseen(run.model, ratings, movies, exports.read_users(spark, users_path), k)
+        model = run.model
+    lists = best_unseen(model, ratings, movies, exports.read_users(spark, users_path), k)
     return Table(spark, f"{output_dir}/recommendations").replace(attach_titles(lists, movies))
 
 

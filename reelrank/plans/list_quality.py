@@ -56,7 +56,7 @@ def ranking_metrics(
 
 
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the places in all users' lists spread over the catalog, down to the movies never shown."""
+    """How the places in all users' lists spread over the catalog, down to movies never shown."""
     data = Dataset(spark, data_dir)
     lists = best_unseen(data.model, data.ratings, data.movies)
     shown = lists.groupBy("movie_id").agg(
@@ -71,11 +71,12 @@ def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each user's six suggestions on the page are already rated or not in the catalog."""
+    """How many of each user's six suggestions are already rated or missing from the catalog."""
     data = Dataset(spark, data_dir)
     lists = materialize(best_movies(data.model, None, PAGE.default))
     # Few movies are in any list, and ratings of the others need not be shuffled.
-    of_shown = skew_join(data.ratings, materialize(catalog.movie_ids(lists)), "movie_id", "left_semi")
+    shown = materialize(catalog.movie_ids(lists))
+    of_shown = skew_join(data.ratings, shown, "movie_id", "left_semi")
     seen = seen_pairs(of_shown).withColumn("seen", F.lit(True))
     entries = catalog.mark_listed(lists, data.movies).join(seen, PAIR, "left")
     listed = F.col("listed")

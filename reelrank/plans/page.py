@@ -47,7 +47,10 @@ def answer_page(
 
 
 def recommendation_cards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, style: CardStyle = CardStyle()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    style: CardStyle = CardStyle(),
 ) -> DataFrame:
     """Answer all requests with movie cards; the unserved go to the table ``unserved_requests``."""
     data = Dataset(spark, data_dir)

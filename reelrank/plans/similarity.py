@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions.ratings import PAIR
 from reelrank.functions.vectors import comparable, cosine, has_direction
 from reelrank.operators import catalog, recommend
@@ -86,11 +87,12 @@ def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     model, users = data.model, data.target_users
     vectors = catalog.listed_vectors(model.movies, data.movies).where(has_direction("features"))
     lists = materialize(recommend.best_unseen(model, data.ratings, data.movies, users))
-    entries = materialize(skew_join(lists.select(PAIR), vectors.toDF("movie_id", "entry"), "movie_id"))
+    entries = skew_join(lists.select(PAIR), vectors.toDF("movie_id", "entry"), "movie_id")
 
     liked = liked_pairs(ratings_of(data.ratings, users)).toDF("user_id", "because_id")
+    liked = liked.repartition(limits.busy_tasks(lists), "user_id", "because_id")
     liked = skew_join(liked, vectors.toDF("because_id", "liked"), "because_id")
-    compared = skew_join(liked, entries, "user_id", costly=True).select(
+    compared = skew_join(liked, materialize(entries), "user_id", costly=True).select(
         *PAIR, "because_id", cosine("entry", "liked", model.rank).alias("similarity")
     )
     reasons = top_k(compared, 1, [comparable(F.col("similarity")).desc(), "because_id"], PAIR)

@@ -9,6 +9,7 @@ WITH relevant AS (
 )
 SELECT user_id, n_relevant, n_hits, n_hits / 10 AS precision_at_10,
        n_hits / n_relevant AS recall_at_10,
-       gain / list_sum([1 / log2(place + 2) FOR place IN range(least(10, n_relevant))]) AS ndcg_at_10,
+       gain / list_sum([1 / log2(place + 2) FOR place IN range(least(10, n_relevant))])
+       AS ndcg_at_10,
        coalesce(1 / first_hit, 0) AS reciprocal_rank
 FROM per_user

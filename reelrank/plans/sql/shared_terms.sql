@@ -109,7 +109,8 @@ WITH valid AS (
     FROM rating_fields
 ), movie_fields AS (
     SELECT file_name, line_no,
-           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+           [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                        ELSE field END, '')
             FOR field IN [regexp_extract(line, pattern, 1), regexp_extract(line, pattern, 2),
                           regexp_extract(line, pattern, 3)]] AS f
     FROM (SELECT *, replace('^F,F,F$', 'F', '([^,"]*|"(?:[^"]|"")*")') AS pattern FROM movie_lines)

@@ -36,7 +36,7 @@ class ModelRun:
         return self.report is not None
 
     def summary(self) -> DataFrame:
-        """One row for a run log. ``sum_of_squares`` shows whether two runs used the same vectors."""
+        """One row for a run log. ``sum_of_squares`` tells if two runs used the same vectors."""
         is_user = F.col("side") == "user"
         train_rmse = self.report.select("train_rmse").scalar() if self.trained_now else F.lit(None)
         return self.model.vectors().agg(
@@ -116,15 +116,10 @@ def load_or_train(
     settings: AlsSettings = AlsSettings(),
     force: bool = False,
 ) -> ModelRun:
-    """Reuse the model in ``model_dir``; train one if it is absent or half written, or on ``force``.
-
-    Any other failure to load is raised, since training would hide it at great cost.
-    """
-    if not force:
-        try:
-            return ModelRun(model_store.load_model(ratings.sparkSession, model_dir))
-        except model_store.ModelNotFound as reason:
-            log.info("Training a model. %s", reason)
+    """Reuse the complete model in ``model_dir``; without one, or on ``force``, train and save."""
+    saved = None if force else model_store.find_model(ratings.sparkSession, model_dir)
+    if saved is not None:
+        return ModelRun(saved)
     return train_and_save(ratings, model_dir, fraction, train_share, settings)
 
 
@@ -141,7 +136,7 @@ def demo_sample_train_and_evaluate(
 ) -> DataFrame:
     """A quick trial: train on 80% of a 5% sample, and evaluate on a separate 20% of all ratings.
 
-    The two are drawn independently, so ``n_overlap`` shows how many evaluated pairs were trained on.
+    The two are drawn independently, so ``n_overlap`` counts evaluated rows of trained pairs.
     """
     valid = Dataset(spark, data_dir).ratings.where(is_valid())
     model = train_and_save(valid, f"{output_folder(spark, output_dir)}/model", QUICK_SAMPLE).model
@@ -190,7 +185,7 @@ def als_warm_start(spark: SparkSession, data_dir: str, output_dir: str | None =
     Run again with the same ``output_dir``, a stopped job resumes after its last finished iteration.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    model = continue_als(data.ratings, data.movie_factors, Table(spark, f"{folder}/iterations"))
+    model = continue_als(data.ratings, data.movie_factors, f"{folder}/iterations")
     model_store.save_model(model, f"{folder}/model")
     return vector_entries(model.vectors())
 

@@ -3,6 +3,7 @@
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.model import FactorModel
 from reelrank.sources import schemas
@@ -14,9 +15,11 @@ MODEL_SAVED_AT = 1_672_531_200
 STREAM_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """The size at which a stream's backlog is cut into micro-batches."""
-    return spark.sparkContext.defaultParallelism * STREAM_BYTES_PER_CORE
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that cuts a backlog into micro-batches and takes files however old they are."""
+    batch_bytes = spark.sparkContext.defaultParallelism * STREAM_BYTES_PER_CORE
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def _table(name: str) -> property:
@@ -48,8 +51,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """The table's files, present and future, as a stream."""
-        reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
+        reader = file_stream(self.spark, schemas.BY_TABLE[name])
         # File streams refuse the path of a single file, but take a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

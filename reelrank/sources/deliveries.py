@@ -6,7 +6,7 @@ A delivery is a file, or a folder ``file_name=<name>`` that holds a large file i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.sources.dataset import batch_bytes
+from reelrank.sources.dataset import file_stream
 
 _LINE_SCHEMA = "line string"
 _PIECES_PREFIX = "file_name="
@@ -21,9 +21,11 @@ def _with_file_name(files: DataFrame, *columns: Column | str) -> DataFrame:
     tail = F.col("tail")
     folder_value = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PIECES_PREFIX) + 1))
     # A path is escaped as a URL, and the value in a folder's name was escaped once before that.
-    in_pieces, whole = _unescape(_unescape(folder_value)), _unescape(F.substring_index(tail, "/", -1))
+    in_pieces = _unescape(_unescape(folder_value))
+    whole = _unescape(F.substring_index(tail, "/", -1))
     name = F.when(tail.startswith(_PIECES_PREFIX), in_pieces).otherwise(whole)
-    located = files.select(F.substring_index("_metadata.file_path", "/", -2).alias("tail"), *columns)
+    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    located = files.select(folder_and_file.alias("tail"), *columns)
     return located.select(name.alias("file_name"), *located.columns[1:])
 
 
@@ -44,8 +46,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they land in ``folder``, as ``file_name, line``."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes(spark))
-    return _with_file_name(reader.text(folder, recursiveFileLookup=True), "line")
+    files = file_stream(spark, _LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+    return _with_file_name(files, "line")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

@@ -5,6 +5,7 @@ subfolder has MLlib's layout, and a folder written by ``ALSModel.save`` loads as
 """
 
 import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from reelrank.model import FactorModel, in_single_precision, new_metadata
 from reelrank.sources import folders
 from reelrank.sources.table import Versions
 
+log = logging.getLogger(__name__)
+
 # The three parts of a saved model, under MLlib's names.
 METADATA, USER_VECTORS, MOVIE_VECTORS = "metadata", "userFactors", "itemFactors"
 
@@ -79,6 +82,18 @@ def load_model(spark: SparkSession, path: str, version: str | None = None) -> Fa
     return FactorModel(vectors(USER_VECTORS), vectors(MOVIE_VECTORS), metadata)
 
 
+def find_model(spark: SparkSession, path: str) -> FactorModel | None:
+    """The served model, or None if it is absent or half written.
+
+    Any other failure to load is raised, since training anew would hide it at great cost.
+    """
+    try:
+        return load_model(spark, path)
+    except ModelNotFound as reason:
+        log.info("%s", reason)
+        return None
+
+
 def _data_file(spark: SparkSession, folder: str) -> str | None:
     names = folders.names_descending(spark, folder)
     return next((f"{folder}/{name}" for name in names if name.startswith("part-")), None)

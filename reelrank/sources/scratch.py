@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.sources import folders
 
@@ -50,7 +51,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block of code a scratch folder of its own, so that a long run does not pile up data."""
+    """Give a block of code its own scratch folder, so that a long run does not pile up data."""
     folder = scratch_path(spark, "scope")
     system, location = folders.locate(spark, folder)
     system.mkdirs(location)
@@ -64,12 +65,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the executors' cache for a block of code."""
-    frame.persist()
+    """A copy of ``frame`` that stays in the executors' cache for a block of code."""
+    # Equal plans share one cache entry. This idle filter keeps another thread from releasing ours.
+    own = frame.where(F.lit(uuid.uuid4().hex).isNotNull()).persist()
     try:
-        yield frame
+        yield own
     finally:
-        frame.unpersist()
+        own.unpersist()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in a local session too, where the folder may be unset."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_run_folder(spark))
 
 
 def materialize(frame: DataFrame) -> DataFrame:

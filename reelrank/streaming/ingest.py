@@ -38,7 +38,7 @@ def _ledger_entries(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
 def start_rating_ingest(
     delivered: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Sort a stream of lines into ``landed_ratings`` and its quarantine, and keep a ``file_ledger``.
+    """Sort arriving lines into ``landed_ratings`` and its quarantine, and keep a ``file_ledger``.
 
     The ledger is written last, so whatever it lists is in the other two tables.
     """

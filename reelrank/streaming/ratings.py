@@ -21,11 +21,11 @@ TRENDING_DAYS = 7
 TRENDING_LENGTH = 10
 
 # Stars are summed as decimals, so that taking a vote back leaves no rounding error behind.
-_STARS = "decimal(28, 14)"
+_STARS, _STAR_SUM = "decimal(15, 14)", "decimal(28, 14)"
 
 MOVIE_VOTES = (
     "movie_id bigint, n_users bigint, mean_rating double, n_fans bigint, last_ts bigint, "
-    f"stars {_STARS}"
+    f"stars {_STAR_SUM}"
 )
 DAILY_ERRORS = (
     "day date, n_scored bigint, n_dropped bigint, mean_error double, rmse double, "
@@ -38,17 +38,17 @@ USER_VECTORS = "id bigint, n_ratings bigint, features array<double>"
 def _movie_votes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """New figures for the movies with changed votes: add each new vote, take back the replaced."""
 
-    def stars(rating: str) -> Column:
-        return F.coalesce(rating, F.lit(0.0)).cast(_STARS)
-
-    def fans(rating: str) -> Column:
-        return F.count_if(F.col(rating) >= LIKED_STARS)
-
-    kinds = changes.groupBy("movie_id", "rating", "replaced").agg(
-        F.count_if(F.col("replaced").isNull()).alias("n_users"),
-        (fans("rating") - fans("replaced")).alias("n_fans"),
-        F.max("ts").alias("last_ts"),
-        F.sum(stars("rating") - stars("replaced")).cast(_STARS).alias("stars"),
+    def gain(value) -> Column:
+        """What a row's votes add to the sum of ``value``, which must be zero for zero stars."""
+        return F.col("n") * (value(F.col("rating")) - value(F.coalesce("replaced", F.lit(0.0))))
+
+    kinds = changes.groupBy("movie_id", "rating", "replaced")
+    kinds = kinds.agg(F.count("*").alias("n"), F.max("ts").alias("last_ts")).withColumns(
+        {
+            "n_users": gain(lambda stars: (stars > 0).cast("int")),
+            "n_fans": gain(lambda stars: (stars >= LIKED_STARS).cast("int")),
+            "stars": gain(lambda stars: stars.cast(_STARS)).cast(_STAR_SUM),
+        }
     )
     before = stored.join(changes.select("movie_id").distinct(), "movie_id", "left_semi")
     return (
@@ -59,7 +59,7 @@ def _movie_votes(changes: DataFrame, stored: DataFrame) -> DataFrame:
             (F.sum("stars").cast("double") / F.sum("n_users")).alias("mean_rating"),
             F.sum("n_fans").alias("n_fans"),
             F.max("last_ts").alias("last_ts"),
-            F.sum("stars").cast(_STARS).alias("stars"),
+            F.sum("stars").cast(_STAR_SUM).alias("stars"),
         )
     )
 
@@ -190,7 +190,7 @@ def stream_trending_movies(
 def stream_user_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Taste vectors that follow each user's ratings, so that new users need not wait for training."""
+    """Taste vectors that follow each user's ratings, so new users need not wait for training."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     start_user_vectors(data.stream("ratings"), data.movie_factors, folder).awaitTermination()
     vectors = Table(spark, f"{folder}/user_vectors").read(if_absent=USER_VECTORS)

@@ -39,8 +39,8 @@ def start_serving(
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        with cached(batch):
-            outcomes = forms.with_outcome(batch, model.users)
+        with cached(batch) as arrivals:
+            outcomes = forms.with_outcome(arrivals, model.users)
             answers = attach_titles(forms.answer(outcomes, lists), movies, costly=False)
             Table(spark, f"{output_dir}/answers").append(answers.drop("genres"), batch_id)
             Table(spark, f"{output_dir}/refusals").append(forms.unserved(outcomes), batch_id)
@@ -57,8 +57,8 @@ def start_outcome_counts(
 
     def count(batch: DataFrame, batch_id: int) -> None:
         visits = Table(batch.sparkSession, f"{output_dir}/visits")
-        with cached(batch):
-            dated = batch.withColumn("day", utc_day(F.unix_seconds("requested_at")))
+        with cached(batch) as arrivals:
+            dated = arrivals.withColumn("day", utc_day(F.unix_seconds("requested_at")))
             per_user = dated.groupBy("day", "status", "user_id").agg(F.count("*").alias("n"))
             added = visits.append(forms.with_outcome(per_user, user_vectors), batch_id)
         # Distinct users do not add up, so days are recounted. The filter skips all older files.

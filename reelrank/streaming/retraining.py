@@ -68,8 +68,8 @@ def start_live_serving(
         spark = batch.sparkSession
         version = model_store.served_version(spark, model_dir)
         users = model_store.load_model(spark, model_dir, version).users
-        with cached(batch):
-            outcomes = forms.with_outcome(batch, users).withColumn("version", F.lit(version))
+        with cached(batch) as arrivals:
+            outcomes = forms.with_outcome(arrivals, users).withColumn("version", F.lit(version))
             outcomes = Table(spark, f"{output_dir}/live_requests").append(outcomes, batch_id)
         # A replayed batch is answered by the model that its logged outcomes came from.
         logged = outcomes.first()

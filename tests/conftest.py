@@ -4,8 +4,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
-
 from tests.odd_data import odd_tables
 from tests.support import LARGE_INPUT_SETTINGS, session_settings, write_tables
 

@@ -1,4 +1,7 @@
-"""A small data folder with every kind of odd row. All of it is made up, much of it broken on purpose."""
+"""A small data folder with every kind of odd row.
+
+All of it is made up for the tests, and much of it is broken on purpose.
+"""
 
 import json
 import random
@@ -124,7 +127,9 @@ def _ratings(pick: random.Random, users: dict, movies: dict) -> list[tuple]:
         return user, movie, stars, pick.randrange(1_660_000_000, 1_704_000_000)
 
     rated = [*MOVIES, 200, 201, 300]
-    rows = [rate(user, movie) for user in USERS for movie in pick.sample(rated, pick.randint(1, 40))]
+    rows = [
+        rate(user, movie) for user in USERS for movie in pick.sample(rated, pick.randint(1, 40))
+    ]
     rows += [rate(user, movie) for user in (COLD_USER, 71) for movie in pick.sample(rated, 30)]
     rows += [rate(HOT_USER, pick.choice(MOVIES[:-7])) for _ in range(1_000)]
     rows += [rate(SATED_USER, movie) for movie in MOVIES]

@@ -22,8 +22,8 @@ def test_from_a_data_folder_to_one_users_list(spark, odd_dir, tmp_path, capsys):
     (tmp_path / "users.csv").write_text("userId\n4\n")
     inputs = [f"--{name}={tmp_path}/{name}.csv" for name in ("ratings", "movies")]
     inputs.append(f"--model={tmp_path}/model")
-    options = [f"--users={tmp_path}/users.csv", f"--output={tmp_path}", "--rank=3", "--iterations=2"]
-    cli.main(["batch", *inputs, *options, "-k", "1"])
+    options = [f"--users={tmp_path}/users.csv", f"--output={tmp_path}"]
+    cli.main(["batch", *inputs, *options, "--rank=3", "--iterations=2", "-k", "1"])
     assert load_model(spark, f"{tmp_path}/model").rank == 3
     (best,) = Table(spark, tmp_path / "recommendations").read().collect()
 

@@ -71,7 +71,8 @@ def test_impossible_settings_are_refused():
 
 
 def link_matrix(data_dir, users, movies):
-    statement = "SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id + 0 * movie_id NOTNULL"
+    statement = """SELECT DISTINCT user_id, movie_id FROM ratings
+        WHERE user_id IS NOT NULL AND movie_id IS NOT NULL"""
     links = run_sql(data_dir, statement).to_pandas()
     linked = pd.crosstab(links.user_id, links.movie_id)
     assert (set(linked.index), set(linked.columns)) == (set(users), set(movies))
@@ -123,27 +124,37 @@ def test_warm_start_equals_the_direct_fit_and_saves_it(spark, odd_dir, tmp_path,
 
 
 def test_a_stopped_warm_start_resumes(spark, odd_dir, tmp_path, both_plans, monkeypatch, caplog):
-    data, progress = Dataset(spark, odd_dir), Table(spark, tmp_path)
-    arguments = data.ratings, data.movie_factors, progress, AlsSettings(iterations=2)
-    append = progress.append
+    data = Dataset(spark, odd_dir)
+    arguments = data.ratings, data.movie_factors, str(tmp_path), AlsSettings(iterations=2)
+    append = Table.append
 
-    def stop_after_one(rows):
+    def stop_after_one(progress, rows):
         if progress.exists():
             raise InterruptedError
-        return append(rows)
+        return append(progress, rows)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(progress, "append", stop_after_one)
+        patch.setattr(Table, "append", stop_after_one)
         continue_als(*arguments)
     caplog.clear()
     with caplog.at_level(logging.INFO, "reelrank"):
-        users, movies = sides(continue_als(*arguments).vectors())
+        model = continue_als(*arguments)
+    users, movies = sides(model.vectors())
     expected_users, expected_movies, errors = continue_directly(odd_dir, 2)
     assert logged_errors(caplog) == pytest.approx(errors[1:], abs=1e-6)
+    assert model.metadata["trainRmse"] == pytest.approx(errors)
     assert_same_vectors(users, expected_users, 1e-8)
     assert_same_vectors(movies, expected_movies, 1e-8)
 
 
+def test_a_warm_start_does_not_resume_a_fit_of_other_ratings(spark, odd_dir, tmp_path):
+    data = Dataset(spark, odd_dir)
+    rest = data.movie_factors, str(tmp_path), AlsSettings(iterations=1)
+    continue_als(data.ratings.where("user_id != 4"), *rest)
+    movies = sides(continue_als(data.ratings, *rest).vectors())[1]
+    assert_same_vectors(movies, continue_directly(odd_dir, 1)[1], 1e-8)
+
+
 def test_fold_in_fits_only_cold_ids_and_keeps_the_rest(spark, odd_dir, tmp_path, both_plans):
     ratings = valid_ratings(odd_dir)
     stored = read_vectors(odd_dir, "user_factors"), read_vectors(odd_dir, "movie_factors")
@@ -219,3 +230,10 @@ def test_few_different_vectors_use_all_the_segments_they_can(spark, different):
     found = segment(spark.createDataFrame(rows, schemas.VECTORS)).toPandas()
     assert len(found) == 500
     assert set(found.segment) == set(range(min(different, 10)))
+
+
+def test_far_outliers_do_not_leave_segments_unused(spark):
+    rows = [(user, [float(user), 0.0]) for user in range(200)]
+    rows += [(1_000 + power, [0.0, 1e4**power]) for power in range(2, 6)]
+    found = segment(spark.createDataFrame(rows, schemas.VECTORS)).toPandas()
+    assert set(found.segment) == set(range(10))

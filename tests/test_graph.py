@@ -58,7 +58,8 @@ def test_core_of_sample_data(spark, small_dir):
 def test_a_tail_is_peeled_link_by_link_down_to_the_ring(spark):
     ring = [(0, 0), (0, -1), (-1, 0), (-1, -1)]
     tail = [(step, movie) for step in range(1, 7) for movie in (step - 1, step)]
-    assert rows_of(graph.dense_core(as_ratings(spark, ring + tail), 2)) == direct_core(ring + tail, 2)
+    core = graph.dense_core(as_ratings(spark, ring + tail), 2)
+    assert rows_of(core) == direct_core(ring + tail, 2)
     assert graph.dense_core(as_ratings(spark, ring), 3).count() == 0
 
 

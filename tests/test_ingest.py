@@ -59,7 +59,10 @@ def test_no_line_is_lost_and_a_rerun_leaves_the_same_tables(spark, odd_dir, tmp_
 
 @pytest.mark.parametrize(
     "job, name",
-    [(ingest.merge_rating_deliveries, "current_ratings"), (ingest.merge_catalog_deliveries, "catalog")],
+    [
+        (ingest.merge_rating_deliveries, "current_ratings"),
+        (ingest.merge_catalog_deliveries, "catalog"),
+    ],
 )
 def test_merging_again_changes_nothing(spark, odd_dir, tmp_path, job, name):
     quarantine = Table(spark, tmp_path / f"{name}_quarantine")
@@ -95,11 +98,20 @@ def test_exports_are_read_with_doubled_quotes_and_wide_ids(spark, tmp_path, infe
     movies, ratings = tmp_path / "movies.csv", tmp_path / "ratings.csv"
     movies.write_bytes(b'movieId,title,genres\r\n2,"Say ""Hi"", Bob (2001)",C\r\n')
     ratings.write_text("userId,movieId,rating,timestamp\n4294967297,2,4,\n")
-    assert rows_of(exports.read_movies(spark, str(movies), infer)) == [(2, 'Say "Hi", Bob (2001)', "C")]
+    catalog = exports.read_movies(spark, str(movies), infer)
+    assert rows_of(catalog) == [(2, 'Say "Hi", Bob (2001)', "C")]
     assert rows_of(exports.read_ratings(spark, str(ratings), infer)) == [(4294967297, 2, 4.0, None)]
 
 
+def test_an_export_with_swapped_columns_is_not_read_by_position(spark, tmp_path):
+    path = tmp_path / "ratings.csv"
+    path.write_text("movieId,userId,rating,timestamp\n2,1,4.0,0\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        exports.read_ratings(spark, str(path)).collect()
+    assert rows_of(exports.read_ratings(spark, str(path), infer=True)) == [(1, 2, 4.0, 0)]
+
+
 def test_other_tables_can_be_brought_into_shape(spark):
-    other = spark.createDataFrame([("7", "x", 4, "extra")], "who string, what string, n int, z string")
+    other = spark.createDataFrame([("7", "x", 4, "extra")], ["who", "what", "n", "z"])
     assert rows_of(exports.as_ratings(other, "who", "what", "n", None)) == [(7, None, 4.0, None)]
     assert rows_of(exports.as_movies(other, "who", "what", "z")) == [(7, "x", "extra")]

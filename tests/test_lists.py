@@ -61,7 +61,8 @@ def test_diversified_lists_equal_a_greedy_pick_among_all_candidates(spark, odd_d
     users, movies = read_vectors(odd_dir, "user_factors"), read_vectors(odd_dir, "movie_factors")
     catalog = run_sql(odd_dir, "FROM movies").to_pylist()
     genres = {row["movie_id"]: set((row["genres"] or "").split("|")) - {""} for row in catalog}
-    seen = {(row["user_id"], row["movie_id"]) for row in run_sql(odd_dir, "FROM ratings").to_pylist()}
+    ratings = run_sql(odd_dir, "FROM ratings").to_pylist()
+    seen = {(row["user_id"], row["movie_id"]) for row in ratings}
 
     def gain(user, movie, picks):
         mine = genres[movie]

@@ -28,13 +28,15 @@ def apply(spark, function, values):
 
 def test_search_keys_drop_aliases_and_years(spark):
     titles = ["Lamp, The (La Lampe) (1990)", "(5) Summers (2009)", "Tight(2001)", None]
-    assert apply(spark, text.search_key, titles) == ["Lamp, The", "(5) Summers", "Tight(2001)", None]
+    keys = apply(spark, text.search_key, titles)
+    assert keys == ["Lamp, The", "(5) Summers", "Tight(2001)", None]
 
 
 def test_cards_word_every_kind_of_hit(spark):
     none, unavailable = "https://img.example/none", "Sin descripción disponible."
+    poster = "https://img.example/w500/a.jpg"
     cases = [
-        ({"poster_path": "/a.jpg"}, ["https://img.example/w500/a.jpg", "⭐ N/A", "Sin descripción."]),
+        ({"poster_path": "/a.jpg"}, [poster, "⭐ N/A", "Sin descripción."]),
         ({"poster_path": "", "vote_average": 0, "overview": ""}, [none, "⭐ 0.0", ""]),
         ({"vote_average": 7.25, "overview": "🎬" * 120}, [none, "⭐ 7.25", "🎬" * 120]),
         ({"vote_average": 8, "overview": "🎬" * 121}, [none, "⭐ 8.0", "🎬" * 120 + "..."]),

@@ -46,7 +46,8 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, large_plans):
 @pytest.mark.parametrize("per", ["key", None])
 def test_running_totals_equal_a_plain_window(skewed, large_plans, per):
     group = Window.partitionBy(per or F.lit(0))
-    expected = skewed.select("*", F.sum("id").over(group.orderBy(F.desc("id"))), F.sum("id").over(group))
+    running = F.sum("id").over(group.orderBy(F.desc("id")))
+    expected = skewed.select("*", running, F.sum("id").over(group))
     found = running_total(skewed, "id", [F.desc("id")], per)
     assert rows_of(found) == rows_of(expected)
     assert largest_partition(found.where("running >= 0")) < ROWS / 3
@@ -58,6 +59,5 @@ def test_top_k_cuts_before_the_shuffle(skewed):
 
 
 def test_compact_codes_are_distinct_and_dense(skewed):
-    codes = skewed.select(compact_code("id").alias("code"))
-    distinct, lowest, highest = codes.selectExpr("count(DISTINCT code)", "min(code)", "max(code)").first()
-    assert distinct == ROWS and 0 < lowest and highest < 4 * ROWS
+    codes = {row[0] for row in skewed.select(compact_code("id")).collect()}
+    assert len(codes) == ROWS and 0 < min(codes) and max(codes) < 4 * ROWS

@@ -110,12 +110,13 @@ def test_the_ledger_agrees_with_both_tables_when_files_land_in_pieces(spark, odd
         Table(spark, tmp_path / name).read().toArrow()
         for name in ("file_ledger", "landed_ratings", "landed_ratings_quarantine")
     )
-    assert_same_rows(ledger, run_sql(odd_dir, definition("stream_ingest_rating_files", "streaming")))
+    expected = run_sql(odd_dir, definition("stream_ingest_rating_files", "streaming"))
+    assert_same_rows(ledger, expected)
     assert_same_rows(ratings, run_sql(odd_dir, definition("ingest_ratings_csv")))
     assert quarantine.num_rows == sum(ledger["n_rejected"].to_pylist())
 
 
-def test_requests_are_answered_while_a_model_is_being_trained(spark, odd_dir, tmp_path, monkeypatch):
+def test_requests_are_answered_during_training(spark, odd_dir, tmp_path, monkeypatch):
     data, inbox, folder = Dataset(spark, odd_dir), Dataset(spark, tmp_path / "in"), str(tmp_path)
     model_store.save_model(data.model, f"{folder}/model")
     training, may_finish, train = threading.Event(), threading.Event(), retraining.train_als
@@ -149,7 +150,8 @@ def test_requests_are_answered_while_a_model_is_being_trained(spark, odd_dir, tm
         trainer.stop()
 
     answers = Table(spark, tmp_path / "live_answers").read()
-    assert rows_of(answers.groupBy("request_id", "model_generation").count()) == [(1, 0, 4), (3, 1, 4)]
+    lengths = answers.groupBy("request_id", "model_generation").count()
+    assert rows_of(lengths) == [(1, 0, 4), (3, 1, 4)]
     outcomes = Table(spark, tmp_path / "live_requests").read().select("request_id", "outcome")
     assert rows_of(outcomes) == [(1, "served"), (2, "unknown_user"), (3, "served")]
 

@@ -108,7 +108,7 @@ def test_the_quick_trial_counts_its_overlap(spark, small_dir, tmp_path):
     )
 
 
-def test_a_half_written_model_is_trained_anew_and_then_reused(spark, odd_dir, tmp_path, fitted_rows):
+def test_a_half_written_model_is_trained_anew_then_reused(spark, odd_dir, tmp_path, fitted_rows):
     (tmp_path / "metadata").mkdir()
     (tmp_path / "metadata" / "part-00000").write_text('{"rank": 10}')
     arguments = Dataset(spark, odd_dir).ratings, str(tmp_path), 1.0, 1.0, QUICK
@@ -139,7 +139,8 @@ def test_only_a_better_model_is_promoted(spark, odd_dir, tmp_path, spoiled):
     held_out = old.ts >= training.PROMOTION_HOLDOUT_START
     compared = held_out & old.miss.notna() & new.miss.notna()
     errors = rms(old.miss[compared]), rms(new.miss[compared]), rms(new.miss[~held_out])
-    assert verdict[:6] == pytest.approx(((~held_out).sum(), held_out.sum(), compared.sum(), *errors))
+    assert verdict[:3] == ((~held_out).sum(), held_out.sum(), compared.sum())
+    assert verdict[3:6] == pytest.approx(errors)
     assert verdict.promoted == spoiled
     assert model_store.served_version(spark, folder) == (new_version if spoiled else old_version)
 
