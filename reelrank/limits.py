@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 _BYTES_PER_BUSY_TASK = 2 * 1024 * 1024
+_HASHED_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
+def fits_hash_join(frame: DataFrame) -> bool:
+    """Whether each shuffle partition of ``frame`` is small enough to be held as a hash table."""
+    return _estimated_bytes(frame) <= _HASHED_BYTES_PER_TASK * shuffle_partitions(frame)
+
+
 def busy_tasks(frame: DataFrame) -> int:
     """Tasks for a step that does much work per byte of ``frame``: at least one for each core.
 

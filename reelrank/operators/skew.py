@@ -12,6 +12,9 @@ from reelrank.sources.scratch import materialize
 # Rows of a just-hot key that the probe for hot keys expects to see.
 _PROBE_ROWS = 500
 
+# Pieces are hashed to partitions at random, so they have to be small for the load to even out.
+_PIECES_PER_SHARE = 8
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -26,13 +29,15 @@ class HotKeys:
         named = key.isin([value for value in self.values if value is not None])
         return F.when(key.isNull(), None in self.values).otherwise(named)
 
-    def salt(self) -> Column:
-        """Which share of its key a row belongs to.
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salt``, the share of its key that a row belongs to.
 
-        Taking it from the input partition splits even exact copies, and a retried task gives its
-        rows the same salt again.
+        It is drawn from one more id and from the input partition, which splits even exact copies.
+        Unlike a random number, it comes out the same when a task is retried.
         """
-        return F.when(self.matches(), F.spark_partition_id() % self.ways).otherwise(0)
+        ids = [name for name, kind in rows.dtypes if kind == "bigint" and name != self.column]
+        share = F.pmod(F.hash(F.spark_partition_id(), *ids[:1]), F.lit(self.ways))
+        return rows.withColumn("_salt", F.when(self.matches(), share).otherwise(0))
 
     def every_salt(self) -> Column:
         return F.explode(F.sequence(F.lit(0), F.when(self.matches(), self.ways - 1).otherwise(0)))
@@ -53,7 +58,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         return HotKeys(key, [], 1)
     fair_share = max(leaders[0]["_n"] / shares, fewest * fraction)
     hot = [row[key] for row in leaders[1:] if row["_n"] > fair_share]
-    return HotKeys(key, hot, 2 * math.ceil(leaders[1]["_n"] / fair_share))
+    return HotKeys(key, hot, _PIECES_PER_SHARE * math.ceil(leaders[1]["_n"] / fair_share))
 
 
 def skew_join(
@@ -69,10 +74,12 @@ def skew_join(
     if costly:
         rows = materialize(rows)
     hot = find_hot_keys(rows, key)
+    # Hashing the table spares sorting the many more rows, but its share of a task must fit memory.
+    method = "shuffle_hash" if limits.fits_hash_join(table) else "merge"
     if not hot.values:
-        return rows.join(table, key, how)
-    copies = table.withColumn("_salt", hot.every_salt())
-    return rows.withColumn("_salt", hot.salt()).join(copies, [key, "_salt"], how).drop("_salt")
+        return rows.join(table.hint(method), key, how)
+    copies = table.withColumn("_salt", hot.every_salt()).hint(method)
+    return hot.salted(rows).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def gather(rows: DataFrame, key: str) -> DataFrame:
@@ -81,5 +88,4 @@ def gather(rows: DataFrame, key: str) -> DataFrame:
     This pays before an aggregate whose state is much wider than a row, since scattered rows would
     each be shuffled as a whole state.
     """
-    salted = rows.withColumn("_salt", find_hot_keys(rows, key).salt())
-    return salted.repartition(key, "_salt").drop("_salt")
+    return find_hot_keys(rows, key).salted(rows).repartition(key, "_salt").drop("_salt")

@@ -21,7 +21,7 @@ from reelrank.sources.scratch import materialize
 CLOSEST = 10
 NEIGHBOURHOOD = 50
 
-# Share of the exact search radius that still finds about nine in ten true neighbours.
+# Share of the exact search radius that still finds more than nine in ten true neighbours.
 APPROXIMATE_REACH = 0.4
 
 
