@@ -83,10 +83,9 @@ def _throughout(window):
 def _running_total_in_ranges(
     rows: DataFrame, amount: str, order: Sequence[Column | str], per: list[str]
 ) -> DataFrame:
-    ranges = limits.shuffle_partitions(rows)
     labels = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *per)}
     # Range bounds come from a sample, so the ranges are stored to keep them the same for both uses.
-    pieces = materialize(rows.repartitionByRange(ranges, *per, *order).withColumns(labels))
+    pieces = materialize(rows.repartitionByRange(*per, *order).withColumns(labels))
     across = Window.partitionBy("_group").orderBy("_range")
     offsets = (
         pieces.groupBy(*labels)
@@ -98,6 +97,7 @@ def _running_total_in_ranges(
         )
     )
     # There is one offset per range and hot key: at most three per shuffle partition.
-    placed = pieces.repartitionById(ranges, "_range").join(F.broadcast(offsets), list(labels))
+    placed = pieces.join(F.broadcast(offsets), list(labels))
+    placed = placed.repartitionById(limits.busy_tasks(pieces), "_range")
     within = F.sum(amount).over(_so_far(Window.partitionBy(*labels).orderBy(*order)))
     return placed.select(*rows.columns, (F.col("_before") + within).alias("running"), "total")

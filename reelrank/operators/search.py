@@ -115,9 +115,6 @@ def search_cells(
     def for_every(piece: str, rows: DataFrame) -> DataFrame:
         return rows.withColumn(piece, F.explode(F.sequence(F.lit(0), F.col(f"{piece}s") - 1)))
 
-    def by_tile(rows: DataFrame):
-        return rows.repartition(limits.busy_tasks(rows), *tile).groupBy(*tile)
-
     blocks = for_every("shard", cut(queries, "id", "block"))
     shards = for_every("block", cut(corpus, "id", "shard"))
     barred = None if barred is None else cut(barred, "match_id", "shard")
@@ -130,7 +127,9 @@ def search_cells(
         return pa.Table.from_batches(found, schema)
 
     blocks, shards = blocks.select(*tile, "id", "features", "barred"), _shelved(shards, *tile)
-    return by_tile(blocks).cogroup(by_tile(shards)).applyInArrow(search_tile, _MATCHES)
+    tasks = max(limits.busy_tasks(blocks), limits.busy_tasks(shards))
+    blocks, shards = (side.repartition(tasks, *tile).groupBy(*tile) for side in (blocks, shards))
+    return blocks.cogroup(shards).applyInArrow(search_tile, _MATCHES)
 
 
 def merge_matches(found: DataFrame, goal: Goal) -> DataFrame:

@@ -39,12 +39,14 @@ class ModelRun:
         """One row for a run log. ``sum_of_squares`` tells if two runs used the same vectors."""
         is_user = F.col("side") == "user"
         train_rmse = self.report.select("train_rmse").scalar() if self.trained_now else F.lit(None)
+        # A sum of decimals does not depend on the order of the rows.
+        squares = dot("features", "features", self.model.rank).cast("decimal(38, 14)")
         return self.model.vectors().agg(
             F.lit(self.trained_now).alias("trained_now"),
             F.count_if(is_user).alias("n_users"),
             F.count_if(~is_user).alias("n_movies"),
             F.lit(self.model.rank).alias("model_rank"),
-            F.sum(dot("features", "features", self.model.rank)).alias("sum_of_squares"),
+            F.sum(squares).cast("double").alias("sum_of_squares"),
             train_rmse.cast("double").alias("train_rmse"),
         )
 

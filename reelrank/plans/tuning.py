@@ -69,7 +69,9 @@ def cross_validate(
     )
     best = scores.orderBy(F.asc_nulls_last("cv_rmse"), "model_rank", F.desc("reg")).first()
     is_best = (F.col("model_rank") == best.model_rank) & (F.col("reg") == best.reg)
-    return scores.withColumn("is_best", is_best)
+    # The baseline does not depend on the setting, so its rounding noise should not either.
+    baseline = F.lit(best.baseline_rmse).cast("double")
+    return scores.withColumns({"baseline_rmse": baseline, "is_best": is_best})
 
 
 def learning_curve(ratings: DataFrame, percents: Sequence[int] = (5, 25, 100)) -> DataFrame:

@@ -20,6 +20,10 @@ _RUN_NAME = f"reelrank-{uuid.uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="reelrank-checkpoints-")
@@ -30,7 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     return _local_folder()
 

@@ -1,14 +1,16 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank import limits
-from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.scratch import is_local, scratch_scope
 
 _STATIC_JOIN_SALTS = 16
 
@@ -23,6 +25,8 @@ _STATE_DEFAULTS = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 def start_batches(
     stream: DataFrame,
@@ -42,16 +46,25 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger)
-    conf = stream.sparkSession.conf
-    unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+    # The query takes its own copy of the settings when it starts.
+    with _starting, _state_defaults(stream.sparkSession):
+        return writer.foreachBatch(handle_and_tidy).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # Every partition opens a state store, and Spark's default of 200 swamps a single machine.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            conf.set(key, _STATE_DEFAULTS[key])
-        return writer.foreachBatch(handle_and_tidy).start(checkpointLocation=checkpoint)
+            spark.conf.set(key, defaults[key])
+        yield
     finally:
-        # The query has taken its own copy of the settings.
         for key in unset:
-            conf.unset(key)
+            spark.conf.unset(key)
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:

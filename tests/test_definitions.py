@@ -1,28 +1,40 @@
 """Every exact job returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelrank.definitions import defined_jobs, definition
 from reelrank.jobs import all_jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import LARGE_INPUT_SETTINGS, assert_same_rows, run_sql, session_settings
 
 JOBS = all_jobs()
-
-pytestmark = pytest.mark.parametrize(
-    "name, package",
-    [(name, package) for package in ("plans", "streaming") for name in defined_jobs(package)],
-)
+PACKAGES = {name: package for package in ("plans", "streaming") for name in defined_jobs(package)}
+SCENARIOS = {
+    "odd_rows": ("odd_dir", {}),
+    "odd_rows_by_large_plans": ("odd_dir", LARGE_INPUT_SETTINGS),
+    "sample_data": ("small_dir", {}),
+}
 
 
-def check(spark, data_dir, name, package):
-    expected = run_sql(data_dir, definition(name, package))
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def runs(request, spark):
+    """The selected jobs' results beside the expected ones. Tiny jobs run best side by side."""
+    folder, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = sorted({test.callspec.params["name"] for test in tests})
 
+    def run(name):
+        expected = run_sql(data_dir, definition(name, PACKAGES[name]))
+        return JOBS[name](spark, data_dir).toArrow(), expected
 
-def test_on_odd_rows(spark, odd_dir, both_plans, name, package):
-    check(spark, odd_dir, name, package)
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
-def test_on_sample_data(spark, small_dir, name, package):
-    check(spark, small_dir, name, package)
+@pytest.mark.parametrize("name", PACKAGES)
+def test_job_matches_its_definition(runs, name):
+    actual, expected = runs[name].result()
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)

@@ -117,7 +117,7 @@ def test_a_half_written_model_is_trained_anew_then_reused(spark, odd_dir, tmp_pa
     assert len(fitted_rows) == 1
     assert first[:4] == (True, ratings.user_id.nunique(), ratings.movie_id.nunique(), 10)
     assert first.train_rmse < 0.75 * ratings.rating.std()
-    assert tuple(second) == (False, *first[1:4], pytest.approx(first.sum_of_squares), None)
+    assert tuple(second) == (False, *first[1:4], first.sum_of_squares, None)
     assert training.load_or_train(*arguments, force=True).trained_now
 
 
@@ -177,7 +177,7 @@ def test_cross_validation_shares_its_folds_and_marks_the_best(spark, odd_dir, fi
     assert rows.is_best.tolist() == (rows.cv_rmse == rows.cv_rmse.min()).tolist()
     assert rows.cv_rmse.min() < 0.9 * rows.baseline_rmse[0]
     assert set(rows.n_valid) == {len(valid_ratings(odd_dir))}
-    assert rows.n_scored.nunique() == rows.baseline_rmse.round(12).nunique() == 1
+    assert rows.n_scored.nunique() == rows.baseline_rmse.nunique() == 1
     one, two, three = {frozenset(fit) for fit in fitted_rows}
     assert not one & two & three
     assert sum(map(len, fitted_rows)) == 4 * 2 * rows.n_valid[0]
