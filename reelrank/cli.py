@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs import all_jobs
 from reelrank.operators.als import AlsSettings
+from reelrank.operators.cards import CARD_COLUMNS
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.recommend import LIST_LENGTH, best_unseen_for_user
 from reelrank.plans.batch import run_batch
 from reelrank.plans.metadata import fetch_missing_metadata
-from reelrank.sources import exports, model_store
+from reelrank.plans.page import answer_page
+from reelrank.sources import exports, model_store, schemas
 from reelrank.sources.table import Table
 from reelrank.sources.title_search import CallPolicy, http_search
 
 TOKEN_VARIABLE = "REELRANK_SEARCH_TOKEN"
 
+_SHOWN_ROWS = 50
+
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = all_jobs()[args.job]
@@ -44,6 +48,17 @@ def _user(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return attach_titles(best, movies).orderBy("rank")
 
 
+def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    request = spark.createDataFrame([(1, None, args.user_text, args.k)], schemas.REQUESTS)
+    model = model_store.load_model(spark, args.model)
+    responses = Table(spark, args.log).read(if_absent=schemas.RESPONSES)
+    movies = exports.read_movies(spark, args.movies)
+    cards, unserved = answer_page(request, model, movies, responses)
+    if not unserved.isEmpty():
+        return unserved.select("reason")
+    return cards.select("rank", "title", "genres", *CARD_COLUMNS).orderBy("rank")
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     search = http_search(args.endpoint, os.environ.get(TOKEN_VARIABLE), args.language)
     policy = CallPolicy(calls_per_second=args.calls_per_second)
@@ -82,6 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (batch, user):
         sub.add_argument("-k", type=int, default=LIST_LENGTH, help="movies per list")
 
+    paths = "movies", "model", "log"
+    page = command("page", _page, "answer one request of the page with movie cards", *paths)
+    page.add_argument("user_text", help="the user id as typed")
+    page.add_argument("-k", type=int, help="number of cards")
+
     fetch = command("fetch", _fetch, "search for the titles that lack metadata", "movies", "log")
     fetch.add_argument("--endpoint", required=True, help=f"its token is read from {TOKEN_VARIABLE}")
     fetch.add_argument("--language", default="es-ES")
@@ -98,4 +118,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelrank").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("reelrank").getOrCreate()
-    args.action(spark, args).show(truncate=60)
+    args.action(spark, args).show(_SHOWN_ROWS, truncate=False)

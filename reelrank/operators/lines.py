@@ -27,12 +27,16 @@ def _text(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _judge(parsed: DataFrame, header: Sequence[str], fault: Column) -> DataFrame:
+def _with_verdict(
+    lines: DataFrame, values: dict[str, Column], header: Sequence[str], fault: Column
+) -> DataFrame:
+    """Add ``values``, ``reason`` and ``status``; ``fault`` may refer to the values by name."""
     skipped = F.coalesce("line", F.lit("")).isin("", ",".join(header))
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    judged = parsed.withColumn("reason", F.when(~skipped, fault))
-    # Exploding keeps Spark from copying all the parsing into every filter on the status.
-    return judged.withColumn("status", F.explode(F.array(status)))
+    parsed = lines.withColumns(values).withColumn("reason", F.when(~skipped, fault))
+    # Passing the results through a generator keeps Spark from parsing again for every filter.
+    verdict = F.inline(F.array(F.struct(*values, "reason", status.alias("status"))))
+    return parsed.select(*lines.columns, verdict)
 
 
 def _record(patterns: Sequence[str]) -> str:
@@ -47,14 +51,12 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     well_formed = line.rlike(_record(patterns) + r"\z")
     fields = F.when(well_formed, F.split(F.replace(line, F.lit('"')), ","))
     user, movie, rating, ts = (F.get("fields", position) for position in range(4))
-    parsed = lines.withColumn("fields", fields).withColumns(
-        {
-            "user_id": user.try_cast("long"),
-            "movie_id": movie.try_cast("long"),
-            "rating": rating.try_cast("double"),
-            "ts": F.when(ts != "", ts.try_cast("long")),
-        }
-    )
+    values = {
+        "user_id": user.try_cast("long"),
+        "movie_id": movie.try_cast("long"),
+        "rating": rating.try_cast("double"),
+        "ts": F.when(ts != "", ts.try_cast("long")),
+    }
     out_of_range = {
         "bad_user_id": F.col("user_id").isNull(),
         "bad_movie_id": F.col("movie_id").isNull(),
@@ -66,7 +68,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     for count, (reason, unusable) in enumerate(out_of_range.items(), 1):
         misspelled = ~line.rlike(_record(patterns[:count]) + r"(?:,|\z)")
         fault = fault.when(F.when(malformed, misspelled).otherwise(unusable), reason)
-    return _judge(parsed, RATINGS_HEADER, fault).drop("fields")
+    split = lines.withColumn("fields", fields)
+    return _with_verdict(split, values, RATINGS_HEADER, fault).drop("fields")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
@@ -75,16 +78,14 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     well_quoted = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
     movie, title, genres = (F.regexp_extract("line", record, group) for group in (1, 2, 3))
     digits = F.regexp_extract(movie, rf'\A"?({_INTEGER})"?\z', 1)
-    parsed = lines.withColumns(
-        {"movie_id": digits.try_cast("long"), "title": _text(title), "genres": _text(genres)}
-    )
+    values = {"movie_id": digits.try_cast("long"), "title": _text(title), "genres": _text(genres)}
     fault = (
         F.when(F.col("movie_id").isNotNull(), None)
         .when(F.col("line").rlike(record), "bad_movie_id")
         .when(F.col("line").rlike(well_quoted), "wrong_field_count")
         .otherwise("bad_quoting")
     )
-    return _judge(parsed, MOVIES_HEADER, fault)
+    return _with_verdict(lines, values, MOVIES_HEADER, fault)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -36,15 +36,28 @@ def fold_number(folds: int, seed: int = DEFAULT_SEED) -> Column:
 
 
 def sample(
-    ratings: DataFrame, fraction: float = QUICK_SAMPLE, seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    fraction: float = QUICK_SAMPLE,
+    seed: int = DEFAULT_SEED,
+    by_layout: bool = False,
 ) -> DataFrame:
+    """``by_layout`` takes Spark's own sampler, to repeat an experiment that was made with it."""
+    if by_layout:
+        return ratings.sample(fraction=fraction, seed=seed)
     return ratings.where(in_sample(fraction, seed))
 
 
 def split_at_random(
-    ratings: DataFrame, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    train_share: float = TRAIN_SHARE,
+    seed: int = DEFAULT_SEED,
+    by_layout: bool = False,
 ) -> DataFrame:
-    """Add ``subset``, which is ``train`` or ``test``."""
+    """Add ``subset``, which is ``train`` or ``test``. ``by_layout`` is as for ``sample``."""
+    if by_layout:
+        train, test = ratings.randomSplit([train_share, 1 - train_share], seed)
+        train = train.withColumn("subset", F.lit("train"))
+        return train.union(test.withColumn("subset", F.lit("test")))
     subset = F.when(in_training(train_share, seed), "train").otherwise("test")
     return ratings.withColumn("subset", subset)
 

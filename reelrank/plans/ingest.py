@@ -35,14 +35,15 @@ def load_movie_files(spark: SparkSession, folder: str, output_dir: str) -> DataF
     return _publish(parsed, f"{output_dir}/movies")
 
 
-def _quarantine_new_files(parsed: DataFrame, table: Table) -> None:
-    """Set rejected lines aside, unless an earlier merge has done so for their file."""
+def _quarantine(parsed: DataFrame, table: Table) -> None:
+    """Set rejected lines aside, unless an earlier merge of their file has done so."""
     quarantine = Table(table.spark, f"{table.path}_quarantine")
     rejected = lines.rejected(parsed)
     if quarantine.exists():
-        known_files = materialize(quarantine.read().select("file_name").distinct())
-        rejected = skew_join(rejected, known_files, "file_name", "left_anti")
-    quarantine.append(rejected)
+        digest = F.md5(F.concat_ws("\n", "file_name", "line")).alias("digest")
+        known = materialize(quarantine.read().select(digest).distinct())
+        rejected = skew_join(rejected.select("*", digest), known, "digest", "left_anti")
+    quarantine.append(rejected.drop("digest"))
 
 
 def merge_rating_lines(delivered: DataFrame, table: Table) -> DataFrame:
@@ -52,7 +53,7 @@ def merge_rating_lines(delivered: DataFrame, table: Table) -> DataFrame:
     repetition matters.
     """
     parsed = lines.parse_rating_lines(delivered)
-    _quarantine_new_files(parsed, table)
+    _quarantine(parsed, table)
     incoming = materialize(current_ratings(lines.accepted(parsed)))
     changes = materialize(rating_changes(incoming, table.read(if_absent=incoming.schema)))
     table.upsert(changes.select(RATING_COLUMNS), PAIR)
@@ -66,7 +67,7 @@ def merge_movie_lines(delivered: DataFrame, table: Table) -> DataFrame:
     Each movie takes its last accepted line, by file name and then position. Nothing is deleted.
     """
     parsed = lines.parse_movie_lines(delivered)
-    _quarantine_new_files(parsed, table)
+    _quarantine(parsed, table)
     entry = F.struct("title", "genres")
     last = F.max_by(entry, F.struct("file_name", "line_no")).alias("entry")
     incoming = lines.accepted(parsed).groupBy("movie_id").agg(last)

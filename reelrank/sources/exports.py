@@ -14,6 +14,7 @@ MOVIES_HEADER = ("movieId", "title", "genres")
 
 _RATINGS_FILE = "userId bigint, movieId bigint, rating double, timestamp bigint"
 _MOVIES_FILE = "movieId bigint, title string, genres string"
+_USERS_FILE = "userId bigint"
 
 # Quotes are doubled and spaces are data. Spark's defaults would escape with a backslash and trim.
 _DIALECT = {
@@ -72,8 +73,9 @@ def read_movies(spark: SparkSession, path: str, infer: bool = False) -> DataFram
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
     """Read user ids from a one-column ``.csv`` export, or else from Parquet."""
-    reader = spark.read.schema(schemas.USERS)
-    return reader.options(**_DIALECT).csv(path) if path.endswith(".csv") else reader.parquet(path)
+    if path.endswith(".csv"):
+        return _read(spark.read.options(**_DIALECT), path, _USERS_FILE, False).toDF("user_id")
+    return spark.read.schema(schemas.USERS).parquet(path)
 
 
 def write_ratings(ratings: DataFrame, path: str) -> None:

@@ -30,3 +30,9 @@ def test_from_a_data_folder_to_one_users_list(spark, odd_dir, tmp_path, capsys):
     capsys.readouterr()
     cli.main(["user", "4", *inputs])
     assert f"|4|1|{best.movie_id}|" in capsys.readouterr().out.replace(" ", "")
+
+    page = ["page", *inputs[1:], f"--log={tmp_path}/responses"]
+    cli.main([*page, " 4 ", "-k", "12"])
+    assert "Sin descripción disponible." in capsys.readouterr().out
+    cli.main([*page, "four"])
+    assert "bad_user_id" in capsys.readouterr().out

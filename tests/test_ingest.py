@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import lines
 from reelrank.plans import ingest
-from reelrank.sources import deliveries, exports
+from reelrank.sources import deliveries, exports, schemas
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.table import Table
 from tests.odd_data import odd_tables
@@ -72,6 +72,15 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path, job, name):
     assert set_aside and rows_of(quarantine.read()) == set_aside
 
 
+def test_a_file_that_comes_again_with_more_bad_lines_loses_none(spark, tmp_path):
+    first = [("a.csv", 1, "bad"), ("a.csv", 2, "bad")]
+    for delivered in (first, [*first, ("a.csv", 3, "worse")]):
+        frame = spark.createDataFrame(delivered, schemas.LINES)
+        ingest.merge_rating_lines(frame, Table(spark, tmp_path / "votes"))
+    quarantined = Table(spark, tmp_path / "votes_quarantine").read().select("line")
+    assert rows_of(quarantined) == [("bad",), ("bad",), ("worse",)]
+
+
 def test_the_order_of_rating_deliveries_does_not_matter(spark, odd_dir, tmp_path):
     delivered = Dataset(spark, odd_dir).rating_lines
     together, backwards = Table(spark, tmp_path / "together"), Table(spark, tmp_path / "backwards")

@@ -44,6 +44,14 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, small_dir):
         assert rows_of(draw(ratings)) == rows_of(draw(shuffled)) != rows_of(draw(ratings, seed=1))
 
 
+def test_sparks_own_draws_can_be_repeated(spark, small_dir):
+    ratings = Dataset(spark, small_dir).ratings
+    assert rows_of(sampling.sample(ratings, by_layout=True)) == rows_of(ratings.sample(0.05, 42))
+    split = sampling.split_at_random(ratings, by_layout=True)
+    for subset, expected in zip(["train", "test"], ratings.randomSplit([0.8, 0.2], 42)):
+        assert rows_of(split.where(F.col("subset") == subset).drop("subset")) == rows_of(expected)
+
+
 def test_a_sample_is_split_in_the_same_proportion(spark, medium_dir):
     sample = splits.sample_ratings(spark, medium_dir)
     sizes = sampling.subset_sizes(sampling.split_at_random(sample)).first()
