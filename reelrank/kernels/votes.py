@@ -1,0 +1,46 @@
+"""Keeping the winning vote of each user and movie, for a bounded group of pairs."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+# The fields of a vote, in the order in which votes are compared.
+_VOTE = np.dtype(
+    [("user_id", "<i8"), ("movie_id", "<i8"), ("dated", "?"), ("ts", "<i8"), ("rating", "<f8")]
+)
+
+
+def _as_votes(frame: pd.DataFrame) -> np.ndarray:
+    return frame.to_records(index=False)[list(_VOTE.names)].astype(_VOTE)
+
+
+def _winners(votes: np.ndarray) -> np.ndarray:
+    """Which votes win their pair; of equal votes, the last one."""
+    order = np.lexsort([votes[name] for name in reversed(_VOTE.names)])
+    users, movies = votes["user_id"][order], votes["movie_id"][order]
+    wins = np.ones(len(votes), bool)
+    wins[order[:-1]] = (users[:-1] != users[1:]) | (movies[:-1] != movies[1:])
+    return wins
+
+
+def drop_losers(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield frame[_winners(_as_votes(frame))]
+
+
+def track_votes(
+    key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Yield each vote that takes over with ``sign`` 1, and each that it replaces with -1."""
+    held = np.frombuffer(state.get[0] if state.exists else b"", _VOTE)
+    for frame in frames:
+        votes = np.concatenate([_as_votes(frame), held])
+        wins = _winners(votes)
+        signs = wins.astype(np.int32) - (np.arange(len(votes)) >= len(frame))
+        held = votes[wins]
+        state.update((held.tobytes(),))
+        changed = np.flatnonzero(signs)
+        columns = {name: votes[name][changed] for name in _VOTE.names}
+        yield pd.DataFrame(columns | {"sign": signs[changed]}, copy=False)

@@ -49,13 +49,14 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 def rating_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``incoming`` current ratings that beat the ``stored`` ones, or have no rival there.
 
-    ``replaced`` is the rating that they beat, else null.
+    ``change`` is ``updated`` for the former and ``inserted`` for the latter.
     """
     # The semi join comes first so that a small delivery does not shuffle the stored table.
     rivals = stored.join(incoming.select(*PAIR), PAIR, "left_semi")
     compared = incoming.join(rivals.select(*PAIR, vote().alias("rival")), PAIR, "left")
     winners = compared.where(F.col("rival").isNull() | (vote() > F.col("rival")))
-    return winners.select(*incoming.columns, F.col("rival.rating").alias("replaced"))
+    change = F.when(F.col("rival").isNull(), "inserted").otherwise("updated")
+    return winners.select(*incoming.columns, change.alias("change"))
 
 
 def ends_of(pairs: DataFrame) -> DataFrame:

@@ -43,20 +43,24 @@ def nearest_neighbours(
     """
     goal = Goal(k, cosine=True)
     queries = queries.where(has_direction("features")).select("id", "features")
-    corpus = _without_spare_copies(corpus.where(has_direction("features")), k + 1)
+    corpus = corpus.where(has_direction("features"))
     corpus_size = corpus.count()
+    corpus = _without_spare_copies(corpus, k + 1)
     approximate = reach < 1 and queries.count() * corpus_size > limits.EXACT_PAIRS.of(corpus)
     if corpus_size <= limits.BROADCAST_VECTORS.of(corpus) and not approximate:
         return search.search_broadcast(queries, corpus, goal).drop("shelf")
+    return _search_by_cells(queries, materialize(corpus), goal, reach).drop("shelf")
 
-    cells_near = _fit_index(corpus, corpus_size)
+
+def _search_by_cells(queries: DataFrame, corpus: DataFrame, goal: Goal, reach: float) -> DataFrame:
+    cells_near = _fit_index(corpus)
     own_cell = cells_near("features", F.lit(0.0))[0]
     corpus = materialize(corpus.select("id", "features", own_cell.alias("cell")))
     queries = materialize(queries.withColumn("cell", own_cell))
     at_home = materialize(search.search_cells(queries, corpus, goal))
 
     # A crowded cell is searched in several tiles, each with a k-th best of its own.
-    kth = at_home.where(F.col("rank") == k).groupBy(F.col("query_id").alias("id"))
+    kth = at_home.where(F.col("rank") == goal.k).groupBy(F.col("query_id").alias("id"))
     kth = kth.agg(F.max("score").alias("score"))
     floor = F.coalesce("score", F.lit(-1.0)) - _TIE_TOLERANCE
     radius = reach * F.sqrt(2 - 2 * floor)
@@ -64,7 +68,7 @@ def nearest_neighbours(
     routes = queries.join(kth, "id", "left").select("id", "features", others.alias("cells"))
     visits = materialize(routes).withColumn("cell", F.explode("cells"))
     elsewhere = search.search_cells(visits, corpus, goal)
-    return search.merge_matches(at_home.unionByName(elsewhere), goal).drop("shelf")
+    return search.merge_matches(at_home.unionByName(elsewhere), goal)
 
 
 def _without_spare_copies(corpus: DataFrame, needed: int) -> DataFrame:
@@ -74,8 +78,9 @@ def _without_spare_copies(corpus: DataFrame, needed: int) -> DataFrame:
     return top_k(hashed, needed, ["id"], ["hash", "features"]).select("id", "features")
 
 
-def _fit_index(corpus: DataFrame, corpus_size: int):
+def _fit_index(corpus: DataFrame):
     """A column function of a vector and a radius: its own cell, then the others within reach."""
+    corpus_size = corpus.count()
     cells = corpus_size / limits.CELL_VECTORS.of(corpus)
     depth = min(max(0, round(math.log2(cells))), _MAX_TREE_DEPTH)
     sample_size = min(_SAMPLE_PER_CELL << depth, _MAX_TREE_SAMPLE)

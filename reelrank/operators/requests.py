@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import typed_id
-from reelrank.operators.skew import skew_join
+from reelrank.operators.skew import narrowed_to, skew_join
 
 OK, BAD_USER_ID, BAD_K = "ok", "bad_user_id", "bad_k"
 SERVED, UNKNOWN_USER = "served", "unknown_user"
@@ -48,7 +48,7 @@ def distinct_requests(requests: DataFrame, lengths: ListLengths = PAGE) -> DataF
 def with_outcome(forms: DataFrame, user_vectors: DataFrame) -> DataFrame:
     """Replace ``status`` by ``outcome``, in which ``ok`` becomes ``served`` or ``unknown_user``."""
     known = user_vectors.select(F.col("id").alias("user_id"), F.lit(SERVED).alias("outcome"))
-    joined = skew_join(forms, known, "user_id", "left")
+    joined = skew_join(forms, narrowed_to(known, forms, "user_id"), "user_id", "left")
     if_ok = F.coalesce("outcome", F.lit(UNKNOWN_USER))
     outcome = F.when(F.col("status") == OK, if_ok).otherwise(F.col("status"))
     return joined.select(*forms.drop("status").columns, outcome.alias("outcome"))
@@ -66,5 +66,6 @@ def unserved(outcomes: DataFrame) -> DataFrame:
 
 def answer(outcomes: DataFrame, lists: DataFrame) -> DataFrame:
     """Give each served request the first ``k`` ranks of its user's list."""
-    joined = skew_join(served(outcomes), lists, "user_id")
+    asked = served(outcomes)
+    joined = skew_join(asked, narrowed_to(lists, asked, "user_id"), "user_id")
     return joined.where(F.col("rank") <= F.col("k")).select("request_id", *lists.columns)

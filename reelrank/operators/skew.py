@@ -82,6 +82,14 @@ def skew_join(
     return hot.salted(rows).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Drop the part of a large table that a few ``rows`` cannot match, before it is shuffled."""
+    keys = rows.select(key).distinct()
+    if limits.fits_broadcast(table) or not limits.fits_broadcast(keys):
+        return table
+    return materialize(table.join(F.broadcast(keys), key, "left_semi"))
+
+
 def gather(rows: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each key into one partition, or into several if the key is hot.
 

@@ -57,8 +57,7 @@ def merge_rating_lines(delivered: DataFrame, table: Table) -> DataFrame:
     incoming = materialize(current_ratings(lines.accepted(parsed)))
     changes = materialize(rating_changes(incoming, table.read(if_absent=incoming.schema)))
     table.upsert(changes.select(RATING_COLUMNS), PAIR)
-    change = F.when(F.col("replaced").isNull(), "inserted").otherwise("updated")
-    return changes.select(*PAIR, change.alias("change"))
+    return changes.select(*PAIR, "change")
 
 
 def merge_movie_lines(delivered: DataFrame, table: Table) -> DataFrame:

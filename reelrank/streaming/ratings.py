@@ -1,17 +1,15 @@
 """Live figures from arriving ratings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.functions.ratings import LIKED_STARS, PAIR, is_like, is_valid, utc_day
+from reelrank.functions.ratings import PAIR, is_like, is_valid, utc_day
 from reelrank.model import FactorModel, vector_entries, vector_length
 from reelrank.operators import least_squares
 from reelrank.operators.catalog import movie_ids
-from reelrank.operators.history import current_ratings, rating_changes
 from reelrank.operators.ranking import top_k
 from reelrank.operators.scoring import coverage, error, score_pairs
-from reelrank.sources import schemas
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import output_folder
 from reelrank.sources.table import Table
@@ -20,13 +18,6 @@ from reelrank.streaming.runner import start_batches, static_join, thin_copies
 TRENDING_DAYS = 7
 TRENDING_LENGTH = 10
 
-# Stars are summed as decimals, so that taking a vote back leaves no rounding error behind.
-_STARS, _STAR_SUM = "decimal(15, 14)", "decimal(28, 14)"
-
-MOVIE_VOTES = (
-    "movie_id bigint, n_users bigint, mean_rating double, n_fans bigint, last_ts bigint, "
-    f"stars {_STAR_SUM}"
-)
 DAILY_ERRORS = (
     "day date, n_scored bigint, n_dropped bigint, mean_error double, rmse double, "
     "errors double, squares double"
@@ -35,52 +26,6 @@ TRENDING = "window_start date, rank int, movie_id bigint, n_fans bigint"
 USER_VECTORS = "id bigint, n_ratings bigint, features array<double>"
 
 
-def _movie_votes(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """New figures for the movies with changed votes: add each new vote, take back the replaced."""
-
-    def gain(value) -> Column:
-        """What a row's votes add to the sum of ``value``, which must be zero for zero stars."""
-        return F.col("n") * (value(F.col("rating")) - value(F.coalesce("replaced", F.lit(0.0))))
-
-    kinds = changes.groupBy("movie_id", "rating", "replaced")
-    kinds = kinds.agg(F.count("*").alias("n"), F.max("ts").alias("last_ts")).withColumns(
-        {
-            "n_users": gain(lambda stars: (stars > 0).cast("int")),
-            "n_fans": gain(lambda stars: (stars >= LIKED_STARS).cast("int")),
-            "stars": gain(lambda stars: stars.cast(_STARS)).cast(_STAR_SUM),
-        }
-    )
-    before = stored.join(changes.select("movie_id").distinct(), "movie_id", "left_semi")
-    return (
-        kinds.unionByName(before, allowMissingColumns=True)
-        .groupBy("movie_id")
-        .agg(
-            F.sum("n_users").alias("n_users"),
-            (F.sum("stars").cast("double") / F.sum("n_users")).alias("mean_rating"),
-            F.sum("n_fans").alias("n_fans"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("stars").cast(_STAR_SUM).alias("stars"),
-        )
-    )
-
-
-def start_movie_votes(
-    ratings: DataFrame, output_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep each user's current ``votes``, and each movie's figures over them in ``movie_votes``."""
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        votes = Table(batch.sparkSession, f"{output_dir}/votes")
-        figures = Table(batch.sparkSession, f"{output_dir}/movie_votes")
-        changes = rating_changes(current_ratings(batch), votes.read(if_absent=schemas.RATINGS))
-        # After a stop between the two writes, this returns the changes stored before the stop.
-        changes = votes.upsert(changes, PAIR, batch_id)
-        updated = _movie_votes(changes, figures.read(if_absent=MOVIE_VOTES))
-        figures.upsert(updated, ["movie_id"], batch_id)
-
-    return start_batches(ratings, count, f"{output_dir}/checkpoints/movie_votes", interval)
-
-
 def start_daily_errors(
     ratings: DataFrame, model: FactorModel, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -159,15 +104,6 @@ def start_user_vectors(
     return start_batches(sums, solve, f"{output_dir}/checkpoints/user_vectors", interval)
 
 
-def stream_current_movie_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Each movie's live average with one vote per user, where a newer rating replaces the older."""
-    folder = output_folder(spark, output_dir)
-    start_movie_votes(Dataset(spark, data_dir).stream("ratings"), folder).awaitTermination()
-    return Table(spark, f"{folder}/movie_votes").read(if_absent=MOVIE_VOTES).drop("stars")
-
-
 def stream_model_error_by_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,23 +1,26 @@
 """Serving requests while the model is retrained on arriving ratings.
 
-Two independent queries share a folder. The trainer adds ratings to ``rating_history`` and saves new
-models to ``model``. The server loads whichever model is in force at the start of each micro-batch.
-A save takes effect in one step and removes nothing, so serving never waits and never sees a gap.
+Two independent queries share a folder. The trainer adds ratings to ``rating_history`` and releases
+new models to ``model``, each with its users' lists. The server looks up whichever release is in
+force at the start of each micro-batch. A release takes effect in one step and removes nothing, so
+serving never waits and never sees a gap.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.functions.ratings import is_valid, made_since
+from reelrank.functions.ratings import is_valid
 from reelrank.model import FactorModel
 from reelrank.operators import requests as forms
 from reelrank.operators.als import AlsSettings, train_als
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.recommend import best_unseen
 from reelrank.sources import model_store, schemas
-from reelrank.sources.dataset import MODEL_SAVED_AT, Dataset
-from reelrank.sources.scratch import cached, materialize, scratch_path
+from reelrank.sources.dataset import Dataset, file_stream
+from reelrank.sources.scratch import cached, scratch_path
 from reelrank.sources.table import Table
 from reelrank.streaming.requests import ANSWERS, first_deliveries
 from reelrank.streaming.runner import start_batches
@@ -25,8 +28,20 @@ from reelrank.streaming.runner import start_batches
 LIVE_ANSWERS = f"{ANSWERS}, model_generation int"
 
 
+def release_model(
+    model: FactorModel, ratings: DataFrame, movies: DataFrame, output_dir: str
+) -> None:
+    """Put a model in force, with lists that leave out what ``ratings`` shows as seen."""
+    spark, model_dir = ratings.sparkSession, f"{output_dir}/model"
+    version = model_store.stage_model(model, model_dir)
+    lists = best_unseen(model, ratings, movies, k=forms.PAGE.longest)
+    Table(spark, f"{model_dir}/{version}/lists").replace(lists)
+    model_store.promote_model(spark, model_dir, version)
+
+
 def start_retraining(
     ratings: DataFrame,
+    movies: DataFrame,
     output_dir: str,
     interval: str | None = None,
     min_growth: float = 0.1,
@@ -35,22 +50,21 @@ def start_retraining(
     """Record ratings, and retrain when the valid ones have grown by ``min_growth`` since last time.
 
     Each model's metadata says how many ratings it was fitted to and which ``generation`` it is, so
-    a replayed batch trains only if its model was not saved.
+    a replayed batch trains only if its model was not released.
     """
-    model_dir = f"{output_dir}/model"
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        history = Table(spark, f"{output_dir}/rating_history")
-        history.append(batch, batch_id)
-        valid = history.read().where(is_valid())
-        n_valid = valid.count()
-        served = model_store.load_model(spark, model_dir).metadata
-        if n_valid > served.get("nRatings", 0) * (1 + min_growth):
-            model = train_als(valid, settings)
-            lineage = {"nRatings": n_valid, "generation": served.get("generation", 0) + 1}
-            successor = FactorModel(model.users, model.movies, model.metadata | lineage)
-            model_store.save_model(successor, model_dir)
+        table = Table(batch.sparkSession, f"{output_dir}/rating_history")
+        table.append(batch, batch_id)
+        history = table.read()
+        n_valid = history.where(is_valid()).count()
+        served = model_store.find_model(batch.sparkSession, f"{output_dir}/model")
+        known = served.metadata if served else {}
+        if n_valid > known.get("nRatings", 0) * (1 + min_growth):
+            model = train_als(history, settings)
+            lineage = {"nRatings": n_valid, "generation": known.get("generation", 0) + 1}
+            successor = replace(model, metadata=model.metadata | lineage)
+            release_model(successor, history, movies, output_dir)
 
     return start_batches(ratings, learn, f"{output_dir}/checkpoints/retraining", interval)
 
@@ -58,10 +72,7 @@ def start_retraining(
 def start_live_serving(
     requests: DataFrame, movies: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Answer into ``live_answers`` from the model in force; ``live_requests`` logs all outcomes.
-
-    A movie counts as seen once the trainer has recorded the user's rating of it.
-    """
+    """Answer into ``live_answers`` from the release in force; ``live_requests`` logs outcomes."""
     model_dir = f"{output_dir}/model"
 
     def serve(batch: DataFrame, batch_id: int) -> None:
@@ -71,40 +82,37 @@ def start_live_serving(
         with cached(batch) as arrivals:
             outcomes = forms.with_outcome(arrivals, users).withColumn("version", F.lit(version))
             outcomes = Table(spark, f"{output_dir}/live_requests").append(outcomes, batch_id)
-        # A replayed batch is answered by the model that its logged outcomes came from.
+        # A replayed batch is answered from the release that its logged outcomes came from.
         logged = outcomes.first()
         if logged is None:
             return
-        model = model_store.load_model(spark, model_dir, logged.version)
-        seen = Table(spark, f"{output_dir}/rating_history").read(if_absent=schemas.RATINGS)
-        lists = best_unseen(model, seen, movies, forms.served(outcomes), forms.PAGE.longest)
-        answers = attach_titles(forms.answer(outcomes, materialize(lists)), movies).drop("genres")
-        generation = F.lit(model.metadata.get("generation", 0)).alias("model_generation")
-        Table(spark, f"{output_dir}/live_answers").append(answers.select("*", generation), batch_id)
+        metadata = model_store.load_model(spark, model_dir, logged.version).metadata
+        lists = Table(spark, f"{model_dir}/{logged.version}/lists").read()
+        answers = attach_titles(forms.answer(outcomes, lists), movies).drop("genres")
+        answers = answers.withColumn("model_generation", F.lit(metadata.get("generation", 0)))
+        Table(spark, f"{output_dir}/live_answers").append(answers, batch_id)
 
     checkpoint = f"{output_dir}/checkpoints/live_serving"
     return start_batches(first_deliveries(requests), serve, checkpoint, interval)
 
 
 def stream_retrain_and_swap_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay a data folder through both queries, and return the answers from around the swap.
+    """Rehearse a model swap on recorded traffic, and return the answers from before and after it.
 
-    The saved model, generation 0, answers the earlier half of the requests. Then the ratings made
-    since it was saved arrive, and their model, generation 1, answers the later half.
+    The saved model, generation 0, answers the earlier half of the requests. Then the trainer
+    catches up with the ratings, and its newest model answers the later half.
     """
-    data, folder = Dataset(spark, data_dir), scratch_path(spark, "replay")
-    model_store.save_model(data.model, f"{folder}/model")
-    recent = made_since(MODEL_SAVED_AT)
-    Table(spark, f"{folder}/rating_history").append(data.ratings.where(~recent))
+    data, folder = Dataset(spark, data_dir), scratch_path(spark, "rehearsal")
+    release_model(data.model, data.ratings, data.movies, folder)
     time = F.unix_seconds("requested_at")
     early = time <= F.lit(data.requests.agg(F.avg(time)).first()[0])
 
     def serve(arrivals: DataFrame) -> None:
         arrivals.write.parquet(f"{folder}/inbox", mode="append")
-        inbox = spark.readStream.schema(schemas.REQUESTS).parquet(f"{folder}/inbox")
+        inbox = file_stream(spark, schemas.REQUESTS).parquet(f"{folder}/inbox")
         start_live_serving(inbox, data.movies, folder).awaitTermination()
 
     serve(data.requests.where(early))
-    start_retraining(data.stream("ratings").where(recent), folder).awaitTermination()
+    start_retraining(data.stream("ratings"), data.movies, folder).awaitTermination()
     serve(data.requests.where(~early))
     return Table(spark, f"{folder}/live_answers").read(if_absent=LIVE_ANSWERS)

@@ -14,6 +14,7 @@ from reelrank.sources import schemas
 
 LARGE_INPUT_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     limits.BROADCAST_VECTORS.key: 5,
     limits.TILE_VECTORS.key: 24,
     limits.CELL_VECTORS.key: 16,

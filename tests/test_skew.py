@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import compact_code, running_total, top_k
-from reelrank.operators.skew import find_hot_keys, gather, skew_join
+from reelrank.operators.skew import find_hot_keys, gather, narrowed_to, skew_join
 from tests.support import rows_of, session_settings
 
 ROWS = 30_000
@@ -36,6 +36,14 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, large_plans, how):
     assert rows_of(skew_join(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
 
 
+def test_a_few_rows_narrow_a_large_table_without_a_shuffle_of_it(spark):
+    table, rows = spark.range(10_000), spark.range(3).union(spark.range(2))
+    assert narrowed_to(table, rows, "id") is table
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1_000}):
+        assert rows_of(narrowed_to(table, rows, "id")) == [(0,), (1,), (2,)]
+        assert narrowed_to(table, table, "id") is table
+
+
 def test_no_task_gets_a_whole_hot_key(spark, skewed, large_plans):
     table = spark.range(1_000).selectExpr("id AS key")
     assert largest_partition(skewed.join(table, "key", "left")) > ROWS / 3

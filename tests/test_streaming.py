@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from reelrank.definitions import definition
 from reelrank.jobs import all_jobs
 from reelrank.operators.als import AlsSettings
-from reelrank.sources import deliveries, model_store
+from reelrank.sources import deliveries
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.table import Table, Versions
 from reelrank.streaming import retraining
@@ -118,7 +118,7 @@ def test_the_ledger_agrees_with_both_tables_when_files_land_in_pieces(spark, odd
 
 def test_requests_are_answered_during_training(spark, odd_dir, tmp_path, monkeypatch):
     data, inbox, folder = Dataset(spark, odd_dir), Dataset(spark, tmp_path / "in"), str(tmp_path)
-    model_store.save_model(data.model, f"{folder}/model")
+    retraining.release_model(data.model, data.ratings, data.movies, folder)
     training, may_finish, train = threading.Event(), threading.Event(), retraining.train_als
 
     def slow_training(*arguments):
@@ -135,8 +135,9 @@ def test_requests_are_answered_during_training(spark, odd_dir, tmp_path, monkeyp
 
     monkeypatch.setattr(retraining, "train_als", slow_training)
     add_file(inbox.folder, "ratings", odd_tables()["ratings"])
-    quick = AlsSettings(iterations=2)
-    trainer = retraining.start_retraining(inbox.stream("ratings"), folder, "1 second", 0.1, quick)
+    trainer = retraining.start_retraining(
+        inbox.stream("ratings"), data.movies, folder, "1 second", settings=AlsSettings(iterations=2)
+    )
     try:
         assert training.wait(300)
         ask((1, 4), (2, COLD_USER))
@@ -163,4 +164,4 @@ def test_the_replay_swaps_models_between_the_halves_of_the_requests(spark, odd_d
     assert before.request_id.max() < after.request_id.min()
     assert not rows.duplicated(["request_id", "rank"]).any()
     ratings = Dataset(spark, odd_dir).ratings
-    assert answers.where("model_generation = 1").join(ratings, ["user_id", "movie_id"]).isEmpty()
+    assert answers.join(ratings, ["user_id", "movie_id"]).isEmpty()
