@@ -2,21 +2,30 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
+class Forest:
+    """Disjoint sets of the numbers below ``size``; ``roots`` holds the lowest member of each."""
+
+    def __init__(self, size: int):
+        self.roots = np.arange(size)
+
+    def join(self, left: np.ndarray, right: np.ndarray) -> None:
+        """Merge the sets of each pair of numbers."""
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while ((above := self.roots[self.roots]) != self.roots).any():
+                self.roots = above
+
+
 def find_roots(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Map every ``node`` of the edges ``a, b`` to a ``target`` that its whole component shares."""
-    parents = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in edges:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "target": [root(node) for node in parents]})
+    pairs = [np.stack([batch["a"], batch["b"]]) for batch in edges]
+    if pairs:
+        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+        forest = Forest(len(nodes))
+        forest.join(*ends.reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "target": nodes[forest.roots]})

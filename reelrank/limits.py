@@ -80,3 +80,10 @@ def busy_tasks(frame: DataFrame) -> int:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     by_size = _estimated_bytes(frame) // _BYTES_PER_BUSY_TASK
     return max(cores, min(by_size, shuffle_partitions(frame)))
+
+
+def over_all_cores(frame: DataFrame) -> DataFrame:
+    """Deal out an input that is too small for its files to give every core a task."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(frame) <= 2 * _BYTES_PER_BUSY_TASK * cores
+    return frame.repartition(cores) if is_small else frame

@@ -1,17 +1,14 @@
 """The graph in which every valid rating links its user and its movie."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank import limits
 from reelrank.functions.ratings import PAIR, is_valid
-from reelrank.kernels.union_find import find_roots
 from reelrank.model import both_sides
+from reelrank.operators.components import follow, roots_of
 from reelrank.operators.history import ends_of
 from reelrank.operators.skew import skew_join
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, release
 
 
 def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
@@ -36,7 +33,9 @@ def dense_core(ratings: DataFrame, min_links: int = 10) -> DataFrame:
         losses = both_sides(lost_by("user", leavers, "movie"), lost_by("movie", leavers, "user"))
         remaining = F.col("n_core_links") - F.coalesce("n_lost", F.lit(0))
         stayers = members.where(~too_few).join(losses, ["side", "id"], "left")
-        members = materialize(stayers.withColumn("n_core_links", remaining).drop("n_lost"))
+        peeled = materialize(stayers.withColumn("n_core_links", remaining).drop("n_lost"))
+        release(members, leavers)
+        members = peeled
     return members
 
 
@@ -51,7 +50,7 @@ def components(ratings: DataFrame) -> DataFrame:
     edges = skew_join(links, anchors, "user_id").selectExpr("node AS a", "movie_id AS b")
     movies = links.selectExpr("movie_id AS id", "movie_id AS node").distinct()
     members = both_sides(anchors.withColumnRenamed("user_id", "id"), movies)
-    members = materialize(_follow(members, "node", _contract(edges)))
+    members = materialize(follow(members, "node", roots_of(edges)))
 
     is_movie = F.col("side") == "movie"
     summary = members.groupBy("node").agg(
@@ -60,35 +59,3 @@ def components(ratings: DataFrame) -> DataFrame:
         F.count_if(is_movie).alias("n_movies"),
     )
     return skew_join(members, materialize(summary), "node").drop("node")
-
-
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets in ``moves``, where they have one."""
-    joined = skew_join(rows, moves.toDF(column, "_moved"), column, "left")
-    return joined.withColumn(column, F.coalesce("_moved", column)).select(*rows.columns)
-
-
-def _contract(edges: DataFrame) -> DataFrame:
-    """Map the nodes of the edges ``a, b`` to one root per component.
-
-    In each pass every node moves to whichever of itself and its neighbours draws the lowest number.
-    That removes a constant share of the nodes, so even a long chain takes only a logarithmic number
-    of passes (Bögeholz et al., "In-database connected component analysis", 2020).
-    """
-    passes = []
-    for number in count():
-        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ordered.where("a != b").distinct())
-        if edges.count() <= limits.EDGES_IN_MEMORY.of(edges):
-            break
-        draws = [F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("node")) for end in "ab"]
-        either_end = F.explode(F.array("a", "b"))
-        offers = edges.select(either_end.alias("node"), F.least(*draws).alias("to"))
-        moves = materialize(offers.groupBy("node").agg(F.min("to")["node"].alias("target")))
-        passes.append(moves)
-        edges = _follow(_follow(edges, "a", moves), "b", moves)
-
-    roots = materialize(edges.coalesce(1).mapInArrow(find_roots, "node bigint, target bigint"))
-    for moves in reversed(passes):
-        roots = materialize(_follow(moves, "target", roots))
-    return roots

@@ -6,10 +6,11 @@ own under ``spark.checkpoint.dir`` and removes that folder, and nothing else, wh
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from pyspark.sql import functions as F
 from reelrank.sources import folders
 
 _RUN_NAME = f"reelrank-{uuid.uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,25 +51,44 @@ def _run_folder(spark: SparkSession) -> str:
     return folder
 
 
+def _new_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses, valid until the application or ``scratch_scope`` ends."""
-    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return _new_path(_scope.get() or _run_folder(spark), label)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block of code its own scratch folder, so that a long run does not pile up data."""
-    folder = scratch_path(spark, "scope")
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block of code its own scratch folder, so that a long run does not pile up data.
+
+    Yields a function like ``materialize`` for the results that have to outlive the block.
+    """
+    parent = _scope.get() or _run_folder(spark)
+    folder = _new_path(parent, "scope")
     system, location = folders.locate(spark, folder)
     system.mkdirs(location)
     outer = _scope.set(folder)
     try:
-        yield
+        yield lambda frame: _store(frame, _new_path(parent, "stage"))
     finally:
         _scope.reset(outer)
         system.delete(location, True)
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """A copy of ``frame`` that stays in the executors' cache for a block of code."""
@@ -90,10 +112,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage and, unlike ``checkpoint``, tells the optimizer the true size, so that
     later joins can decide whether to broadcast it.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "stage")
+    return _store(frame, scratch_path(frame.sparkSession, "stage"))
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned; any other DataFrame is left alone."""
+    for frame in frames:
+        if path := _stored_at.pop(frame, None):
+            system, location = folders.locate(frame.sparkSession, path)
+            system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
