@@ -95,7 +95,8 @@ def _scan(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFram
     items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
     symbols = word_symbols(items["text"].combine_chunks())
     long_enough = np.flatnonzero(symbols.lengths >= settings.min_words)
-    item_ids, symbols = items["item_id"].combine_chunks().take(long_enough), symbols.take(long_enough)
+    item_ids = items["item_id"].combine_chunks().take(long_enough)
+    symbols = symbols.take(long_enough)
     index = ItemIndex(symbols, settings.edit_share, settings.sampled_coordinates, settings.recall)
 
     def search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -74,8 +74,11 @@ def embedding_groups(
         vector.alias("vector"),
     )
     with scratch_scope(rows.sparkSession) as keep:
-        merged = vectors.dropna(subset="content").groupBy("content", "space").agg(
-            F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("lowest")
+        equal = vectors.dropna(subset="content").groupBy("content", "space")
+        merged = equal.agg(
+            F.first("vector").alias("vector"),
+            F.count("*").alias("copies"),
+            F.min("vec_id").alias("lowest"),
         )
         points = materialize(merged.withColumn("id", F.monotonically_increasing_id()))
         groups = keep(_groups(points.drop("vector"), materialize(_links(points, settings))))
@@ -105,11 +108,11 @@ def _links(points: DataFrame, settings: EmbeddingSettings) -> DataFrame:
     by_visits = F.least(F.ceil(F.col("n") * n_probes / settings.tile_size), F.lit(index.n_cells))
     n_shards = F.when(F.col("n") > settings.tile_size, by_visits).otherwise(1)
     sharded = skew_join(points, spaces.select("space", n_shards.alias("n_shards")), "space")
-    probed = materialize(sharded.select("space", "n_shards", "id", "copies", "vector", cells.alias("cells")))
+    probed = materialize(sharded.drop("content", "lowest").withColumn("cells", cells))
 
-    shards = F.expr(f"array_distinct(transform(cells, cell -> cell * n_shards div {index.n_cells}))")
+    shards = F.expr(f"transform(cells, cell -> cell * n_shards div {index.n_cells})")
     return frames.compare_within_groups(
-        probed.withColumn("shard", F.explode(shards)),
+        probed.withColumn("shard", F.explode(F.array_distinct(shards))),
         ["space", "shard"],
         "id",
         lambda tile: TileLinks(tile, settings.threshold).summary(index.n_cells),
@@ -124,6 +127,7 @@ def _groups(points: DataFrame, links: DataFrame) -> DataFrame:
     n_links = F.coalesce("to_others", F.lit(0)) + F.col("copies") - 1
     counted = points.join(totals, "id", "left").withColumn("n_links", n_links).where("n_links > 0")
     linked = materialize(counted.select("content", "n_links", "lowest", F.col("id").alias("root")))
-    members = materialize(follow(linked, "root", roots_of(links.selectExpr("id AS a", "root AS b"))))
+    roots = roots_of(links.selectExpr("id AS a", "root AS b"))
+    members = materialize(follow(linked, "root", roots))
     names = materialize(members.groupBy("root").agg(F.min("lowest").alias("component_id")))
     return skew_join(members, names, "root").select("content", "n_links", "component_id")

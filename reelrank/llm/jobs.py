@@ -58,7 +58,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     n_toxic, n_labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     training = read_table(spark, data_dir, "documents").where(~held_out)
     # One toxic label in ten is assumed beforehand, which keeps the share off 0 and 1.
-    model = train_toxicity_model(training, labels.where("toxic = 1"), (n_toxic + 1) / (n_labelled + 10))
+    prior = (n_toxic + 1) / (n_labelled + 10)
+    model = train_toxicity_model(training, labels.where("toxic = 1"), prior)
     scored = _texts(spark, data_dir).select(
         "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
     )
@@ -105,7 +106,9 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return encoded.select("doc_id", "pieces.token_ids", n_tokens, "pieces.round_trip")
 
 
-def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The SentencePiece ids of every document, checked by decoding them."""
     return encode_documents(_texts(spark, data_dir), tokenizer_dir)
 
@@ -121,7 +124,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
     guess = train_language_model(docs.where(~held_out)).predict("text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
 
 
 def document_token_counts(

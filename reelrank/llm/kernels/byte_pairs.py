@@ -41,7 +41,7 @@ class Merges:
         for row in np.flatnonzero(lengths > _SHORT):
             counts[row] = self._count_long(self.byte_tokens[pre_tokens[row]].tolist())
 
-        # A merge shortens a pre-token by one, so it moves on in the company of the next shorter ones.
+        # A merge shortens a pre-token by one, so it goes on together with the next shorter ones.
         longest = int(lengths[lengths <= _SHORT].max(initial=0))
         rows, tokens = np.empty(0, np.int64), np.empty((0, longest), np.int64)
         for width in range(longest, 1, -1):

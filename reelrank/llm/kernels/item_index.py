@@ -84,7 +84,8 @@ def _walks_for_recall(
             raise ValueError("The recall is out of reach; allow fewer edits or sample less.")
         rounds.append(walks := Walks.draw(width, _WALKS_PER_ROUND, n_sampled, random))
         wanted = walks.keys(windows_at(originals, originals.starts[missed], width))
-        seen = walks.keys(windows_at(copies, ranges(copies.starts[missed], n_starts[missed]), width))
+        starts = ranges(copies.starts[missed], n_starts[missed])
+        seen = walks.keys(windows_at(copies, starts, width))
         collides = (np.repeat(wanted, n_starts[missed], axis=1) == seen).any(axis=0)
         missed = np.setdiff1d(missed, np.repeat(missed, n_starts[missed])[collides])
     return rounds
@@ -103,7 +104,7 @@ class _WidthTable:
     pairs_needed: np.ndarray
 
     def starts_worth_embedding(self, known_before: np.ndarray, n_words: int) -> np.ndarray:
-        """An edit spoils two word pairs at most, so every occurrence has many pairs of the items."""
+        """An edit spoils at most two word pairs, so an occurrence keeps most of its item's."""
         reach = self.lengths.max() - 1
         known = known_before[reach : reach + n_words] - known_before[:n_words]
         starts = np.flatnonzero(known >= self.pairs_needed.min())
@@ -117,7 +118,7 @@ class _WidthTable:
             windows = windows_at(texts, some, self.width)
             keys = np.concatenate([walks.keys(windows) for walks in self.rounds]).ravel()
             likely = np.flatnonzero(self.presence.may_hold(keys))
-            low, high = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
+            low, high = (self.keys.searchsorted(keys[likely], side) for side in ("left", "right"))
             pieces, window = self.pieces[ranges(low, high - low)], likely % len(some)
             pairs = np.unique(pieces * len(some) + np.repeat(window, high - low))
             yield np.stack([pairs // len(some), some[pairs % len(some)]])
@@ -164,7 +165,7 @@ class ItemIndex:
         return np.unique(np.stack([rows, items, starts - texts.starts[rows] - into_item]), axis=1)
 
     def occurrences(self, texts: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """For each text and item in it: both rows, the exact distance, and where the match stops."""
+        """For each text and item in it: both rows, the distance, and where the match stops."""
         rows, items, starts = self._candidates(texts)
         firsts = np.flatnonzero(run_starts(rows, items))
         for row, item, guesses in zip(rows[firsts], items[firsts], np.split(starts, firsts[1:])):

@@ -18,7 +18,7 @@ BLOCK_TAGS = frozenset(
 )
 INLINE_TAGS = frozenset("a b code em i label small span strong time".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
 _ENDS_SIBLINGS = {
     "a": {"a"},
@@ -48,7 +48,7 @@ CONTENT_CUES = {"article": "article post entry story", "main": "main content"}
 _ROLE_OF_CUE = {
     cue: role for role, cues in (CLUTTER_CUES | CONTENT_CUES).items() for cue in cues.split()
 }
-_NAMES = [*sorted(BLOCK_TAGS | INLINE_TAGS), *(f"@{role}" for role in (*CLUTTER_CUES, *CONTENT_CUES))]
+_NAMES = [*sorted(BLOCK_TAGS | INLINE_TAGS), *(f"@{role}" for role in CLUTTER_CUES | CONTENT_CUES)]
 BIT = {name: 1 << number for number, name in enumerate([*_NAMES, "@hidden"])}
 PATH_BITS = 128
 CLUTTER = sum(BIT[f"@{role}"] for role in (*CLUTTER_CUES, "hidden"))

@@ -75,7 +75,8 @@ class MultiIndex:
         """
         halves = map(_distances, np.array_split(units, 2, axis=1), (self.first, self.second))
         (down, rows), (across, columns) = (
-            (np.sort(half)[:, :count], np.argsort(half, kind="stable")[:, :count]) for half in halves
+            (np.sort(half)[:, :count], np.argsort(half, kind="stable")[:, :count])
+            for half in halves
         )
         across = np.pad(across, ((0, 0), (0, 1)), constant_values=np.inf)
         frontier, visited = down + across[:, :1], np.zeros(down.shape, np.int64)
@@ -129,7 +130,7 @@ class TileLinks:
         self.vectors = _near_one(to_matrix(self.tile["vector"]))
         self.norms = np.sqrt(row_dots(self.vectors, self.vectors))
         self.units = self.vectors / self.norms[:, None]
-        self.cells = np.asarray(self.tile["cells"].combine_chunks().flatten()).reshape(len(tile), -1)
+        self.cells = to_matrix(self.tile["cells"]).astype(np.int32)
         self.sides = np.asarray(self.tile["side"])
 
     def _visits(self, n_cells: int):
@@ -153,7 +154,8 @@ class TileLinks:
         counts[later] = (self.cells[host[later]] != self.cells[guest[later], :1]).all(axis=1)
         if len(close := np.flatnonzero(cosines < self.threshold + _ROUNDING)):
             a, b = guest[close], host[close]
-            cosines[close] = row_dots(self.vectors[a], self.vectors[b]) / (self.norms[a] * self.norms[b])
+            products = row_dots(self.vectors[a], self.vectors[b])
+            cosines[close] = products / (self.norms[a] * self.norms[b])
         counts &= cosines >= self.threshold
         return guest[counts], host[counts]
 

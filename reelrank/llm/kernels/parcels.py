@@ -1,4 +1,4 @@
-"""Fixed-size records packed for a shuffle, where a Spark row for each would cost several times more."""
+"""Fixed-size records packed for a shuffle, where a row for each would cost several times more."""
 
 import numpy as np
 import pyarrow as pa

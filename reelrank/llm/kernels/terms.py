@@ -35,7 +35,7 @@ def terms_of(words: Words) -> Ragged:
 
 
 def term_counts(terms: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, in how many texts each occurs, and in how many of their distinct words."""
+    """The distinct terms, in how many texts each occurs, and in how many distinct words there."""
     row_bits = 63 - _TERM_BITS
     pairs = np.sort(terms.values << row_bits | terms.rows())
     distinct, n_words = np.unique(pairs >> row_bits, return_counts=True)

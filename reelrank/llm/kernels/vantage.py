@@ -59,7 +59,7 @@ class Split:
 
 
 def best_split(points: np.ndarray, radius: int) -> Split | None:
-    """Of the spheres around a few of the points, the one that leaves the fewest pairs to compare."""
+    """Of the spheres around a few of the points, the one that leaves the fewest pairs."""
     best, fewest = None, (1 - _LEAST_GAIN) * len(points) ** 2
     for vantage in points[:: -(-len(points) // _VANTAGE_CANDIDATES)]:
         within = np.cumsum(np.bincount(hamming(points, vantage), minlength=65 + radius))

@@ -80,7 +80,8 @@ class Sieve:
         surplus = places_in_runs(anchors["hash"]) >= 2
         witnesses, others = anchors.compress(~surplus), anchors.compress(surplus)
         yield parcels.pack(witnesses, (witnesses["hash"] >> 32) % self.n_buckets, _OPEN)
-        yield parcels.pack(others, (others["text_key"] ^ others["offset"]) % self.n_buckets, _RECURRING)
+        scattered = (others["text_key"] ^ others["offset"]) % self.n_buckets
+        yield parcels.pack(others, scattered, _RECURRING)
 
     def recurring_anchors(self, bucket: pa.Table) -> pa.Table:
         anchors, senders = parcels.unpack(bucket, _ANCHOR)

@@ -89,7 +89,8 @@ class LanguageModel:
             hits += Ragged(containing, grams.offsets).bit_counts()[:, : len(self.languages)]
             totals += grams.lengths
         observed = hits / np.maximum(totals, 1)[:, None]
-        return np.clip((observed - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
+        corrected = (observed - self.false_positive_rates) / (1 - self.false_positive_rates)
+        return np.clip(corrected, 0, 1)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))

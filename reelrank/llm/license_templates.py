@@ -83,7 +83,9 @@ NOTICES = (
         "[of this software] and associated documentation files",
     ),
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]", 0.5),
-    Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the [public domain]"
+    ),
 )
 
 TEMPLATES = FAMILY_PHRASES + NOTICES

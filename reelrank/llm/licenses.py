@@ -2,7 +2,7 @@
 
 Each template is posted under its words of highest inverse document frequency. A file's occurrences
 of those words vote for the places where a template would have to start. Where postings agree on a
-place, the template is laid over the file: its key phrases must all be there, and enough of the rest.
+place, the template is laid over the file: all key phrases must be there, and enough of the rest.
 """
 
 from collections.abc import Iterator, Sequence
@@ -45,16 +45,12 @@ class LicenseIndex:
     idf: np.ndarray
     postings: Ragged
 
-    def matches(self, text: Column | str) -> Column:
-        """All places where a template matches, in text order; none for a null or empty text.
+    def scan(self, text: Column | str) -> Column:
+        """A struct of the text's ``n_words`` and all its ``matches``, in text order.
 
         ``start`` counts words from 0. ``score`` is the share of the template that is present, with
         words weighed by their IDF.
         """
-        return self.scan(text)["matches"]
-
-    def scan(self, text: Column | str) -> Column:
-        """A struct of the text's ``n_words`` and its ``matches``."""
         returns = f"struct<n_words: bigint, matches: {MATCHES_TYPE}>"
         return by_slices(self._scan, as_bytes(text), returns)
 
@@ -104,7 +100,8 @@ def build_license_index(
     posted under two words more than it may lack, so no match is missed whatever the frequencies.
     """
     parts = [template.parts() for template in templates]
-    words = split_words(pa.array([part for row in parts for part in row], pa.string()), LETTERS_AND_DIGITS)
+    all_parts = pa.array([part for row in parts for part in row], pa.string())
+    words = split_words(all_parts, LETTERS_AND_DIGITS)
     is_key_phrase = np.array([place % 2 for row in parts for place in range(len(row))], bool)
     spellings, ids = words.spellings.distinct()
     coded = words.by_text(ids).joined(offsets_of([len(row) for row in parts]))
@@ -127,7 +124,9 @@ def build_license_index(
     )
 
 
-def _inverse_document_frequencies(docs: DataFrame, text_col: str, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_document_frequencies(
+    docs: DataFrame, text_col: str, vocabulary: pa.Array
+) -> np.ndarray:
     size = len(vocabulary)
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -157,4 +156,5 @@ def scan_licenses(
 
     Every row stays, repeats included. Null counts as empty, and overlapping matches are all listed.
     """
-    return docs.withColumn(output_col, build_license_index(docs, templates, text_col).scan(text_col))
+    index = build_license_index(docs, templates, text_col)
+    return docs.withColumn(output_col, index.scan(text_col))

@@ -111,7 +111,8 @@ def train_block_labeller(
     """Train on a sample of unlabelled pages, which may be empty; copies of a page count once."""
     html = pages.select(as_text(html_col).alias("html"))
     small = html.where(F.octet_length("html") <= settings.max_page_bytes)
-    sample = [leaves_of(row.html) for row in frames.bounded_sample(small, settings.max_pages).collect()]
+    drawn = frames.bounded_sample(small, settings.max_pages).collect()
+    sample = [leaves_of(row.html) for row in drawn]
     examples = [page for page in map(labels_from_markup, sample) if page]
     words = [word for page in sample for leaf in page for word in leaf.text.split()]
     typesetter = Typesetter(words, settings.seed)

@@ -21,8 +21,8 @@ from reelrank.llm.kernels.markup import (
 LabelledPage = list[tuple[Leaf, bool]]
 
 _HEADING = sum(BIT[tag] for tag in HEADINGS)
-_TAG_OF_ROLE = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
-_BODY_PATHS = [*["p"] * 12, "div", "h2", "h3", "ul li", "ol li", "blockquote p", "pre", "table tr td"]
+_TAG_OF_ROLE = {"menu": "nav", "sidebar": "aside"}
+_BODY_PATHS = [*["p"] * 12, *"div,h2,h3,ul li,ol li,blockquote p,pre,table tr td".split(",")]
 _INLINE_PATHS = ["a", "a", "b", "em", "i", "code", "span", "strong"]
 _CLUTTER_PATHS = ["", "p", "p", "div", "span", "h3", "h2", "ul li", "div p", "small", "label", "b"]
 _LINK_PATHS = ["a", "ul li a", "div a", "p a"]
@@ -95,7 +95,8 @@ class Typesetter:
         return [(Leaf(next(self.blocks), path, self._text(n_words)), label)]
 
     def _headline(self, article: int) -> LabelledPage:
-        heading, n_words = self._path(self.random.choice(["h1", "h1", "h2"])), self.random.randint(1, 14)
+        heading = self._path(self.random.choice(["h1", "h1", "h2"]))
+        n_words = self.random.randint(1, 14)
         if article & BIT["@article"] and self.random.random() < 0.3:
             header = article | self._container("header")
             byline = self._block(header | self._path("p"), self.random.randint(1, 8), False)
@@ -122,10 +123,10 @@ class Typesetter:
         if random.random() < (0.3 if named else 0.7):
             path |= self._path(random.choice(_LINK_PATHS))
             lines = [(path, random.randint(1, 4)) for _ in range(random.randint(2, 8))]
+        elif named:
+            longest = random.choice([8, 20, 90])
+            kinds = random.choices(_CLUTTER_PATHS, k=random.choice([1, 1, 2, 5]))
+            lines = [(path | self._path(kind), random.randint(1, longest)) for kind in kinds]
         else:
-            kinds, longest = (_CLUTTER_PATHS, random.choice([8, 20, 90])) if named else (["span", ""], 8)
-            lines = [
-                (path | self._path(random.choice(kinds)), random.randint(1, longest))
-                for _ in range(random.choice([1, 1, 2, 5] if named else [1]))
-            ]
+            lines = [(path | self._path(random.choice(["span", ""])), random.randint(1, 8))]
         return [example for line in lines for example in self._block(*line, False)]

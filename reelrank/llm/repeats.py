@@ -69,10 +69,9 @@ def mark_repeats(
     different texts under one id are ordered by their hash. Rows that agree in id and text are one
     document and get the same list. Null texts and those shorter than a window get an empty one.
     """
+    extended = F.col("row").withField(output_col, F.col("spans"))
     marked = _rows_with_spans(docs, settings, id_col, text_col)
-    return marked.select(F.col("row").withField(output_col, F.col("spans")).alias("row")).select(
-        "row.*"
-    )
+    return marked.withColumn("row", extended).select("row.*")
 
 
 def remove_repeats(
@@ -88,10 +87,13 @@ def remove_repeats(
     row = F.col("row")
     kept = without_spans(row[text_col], F.col("spans"), whole_characters=True).cast("string")
     cut = row.withField(text_col, F.when(row[text_col].isNotNull(), kept))
-    return _rows_with_spans(docs, settings, id_col, text_col).select(cut.alias("row")).select("row.*")
+    marked = _rows_with_spans(docs, settings, id_col, text_col)
+    return marked.withColumn("row", cut).select("row.*")
 
 
-def without_spans(text: Column | str, spans: Column | str, whole_characters: bool = False) -> Column:
+def without_spans(
+    text: Column | str, spans: Column | str, whole_characters: bool = False
+) -> Column:
     """The bytes of ``text`` outside the ascending byte ranges ``spans``."""
 
     def cut(data: bytes, ranges: list[dict]) -> bytes:

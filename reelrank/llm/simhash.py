@@ -52,7 +52,7 @@ def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings(
 
 
 def close_fingerprints(rows: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """Every pair ``a < b`` of distinct ``fingerprint`` values that link, with their ``distance``."""
+    """Every pair ``a < b`` of distinct ``fingerprint`` values that link, and its ``distance``."""
     pairs = _search(rows, settings, vantage.all_links).distinct()
     return pairs.withColumn("distance", F.bit_count(F.col("a").bitwiseXOR(F.col("b"))))
 

@@ -61,13 +61,15 @@ class TokenCounter:
         if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
         ids, byte_of = spec["model"]["vocab"], _byte_of_character()
-        pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"]]
+        listed = spec["model"]["merges"]
+        pairs = [rule.split(" ") if isinstance(rule, str) else rule for rule in listed]
         rules = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
         byte_tokens = np.array([ids[character] for character in sorted(byte_of, key=byte_of.get)])
         merges = Merges(byte_tokens, *rules.T)
 
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)[::-1]
-        entries = pa.array([bytes(map(byte_of.get, entry)) for entry in ids if entry not in specials])
+        ordinary = [entry for entry in ids if entry not in specials]
+        entries = pa.array([bytes(map(byte_of.get, entry)) for entry in ordinary])
         proven = merges.token_counts(Ragged.from_binary(entries)) == 1
         return cls(merges, entries.filter(proven), specials)
 

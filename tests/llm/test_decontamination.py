@@ -20,7 +20,8 @@ def direct_closest(pattern: list, text: list) -> tuple[int, int]:
     for stop, symbol in enumerate(text, 1):
         last, column = column, [0]
         for place, wanted in enumerate(pattern):
-            column.append(min(last[place] + (wanted != symbol), last[place + 1] + 1, column[-1] + 1))
+            replaced = last[place] + (wanted != symbol)
+            column.append(min(replaced, last[place + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], stop))
     return best
 

@@ -43,7 +43,8 @@ def test_cells_are_visited_nearest_first():
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, tile_size):
     random = np.random.default_rng(1)
     units = unit_rows(random.normal(size=(1_500, 48)))
-    units = np.vstack([units, turned(units[:1_000], 0.931, random), turned(units[1_000:], 0.929, random)])
+    above, below = turned(units[:1_000], 0.931, random), turned(units[1_000:], 0.929, random)
+    units = np.vstack([units, above, below])
     found, exact = link_counts(spark, units, EmbeddingSettings(cell_size=8, tile_size=tile_size))
     assert (found <= exact).all() and found.sum() >= 0.98 * exact.sum() > 0
 

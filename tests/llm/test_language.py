@@ -6,7 +6,14 @@ import pytest
 
 from reelrank.llm.jobs import document_languages
 from reelrank.llm.language import LanguageSettings, keep_identified, train_language_model
-from tests.llm.corpus import CLASHING_NAMES, applied, docs_of, prose, table_of, with_clashing_columns
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    applied,
+    docs_of,
+    prose,
+    table_of,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 LABELLED = "text string, lang string"

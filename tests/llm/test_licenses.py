@@ -21,9 +21,11 @@ def words_of(text: str) -> list[bytes]:
 def direct_matches(text: str) -> list[tuple[int, int]]:
     present, found = dict(enumerate(words_of(text))), []
     for number, template in enumerate(TEMPLATES):
-        wanted = [(word, n % 2) for n, part in enumerate(template.parts()) for word in words_of(part)]
+        parts = enumerate(template.parts())
+        wanted = [(word, place % 2) for place, part in parts for word in words_of(part)]
         for start in range(-len(wanted), len(present)):
-            missing = [key for at, (word, key) in enumerate(wanted, start) if present.get(at) != word]
+            overlay = enumerate(wanted, start)
+            missing = [key for at, (word, key) in overlay if present.get(at) != word]
             if not any(missing) and 1 - len(missing) / len(wanted) >= template.min_coverage - 1e-9:
                 found.append((max(start, 0), number))
     return sorted(found)

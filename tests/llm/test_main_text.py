@@ -41,7 +41,8 @@ def test_only_the_article_stays(spark, labeller, layout):
 
 def test_references_white_space_and_inline_markup(spark, labeller):
     page = """<title>No</title><article><h1> A &amp;lt;\n B&nbsp;&#233;</h1><!-- <p>no -->
-        <p>un<b>broken</b> <i>words</i><br>go on, 1 < 2<script>x = "</p>"</script>.<p>Again<p>Again"""
+        <p>un<b>broken</b> <i>words</i><br>go on, 1 < 2<script>x = "</p>"</script>.
+        <p>Again<p>Again"""
     expected = "A &lt; B é\nunbroken words go on, 1 < 2.\nAgain\nAgain"
     assert applied(spark, labeller.main_text, [page]) == [expected]
 

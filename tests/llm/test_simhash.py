@@ -52,7 +52,7 @@ def test_every_close_pair_is_found_even_in_a_dense_cluster(spark, shard_size):
         for _ in range(5):
             points.add(point := point ^ 1 << draw.randrange(64))
     points = sorted(point - 2**63 for point in points)
-    rows = spark.createDataFrame([(point,) for point in [*points, *points, None]], "fingerprint long")
+    rows = spark.createDataFrame([*zip([*points, *points, None])], "fingerprint long")
     found = simhash.close_fingerprints(rows, SimHashSettings(shard_size=shard_size))
     pairs = ((a, b, distance(a, b)) for a, b in combinations(points, 2))
     assert rows_of(found) == [pair for pair in pairs if pair[2] <= 2]
@@ -75,9 +75,11 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(7, first), (3, first.upper()), (None, first), (4, second), (4, second), (None, third)]
     docs = with_clashing_columns(spark.createDataFrame([*rows, (9, ""), (8, None)], DOCS))
     expected = [(None, third), (3, first.upper()), (4, second), (8, None)]
-    assert rows_of(simhash.drop_near_duplicates(docs)) == [(*row, *CLASHING_NAMES) for row in expected]
+    kept = simhash.drop_near_duplicates(docs)
+    assert rows_of(kept) == [(*row, *CLASHING_NAMES) for row in expected]
     groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
-    assert rows_of(groups) == [(None, None), (None, 3), (3, 3), (4, 4), (4, 4), (7, 3), (8, 8), (9, 8)]
+    without_id = [(None, None), (None, 3)]
+    assert rows_of(groups) == [*without_id, (3, 3), (4, 4), (4, 4), (7, 3), (8, 8), (9, 8)]
 
 
 def test_an_empty_table(spark):

@@ -1,5 +1,7 @@
 """Token counts and piece ids against the tokenizer libraries themselves."""
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,7 +16,8 @@ from tests.llm.corpus import applied, prose, table_of
 from tests.support import rows_of
 
 FRAGMENTS = [*"ast'  \n\t1!é漢\xa0\x85\x1c\0😀▁", "re", "ll", "<|endoftext|>", "<s>", "ab" * 60]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
+TEXTS = st.lists(TEXT, min_size=1)
 ODD_TEXTS = [None, "", " ", "same", "same", prose(150_000, 1), "ab" * 30_000, " " * 5_000]
 
 
@@ -26,7 +29,8 @@ def counter():
 @pytest.fixture(scope="module")
 def library_counts():
     library = Tokenizer.from_file(str(jobs.tokenizer_file(jobs.BYTE_PAIR_MODEL)))
-    return lambda texts: [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+    encode = partial(library.encode, add_special_tokens=False)
+    return lambda texts: [len(encode(text or "")) for text in texts]
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +117,8 @@ def test_decoding_odd_ids(spark, unigram, piece_library):
 
 
 def test_pieces_of_sample_data(spark, medium_dir, piece_library):
-    docs = jobs.document_pieces(spark, medium_dir).toPandas().merge(table_of(medium_dir, "documents"))
+    pieces = jobs.document_pieces(spark, medium_dir).toPandas()
+    docs = pieces.merge(table_of(medium_dir, "documents"))
     assert docs.round_trip.all()
     assert [piece_library.decode(list(ids)) for ids in docs.token_ids] == list(docs.text)
     assert docs.n_tokens.sum() < 1.05 * sum(map(len, piece_library.encode(list(docs.text))))
