@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelrank.llm.kernels.memory import reuse_freed_arrays
 from reelrank.llm.kernels.ragged import SLICE_BYTES, parts_of
 
 
@@ -26,6 +27,7 @@ def by_slices(
     """Apply ``kernel`` to a column of texts or lists, about ``size`` bytes or entries at a time."""
 
     def apply(values: pa.Array) -> pa.Array:
+        reuse_freed_arrays()
         return pa.concat_arrays([kernel(part) for part in parts_of(values, size)])
 
     return F.arrow_udf(apply, returns)(column)

@@ -1,13 +1,14 @@
 """Spark plumbing that the corpus operators share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.llm.columns import as_bytes
+from reelrank.llm.kernels.memory import reuse_freed_arrays
 from reelrank.operators.skew import skew_join
 from reelrank.sources.scratch import materialize
 
@@ -21,7 +22,25 @@ def flat_map(
     frame: DataFrame, kernel: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Replace each batch of rows by the batches that ``kernel`` makes of it."""
-    return frame.mapInArrow(lambda rows: (out for batch in rows for out in kernel(batch)), schema)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_arrays()
+        for batch in batches:
+            yield from kernel(batch)
+
+    return frame.mapInArrow(apply, schema)
+
+
+def map_groups(
+    groups: GroupedData, kernel: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Replace each group, which must be of bounded size, by what ``kernel`` makes of it."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        reuse_freed_arrays()
+        return kernel(group)
+
+    return groups.applyInArrow(apply, schema)
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str, **columns: Column) -> DataFrame:
@@ -74,4 +93,4 @@ def compare_within_groups(
         }
     ).drop("group", "n_blocks", "other")
     dealt = tiles.repartition(limits.busy_tasks(members), *keys, "tile")
-    return dealt.groupBy(*keys, "tile").applyInArrow(lambda tile: compare(tile), schema)
+    return map_groups(dealt.groupBy(*keys, "tile"), compare, schema)

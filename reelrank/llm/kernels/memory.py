@@ -1,0 +1,14 @@
+"""Memory behaviour of the Python workers."""
+
+import numpy as np
+
+# The GNU C library adapts to the largest block freed so far, if that is under 32 MiB.
+_LARGEST_ADAPTED_BLOCK = 31 << 20
+
+
+def reuse_freed_arrays() -> None:
+    """Keep the allocator from handing each large temporary back to the operating system.
+
+    Otherwise a kernel spends most of its time having the same pages mapped and zeroed again.
+    """
+    np.empty(_LARGEST_ADAPTED_BLOCK, np.uint8)
