@@ -1,160 +1,141 @@
 """The steps of prefix doubling that one block of text can take by itself.
 
-A position is a block number followed by an offset, so positions ascend in corpus order. The rank
-of a position is the first position whose suffix has the same prefix. Ranks are kept as lags, the
-distance back to that position: lags are constant along a repeated passage and so take little room
-as runs.
+Positions count bytes in corpus order, with a gap after each document. The rank of a position is the
+first position whose suffix has the same prefix. Ranks are kept as lags, the distance back to that
+position: lags are constant along a repeated passage and so take little room as runs.
+
+A block holds similar stretches from anywhere in the corpus, so most of its keys are equal to others
+in it, and only one of each has to travel.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
 from reelrank.llm.kernels import parcels
 from reelrank.llm.kernels.hashing import gram_hashes
-from reelrank.llm.kernels.ragged import (
-    Ragged,
-    merge_ranges,
-    offsets_of,
-    run_starts,
-    sizes_of,
-    slices,
-)
+from reelrank.llm.kernels.ragged import Ragged, merge_ranges, offsets_of, ranges, run_starts, slices
 
-OFFSET_BITS = 22
 UNIQUE = -1
 
-BLOCK_SCHEMA = (
-    "block bigint, data binary, sizes array<bigint>, "
-    "origins array<struct<doc_order: bigint, text_key: bigint, start: bigint>>"
+_STRETCH = "doc_order: bigint, text_key: bigint, start: bigint, position: bigint, size: bigint"
+BLOCK_SCHEMA = f"stretches array<struct<{_STRETCH}>>, data binary"
+RANKS_SCHEMA = (
+    f"block bigint, stretches array<struct<{_STRETCH}>>, lags array<bigint>, lengths array<bigint>"
 )
-RANKS_SCHEMA = "block bigint, lags array<bigint>, lengths array<bigint>"
-PAIR_SCHEMA = "rank bigint, next_rank bigint, position bigint"
+PAIR_SCHEMA = "rank bigint, next_rank bigint, position bigint, block bigint, offset bigint"
 SPAN_SCHEMA = "doc_order bigint, text_key bigint, start bigint, stop bigint"
 
-_BLOCKS_PER_PARTITION = 1 << 20
-_QUESTION = np.dtype([("hash", "<u8"), ("offset", "<i4")])
+_QUESTION = np.dtype([("hash", "<u8"), ("shift", "<i8"), ("offset", "<i4")])
 _ANSWER = np.dtype([("offset", "<i4"), ("lag", "<i8")])
 
 
-def pack_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Join a partition's sorted stretches into blocks, with one idle byte after each stretch."""
-    numbers = count()
-    for batch in batches:
-        first_block = batch["partition"][0].as_py() * _BLOCKS_PER_PARTITION
-        sizes = sizes_of(batch["data"]).astype(np.int64) + 1
-        for part in slices(sizes, size):
-            origins = batch[part].select(["doc_order", "text_key", "start"]).to_struct_array()
-            yield pa.record_batch(
-                {
-                    "block": [first_block + next(numbers)],
-                    "data": [b"\0".join([*batch["data"][part].to_pylist(), b""])],
-                    "sizes": [sizes[part]],
-                    "origins": pa.ListArray.from_arrays([0, len(origins)], origins),
-                }
-            )
+def _as_list(rows: pa.RecordBatch) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays(rows.columns, rows.column_names)
+    return pa.ListArray.from_arrays([0, len(rows)], entries)
+
+
+def pack_blocks(stretches: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Join neighbouring rows into blocks of about ``size`` bytes."""
+    for part in slices(np.asarray(stretches["size"]), size):
+        data = Ragged.from_binary(stretches["data"][part]).values.tobytes()
+        described = _as_list(stretches[part].drop_columns("data"))
+        yield pa.record_batch({"stretches": described, "data": [data]})
 
 
-def each_row(batch: pa.RecordBatch | pa.Table) -> Iterator[dict]:
-    for row in range(batch.num_rows):
-        yield {name: batch[name][row] for name in batch.column_names}
+class Block:
+    """One row with ``block`` and ``stretches``, and with the bytes or the ranks of the block."""
 
+    def __init__(self, table: pa.RecordBatch | pa.Table, row: int = 0):
+        self.fields = {name: table[name][row] for name in table.column_names}
+        self.number = self.fields["block"].as_py()
+        self.stretches = pa.RecordBatch.from_struct_array(self.fields["stretches"].values)
+        self.bounds = offsets_of(np.asarray(self.stretches["size"]))
 
-def _stretches(row: dict) -> Ragged:
-    data = np.frombuffer(row["data"].as_buffer(), np.uint8)
-    return Ragged(data, offsets_of(np.asarray(row["sizes"].values)))
+    @classmethod
+    def each(cls, batch: pa.RecordBatch) -> Iterator["Block"]:
+        return (cls(batch, row) for row in range(batch.num_rows))
 
+    def positions(self) -> np.ndarray:
+        return ranges(np.asarray(self.stretches["position"]), np.diff(self.bounds))
 
-def _lags(row: dict) -> np.ndarray:
-    return np.repeat(np.asarray(row["lags"].values), np.asarray(row["lengths"].values))
+    def texts(self) -> Ragged:
+        return Ragged(np.frombuffer(self.fields["data"].as_buffer(), np.uint8), self.bounds)
 
+    def lags(self) -> np.ndarray:
+        return np.repeat(*(np.asarray(self.fields[name].values) for name in ("lags", "lengths")))
 
-def _as_runs(block: pa.Scalar, lags: np.ndarray) -> pa.Table:
-    starts = np.flatnonzero(run_starts(lags))
-    lengths = np.diff(starts, append=len(lags))
-    return pa.table({"block": [block.as_py()], "lags": [lags[starts]], "lengths": [lengths]})
+    def with_lags(self, lags: np.ndarray) -> pa.Table:
+        starts = np.flatnonzero(run_starts(lags))
+        runs = {"lags": [lags[starts]], "lengths": [np.diff(starts, append=len(lags))]}
+        return pa.table({"block": [self.number], "stretches": _as_list(self.stretches), **runs})
 
 
 class _Classes:
-    """Positions grouped by equal keys; ``order`` must bring equal keys together."""
+    """Offsets with equal keys, given in an order that keeps those together."""
 
-    def __init__(self, positions: np.ndarray, order: np.ndarray, *keys: np.ndarray):
-        starts = np.flatnonzero(run_starts(*(key[order] for key in keys)))
-        self.members = positions[order]
-        self.sizes = np.diff(starts, append=len(order))
-        self.firsts = np.minimum.reduceat(self.members, starts)
+    def __init__(self, members: np.ndarray, positions: np.ndarray, *keys: np.ndarray):
+        starts = np.flatnonzero(run_starts(*keys))
+        self.members, self.positions = members, positions[members]
+        self.sizes = np.diff(starts, append=len(members))
+        self.speakers = members[starts]
+        self.firsts = np.minimum.reduceat(self.positions, starts)
 
     def rerank(self, lags: np.ndarray) -> None:
-        """Extend to all members the lags that other blocks gave to the first ones."""
-        told = lags[self.firsts]
-        ranks = np.repeat(self.firsts - np.maximum(told, 0), self.sizes)
-        lags[self.members] = self.members - ranks
-        lags[self.firsts[(told == UNIQUE) & (self.sizes == 1)]] = UNIQUE
+        """Give all members their lags. Each speaker holds that of its class's first position."""
+        told = lags[self.speakers]
+        ranks = self.firsts - np.maximum(told, 0)
+        lags[self.members] = self.positions - np.repeat(ranks, self.sizes)
+        lags[self.speakers[(told == UNIQUE) & (self.sizes == 1)]] = UNIQUE
 
 
 @dataclass(frozen=True)
 class Seeding:
-    """The first ranks: by a hash of ``width`` bytes, one share of all hashes in each pass."""
+    """The first ranks, by a hash of the ``width`` bytes at each position."""
 
     width: int
-    n_passes: int
     n_buckets: int
 
-    def _hashes(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
-        """The hash at each offset of a block, and the pass that ranks it; -1 if none does."""
-        stretches = _stretches(row)
-        hashes = gram_hashes(stretches.values, self.width)
-        passes = ((hashes >> 48) * self.n_passes >> 16).astype(np.int16)
-        return hashes, np.where(stretches.has_room(self.width + 1), passes, -1)
-
-    def _classes(self, row: dict, number: int) -> tuple[np.ndarray, _Classes]:
-        hashes, passes = self._hashes(row)
-        offsets = np.flatnonzero(passes == number)
-        keys = hashes[offsets]
-        return hashes, _Classes(offsets, np.argsort(keys), keys)
-
-    def ask(self, blocks: pa.RecordBatch, number: int) -> Iterator[pa.RecordBatch]:
-        """Send each distinct hash of a block, with its first offset, to the hash's bucket."""
-        for row in each_row(blocks):
-            hashes, classes = self._classes(row, number)
-            offsets = np.sort(classes.firsts)
-            questions = parcels.records_of(_QUESTION, hashes[offsets], offsets)
-            yield parcels.pack(questions, hashes[offsets] % self.n_buckets, row["block"].as_py())
+    def _classes(self, block: Block) -> tuple[np.ndarray, _Classes]:
+        texts = block.texts()
+        hashes = gram_hashes(texts.values, self.width).view(np.int64)
+        offsets = np.flatnonzero(texts.has_room(self.width))
+        # Sorting values is faster than sorting indices, so the offsets replace the low hash bits.
+        # Should that split a class, its parts meet again in their bucket.
+        low_bits = (1 << len(hashes).bit_length()) - 1
+        members = np.sort(hashes[offsets] & ~low_bits | offsets) & low_bits
+        return hashes.view(np.uint64), _Classes(members, block.positions(), hashes[members])
+
+    def ask(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Send each distinct hash of a block, with its first position, to the hash's bucket."""
+        for block in Block.each(blocks):
+            hashes, classes = self._classes(block)
+            firsts = np.full(len(hashes), -1)
+            firsts[classes.speakers] = classes.firsts
+            offsets = np.flatnonzero(firsts >= 0)
+            shifts, hashes = firsts[offsets] - offsets, hashes[offsets]
+            questions = parcels.records_of(_QUESTION, hashes, shifts, offsets)
+            yield parcels.pack(questions, hashes % self.n_buckets, block.number)
 
     def answer(self, bucket: pa.Table) -> pa.Table:
-        """Tell the blocks that share a hash where it occurs first."""
+        """Tell the blocks that share a hash how much earlier it occurs first."""
         questions, blocks = parcels.unpack(bucket, _QUESTION)
         hashes = questions["hash"].copy()
-        order = np.argsort(hashes)
-        classes = _Classes((blocks << OFFSET_BITS) + questions["offset"], order, hashes)
-        in_order = classes.members - np.repeat(classes.firsts, classes.sizes)
-        lags = np.empty_like(in_order)
-        lags[order] = np.where(np.repeat(classes.sizes > 1, classes.sizes), in_order, UNIQUE)
+        order, lags = np.argsort(hashes), np.full(len(hashes), UNIQUE)
+        _Classes(order, questions["shift"] + questions["offset"], hashes[order]).rerank(lags)
         shared = np.flatnonzero(lags != UNIQUE)
         answers = parcels.records_of(_ANSWER, questions["offset"][shared], lags[shared])
         return pa.table(parcels.pack(answers, blocks[shared]))
 
-    def learn(self, block: pa.Table, replies: pa.Table, number: int) -> pa.Table:
-        """The lags of the offsets of one block that belong to one pass."""
-        (row,) = each_row(block)
-        hashes, classes = self._classes(row, number)
+    def learn(self, row: pa.Table, replies: pa.Table) -> pa.Table:
+        hashes, classes = self._classes(block := Block(row))
         answers, _ = parcels.unpack(replies, _ANSWER)
         lags = np.full(len(hashes), UNIQUE)
         lags[answers["offset"]] = answers["lag"]
         classes.rerank(lags)
-        return _as_runs(row["block"], lags[np.sort(classes.members)])
-
-    def interleave(self, block: pa.Table, shares: pa.Table) -> pa.Table:
-        """The lags of a whole block, from those of its passes."""
-        (row,) = each_row(block)
-        _, passes = self._hashes(row)
-        lags = np.full(len(passes), UNIQUE)
-        for share in each_row(shares):
-            lags[passes == share["pass"].as_py()] = _lags(share)
-        return _as_runs(row["block"], lags)
+        return block.with_lags(lags)
 
 
 @dataclass(frozen=True)
@@ -167,44 +148,48 @@ class Doubling:
 
     offset: int
 
-    def _pairs(self, row: dict) -> tuple[np.ndarray, np.ndarray, _Classes]:
-        lags = _lags(row)
-        next_lags = np.concatenate([lags[self.offset :], np.full(self.offset, UNIQUE)])
-        offsets = np.flatnonzero((lags != next_lags) & (lags != UNIQUE) & (next_lags != UNIQUE))
-        keys = offsets - next_lags[offsets], offsets - lags[offsets]
-        return lags, next_lags, _Classes(offsets, np.lexsort(keys), *keys)
-
-    def open_pairs(self, ranks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def _pairs(self, block: Block) -> tuple[np.ndarray, _Classes, np.ndarray]:
+        """The lags that stand, the classes of the open pairs, and the two ranks of each class."""
+        lags, positions = block.lags(), block.positions()
+        continues = Ragged(lags, block.bounds).has_room(self.offset + 1)
+        next_lags = np.where(continues, np.roll(lags, -self.offset), UNIQUE)
+        changing = np.flatnonzero(lags != next_lags)
+        offsets = changing[(lags[changing] != UNIQUE) & (next_lags[changing] != UNIQUE)]
+        pairs = positions[offsets] - np.stack([lags[offsets], next_lags[offsets] - self.offset])
+        order = np.lexsort(pairs)
+        lags[changing], pairs = UNIQUE, pairs[:, order]
+        return lags, _Classes(offsets[order], positions, *pairs), pairs[:, run_starts(*pairs)]
+
+    def open_pairs(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Each block's distinct pairs that must be sorted, with the first position of each."""
-        for row in each_row(ranks):
-            lags, next_lags, classes = self._pairs(row)
-            positions = (row["block"].as_py() << OFFSET_BITS) + classes.firsts
+        for block in Block.each(blocks):
+            _, classes, (ranks, next_ranks) = self._pairs(block)
             yield pa.record_batch(
                 {
-                    "rank": positions - lags[classes.firsts],
-                    "next_rank": positions + self.offset - next_lags[classes.firsts],
-                    "position": positions,
+                    "rank": ranks,
+                    "next_rank": next_ranks,
+                    "position": classes.firsts,
+                    "block": np.full(len(ranks), block.number),
+                    "offset": classes.speakers,
                 }
             )
 
-    def advance(self, ranks: pa.Table, reranked: pa.Table) -> pa.Table:
+    def advance(self, row: pa.Table, reranked: pa.Table) -> pa.Table:
         """One block's lags for the longer prefix, given those of the pairs that it shares."""
-        (row,) = each_row(ranks)
-        lags, next_lags, classes = self._pairs(row)
-        lags[lags != next_lags] = UNIQUE
+        lags, classes, _ = self._pairs(block := Block(row))
         lags[np.asarray(reranked["offset"], np.int64)] = np.asarray(reranked["lag"])
         classes.rerank(lags)
-        return _as_runs(row["block"], lags)
+        return block.with_lags(lags)
 
 
 def covered_spans(blocks: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The byte ranges of documents that lie under a window whose rank is an earlier position."""
-    for row in each_row(blocks):
-        repeats = np.flatnonzero(_lags(row) > 0)
-        starts, stops = merge_ranges(repeats, repeats + window)
-        bounds = offsets_of(np.asarray(row["sizes"].values))
-        stretches = np.searchsorted(bounds, starts, side="right") - 1
-        origins = pa.RecordBatch.from_struct_array(row["origins"].values.take(stretches))
-        shifts = np.asarray(origins["start"]) - bounds[stretches]
+    for block in Block.each(blocks):
+        repeats = np.flatnonzero(block.lags() > 0)
+        # Merging on last bytes keeps the ranges of neighbouring stretches apart.
+        starts, lasts = merge_ranges(repeats, repeats + window - 1)
+        rows = np.searchsorted(block.bounds, starts, side="right") - 1
+        origins = block.stretches.take(rows)
+        shifts = np.asarray(origins["start"]) - block.bounds[rows]
         keys = {name: origins[name] for name in ("doc_order", "text_key")}
-        yield pa.record_batch({**keys, "start": starts + shifts, "stop": stops + shifts})
+        yield pa.record_batch({**keys, "start": starts + shifts, "stop": lasts + 1 + shifts})

@@ -16,9 +16,13 @@ from reelrank.llm.kernels import parcels
 from reelrank.llm.kernels.hashing import gram_hashes
 from reelrank.llm.kernels.ragged import Ragged, merge_ranges, run_starts, sizes_of, slices
 
-STRETCH_SCHEMA = "doc_order bigint, text_key bigint, start bigint, data binary"
+STRETCH_SCHEMA = (
+    "doc_order bigint, text_key bigint, start bigint, position bigint, size bigint, data binary, "
+    "signature bigint"
+)
 
 _ANCHOR = np.dtype([("hash", "<u8"), ("text_key", "<i8"), ("offset", "<i4")])
+_PLACE = np.dtype([("text_key", "<i8"), ("offset", "<i4"), ("signature", "<u4")])
 _HASHED_AT_ONCE = 1 << 16
 
 # The two senders of anchors: those still in question, and those already seen to recur.
@@ -87,22 +91,45 @@ class Sieve:
         anchors, senders = parcels.unpack(bucket, _ANCHOR)
         witnesses, shared = _recurring(anchors.compress(senders == _OPEN))
         found = np.concatenate([witnesses.compress(shared), anchors.compress(senders != _OPEN)])
-        return pa.table({field: found[field].copy() for field in ("text_key", "offset")})
+        places = parcels.records_of(_PLACE, found["text_key"], found["offset"], found["hash"] >> 32)
+        return pa.table(parcels.pack(places, found["text_key"] % self.n_buckets))
+
+    def anchors_by_text(self, bucket: pa.Table) -> pa.Table:
+        """One row for each ``text_key``, with its recurring ``anchors`` as packed records."""
+        places, _ = parcels.unpack(bucket, _PLACE)
+        places = places.take(np.argsort(places["text_key"]))
+        starts = np.flatnonzero(run_starts(places["text_key"]))
+        packed = places["offset"].astype(np.int64) << 32 | places["signature"]
+        anchors = Ragged(packed, np.append(starts, len(places))).to_binary()
+        return pa.table({"text_key": places["text_key"][starts], "anchors": anchors})
+
+    def _stretches_of(self, anchors: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
+        """The start, size and signature of each stretch. No window lies in two of them."""
+        offsets, signatures = np.divmod(np.sort(anchors), 1 << 32)
+        around = np.maximum(offsets - self.slack, 0), np.minimum(offsets + self.window, length)
+        lows, highs = merge_ranges(*around)
+        # Stretches that have most anchors in common mostly have the same lowest one.
+        lowest = np.minimum.reduceat(signatures, np.searchsorted(offsets, lows))
+        for low, high, signature in zip(lows.tolist(), highs.tolist(), lowest.tolist()):
+            for start in range(low, high - self.window + 1, self.stretch_windows):
+                yield start, min(self.stretch_windows + self.window - 1, high - start), signature
 
     def cut_stretches(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The bytes around each text's recurring anchors. No window lies in two stretches."""
-        texts, offsets = Ragged.from_binary(batch["text"]), Ragged.from_lists(batch["offsets"])
-        rows, starts, pieces = [], [], []
-        for row in range(len(texts)):
-            anchors = np.sort(offsets[row]).astype(np.int64)
-            lows = np.maximum(anchors - self.slack, 0)
-            highs = np.minimum(anchors + self.window, len(texts[row]))
-            for low, high in zip(*merge_ranges(lows, highs)):
-                for start in range(low, high - self.window + 1, self.stretch_windows):
-                    stop = min(start + self.stretch_windows + self.window - 1, high)
-                    rows.append(row)
-                    starts.append(start)
-                    pieces.append(texts[row][start:stop].tobytes())
-        if rows:
-            keys = {name: batch[name].take(rows) for name in ("doc_order", "text_key")}
-            yield pa.record_batch({**keys, "start": starts, "data": pieces})
+        """The bytes around the recurring ``anchors`` of texts that begin at ``position``."""
+        texts, anchors = Ragged.from_binary(batch["text"]), Ragged.from_binary(batch["anchors"])
+        found = [
+            (row, *stretch)
+            for row, length in enumerate(texts.lengths.tolist())
+            for stretch in self._stretches_of(anchors[row].view(np.int64), length)
+        ]
+        rows, starts, sizes, signatures = np.array(found).T.copy()
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(rows) for name in ("doc_order", "text_key")},
+                "start": starts,
+                "position": np.asarray(batch["position"])[rows] + starts,
+                "size": sizes,
+                "data": [texts[row][start:][:size].tobytes() for row, start, size, _ in found],
+                "signature": signatures,
+            }
+        )

@@ -10,9 +10,9 @@ Two exact reductions come first: copies of a text are ranked once, and a sieve l
 positions that cannot recur. Blocks send each distinct key once, so no passage is a hot key.
 """
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,37 +23,32 @@ from reelrank.llm import frames
 from reelrank.llm.columns import as_bytes
 from reelrank.llm.frames import DOCUMENT_KEY
 from reelrank.llm.kernels import doubling, parcels
-from reelrank.llm.kernels.doubling import OFFSET_BITS, RANKS_SCHEMA, Doubling, Seeding
+from reelrank.llm.kernels.doubling import Doubling, Seeding
+from reelrank.llm.kernels.memory import reuse_freed_arrays
 from reelrank.llm.kernels.winnowing import STRETCH_SCHEMA, Sieve
+from reelrank.operators.ranking import running_total
 from reelrank.sources.scratch import materialize, prompt_shuffle_cleanup, release, scratch_scope
 
-# Shuffled for each position that gets a first rank: a question and an answer.
-_SEED_BYTES_PER_POSITION = 24
-_SMALLEST_PASS_BLOCKS = 256
-_BLOCKS_PER_TASK = 8
+_BLOCKS_PER_TASK = 24
 _BLOCKS_PER_SIEVE_BUCKET = 16
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """``min_bytes`` decides the result; the others only trade memory and disk against time.
+    """``min_bytes`` decides the result; the others only trade memory against time.
 
     First ranks come from a 64-bit hash of ``seed_bytes`` bytes. A collision matters only between
     two windows that agree in all their other bytes. A task ranks about ``block_bytes`` positions at
-    once. First ranks are given in as many passes as it takes for each to shuffle at most
-    ``shuffle_ratio`` times the size of the texts.
+    once.
     """
 
     min_bytes: int = 100
     seed_bytes: int = 25
     block_bytes: int = 1 << 19
-    shuffle_ratio: float = 2.0
 
     def __post_init__(self):
         if min(self.min_bytes, self.seed_bytes, self.block_bytes) < 1:
             raise ValueError("Lengths must be positive.")
-        if 2 * self.block_bytes + self.min_bytes >= 1 << OFFSET_BITS:
-            raise ValueError(f"Two blocks and a window must fit {1 << OFFSET_BITS} bytes.")
 
 
 def mark_repeats(
@@ -135,79 +130,67 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
     with prompt_shuffle_cleanup(spark), scratch_scope(spark) as keep:
         digest, n_bytes = F.unhex(F.sha2("text", 256)), F.length("text").cast("bigint")
         catalog = materialize(texts.withColumns({"text": digest, "n_bytes": n_bytes}))
-        originals = catalog.groupBy("text", "text_key").agg(F.min("doc_order").alias("doc_order"))
-        originals = materialize(originals.select(*DOCUMENT_KEY))
+        equal_texts = catalog.groupBy("text", "text_key", "n_bytes")
+        originals = materialize(equal_texts.agg(F.min("doc_order").alias("doc_order")).drop("text"))
         copies = catalog.join(originals, DOCUMENT_KEY, "left_anti")
         whole_texts = copies.select(*DOCUMENT_KEY, F.lit(0), "n_bytes").distinct()
+        ranked = _ranked_repeats(_stretches(texts, originals, settings), settings)
+        return keep(_maximal(ranked.union(whole_texts)))
 
-        text_bytes = catalog.agg(F.sum("n_bytes")).first()[0] or 0
-        stretches = _stretches(texts, originals, text_bytes, settings)
-        return keep(_maximal(_ranked_repeats(stretches, text_bytes, settings).union(whole_texts)))
 
-
-def _stretches(
-    texts: DataFrame, originals: DataFrame, text_bytes: int, settings: RepeatSettings
-) -> DataFrame:
-    """The parts of the original texts that pass the sieve."""
-    n_buckets = 1 + text_bytes // (_BLOCKS_PER_SIEVE_BUCKET * settings.block_bytes)
+def _stretches(texts: DataFrame, originals: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """The parts of the original texts that pass the sieve, with their positions in the corpus."""
+    n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
+    n_buckets = 1 + n_bytes // (_BLOCKS_PER_SIEVE_BUCKET * settings.block_bytes)
     sieve = Sieve(settings.min_bytes, n_buckets, settings.block_bytes)
-    anchors = frames.flat_map(texts.select("text_key", "text"), sieve.send_anchors, parcels.SCHEMA)
-    recurring = anchors.groupBy("receiver").applyInArrow(
-        lambda bucket: sieve.recurring_anchors(bucket), "text_key bigint, offset int"
+    sent = frames.flat_map(texts.select("text_key", "text"), sieve.send_anchors, parcels.SCHEMA)
+    recurring = frames.map_groups(sent.groupBy("receiver"), sieve.recurring_anchors, parcels.SCHEMA)
+    anchors = frames.map_groups(
+        recurring.groupBy("receiver"), sieve.anchors_by_text, "text_key bigint, anchors binary"
     )
-    offsets = recurring.repartition("text_key").groupBy("text_key").agg(
-        F.collect_set("offset").alias("offsets")
-    )
-    wanted = materialize(originals.join(offsets, "text_key"))
-    marked = texts.join(_lookup(wanted), DOCUMENT_KEY)
+    padded = originals.withColumn("room", F.col("n_bytes") + 1)
+    placed = running_total(padded, "room", DOCUMENT_KEY)
+    positions = placed.selectExpr(*DOCUMENT_KEY, "running - room AS position")
+    marked = texts.join(_lookup(materialize(positions.join(anchors, "text_key"))), DOCUMENT_KEY)
     return materialize(frames.flat_map(marked, sieve.cut_stretches, STRETCH_SCHEMA))
 
 
-def _ranked_repeats(stretches: DataFrame, text_bytes: int, settings: RepeatSettings) -> DataFrame:
+def _ranked_repeats(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
     """The byte ranges under the windows whose rank is an earlier position."""
-    n_positions = stretches.agg(F.sum(F.length("data"))).first()[0] or 0
+    n_blocks = 1 + (stretches.agg(F.sum("size")).first()[0] or 0) // settings.block_bytes
     cores = stretches.sparkSession.sparkContext.defaultParallelism
-    n_blocks = 1 + n_positions // settings.block_bytes
     n_tasks = max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK)
     blocks = _blocks(stretches, n_tasks, settings.block_bytes)
     release(stretches)
 
-    room = max(settings.shuffle_ratio * text_bytes, _SMALLEST_PASS_BLOCKS * settings.block_bytes)
-    n_passes = max(1, math.ceil(_SEED_BYTES_PER_POSITION * n_positions / room))
     length = min(settings.seed_bytes, settings.min_bytes)
-    ranks = _first_ranks(blocks, Seeding(length, n_passes, 1 + n_blocks // n_passes), n_tasks)
+    ranks = _first_ranks(blocks, Seeding(length, 1 + n_blocks // 2), n_tasks)
+    release(blocks)
     while length < settings.min_bytes and not ranks.where(F.array_max("lags") > 0).isEmpty():
         offset = min(length, settings.min_bytes - length)
         ranks = _doubled_ranks(ranks, Doubling(offset), n_tasks)
         length += offset
 
     cover = partial(doubling.covered_spans, window=settings.min_bytes)
-    return frames.flat_map(ranks.join(blocks.drop("data"), "block"), cover, doubling.SPAN_SCHEMA)
+    return frames.flat_map(ranks, cover, doubling.SPAN_SCHEMA)
 
 
 def _blocks(stretches: DataFrame, n_tasks: int, block_bytes: int) -> DataFrame:
-    """Lay the stretches out in corpus order, in numbered blocks; those of repeated rows once."""
-    order = [*DOCUMENT_KEY, "start"]
-    dealt = stretches.repartitionByRange(n_tasks, *order).dropDuplicates(order)
-    numbered = dealt.sortWithinPartitions(*order).withColumn("partition", F.spark_partition_id())
+    """Numbered blocks of similar stretches. A much repeated passage simply fills several."""
+    order = ["signature", "position"]
+    alike = stretches.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     pack = partial(doubling.pack_blocks, size=block_bytes)
-    return materialize(numbered.mapInArrow(pack, doubling.BLOCK_SCHEMA))
+    blocks = frames.flat_map(alike.drop("signature"), pack, doubling.BLOCK_SCHEMA)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _first_ranks(blocks: DataFrame, seeding: Seeding, n_tasks: int) -> DataFrame:
-    # Both uses of the blocks in a pass then read one shuffle.
-    blocks = blocks.drop("origins").repartition(n_tasks, "block")
-
-    def share(number: int) -> DataFrame:
-        questions = frames.flat_map(blocks, partial(seeding.ask, number=number), parcels.SCHEMA)
-        buckets = questions.repartition(n_tasks, "receiver").groupBy("receiver")
-        answers = buckets.applyInArrow(lambda bucket: seeding.answer(bucket), parcels.SCHEMA)
-        replies = answers.withColumnRenamed("receiver", "block")
-        learned = _update(blocks, replies, partial(seeding.learn, number=number), n_tasks)
-        return learned.withColumn("pass", F.lit(number))
-
-    shares = [share(number) for number in range(seeding.n_passes)]
-    return _update(blocks, reduce(DataFrame.union, shares), seeding.interleave, n_tasks)
+    # Both uses of the blocks then read one shuffle.
+    blocks = blocks.repartition(n_tasks, "block")
+    questions = frames.flat_map(blocks, seeding.ask, parcels.SCHEMA)
+    buckets = questions.repartition(n_tasks, "receiver").groupBy("receiver")
+    answers = frames.map_groups(buckets, seeding.answer, parcels.SCHEMA)
+    return _update(blocks, answers.withColumnRenamed("receiver", "block"), seeding.learn, n_tasks)
 
 
 def _doubled_ranks(ranks: DataFrame, step: Doubling, n_tasks: int) -> DataFrame:
@@ -215,20 +198,24 @@ def _doubled_ranks(ranks: DataFrame, step: Doubling, n_tasks: int) -> DataFrame:
     ranks = ranks.repartition(n_tasks, "block")
     pairs = frames.flat_map(ranks, step.open_pairs, doubling.PAIR_SCHEMA)
     equal_pairs = Window.partitionBy("rank", "next_rank")
-    position = F.col("position")
     reranked = pairs.select(
-        F.shiftright(position, OFFSET_BITS).alias("block"),
-        position.bitwiseAND((1 << OFFSET_BITS) - 1).alias("offset"),
-        (position - F.min(position).over(equal_pairs)).alias("lag"),
+        "block",
+        "offset",
+        (F.col("position") - F.min("position").over(equal_pairs)).alias("lag"),
         F.count("*").over(equal_pairs).alias("n_blocks"),
     )
     return _update(ranks, reranked.where("n_blocks > 1").drop("n_blocks"), step.advance, n_tasks)
 
 
-def _update(blocks: DataFrame, news: DataFrame, kernel, n_tasks: int) -> DataFrame:
+def _update(blocks: DataFrame, news: DataFrame, kernel: Callable, n_tasks: int) -> DataFrame:
     """The ranks that ``kernel`` makes of each block's row and the ``news`` for that block."""
+
+    def apply(block: pa.Table, its_news: pa.Table) -> pa.Table:
+        reuse_freed_arrays()
+        return kernel(block, its_news)
+
     own, other = (side.repartition(n_tasks, "block").groupBy("block") for side in (blocks, news))
-    return materialize(own.cogroup(other).applyInArrow(lambda a, b: kernel(a, b), RANKS_SCHEMA))
+    return materialize(own.cogroup(other).applyInArrow(apply, doubling.RANKS_SCHEMA))
 
 
 def _maximal(spans: DataFrame) -> DataFrame:
