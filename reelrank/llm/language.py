@@ -164,13 +164,14 @@ def _bloom_filters(typical: DataFrame, n_slots: int) -> DataFrame:
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.3,
+    min_score: float = 0.55,
     languages: list[str] | None = None,
     text_col: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, that reach ``min_score`` in one of ``languages`` (default: any).
 
-    Null texts and texts without a letter are always rejected.
+    By default one language must explain clearly more than half of a text. Null texts and texts
+    without a letter are always rejected.
     """
     guess = model.predict(text_col)
     wanted = [lang for lang in model.languages if languages is None or lang in languages]
