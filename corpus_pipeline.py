@@ -17,7 +17,7 @@ from reelrank.sources.scratch import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+    """Drop texts that are null, have no letter, or are not mostly in one of the labelled languages.
 
     A document needs no ``lang`` of its own to stay, but if none has one, none stays.
     """
