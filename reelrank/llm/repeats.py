@@ -143,7 +143,9 @@ def _stretches(texts: DataFrame, originals: DataFrame, settings: RepeatSettings)
     n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
     n_buckets = 1 + n_bytes // (_BLOCKS_PER_SIEVE_BUCKET * settings.block_bytes)
     sieve = Sieve(settings.min_bytes, n_buckets, settings.block_bytes)
-    sent = frames.flat_map(texts.select("text_key", "text"), sieve.send_anchors, parcels.SCHEMA)
+    # A retried task has to route every anchor as it did before, which takes the same batches.
+    ordered = texts.select("text_key", "text").sortWithinPartitions("text_key")
+    sent = frames.flat_map(ordered, sieve.send_anchors, parcels.SCHEMA)
     recurring = frames.map_groups(sent.groupBy("receiver"), sieve.recurring_anchors, parcels.SCHEMA)
     anchors = frames.map_groups(
         recurring.groupBy("receiver"), sieve.anchors_by_text, "text_key bigint, anchors binary"
