@@ -28,18 +28,12 @@ BROADCAST_VECTORS = Limit("spark.reelrank.broadcastVectors", 200_000)
 # Vectors on each side of one search tile.
 TILE_VECTORS = Limit("spark.reelrank.tileVectors", 32_768)
 
-# Vectors in one cell of the nearest-neighbour index.
+# Most vectors that are meant for one cell of the nearest-neighbour index.
 CELL_VECTORS = Limit("spark.reelrank.cellVectors", 4_096)
 
-# Up to this many pairs of vectors, an exact search is faster than preparing an approximate one.
-EXACT_PAIRS = Limit("spark.reelrank.exactPairs", 2_000_000_000)
-
 # A key with fewer rows than this is never worth splitting over several tasks.
 HOT_KEY_ROWS = Limit("spark.reelrank.hotKeyRows", 50_000)
 
-# MLlib keeps all ratings of an id in one task, so it trains only while no id has more than this.
-MLLIB_RATINGS_PER_ID = Limit("spark.reelrank.mllibRatingsPerId", 250_000)
-
 # Most running sums, at eight bytes each, that one process keeps for a least-squares fit.
 SUMS_IN_MEMORY = Limit("spark.reelrank.sumsInMemory", 16_000_000)
 

@@ -6,35 +6,23 @@ is that of Hu et al., "Collaborative Filtering for Implicit Feedback Datasets",
 """
 
 import logging
-import math
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelrank import limits
 from reelrank.functions.draws import DEFAULT_SEED, uniform
 from reelrank.functions.ratings import PAIR, has_ids
 from reelrank.kernels.sweep import Objective
 from reelrank.model import FactorModel, in_single_precision, new_metadata
 from reelrank.operators.alternation import alternation
-from reelrank.operators.history import ends_of
 from reelrank.operators.least_squares import DEFAULT_REG, as_observations, with_counts
-from reelrank.operators.ranking import compact_code
-from reelrank.sources.scratch import ensure_checkpoint_dir, materialize
+from reelrank.sources.scratch import materialize, scratch_scope
 from reelrank.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# MLlib's ids have 32 bits; this leaves room for the gaps between compact codes.
-_MLLIB_MAX_IDS = 1 << 30
-
-# MLlib gets small blocks while there are idle cores, and larger ones after that.
-_RATINGS_PER_BLOCK = 125_000
-_MAX_RATINGS_PER_BLOCK = 5_000_000
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -56,26 +44,29 @@ class AlsSettings:
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
     """Fit the valid rows of ``ratings``; users are solved last.
 
-    MLlib trains unless an id has too many ratings for one task, or there are too many ids. Both
-    vector tables of the result also have the column ``n_ratings``.
+    But for rounding, the model depends on the rows and ``settings`` alone, not on their layout or
+    the cluster. Both of its vector tables also have the column ``n_ratings``.
     """
-    observations = _observations(ratings, settings)
-    counts = ends_of(observations).groupBy("side", "id").agg(F.count("*").alias("n_ratings"))
-    ids = materialize(counts.withColumn("code", compact_code("side", "id")))
-    is_movie = F.col("side") == "movie"
-    n_ids, n_movies, n_ends, most = ids.agg(
-        F.count("*"), F.count_if(is_movie), F.sum("n_ratings"), F.max("n_ratings")
-    ).first()
-
-    if n_ids == 0:
-        users = movies = ids.selectExpr("id", "n_ratings", "array(float(0)) AS features")
-    elif n_ids <= _MLLIB_MAX_IDS and most <= limits.MLLIB_RATINGS_PER_ID.of(ratings):
-        users, movies = _fit_with_mllib(observations, ids, n_ends // 2, settings)
-    else:
-        users, movies = _fit_across_tasks(observations, ids.where(is_movie), n_movies, settings)
+    unit = settings.alpha if settings.implicit else 1.0
+    objective = Objective(settings.rank, settings.reg / unit, settings.implicit)
+    with scratch_scope(ratings.sparkSession) as keep:
+        observations = _observations(ratings, settings)
+        movies = materialize(_random_start(observations, settings))
+        with alternation(observations, movies.count(), objective) as steps:
+            for _ in range(settings.iterations):
+                movies = steps.next_movies(movies)
+            movies = keep(in_single_precision(with_counts(movies, unit)))
+            users = keep(in_single_precision(with_counts(steps.users(movies), unit)))
     return _trained_model(users, movies, settings)
 
 
+def _random_start(observations: DataFrame, settings: AlsSettings) -> DataFrame:
+    # A shared first entry lets the first half-step fit each user's mean rating.
+    noise = [uniform(["id"], f"start {i}", settings.seed) - 0.5 for i in range(1, settings.rank)]
+    rated = observations.select(F.col("movie_id").alias("id")).distinct()
+    return rated.withColumn("features", F.array(F.lit(1.0), *noise))
+
+
 def _observations(ratings: DataFrame, settings: AlsSettings) -> DataFrame:
     if not settings.implicit:
         return as_observations(ratings)
@@ -97,53 +88,6 @@ def _trained_model(
     return FactorModel(users, movies, metadata | results)
 
 
-def _fit_with_mllib(
-    observations: DataFrame, ids: DataFrame, n_ratings: int, settings: AlsSettings
-) -> tuple[DataFrame, DataFrame]:
-    user_ids, movie_ids = (ids.where(F.col("side") == side) for side in ("user", "movie"))
-    coded = (
-        observations.join(user_ids.selectExpr("id AS user_id", "int(code) AS user"), "user_id")
-        .join(movie_ids.selectExpr("id AS movie_id", "int(code) AS item"), "movie_id")
-        .withColumn("rating", F.lit(1.0) if settings.implicit else F.col("target"))
-    )
-    cores = observations.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(
-        max(min(n_ratings / _RATINGS_PER_BLOCK, cores), n_ratings / _MAX_RATINGS_PER_BLOCK)
-    )
-    ensure_checkpoint_dir(observations.sparkSession)
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.reg,
-        seed=settings.seed,
-        implicitPrefs=settings.implicit,
-        alpha=settings.alpha,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(coded)
-
-    def decode(factors: DataFrame, side_ids: DataFrame) -> DataFrame:
-        vectors = factors.withColumnRenamed("id", "code").join(side_ids, "code")
-        return materialize(vectors.select("id", "n_ratings", "features"))
-
-    return decode(fitted.userFactors, user_ids), decode(fitted.itemFactors, movie_ids)
-
-
-def _fit_across_tasks(
-    observations: DataFrame, movie_ids: DataFrame, n_movies: int, settings: AlsSettings
-) -> tuple[DataFrame, DataFrame]:
-    unit = settings.alpha if settings.implicit else 1.0
-    objective = Objective(settings.rank, settings.reg / unit, settings.implicit)
-    # A shared first entry lets the first half-step fit each user's mean rating.
-    noise = [uniform(["id"], f"start {i}", settings.seed) - 0.5 for i in range(1, settings.rank)]
-    movies = movie_ids.select("id", F.array(F.lit(1.0), *noise).alias("features"))
-    with alternation(observations, n_movies, objective) as steps:
-        for _ in range(settings.iterations):
-            movies = steps.next_movies(movies)
-        movies = materialize(in_single_precision(with_counts(movies, unit)))
-        return materialize(in_single_precision(with_counts(steps.users(movies), unit))), movies
-
-
 def continue_als(
     ratings: DataFrame, start: DataFrame, progress_dir: str, settings: AlsSettings = AlsSettings()
 ) -> FactorModel:

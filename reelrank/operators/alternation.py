@@ -1,11 +1,12 @@
-"""Iterations of alternating least squares for the cases that MLlib's trainer does not cover.
+"""Iterations of alternating least squares, by either of two plans that give the same vectors.
 
-MLlib cannot start from given vectors, and it keeps all ratings of an id in one task. Here repeats
-are merged first, and each movie's normal equations are summed across tasks.
+MLlib's trainer takes only 32-bit ids, cannot start from given vectors, and keeps all ratings of an
+id in one task. Here repeats are merged first, and each movie's normal equations are summed across
+tasks.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -16,7 +17,7 @@ from reelrank import limits
 from reelrank.kernels.normal_equations import sums_width
 from reelrank.kernels.sweep import Objective, Sweep
 from reelrank.operators import least_squares
-from reelrank.sources.scratch import cached, materialize
+from reelrank.sources.scratch import cached, materialize, release, scratch_scope
 
 
 class JoinedSteps:
@@ -25,6 +26,7 @@ class JoinedSteps:
     def __init__(self, pairs: DataFrame, objective: Objective):
         self._pairs = pairs
         self._objective = objective
+        self._latest: list[DataFrame] = []
 
     def _fit(self, key: str, fixed: DataFrame) -> DataFrame:
         rank, reg, implicit = self._objective
@@ -36,8 +38,15 @@ class JoinedSteps:
         return self._fit("user_id", movies)
 
     def next_movies(self, movies: DataFrame) -> DataFrame:
-        """The best movie vectors for ``users(movies)``, free of the lineage of ``movies``."""
-        return materialize(self._fit("movie_id", materialize(self.users(movies))))
+        """The best movie vectors for ``users(movies)``; each call voids the one before."""
+        with scratch_scope(movies.sparkSession) as keep:
+            solved = keep(self._fit("movie_id", materialize(self.users(movies))))
+        release(*self._latest)
+        self._latest = [solved]
+        return solved
+
+    def close(self) -> None:
+        release(self._pairs, *self._latest)
 
 
 class BroadcastSteps:
@@ -51,10 +60,18 @@ class BroadcastSteps:
         self._histories = histories
         self._n_movies = n_movies
         self._objective = objective
+        self._shared: Broadcast | None = None
 
     def _share(self, movies: DataFrame) -> Broadcast:
         table = movies.select("id", "features").toArrow().sort_by("id")
-        return movies.sparkSession.sparkContext.broadcast(table)
+        self.close()
+        self._shared = movies.sparkSession.sparkContext.broadcast(table)
+        return self._shared
+
+    def close(self) -> None:
+        if self._shared is not None:
+            self._shared.destroy()
+            self._shared = None
 
     def users(self, movies: DataFrame) -> DataFrame:
         shared, objective = self._share(movies), self._objective
@@ -86,12 +103,17 @@ class BroadcastSteps:
 def alternation(
     observations: DataFrame, n_movies: int, objective: Objective
 ) -> Iterator[JoinedSteps | BroadcastSteps]:
-    """Prepare ``observations`` of ``n_movies`` distinct movies for many iterations."""
+    """Prepare ``observations`` of ``n_movies`` distinct movies for many iterations.
+
+    Results must be stored before the block ends, since all that they depend on is then released.
+    """
     pairs = least_squares.merge_repeats(observations)
     if not 0 < n_movies * sums_width(objective.rank) <= limits.SUMS_IN_MEMORY.of(pairs):
-        yield JoinedSteps(materialize(pairs), objective)
+        with closing(JoinedSteps(materialize(pairs), objective)) as steps:
+            yield steps
         return
     history = F.collect_list(F.struct("movie_id", "weight", "target")).alias("history")
     by_user = pairs.repartition(limits.busy_tasks(observations), "user_id").groupBy("user_id")
     with cached(by_user.agg(history)) as histories:
-        yield BroadcastSteps(histories, n_movies, objective)
+        with closing(BroadcastSteps(histories, n_movies, objective)) as steps:
+            yield steps

@@ -1,5 +1,6 @@
 """Groups of similar vectors, by MLlib's k-means."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,11 +11,16 @@ from reelrank.functions.vectors import distance, entrywise
 from reelrank.operators.ranking import top_k
 from reelrank.sources.scratch import materialize
 
+_FIRST_ROUNDS = 20
 
-def segment(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+
+def segment(
+    vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED, settled: float = 0.97
+) -> DataFrame:
     """Assign ``id, features`` to ``k`` segments, as ``id, segment, segment_size, distance``.
 
-    ``distance`` is measured to the mean of the segment's members.
+    ``distance`` is measured to the mean of the segment's members. For a share ``settled`` of the
+    vectors no other mean is nearer; if no fit gets that far, ``RuntimeError`` is raised.
     """
     # Merging copies keeps a mass of equal vectors from taking several of the starting centres.
     points = materialize(vectors.groupBy("features").agg(F.count("*").alias("copies")))
@@ -25,7 +31,7 @@ def segment(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFr
         members = vectors.join(F.broadcast(own), "features")
     else:
         point = array_to_vector(F.col("features"))
-        fitted = _fit_all_segments(points.withColumn("point", point), k, seed)
+        fitted = _fit_settled(points.withColumn("point", point), k, rank, seed, settled)
         members = fitted.transform(vectors.withColumn("point", point))
 
     centres = members.groupBy("segment").agg(
@@ -36,11 +42,28 @@ def segment(vectors: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFr
     )
 
 
-def _fit_all_segments(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """Far outliers can starve k-means' quick start of centres; then it gets more steps."""
+def _fit_settled(points: DataFrame, k: int, rank: int, seed: int, settled: float) -> KMeansModel:
+    """Fit with ever more rounds until all segments are in use and have come to rest.
+
+    Far outliers can starve k-means' quick start of centres, so the start gets more steps too.
+    """
     kmeans = KMeans(k=k, featuresCol="point", weightCol="copies", predictionCol="segment")
-    for attempt, steps in enumerate([2, k, 2 * k, 4 * k]):
-        fitted = kmeans.setSeed(seed + attempt).setInitSteps(steps).fit(points)
-        if sum(size > 0 for size in fitted.summary.clusterSizes) == k:
-            break
-    return fitted
+    for attempt, steps in enumerate([2, k, 2 * k, 4 * k, 8 * k]):
+        kmeans.setSeed(seed + attempt).setInitSteps(steps).setMaxIter(_FIRST_ROUNDS << attempt)
+        fitted = kmeans.fit(points)
+        members = fitted.transform(points)
+        weighted = members.selectExpr("*", "transform(features, x -> double(x) * copies) AS mass")
+        sums = weighted.groupBy("segment").agg(entrywise("sum", "mass", rank), F.sum("copies"))
+        means = [[entry / size for entry in mass] for _, mass, size in sorted(sums.collect())]
+        if len(means) == k and _share_at_rest(members, means, rank) >= settled:
+            return fitted
+    raise RuntimeError(f"K-means did not settle on {k} segments.")
+
+
+def _share_at_rest(members: DataFrame, means: list[list[float]], rank: int) -> float:
+    """The share of the vectors to which no segment's mean is nearer than that of their own."""
+    names = [f"mean_{number}" for number in range(len(means))]
+    placed = members.withColumns({name: F.lit(np.array(mean)) for name, mean in zip(names, means)})
+    gaps = F.array(*[distance("features", name, rank) for name in names])
+    at_rest = F.expr("sum(if(gaps[segment] = array_min(gaps), copies, 0)) / sum(copies)")
+    return placed.withColumn("gaps", gaps).agg(at_rest).first()[0]

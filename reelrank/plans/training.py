@@ -11,7 +11,7 @@ from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel, vector_entries
 from reelrank.operators.als import AlsSettings, continue_als, train_als
 from reelrank.operators.biases import fit_biases
-from reelrank.operators.sampling import QUICK_SAMPLE, TRAIN_SHARE, in_sample, in_training, is_drawn
+from reelrank.operators.sampling import TRAIN_SHARE, in_sample, in_training, is_drawn
 from reelrank.operators.scoring import error, rmse, score_pairs
 from reelrank.sources import model_store
 from reelrank.sources.dataset import Dataset
@@ -133,34 +133,23 @@ def train_and_evaluate(
     return train_and_save(Dataset(spark, data_dir).ratings, model_dir).report.drop("n_sample")
 
 
-def demo_sample_train_and_evaluate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """A quick trial: train on 80% of a 5% sample, and evaluate on a separate 20% of all ratings.
-
-    The two are drawn independently, so ``n_overlap`` counts evaluated rows of trained pairs.
-    """
-    valid = Dataset(spark, data_dir).ratings.where(is_valid())
-    model = train_and_save(valid, f"{output_folder(spark, output_dir)}/model", QUICK_SAMPLE).model
-
-    train, evaluated = in_sample() & in_training(), is_drawn(1 - TRAIN_SHARE, "evaluation")
+def trial_report(model: FactorModel, ratings: DataFrame, train: Column, test: Column) -> DataFrame:
+    """Errors on two subsets that may overlap; ``n_overlap`` counts test rows of trained pairs."""
     # One row per pair, so that the overlap needs no join on a pair that may be hot.
-    pairs = score_pairs(model, valid, keep_cold=True).groupBy(*PAIR)
+    pairs = score_pairs(model, ratings.where(train | test), keep_cold=True).groupBy(*PAIR)
     pairs = pairs.agg(
-        F.count("*").alias("n_valid"),
-        F.count_if(in_sample()).alias("n_sample"),
         F.count_if(train).alias("n_train"),
-        F.count_if(evaluated).alias("n_eval"),
-        F.count_if(evaluated & F.col("score").isNotNull()).alias("n_scored"),
+        F.count_if(test).alias("n_eval"),
+        F.count_if(test & F.col("score").isNotNull()).alias("n_scored"),
         F.sum(F.when(train, error() ** 2)).alias("train_squares"),
-        F.sum(F.when(evaluated, error() ** 2)).alias("eval_squares"),
+        F.sum(F.when(test, error() ** 2)).alias("eval_squares"),
     ).withColumns(
         {
             "n_dropped": F.col("n_eval") - F.col("n_scored"),
             "n_overlap": F.when(F.col("n_train") > 0, F.col("n_eval")),
         }
     )
-    counts = ["n_valid", "n_sample", "n_train", "n_eval", "n_scored", "n_dropped", "n_overlap"]
+    counts = ["n_train", "n_eval", "n_scored", "n_dropped", "n_overlap"]
     return pairs.agg(
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
         F.sqrt(F.try_divide(F.sum("train_squares"), F.sum("n_train"))).alias("train_rmse"),
@@ -168,6 +157,19 @@ def demo_sample_train_and_evaluate(
     )
 
 
+def demo_sample_train_and_evaluate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A quick trial: train on 80% of a 5% sample, and evaluate on a separate 20% of all ratings."""
+    valid = Dataset(spark, data_dir).ratings.where(is_valid())
+    train, evaluated = in_sample() & in_training(), is_drawn(1 - TRAIN_SHARE, "evaluation")
+    model = train_als(valid.where(train))
+    model_store.save_model(model, f"{output_folder(spark, output_dir)}/model")
+    totals = valid.agg(F.count("*").alias("n_valid"), F.count_if(in_sample()).alias("n_sample"))
+    sizes = [F.lit(n).cast("long").alias(name) for name, n in totals.first().asDict().items()]
+    return trial_report(model, valid, train, evaluated).select(*sizes, "*")
+
+
 def train_als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors of a model that is fitted to all valid ratings."""
     ratings = Dataset(spark, data_dir).ratings

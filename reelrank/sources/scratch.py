@@ -80,7 +80,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each query's shuffle files as it ends, not at some later garbage collection."""
+    """Have Spark drop each query's shuffle files as it ends, not at a later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -100,12 +100,6 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         own.unpersist()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Let MLlib cut its lineage in a local session too, where the folder may be unset."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_run_folder(spark))
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 

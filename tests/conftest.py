@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +42,11 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

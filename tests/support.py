@@ -19,7 +19,6 @@ LARGE_INPUT_SETTINGS = {
     limits.TILE_VECTORS.key: 24,
     limits.CELL_VECTORS.key: 16,
     limits.HOT_KEY_ROWS.key: 5,
-    limits.MLLIB_RATINGS_PER_ID.key: 5,
     limits.SUMS_IN_MEMORY.key: 5,
     limits.EDGES_IN_MEMORY.key: 5,
     limits.LIKES_IN_MEMORY.key: 10,

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,15 +18,18 @@ from reelrank.plans.similarity import taste_segments
 from reelrank.sources import schemas
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.model_store import load_model
+from reelrank.sources.scratch import scratch_path, scratch_scope
 from reelrank.sources.table import Table
 from tests.direct import assert_same_vectors, entries_by_id, fit_directly, vectors_by_id
-from tests.support import read_vectors, run_sql, session_settings, valid_ratings
+from tests.support import (
+    LARGE_INPUT_SETTINGS,
+    read_vectors,
+    run_sql,
+    session_settings,
+    valid_ratings,
+)
 
-TRAINERS = {
-    "mllib": {},
-    "broadcast": {limits.MLLIB_RATINGS_PER_ID.key: 5},
-    "joins": {limits.MLLIB_RATINGS_PER_ID.key: 5, limits.SUMS_IN_MEMORY.key: 5},
-}
+PLANS = {"broadcast": {}, "joins": {limits.SUMS_IN_MEMORY.key: 5}}
 
 
 def training_rmse(ratings, users, movies):
@@ -38,10 +42,10 @@ def sides(result, by_id=vectors_by_id):
     return by_id(rows[rows.side == "user"]), by_id(rows[rows.side == "movie"])
 
 
-@pytest.mark.parametrize("trainer", TRAINERS)
-def test_every_trainer_fits_well_and_solves_users_last(spark, odd_dir, trainer):
+@pytest.mark.parametrize("plan", PLANS)
+def test_every_plan_fits_well_and_solves_users_last(spark, odd_dir, plan):
     ratings = valid_ratings(odd_dir)
-    with session_settings(spark, TRAINERS[trainer]):
+    with session_settings(spark, PLANS[plan]):
         model = train_als(Dataset(spark, odd_dir).ratings, AlsSettings(iterations=3))
     users, movies = sides(model.vectors())
     for side, key in ((model.users, "user_id"), (model.movies, "movie_id")):
@@ -51,6 +55,26 @@ def test_every_trainer_fits_well_and_solves_users_last(spark, odd_dir, trainer):
     assert training_rmse(ratings, users, movies) < 0.5 * ratings.rating.std()
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_the_model_does_not_depend_on_the_plan_or_the_layout(spark, odd_dir, implicit):
+    ratings, settings = Dataset(spark, odd_dir).ratings, AlsSettings(3, 3, implicit=implicit)
+    small = sides(train_als(ratings.coalesce(1), settings).vectors())
+    with session_settings(spark, LARGE_INPUT_SETTINGS):
+        large = sides(train_als(ratings.repartition(5), settings).vectors())
+    for ours, theirs in zip(small, large):
+        assert_same_vectors(ours, theirs, 1e-5)
+
+
+@pytest.mark.parametrize("plan", PLANS)
+def test_training_leaves_only_its_two_tables_behind(spark, odd_dir, plan):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with session_settings(spark, PLANS[plan]), scratch_scope(spark):
+        train_als(Dataset(spark, odd_dir).ratings, AlsSettings(rank=2, iterations=2))
+        assert len(list(Path(scratch_path(spark, "probe")).parent.iterdir())) == 2
+    assert set(cached()) <= before
+
+
 def test_production_factors_on_sample_data(spark, small_dir, caplog):
     ratings = valid_ratings(small_dir)
     with caplog.at_level(logging.INFO, "reelrank"):
@@ -80,19 +104,17 @@ def link_matrix(data_dir, users, movies):
     return linked.to_numpy(), x, y
 
 
-@pytest.mark.parametrize("trainer", TRAINERS)
-def test_implicit_users_are_optimal_over_all_pairs(spark, odd_dir, trainer):
-    with session_settings(spark, TRAINERS[trainer]):
+@pytest.mark.parametrize("plan", PLANS)
+def test_implicit_users_are_optimal_over_all_pairs(spark, odd_dir, plan):
+    with session_settings(spark, PLANS[plan]):
         model = train_als(Dataset(spark, odd_dir).ratings, AlsSettings(iterations=2, implicit=True))
     linked, x, y = link_matrix(odd_dir, *sides(model.vectors()))
     gradient = ((1 + 10 * linked) * (x @ y.T - linked)) @ y + 0.01 * linked.sum(1)[:, None] * x
     np.testing.assert_allclose(gradient, 0, atol=1e-3)
 
 
-@pytest.mark.parametrize("trainer", ["mllib", "broadcast"])
-def test_implicit_factors_beat_popularity(spark, small_dir, trainer):
-    with session_settings(spark, TRAINERS[trainer]):
-        result = training.train_implicit_factors(spark, small_dir)
+def test_implicit_factors_beat_popularity(spark, small_dir):
+    result = training.train_implicit_factors(spark, small_dir)
     linked, x, y = link_matrix(small_dir, *sides(result))
     n, everyone = linked.sum(axis=0), len(linked)
     popularity = (11 * n * (everyone - n) / (everyone + 10 * n)).sum()
@@ -237,3 +259,9 @@ def test_far_outliers_do_not_leave_segments_unused(spark):
     rows += [(1_000 + power, [0.0, 1e4**power]) for power in range(2, 6)]
     found = segment(spark.createDataFrame(rows, schemas.VECTORS)).toPandas()
     assert set(found.segment) == set(range(10))
+
+
+def test_segments_that_cannot_settle_are_not_returned(spark):
+    vectors = spark.createDataFrame([(user, [float(user)]) for user in range(6)], schemas.VECTORS)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment(vectors, k=2, settled=1.01)
