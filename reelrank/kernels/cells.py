@@ -1,20 +1,28 @@
 """A k-d tree that cuts the directions of vectors into cells of equal population."""
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 
-from reelrank.kernels.arrays import lengths_of
+from reelrank.kernels.arrays import lengths_of, to_matrix
 
 
-def fit_tree(sample: np.ndarray, depth: int):
-    """Cut ``sample`` at the median of its widest principal axis, ``depth`` times over.
+class Tree(NamedTuple):
+    """The rotation to the principal axes and, for each level, every node's axis and cut."""
 
-    Returns the rotation to those axes and, for each level, every node's axis and cut.
-    """
-    points = sample / lengths_of(sample)[:, None]
-    centred = points - points.mean(axis=0)
-    rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
-    depth = min(depth, len(points).bit_length() - 1)
-    nodes = (points @ rotation)[None, : len(points) >> depth << depth]
+    rotation: np.ndarray
+    levels: list[tuple[np.ndarray, np.ndarray]]
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / lengths_of(vectors)[:, None]
+
+
+def _median_cuts(points: np.ndarray, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Cut ``points`` at the median of their widest axis, ``depth`` times over."""
+    # Points are dropped, or repeated if they are too few, so that all halves are equal.
+    nodes = np.resize(points, (1, max(len(points) >> depth, 1) << depth, points.shape[1]))
     levels = []
     for _ in range(depth):
         count, size, rank = nodes.shape
@@ -23,16 +31,40 @@ def fit_tree(sample: np.ndarray, depth: int):
         nodes = nodes[each[:, None], np.argsort(nodes[each, :, axes], axis=1)]
         levels.append((axes, nodes[each, size // 2, axes]))
         nodes = nodes.reshape(2 * count, size // 2, rank)
-    return rotation, levels
+    return levels
+
+
+def fit_tree(sample: np.ndarray, depth: int) -> Tree:
+    points = _directions(sample)
+    centred = points - points.mean(axis=0)
+    rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
+    return Tree(rotation, _median_cuts(points @ rotation, depth))
+
+
+def fit_branch(sample: pa.Table, rotation: np.ndarray, depth: int) -> pa.Table:
+    """One row with the further ``axes`` and ``cuts`` of one ``cell``, level after level."""
+    points = _directions(to_matrix(sample.sort_by("draw")["features"])) @ rotation
+    axes, cuts = map(np.concatenate, zip(*_median_cuts(points, depth)))
+    return pa.table({"cell": sample["cell"][:1], "axes": [axes], "cuts": [cuts]})
+
+
+def graft(tree: Tree, branches: pa.Table, depth: int) -> Tree:
+    """Extend ``tree`` by the branches of its cells; a cell without one gets cuts at zero."""
+    shape, cells = (1 << len(tree.levels), (1 << depth) - 1), np.asarray(branches["cell"])
+    axes, cuts = np.zeros(shape, np.int64), np.zeros(shape)
+    axes[cells], cuts[cells] = to_matrix(branches["axes"]), to_matrix(branches["cuts"])
+    spans = [slice((1 << level) - 1, (2 << level) - 1) for level in range(depth)]
+    added = [(axes[:, span].ravel(), cuts[:, span].ravel()) for span in spans]
+    return Tree(tree.rotation, tree.levels + added)
 
 
-def cells_within(tree, vectors: np.ndarray, radii: np.ndarray):
+def cells_within(tree: Tree, vectors: np.ndarray, radii: np.ndarray):
     """Rows and cells: each vector's own cell, and all cells nearer to it than its radius.
 
     Distances are between unit vectors. The first ``len(vectors)`` entries are the own cells.
     """
     rotation, levels = tree
-    points = vectors / lengths_of(vectors)[:, None] @ rotation
+    points = _directions(vectors) @ rotation
     rows = np.arange(len(points))
     nodes = np.zeros(len(points), np.int32)
     gaps = np.zeros_like(points)

@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, for tables in which both sides grow with the data.
 
-A large corpus is cut into cells of similar direction. Each query first searches its own cell. The
+The corpus is cut into cells of similar direction. Each query first searches its own cell. The
 k-th similarity found there rules out all but a few dozen other cells, however large the corpus is,
 and only those are searched next.
 """
@@ -9,23 +9,27 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import limits
 from reelrank.functions.draws import uniform
 from reelrank.functions.vectors import COMPARISON_SCALE, has_direction
 from reelrank.kernels.arrays import to_matrix
-from reelrank.kernels.cells import cells_within, fit_tree
+from reelrank.kernels.cells import Tree, cells_within, fit_branch, fit_tree, graft
 from reelrank.kernels.top_scores import Goal
 from reelrank.operators import search
 from reelrank.operators.ranking import top_k
 from reelrank.sources.scratch import materialize
 
-_MAX_TREE_DEPTH = 16
-_MAX_TREE_SAMPLE = 1 << 20
+# The tree grows by this many levels at a time, so that no one fit needs a large sample.
+LEVELS_PER_FIT = 10
 _SAMPLE_PER_CELL = 128
 
+# With cells of the default size, this is reached at about a hundred billion vectors.
+_BYTES_PER_CELL = 16
+_MAX_INDEX_BYTES = 256 * 1024 * 1024
+
 # Similarities that differ by more than this cannot be equal at nine decimals.
 _TIE_TOLERANCE = 2 / COMPARISON_SCALE
 
@@ -44,16 +48,15 @@ def nearest_neighbours(
     goal = Goal(k, cosine=True)
     queries = queries.where(has_direction("features")).select("id", "features")
     corpus = corpus.where(has_direction("features"))
-    corpus_size = corpus.count()
+    size = corpus.count()
     corpus = _without_spare_copies(corpus, k + 1)
-    approximate = reach < 1 and queries.count() * corpus_size > limits.EXACT_PAIRS.of(corpus)
-    if corpus_size <= limits.BROADCAST_VECTORS.of(corpus) and not approximate:
+    if size == 0 or reach >= 1 and size <= limits.BROADCAST_VECTORS.of(corpus):
         return search.search_broadcast(queries, corpus, goal).drop("shelf")
     return _search_by_cells(queries, materialize(corpus), goal, reach).drop("shelf")
 
 
 def _search_by_cells(queries: DataFrame, corpus: DataFrame, goal: Goal, reach: float) -> DataFrame:
-    cells_near = _fit_index(corpus)
+    cells_near = _cell_finder(corpus.sparkSession, fit_index(corpus))
     own_cell = cells_near("features", F.lit(0.0))[0]
     corpus = materialize(corpus.select("id", "features", own_cell.alias("cell")))
     queries = materialize(queries.withColumn("cell", own_cell))
@@ -78,16 +81,40 @@ def _without_spare_copies(corpus: DataFrame, needed: int) -> DataFrame:
     return top_k(hashed, needed, ["id"], ["hash", "features"]).select("id", "features")
 
 
-def _fit_index(corpus: DataFrame):
+def fit_index(corpus: DataFrame) -> Tree:
+    """A tree whose top is fitted on the driver, and whose cells the executors cut further."""
+    size = corpus.count()
+    cell_size = min(4 * math.sqrt(size), limits.CELL_VECTORS.of(corpus))
+    depth = max(0, round(math.log2(size / cell_size)))
+    if _BYTES_PER_CELL << depth > _MAX_INDEX_BYTES:
+        raise ValueError(f"The index is too large to broadcast; raise {limits.CELL_VECTORS.key}.")
+
+    def sample(levels: int) -> DataFrame:
+        drawn = corpus.select("features", uniform(["id"], "cells").alias("draw"))
+        return drawn.where(F.col("draw") * size < _SAMPLE_PER_CELL << levels)
+
+    top = min(depth, LEVELS_PER_FIT)
+    tree = fit_tree(to_matrix(sample(top).toArrow().sort_by("draw")["features"]), top)
+    while (more := min(depth - len(tree.levels), LEVELS_PER_FIT)) > 0:
+        tree = _deepened(tree, sample(len(tree.levels) + more), more)
+    return tree
+
+
+def _deepened(tree: Tree, sample: DataFrame, levels: int) -> Tree:
+    own_cell = _cell_finder(sample.sparkSession, tree)("features", F.lit(0.0))[0]
+    placed = sample.withColumn("cell", own_cell)
+    drawn = top_k(placed, _SAMPLE_PER_CELL << levels, ["draw"], ["cell"])
+    rotation = tree.rotation
+    branches = drawn.groupBy("cell").applyInArrow(
+        lambda cell: fit_branch(cell, rotation, levels),
+        "cell int, axes array<bigint>, cuts array<double>",
+    )
+    return graft(tree, branches.toArrow(), levels)
+
+
+def _cell_finder(spark: SparkSession, index: Tree):
     """A column function of a vector and a radius: its own cell, then the others within reach."""
-    corpus_size = corpus.count()
-    cells = corpus_size / limits.CELL_VECTORS.of(corpus)
-    depth = min(max(0, round(math.log2(cells))), _MAX_TREE_DEPTH)
-    sample_size = min(_SAMPLE_PER_CELL << depth, _MAX_TREE_SAMPLE)
-    drawn = corpus.select("features", uniform(["id"], "cells").alias("draw"))
-    sample = drawn.where(F.col("draw") < 2 * sample_size / corpus_size).orderBy("draw")
-    vectors = to_matrix(sample.limit(sample_size).toArrow()["features"])
-    tree = corpus.sparkSession.sparkContext.broadcast(fit_tree(vectors, depth))
+    tree = spark.sparkContext.broadcast(tuple(index))
 
     @F.arrow_udf("array<int>")
     def cells_near(features: pa.Array, radii: pa.Array) -> pa.Array:

@@ -7,7 +7,6 @@ unknown ids in it do no harm. Ranks count from 1 by score; ties go to the lower
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank import limits
 from reelrank.functions.draws import uniform
 from reelrank.model import FactorModel
 from reelrank.operators import catalog
@@ -85,7 +84,7 @@ def nearly_best_unseen(
     movies: DataFrame,
     k: int = LIST_LENGTH,
     max_miss_rate: float = 0.05,
-    panel_size: int = 2_000,
+    panel_size: int = 400,
 ) -> DataFrame:
     """Unseen lists for all users from a shortlist of movies; scores are true, picks approximate.
 
@@ -93,8 +92,6 @@ def nearly_best_unseen(
     of the ratings shuffle. Users who have seen most of the shortlist get their exact lists.
     """
     shortlist = _shortlist(model, ratings, movies, k, max_miss_rate, panel_size)
-    if shortlist is None:
-        return best_unseen(model, ratings, movies, k=k)
     lists = materialize(best_unseen(model, ratings, shortlist, k=k))
     filled = lists.where(F.col("rank") == k)
     unfilled = materialize(known_users(model).join(filled, "user_id", "left_anti"))
@@ -111,24 +108,22 @@ def _shortlist(
     k: int,
     max_miss_rate: float,
     panel_size: int,
-) -> DataFrame | None:
-    """The movies in the exact lists of a random panel of users; None if no panel would pay off.
+) -> DataFrame:
+    """The movies in the exact lists of a random panel of users.
 
     The share of the panel's places held by movies that appear only once estimates how many of
     another user's places the shortlist misses. The panel grows until that share is low enough.
     """
     n_users = model.users.count()
-    if n_users * model.movies.count() <= limits.EXACT_PAIRS.of(ratings):
-        return None
-    while 4 * panel_size <= n_users:
-        panel = known_users(model).where(uniform(["user_id"], "panel") < panel_size / n_users)
+    while True:
+        panel = known_users(model).where(uniform(["user_id"], "panel") * n_users < panel_size)
         lists = best_unseen(model, ratings, movies, materialize(panel), k)
         places = materialize(lists.groupBy("movie_id").count())
         once, total = places.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
-        if total and once <= max_miss_rate * total:
+        # The members of the panel miss nothing.
+        if once * (n_users - panel_size) <= max_miss_rate * (total or 0) * n_users:
             return places
         panel_size *= 4
-    return None
 
 
 def candidate_pairs(user_id: int, movies: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from reelrank import limits
 from reelrank.kernels.arrays import to_lists
 from reelrank.kernels.cells import cells_within, fit_tree
 from reelrank.kernels.top_scores import Goal, match, shelves_of
+from reelrank.operators import neighbours
 from reelrank.operators.neighbours import nearest_neighbours
 from reelrank.operators.search import best_matches
 from reelrank.plans.similarity import APPROXIMATE_REACH, approx_similar_users
@@ -94,7 +95,16 @@ def test_the_cells_within_a_radius_hold_every_point_within_it():
     assert len(visits) < 0.3 * 32 * len(vectors)
 
 
-def test_neighbours_by_cells_are_exact_when_a_third_are_copies(spark, large_plans):
+def test_cells_that_the_executors_cut_further_stay_even(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEVELS_PER_FIT", 2)
+    vectors = tastes(1_024, 4)
+    tree = neighbours.fit_index(as_frame(spark, vectors))
+    sizes = np.bincount(cells_within(tree, vectors, np.zeros(len(vectors)))[1])
+    assert len(sizes) == 64 and 8 <= sizes.min() <= sizes.max() <= 24
+
+
+def test_neighbours_by_cells_are_exact_when_a_third_are_copies(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEVELS_PER_FIT", 3)
     vectors = tastes(600, 3)
     vectors[100:300] = vectors[0]
     vectors[300:330] = vectors[1] * 2.0 ** np.arange(30)[:, None]
@@ -117,14 +127,16 @@ def recall(found, vectors, k):
 def test_a_shorter_reach_still_finds_most_neighbours(spark, offset):
     vectors = tastes(6_000, 10, offset)
     frame = as_frame(spark, vectors)
-    with session_settings(spark, {limits.EXACT_PAIRS.key: 0, limits.CELL_VECTORS.key: 100}):
+    with session_settings(spark, {limits.CELL_VECTORS.key: 100}):
         found = nearest_neighbours(frame, frame, 10, APPROXIMATE_REACH).toPandas()
     assert 0.85 < recall(found, vectors, 10) < 1
 
 
-def test_approx_similar_users_on_sample_data(spark, medium_dir):
-    users = {key: x for key, x in read_vectors(medium_dir, "user_factors").items() if x.any()}
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_approx_similar_users_on_sample_data(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    users = {key: x for key, x in read_vectors(data_dir, "user_factors").items() if x.any()}
     places = {user: place for place, user in enumerate(users)}
-    found = approx_similar_users(spark, medium_dir).toPandas()
+    found = approx_similar_users(spark, data_dir).toPandas()
     found[["user_id", "neighbour_id"]] = found[["user_id", "neighbour_id"]].map(places.get)
-    assert recall(found, np.array(list(users.values())), 10) >= 0.8
+    assert 0.8 <= recall(found, np.array(list(users.values())), 10) < 1
