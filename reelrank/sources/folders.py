@@ -3,8 +3,11 @@
 import re
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_UNFINISHED_FILE_ERRORS = ("FileNotFoundException", "EOFException", "ChecksumException")
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for ``path``."""
@@ -39,10 +42,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new file; fails if ``path`` exists."""
+def read_text_if_whole(spark: SparkSession, path: str) -> str | None:
+    """None if the file is absent or caught in the middle of a write; other failures are raised."""
+    try:
+        return read_text(spark, path)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _UNFINISHED_FILE_ERRORS:
+            return None
+        raise
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist."""
+    system, destination = locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def create_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a file; without ``overwrite`` this fails if ``path`` exists."""
     system, location = locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, overwrite)
     try:
         stream.write(text.encode())
     finally:

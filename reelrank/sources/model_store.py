@@ -68,6 +68,12 @@ def served_version(spark: SparkSession, path: str) -> str | None:
     return manifest["version"] if manifest else None
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the models that are not served, for a retention job to remove."""
+    names = {name for name in folders.names_descending(spark, path) if name.startswith("model-")}
+    return [f"{path}/{name}" for name in sorted(names - {served_version(spark, path)})]
+
+
 def load_model(spark: SparkSession, path: str, version: str | None = None) -> FactorModel:
     """Load the served model of ``path``, or the named version. Raises ``ModelNotFound``."""
     version = version or served_version(spark, path)

@@ -7,7 +7,7 @@ read from a table keeps its contents while the table moves on. One job at a time
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +19,10 @@ from reelrank.sources import folders
 # Upserts that readers merge on the fly before the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
 
+# This many appended parts of one tier are merged into one part of the next. The number of live
+# parts, and of times that a row is rewritten, thus grows with the logarithm of the appends.
+PARTS_PER_TIER = 8
+
 
 class Versions:
     """The manifests of one folder; the newest complete one is in force."""
@@ -27,22 +31,36 @@ class Versions:
         self._spark = spark
         self._folder = f"{path}/_versions"
 
-    def _numbers(self) -> Iterator[int]:
-        names = folders.names_descending(self._spark, self._folder)
-        return (int(name) for name in names if name.isdigit())
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}"
+
+    def _last_number(self) -> int:
+        """Found from a pointer, which may lag or be torn, so that the folder need not be listed."""
+        if not folders.exists(self._spark, self._folder):
+            return 0
+        pointer = folders.read_text_if_whole(self._spark, f"{self._folder}/latest") or ""
+        if pointer.isdigit():
+            number = int(pointer)
+        else:
+            names = folders.names_descending(self._spark, self._folder)
+            number = next((int(name) for name in names if name.isdigit()), 0)
+        while folders.exists(self._spark, self._file(number + 1)):
+            number += 1
+        return number
 
     def latest(self) -> dict | None:
-        for number in self._numbers():
+        for number in range(self._last_number(), 0, -1):
             try:
-                return json.loads(folders.read_text(self._spark, f"{self._folder}/{number:010d}"))
+                return json.loads(folders.read_text_if_whole(self._spark, self._file(number)) or "")
             except json.JSONDecodeError:
                 # Its writer has not finished, or never will.
                 continue
         return None
 
     def publish(self, manifest: dict) -> None:
-        number = next(self._numbers(), 0) + 1
-        folders.create_text(self._spark, f"{self._folder}/{number:010d}", json.dumps(manifest))
+        number = self._last_number() + 1
+        folders.create_text(self._spark, self._file(number), json.dumps(manifest))
+        folders.create_text(self._spark, f"{self._folder}/latest", str(number), overwrite=True)
 
 
 class Table:
@@ -98,22 +116,32 @@ class Table:
             # A stateful stream commits its state only if the batch is computed to the end.
             rows.write.format("noop").mode("append").save()
             return self._scan(manifest, manifest["parts"][-1:])
-        parts = []
+        parts, tiers = [], []
         if manifest and keep_stored:
             rows = rows.to(StructType.fromJson(manifest["schema"]))
-            parts = self._parts_to_build_on(manifest, key)
-        parts.append(self._write(rows))
-        schema = rows.schema.toNullable().jsonValue()
-        manifest = {"parts": parts, "key": key, "batch_id": batch_id, "schema": schema}
+            parts, tiers = self._parts_to_build_on(manifest, key)
+        manifest = {
+            "parts": [*parts, self._write(rows)],
+            "tiers": [*tiers, 0],
+            "key": key,
+            "batch_id": batch_id,
+            "schema": rows.schema.toNullable().jsonValue(),
+        }
         self._versions.publish(manifest)
-        return self._scan(manifest, parts[-1:])
-
-    def _parts_to_build_on(self, manifest: dict, key: list[str]) -> list[str]:
-        """The stored parts; merged into one if the key changes or too many upserts are pending."""
-        pending = len(manifest["parts"]) - 1
-        rekeyed = pending > 0 and manifest["key"] != key
-        overdue = bool(key) and pending >= MAX_PENDING_UPSERTS
-        return [self._write(self._contents(manifest))] if rekeyed or overdue else manifest["parts"]
+        return self._scan(manifest, manifest["parts"][-1:])
+
+    def _parts_to_build_on(self, manifest: dict, key: list[str]) -> tuple[list[str], list[int]]:
+        """The stored parts and their tiers, after whatever merging is due."""
+        parts = manifest["parts"]
+        tiers = manifest.get("tiers", [0] * len(parts))
+        rekeyed = len(parts) > 1 and manifest["key"] != key
+        if rekeyed or key and len(parts) > MAX_PENDING_UPSERTS:
+            return [self._write(self._contents(manifest))], [tiers[0] + 1]
+        while not key and tiers[-PARTS_PER_TIER:] == [tiers[-1]] * PARTS_PER_TIER:
+            merged = self._write(self._scan(manifest, parts[-PARTS_PER_TIER:]))
+            parts = [*parts[:-PARTS_PER_TIER], merged]
+            tiers = [*tiers[:-PARTS_PER_TIER], tiers[-1] + 1]
+        return parts, tiers
 
     def _part_path(self, part: str) -> str:
         return f"{self.path}/data/{part}"

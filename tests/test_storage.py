@@ -1,5 +1,6 @@
 """Tables, model folders and scratch space."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from reelrank import FactorModel
 from reelrank.operators.recommend import best_movies
 from reelrank.operators.scoring import score_pairs
-from reelrank.sources import model_store, scratch, table
+from reelrank.sources import folders, model_store, scratch, table
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.table import Table
 from tests.support import rows_of, session_settings
@@ -76,11 +77,35 @@ def test_many_upserts_are_merged_and_nothing_is_removed(spark, tmp_path, rows, m
     assert len(in_use) <= 3 < len(stored.unused_folders())
 
 
+def test_many_appends_keep_few_folders_and_never_list_the_manifests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "PARTS_PER_TIER", 3)
+    monkeypatch.delattr(folders, "names_descending")
+    stored = Table(spark, tmp_path)
+    for number in range(40):
+        stored.append(spark.range(number, number + 1, 1, 1), number)
+    assert rows_of(stored.append(spark.range(0), 39)) == [(39,)]
+    assert rows_of(stored.read()) == [(number,) for number in range(40)]
+    manifests = [json.loads(path.read_text()) for path in tmp_path.glob("_versions/0*")]
+    assert max(len(manifest["parts"]) for manifest in manifests) <= 7
+
+
+@pytest.mark.parametrize("pointer", ["1", "", "torn"])
+def test_a_lagging_or_torn_pointer_does_no_harm(spark, tmp_path, pointer):
+    versions = table.Versions(spark, str(tmp_path))
+    for number in range(3):
+        versions.publish({"number": number})
+    (tmp_path / "_versions" / "latest").write_text(pointer)
+    assert versions.latest() == {"number": 2}
+    folders.create_text(spark, f"{tmp_path}/_versions/latest", pointer, overwrite=True)
+    assert versions.latest() == {"number": 2}
+
+
 def test_a_saved_model_replaces_the_earlier_one_without_loss(spark, tmp_path, model):
     earlier = spark.range(1_000, 1_003).withColumn("features", F.lit([1.0]))
-    model_store.save_model(FactorModel(earlier, earlier), str(tmp_path))
+    first = model_store.save_model(FactorModel(earlier, earlier), str(tmp_path))
     assert model_store.load_model(spark, str(tmp_path)).rank == 1
     model_store.save_model(model, str(tmp_path))
+    assert model_store.superseded_versions(spark, str(tmp_path)) == [f"{tmp_path}/{first}"]
     loaded = model_store.load_model(spark, str(tmp_path))
     assert rows_of(loaded.vectors()) == rows_of(model.vectors())
     assert loaded.metadata == model.metadata
@@ -142,6 +167,16 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark, tmp_path):
     assert kept.count() == 3 and (tmp_path / "someone-elses").exists()
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own = spark.read.parquet(f"{tmp_path}/own")
+    with scratch.scratch_scope(spark) as keep:
+        kept = keep(own)
+    (stored, *_), size = kept.inputFiles(), kept.count()
+    scratch.release(own, kept)
+    assert own.count() == size == 3 and not folders.exists(spark, stored)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
