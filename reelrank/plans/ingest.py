@@ -13,14 +13,16 @@ from reelrank.operators.history import current_ratings, rating_changes
 from reelrank.operators.skew import skew_join
 from reelrank.sources import deliveries, exports, schemas
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.scratch import materialize, output_folder, scratch_path
+from reelrank.sources.scratch import cached, materialize, output_folder, scratch_path
 from reelrank.sources.table import Table
 
 
 def _publish(parsed: DataFrame, table_dir: str) -> DataFrame:
     spark = parsed.sparkSession
-    Table(spark, f"{table_dir}_quarantine").replace(lines.rejected(parsed))
-    return Table(spark, table_dir).replace(lines.accepted(parsed))
+    only_bad_text = F.when(F.col("status") == lines.REJECTED, F.col("line"))
+    with cached(parsed.withColumn("line", only_bad_text)) as verdicts:
+        Table(spark, f"{table_dir}_quarantine").replace(lines.rejected(verdicts))
+        return Table(spark, table_dir).replace(lines.accepted(verdicts))
 
 
 def load_rating_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:

@@ -11,22 +11,38 @@ from reelrank.sources.dataset import file_stream
 _LINE_SCHEMA = "line string"
 _PIECES_PREFIX = "file_name="
 
+# Spark drops a byte-order mark from the first line of a file, and any line may come first in a
+# piece. So in pieces an escape character stands before a leading mark.
+_ESCAPE, _MARK = "\x1b", "\ufeff"
+
+# Spark gives the folder of an empty name this one instead. Both names get an end sign, as do the
+# names that end in that sign already.
+_NO_NAME, _END_SIGN = "__HIVE_DEFAULT_PARTITION__", "~"
+
 
 def _unescape(text: Column) -> Column:
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def _with_file_name(files: DataFrame, *columns: Column | str) -> DataFrame:
-    tail = F.col("tail")
-    folder_value = F.substr(F.substring_index(tail, "/", 1), F.lit(len(_PIECES_PREFIX) + 1))
+def _as_delivered(files: DataFrame, *columns: Column) -> DataFrame:
+    """``file_name``, the given columns, and ``line``."""
+    tail, line = F.col("tail"), F.col("line")
+    is_piece = tail.startswith(_PIECES_PREFIX)
+    folder = F.substring_index(tail, "/", 1)
+    unsigned = F.left(folder, F.length(folder) - folder.endswith(_END_SIGN).cast("int"))
     # A path is escaped as a URL, and the value in a folder's name was escaped once before that.
-    in_pieces = _unescape(_unescape(folder_value))
-    whole = _unescape(F.substring_index(tail, "/", -1))
-    name = F.when(tail.startswith(_PIECES_PREFIX), in_pieces).otherwise(whole)
+    in_pieces = _unescape(_unescape(F.substr(unsigned, F.lit(len(_PIECES_PREFIX) + 1))))
+    name = F.when(is_piece, in_pieces).otherwise(_unescape(F.substring_index(tail, "/", -1)))
+    escaped = line.startswith(_ESCAPE) & is_piece & _is_marked(line)
     folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    located = files.select(folder_and_file.alias("tail"), *columns)
-    return located.select(name.alias("file_name"), *located.columns[1:])
+    located = files.select(folder_and_file.alias("tail"), "line", *columns)
+    text = F.when(escaped, F.substr(line, F.lit(2))).otherwise(line)
+    return located.select(name.alias("file_name"), *located.columns[2:], text.alias("line"))
+
+
+def _is_marked(line: Column) -> Column:
+    return line.contains(_MARK) & line.rlike(rf"\A{_ESCAPE}*+{_MARK}")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,13 +57,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
-    return _with_file_name(files, position.alias("line_no"), "line")
+    return _as_delivered(files, position.alias("line_no"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of files as they land in ``folder``, as ``file_name, line``."""
     files = file_stream(spark, _LINE_SCHEMA).text(folder, recursiveFileLookup=True)
-    return _with_file_name(files, "line")
+    return _as_delivered(files)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -55,4 +71,10 @@ def restore_files(lines: DataFrame, folder: str) -> None:
 
     Nothing is shuffled, so the lines of a delivery keep the order that the archive has them in.
     """
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    name, line = F.col("file_name"), F.col("line")
+    needs_sign = name.isin("", _NO_NAME) | name.endswith(_END_SIGN)
+    stored = lines.select(
+        F.when(needs_sign, F.concat(name, F.lit(_END_SIGN))).otherwise(name).alias("file_name"),
+        F.when(_is_marked(line), F.concat(F.lit(_ESCAPE), line)).otherwise(line).alias("line"),
+    )
+    stored.write.partitionBy("file_name").text(folder)

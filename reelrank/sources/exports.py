@@ -1,12 +1,18 @@
 """Well-formed CSV exports of the ratings and the catalog.
 
+A path to read is a CSV file, a folder of them, or a folder that this module has written to. Each
+write adds a version to such a folder, and the newest complete one is read.
+
 Files from outside, whose lines cannot be trusted, go through ``deliveries`` instead.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.sources import schemas
+from reelrank.sources.table import Versions
 
 # Column names in the header line of each kind of file.
 RATINGS_HEADER = ("userId", "movieId", "rating", "timestamp")
@@ -52,7 +58,10 @@ def as_movies(
     )
 
 
-def _read(reader: DataFrameReader, path: str, schema: str, infer: bool) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str, infer: bool, **options) -> DataFrame:
+    if manifest := Versions(spark, path).latest():
+        path = f"{path}/{manifest['version']}"
+    reader = spark.read.options(**_DIALECT, **options)
     if infer:
         return reader.csv(path, inferSchema=True)
     # A file whose header differs from the schema fails, rather than being read by position.
@@ -61,28 +70,31 @@ def _read(reader: DataFrameReader, path: str, schema: str, infer: bool) -> DataF
 
 def read_ratings(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read a ratings export. ``infer`` takes the columns in any order, but costs one more pass."""
-    return as_ratings(_read(spark.read.options(**_DIALECT), path, _RATINGS_FILE, infer))
+    return as_ratings(_read(spark, path, _RATINGS_FILE, infer))
 
 
 def read_movies(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """Read a catalog export. ``infer`` takes the columns in any order, but costs one more pass."""
     # Under Spark's default null marker, a quoted empty title would be read as null too.
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0null")
-    return as_movies(_read(reader, path, _MOVIES_FILE, infer))
+    return as_movies(_read(spark, path, _MOVIES_FILE, infer, multiLine=True, nullValue="\0null"))
 
 
 def read_users(spark: SparkSession, path: str) -> DataFrame:
     """Read user ids from a one-column ``.csv`` export, or else from Parquet."""
     if path.endswith(".csv"):
-        return _read(spark.read.options(**_DIALECT), path, _USERS_FILE, False).toDF("user_id")
+        return _read(spark, path, _USERS_FILE, False).toDF("user_id")
     return spark.read.schema(schemas.USERS).parquet(path)
 
 
+def _write(rows: DataFrame, path: str) -> None:
+    version = f"export-{uuid.uuid4().hex}"
+    rows.write.options(**_DIALECT).csv(f"{path}/{version}")
+    Versions(rows.sparkSession, path).publish({"version": version})
+
+
 def write_ratings(ratings: DataFrame, path: str) -> None:
-    columns = ratings.select("user_id", "movie_id", "rating", "ts")
-    columns.toDF(*RATINGS_HEADER).write.options(**_DIALECT).csv(path)
+    _write(ratings.select("user_id", "movie_id", "rating", "ts").toDF(*RATINGS_HEADER), path)
 
 
 def write_movies(movies: DataFrame, path: str) -> None:
-    columns = movies.select("movie_id", "title", "genres")
-    columns.toDF(*MOVIES_HEADER).write.options(**_DIALECT).csv(path)
+    _write(movies.select("movie_id", "title", "genres").toDF(*MOVIES_HEADER), path)

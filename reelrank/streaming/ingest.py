@@ -1,5 +1,7 @@
 """Loading rating files as they land."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,11 +64,14 @@ def stream_ingest_rating_files(
 ) -> DataFrame:
     """Load each rating file of the folder ``landing`` exactly once, and return the ledger.
 
-    A new landing folder starts out with the archived files.
+    The archived files land first. They are restored elsewhere and moved in by one rename, so a stop
+    never leaves only some of them there.
     """
     folder = output_folder(spark, output_dir)
     landing = f"{folder}/landing"
-    if not folders.exists(spark, landing):
-        deliveries.restore_files(Dataset(spark, data_dir).rating_lines, landing)
+    if not folders.exists(spark, f"{landing}/archive"):
+        staged = f"{folder}/staging/{uuid.uuid4().hex}"
+        deliveries.restore_files(Dataset(spark, data_dir).rating_lines, staged)
+        folders.move(spark, staged, f"{landing}/archive")
     start_rating_ingest(deliveries.stream_lines(spark, landing), folder).awaitTermination()
     return Table(spark, f"{folder}/file_ledger").read(if_absent=LEDGER)

@@ -72,6 +72,24 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path, job, name):
     assert set_aside and rows_of(quarantine.read()) == set_aside
 
 
+def test_restoring_changes_neither_lines_nor_file_names(spark, tmp_path):
+    names = ["", "~", "a~", "__HIVE_DEFAULT_PARTITION__", "_hidden", "a/b.csv"]
+    texts = ["\ufeff1,2,3.0,4", "\ufeff1,2,3.0,4", "\x1b\ufeff", "\x1b", "1,\ufeff", "1,2,3.0,4"]
+    rows = [(name, number, line) for name in names for number, line in enumerate(texts)]
+    archive, folder = spark.createDataFrame(rows, schemas.LINES), str(tmp_path / "files")
+    deliveries.restore_files(archive.coalesce(1), folder)
+    restored = deliveries.read_lines(spark, folder).drop("line_no")
+    assert rows_of(restored) == rows_of(archive.drop("line_no"))
+    accepted = ingest.load_rating_files(spark, folder, str(tmp_path))
+    assert rows_of(accepted) == [(name, 1, 2, 3.0, 4) for name in sorted(names)]
+
+
+@pytest.mark.parametrize("job", [ingest.export_ratings, ingest.export_movies])
+def test_a_second_export_takes_the_place_of_the_first(spark, odd_dir, small_dir, tmp_path, job):
+    first = job(spark, odd_dir, tmp_path)
+    assert job(spark, small_dir, tmp_path).count() == job(spark, small_dir).count() != first.count()
+
+
 def test_a_file_that_comes_again_with_more_bad_lines_loses_none(spark, tmp_path):
     first = [("a.csv", 1, "bad"), ("a.csv", 2, "bad")]
     for delivered in (first, [*first, ("a.csv", 3, "worse")]):
