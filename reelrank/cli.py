@@ -18,7 +18,7 @@ from reelrank.plans.metadata import fetch_missing_metadata
 from reelrank.plans.page import answer_page
 from reelrank.sources import exports, model_store, schemas
 from reelrank.sources.table import Table
-from reelrank.sources.title_search import CallPolicy, http_search
+from reelrank.sources.title_search import CallPolicy, http_search, live_service
 
 TOKEN_VARIABLE = "REELRANK_SEARCH_TOKEN"
 
@@ -62,8 +62,8 @@ def _page(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     search = http_search(args.endpoint, os.environ.get(TOKEN_VARIABLE), args.language)
     policy = CallPolicy(calls_per_second=args.calls_per_second)
-    movies = exports.read_movies(spark, args.movies)
-    return fetch_missing_metadata(movies, Table(spark, args.log), search, policy)
+    movies, log = exports.read_movies(spark, args.movies), Table(spark, args.log)
+    return fetch_missing_metadata(movies, log, live_service(search, policy), policy)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,40 +1,90 @@
 """Jobs around the outside title search, which supplies posters, public ratings and synopses."""
 
+import math
+import time
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.responses import hits
 from reelrank.functions.text import release_year
 from reelrank.operators import cards
 from reelrank.operators.ranking import compact_code
 from reelrank.operators.recommend import best_movies
 from reelrank.operators.requests import PAGE
 from reelrank.operators.skew import skew_join
-from reelrank.sources import schemas
+from reelrank.sources import schemas, title_search
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.scratch import materialize
+from reelrank.sources.scratch import materialize, output_folder, scratch_scope
 from reelrank.sources.table import Table
-from reelrank.sources.title_search import CallPolicy, TitleSearch, search_titles
+from reelrank.sources.title_search import CallPolicy, SearchService
+
+RESPONSE_LOG = f"{schemas.RESPONSES}, attempt bigint, status int"
 
 
 def fetch_missing_metadata(
-    movies: DataFrame, response_log: Table, search: TitleSearch, policy: CallPolicy = CallPolicy()
+    movies: DataFrame,
+    response_log: Table,
+    service: SearchService,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Search for every catalog title that has no usable answer yet, and return the logged calls.
+
+    Every call is logged, chunk by chunk, so a stopped run keeps its answers and the next asks only
+    for the rest. Refused credentials end the run with ``PermissionError``.
+    """
+    logged = response_log.read(if_absent=RESPONSE_LOG)
+    first_id = last_id = logged.agg(F.max("response_id")).first()[0] or 0
+    wanted = materialize(cards.open_lookups(movies, logged).select("search_key"))
+    n_chunks = math.ceil(wanted.count() / policy.calls_per_commit)
+    for chunk in range(n_chunks):
+        keys = wanted.where(F.pmod(F.xxhash64("search_key"), F.lit(n_chunks)) == chunk)
+        with scratch_scope(movies.sparkSession):
+            for replies in _call_with_retries(keys, service, policy):
+                entries = replies.withColumn("response_id", compact_code("search_key") + last_id)
+                added = response_log.append(entries.select(*logged.columns))
+                last_id = added.agg(F.max("response_id")).first()[0]
+    return response_log.read(if_absent=RESPONSE_LOG).where(F.col("response_id") > first_id)
+
+
+def _call_with_retries(
+    keys: DataFrame, service: SearchService, policy: CallPolicy
+) -> Iterator[DataFrame]:
+    """The replies of each round of calls. Only faults that may pass are tried again."""
+    status = F.col("status")
+    garbled = (status == title_search.OK) & hits(F.col("body")).isNull()
+    may_pass = status.isNull() | status.isin(408, 429) | (status >= 500) | garbled
+    for attempt in range(1, policy.attempts + 1):
+        if keys.isEmpty():
+            return
+        if attempt > 1:
+            time.sleep(policy.first_retry_seconds * 2 ** (attempt - 2))
+        replies = service(keys.select("search_key", F.lit(attempt).cast("long").alias("attempt")))
+        # The text of an error must never be taken for an answer.
+        answer = F.when(status == title_search.OK, F.col("body"))
+        replies = materialize(replies.withColumn("body", answer))
+        yield replies
+        if not replies.where(status.isin(*title_search.REFUSED_CREDENTIALS)).isEmpty():
+            raise PermissionError("The title search refused the credentials.")
+        keys = replies.where(may_pass)
+
+
+def fetch_title_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Search for every catalog title that has no usable answer yet, and log the new responses.
+    """Look up the titles without metadata at ``search_service``, and add to the response log.
 
-    A call that keeps failing is logged with a null body, so the next run tries it again. Returns
-    the added rows.
+    A new log starts out with ``search_responses``. Returns each call of this run, parsed.
     """
-    logged = response_log.read(if_absent=schemas.RESPONSES)
-    answers = materialize(search_titles(cards.open_lookups(movies, logged), search, policy))
-    last_id = logged.agg(F.max("response_id")).first()[0] or 0
-    return response_log.append(
-        answers.select(
-            (compact_code("search_key") + last_id).alias("response_id"),
-            "search_key",
-            F.current_timestamp().alias("fetched_at"),
-            "body",
-        )
-    )
+    data = Dataset(spark, data_dir)
+    log = Table(spark, f"{output_folder(spark, output_dir)}/responses")
+    if not log.exists():
+        columns = log.read(if_absent=RESPONSE_LOG)
+        log.replace(columns.unionByName(data.responses, allowMissingColumns=True))
+    service = title_search.recorded_service(data.service_replies)
+    added = fetch_missing_metadata(data.movies, log, service, title_search.UNTHROTTLED)
+    return cards.parse_responses(added).drop("fetched_at")
 
 
 def movie_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from reelrank.model import FactorModel
-from reelrank.sources import schemas
+from reelrank.sources import folders, schemas
 
 # 2023-01-01T00:00:00Z: the default for when the saved model was made. It has seen no later rating.
 MODEL_SAVED_AT = 1_672_531_200
@@ -38,6 +38,8 @@ class Dataset:
     movie_factors = _table("movie_factors")
     requests = _table("rec_requests")
     responses = _table("search_responses")
+    service_replies = _table("search_service")
+    live_ratings = _table("live_ratings")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -46,6 +48,9 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return folders.exists(self.spark, self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self.path(name))
 

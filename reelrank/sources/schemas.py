@@ -8,6 +8,8 @@ VECTORS = "id bigint, features array<float>"
 MODEL_METADATA = "line string"
 REQUESTS = "request_id bigint, requested_at timestamp, user_text string, k int"
 RESPONSES = "response_id bigint, search_key string, fetched_at timestamp, body string"
+SERVICE_REPLIES = "search_key string, attempt bigint, status int, body string"
+LIVE_RATINGS = f"{RATINGS}, received_at timestamp"
 
 BY_TABLE = {
     "ratings": RATINGS,
@@ -20,4 +22,6 @@ BY_TABLE = {
     "model_metadata": MODEL_METADATA,
     "rec_requests": REQUESTS,
     "search_responses": RESPONSES,
+    "search_service": SERVICE_REPLIES,
+    "live_ratings": LIVE_RATINGS,
 }

@@ -1,26 +1,57 @@
-"""Calls to the outside title search, made from the executors."""
+"""The outside title search: called over HTTP from the executors, or answered from a recording."""
 
+import math
 import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from http import HTTPStatus
+from http.client import HTTPException
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-# Takes the text to search for and returns the body of the answer, or raises.
+OK = int(HTTPStatus.OK)
+REFUSED_CREDENTIALS = (int(HTTPStatus.UNAUTHORIZED), int(HTTPStatus.FORBIDDEN))
+
+# Takes the text to search for and returns the body of the answer, or raises as ``urlopen`` does.
 TitleSearch = Callable[[str], str]
 
+# Makes the calls ``search_key, attempt`` and adds ``fetched_at, status, body``. The status is null
+# where no reply came. Computing the result makes the calls again, so it must be stored first.
+SearchService = Callable[[DataFrame], DataFrame]
+
+_REPLIES = pa.schema(
+    {
+        "search_key": pa.string(),
+        "attempt": pa.int64(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "status": pa.int32(),
+        "body": pa.string(),
+    }
+)
+
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard the service may be pressed. The rate holds for all connections together."""
+    """How hard the service may be pressed. The rate holds for all connections together.
+
+    Answers are logged after about every ``calls_per_commit`` calls.
+    """
 
     connections: int = 8
     calls_per_second: float = 40.0
     attempts: int = 3
     first_retry_seconds: float = 1.0
+    calls_per_commit: int = 10_000
+
+
+UNTHROTTLED = CallPolicy(calls_per_second=math.inf, first_retry_seconds=0.0)
 
 
 def http_search(
@@ -40,33 +71,41 @@ def http_search(
     return search
 
 
-def search_titles(
-    keys: DataFrame, search: TitleSearch, policy: CallPolicy = CallPolicy()
-) -> DataFrame:
-    """Call ``search`` for every ``search_key``; adds ``body``, which is null if all attempts fail.
-
-    The calls are made again whenever the result is computed, so store it before using it.
-    """
-    attempts, first_retry = policy.attempts, policy.first_retry_seconds
+def live_service(search: TitleSearch, policy: CallPolicy = CallPolicy()) -> SearchService:
+    """Calls ``search`` at the agreed rate. A connection whose credentials are refused gives up."""
     spacing = policy.connections / policy.calls_per_second
 
-    def fetch(key: str) -> str | None:
-        for attempt in range(attempts):
-            pause_until = time.monotonic() + spacing
-            try:
-                return search(key)
-            except Exception:
-                if attempt + 1 < attempts:
-                    time.sleep(first_retry * 2**attempt)
-            finally:
-                time.sleep(max(0.0, pause_until - time.monotonic()))
-        return None
-
-    def fetch_partition(batches):
-        for batch in batches:
-            bodies = [fetch(key) for key in batch["search_key"].to_pylist()]
-            yield batch.append_column("body", pa.array(bodies, pa.string()))
-
-    # One task per connection is what holds the whole cluster to the agreed rate.
-    spread = keys.select("search_key").repartition(policy.connections, "search_key")
-    return spread.mapInArrow(fetch_partition, "search_key string, body string")
+    def call(key: str) -> dict:
+        pause_until, reply = time.monotonic() + spacing, {"fetched_at": datetime.now(UTC)}
+        try:
+            return reply | {"status": OK, "body": search(key)}
+        except HTTPError as error:
+            return reply | {"status": error.code}
+        except (OSError, HTTPException):
+            return reply | {"status": None}
+        finally:
+            time.sleep(max(0.0, pause_until - time.monotonic()))
+
+    def call_all(batches):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            reply = row | call(row["search_key"])
+            yield pa.RecordBatch.from_pylist([reply], _REPLIES)
+            if reply["status"] in REFUSED_CREDENTIALS:
+                return
+
+    def service(calls: DataFrame) -> DataFrame:
+        # One task per connection is what holds the whole cluster to the agreed rate.
+        spread = calls.repartition(policy.connections, "search_key")
+        return spread.mapInArrow(call_all, from_arrow_schema(_REPLIES))
+
+    return service
+
+
+def recorded_service(replies: DataFrame) -> SearchService:
+    """Answers from a table of ``search_key, attempt, status, body``; other calls time out."""
+
+    def service(calls: DataFrame) -> DataFrame:
+        made = calls.withColumn("fetched_at", F.current_timestamp())
+        return made.join(replies, ["search_key", "attempt"], "left")
+
+    return service

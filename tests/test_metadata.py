@@ -3,22 +3,26 @@
 import io
 import json
 import random
-import time
 import urllib.request
+from dataclasses import replace
+from itertools import pairwise
+from types import SimpleNamespace
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.functions import responses, text
 from reelrank.operators.cards import open_lookups
-from reelrank.plans.metadata import fetch_missing_metadata
+from reelrank.plans.metadata import fetch_missing_metadata, fetch_title_metadata
 from reelrank.plans.page import parse_requests, recommendation_cards
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.table import Table
-from reelrank.sources.title_search import CallPolicy, http_search, search_titles
-from tests.support import rows_of
+from reelrank.sources.title_search import UNTHROTTLED, CallPolicy, http_search, live_service
+from tests.odd_data import odd_tables
+from tests.support import rows_of, write_tables
 
-NO_WAITING = CallPolicy(calls_per_second=1e9, first_retry_seconds=0)
+NO_HITS = '{"results": []}'
 
 
 def apply(spark, function, values):
@@ -88,36 +92,88 @@ def test_every_request_gets_cards_or_a_reason(spark, odd_dir, tmp_path):
     assert sorted(accounted) == [row[0] for row in rows_of(parse_requests(spark, odd_dir))]
 
 
-def test_a_fetch_survives_failures_and_the_next_repeats_only_those(spark, odd_dir, tmp_path):
+@pytest.fixture
+def fetch(spark, odd_dir, tmp_path):
+    """Runs a fetch on a log that starts with the odd responses."""
     data, log = Dataset(spark, odd_dir), Table(spark, tmp_path)
     log.replace(data.responses)
-    wanted = {row.search_key for row in open_lookups(data.movies, data.responses).collect()}
-    asked = set()
 
-    def flaky(title):
-        first_try = title not in asked
-        asked.add(title)
-        if first_try or title == "Film 60":
-            raise ConnectionError(title)
-        return "<html>" if title == "Film 61" else '{"results": []}'
+    def run(service, policy=UNTHROTTLED):
+        return fetch_missing_metadata(data.movies, log, service, policy).collect()
+
+    def open_keys():
+        return {row.search_key for row in open_lookups(data.movies, log.read()).collect()}
+
+    return SimpleNamespace(run=run, open_keys=open_keys, log=log)
 
-    added = fetch_missing_metadata(data.movies, log, flaky, NO_WAITING).collect()
-    assert sorted(row.search_key for row in added) == sorted(wanted)
-    assert [row.search_key for row in added if row.body is None] == ["Film 60"]
 
-    again = fetch_missing_metadata(data.movies, log, lambda title: '{"results": []}', NO_WAITING)
-    assert rows_of(again.select("search_key")) == [("Film 60",), ("Film 61",)]
-    assert open_lookups(data.movies, log.read()).isEmpty()
-    ids = [row.response_id for row in log.read().collect()]
-    assert len(set(ids)) == len(ids) == data.responses.count() + len(wanted) + 2
+def test_a_fetch_survives_failures_and_the_next_repeats_only_those(fetch):
+    def flaky(title):
+        if title == "Film 60":
+            raise ConnectionError(title)
+        return "<html>" if title == "Film 61" else NO_HITS
+
+    wanted, failing = fetch.open_keys(), ["Film 60", "Film 61"]
+    added = fetch.run(live_service(flaky, UNTHROTTLED))
+    assert sorted(row.search_key for row in added) == sorted([*wanted, *failing, *failing])
+    assert {row.search_key for row in added if row.body is None} == {"Film 60"}
+
+    again = fetch.run(live_service(lambda title: NO_HITS, UNTHROTTLED))
+    assert sorted(row.search_key for row in again) == failing and not fetch.open_keys()
+    ids = [row.response_id for row in fetch.log.read().collect()]
+    assert len(set(ids)) == len(ids) == len(odd_tables()["search_responses"]) + len(wanted) + 6
+
+
+def test_a_stopped_fetch_keeps_its_answers_and_the_next_asks_for_the_rest(fetch):
+    working, chunks = live_service(lambda title: NO_HITS, UNTHROTTLED), []
+
+    def stopping(calls):
+        if len(chunks) == 2:
+            raise InterruptedError
+        chunks.append({row.search_key for row in calls.collect()})
+        return working(calls)
+
+    wanted = fetch.open_keys()
+    with pytest.raises(InterruptedError):
+        fetch.run(stopping, replace(UNTHROTTLED, calls_per_commit=15))
+    rest = wanted.difference(*chunks)
+    assert all(chunks) and rest
+    assert sorted(row.search_key for row in fetch.run(working)) == sorted(rest)
+
+
+def test_refused_credentials_end_the_fetch_after_one_call(fetch):
+    def refusing(title):
+        raise HTTPError("https://search.example", 401, "Unauthorized", None, None)
+
+    before = fetch.log.read().count()
+    with pytest.raises(PermissionError):
+        fetch.run(live_service(refusing, replace(UNTHROTTLED, connections=1)))
+    assert fetch.log.read().count() == before + 1
+
+
+def test_only_faults_that_may_pass_are_tried_again(spark, tmp_path):
+    hit = '{"results": [{"overview": "Plot"}]}'
+    replies = [("a", 1, 200, hit), ("a", 2, 200, NO_HITS), ("b", 1, 429, hit), ("b", 3, 200, hit)]
+    replies += [("c", 1, 414, None), ("c", 2, 200, hit), ("d", 1, 200, "{"), ("d", 2, 200, NO_HITS)]
+    movies = [(number, f"{name} (2000)", None) for number, name in enumerate("abcd")]
+    folder = write_tables(tmp_path, movies=movies, search_service=replies, search_responses=[])
+    calls = fetch_title_metadata(spark, folder).select("search_key", "attempt", "status", "outcome")
+    assert rows_of(calls) == [
+        ("a", 1, 200, "hit"),
+        ("b", 1, 429, "bad_body"),
+        ("b", 2, None, "bad_body"),
+        ("b", 3, 200, "hit"),
+        ("c", 1, 414, "bad_body"),
+        ("d", 1, 200, "bad_body"),
+        ("d", 2, 200, "no_hits"),
+    ]
 
 
-def test_calls_keep_to_the_agreed_rate(spark):
-    keys = spark.range(6).selectExpr("string(id) AS search_key")
-    policy = CallPolicy(connections=1, calls_per_second=20)
-    calls = search_titles(keys, lambda title: str(time.monotonic()), policy).collect()
-    times = sorted(float(call.body) for call in calls)
-    assert times[-1] - times[0] >= 5 * 0.049
+def test_calls_keep_to_the_agreed_rate_and_bear_their_own_time(spark):
+    keys = spark.range(6).selectExpr("string(id) AS search_key", "1L AS attempt")
+    service = live_service(lambda title: NO_HITS, CallPolicy(connections=1, calls_per_second=20))
+    times = sorted(call.fetched_at for call in service(keys).collect())
+    assert all((later - earlier).total_seconds() >= 0.049 for earlier, later in pairwise(times))
 
 
 @pytest.mark.parametrize("token, header", [("made-up-token", "Bearer made-up-token"), (None, None)])
