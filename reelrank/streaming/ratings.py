@@ -1,6 +1,6 @@
 """Live figures from arriving ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from reelrank.operators.scoring import coverage, error, score_pairs
 from reelrank.sources.dataset import Dataset
 from reelrank.sources.scratch import output_folder
 from reelrank.sources.table import Table
-from reelrank.streaming.runner import start_batches, static_join, thin_copies
+from reelrank.streaming.runner import batch_stamp, start_batches, static_join, thin_copies
 
 TRENDING_DAYS = 7
 TRENDING_LENGTH = 10
@@ -54,19 +54,32 @@ def start_daily_errors(
     return start_batches(dated, add, f"{output_dir}/checkpoints/daily_errors", interval)
 
 
+def _new_fans(ratings: DataFrame) -> DataFrame:
+    """A row of ``window_start, movie_id`` the first time that a user likes a movie in a window.
+
+    The state holds the days on which each user liked each movie; windows are derived from them.
+    """
+    day = F.unix_date(utc_day(F.col("ts"))).alias("day")
+    likes = thin_copies(ratings.where(is_like()).select(*PAIR, day).dropna()).distinct()
+    stamped = likes.withColumn("stamp", batch_stamp())
+    pairs = stamped.groupBy(*PAIR).agg(F.collect_list(F.struct("day", "stamp")).alias("likes"))
+
+    def windows(entries: Column) -> Column:
+        weeks = F.transform(entries["day"], lambda day: F.sequence(day - TRENDING_DAYS + 1, day))
+        return F.flatten(weeks)
+
+    earlier = F.filter("likes", lambda like: like["stamp"] != batch_stamp())
+    gained = F.explode(F.array_except(windows(F.col("likes")), windows(earlier)))
+    starts = pairs.select(gained.alias("start"), "movie_id")
+    return starts.select(F.date_from_unix_date("start").alias("window_start"), "movie_id")
+
+
 def start_trending(
     ratings: DataFrame, movies: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the catalog movies with the most fans in each sliding week in the table ``trending``."""
-    likes = ratings.where(is_like()).select(*PAIR, utc_day(F.col("ts")).alias("day")).dropna()
-    days_back = F.explode(F.lit(list(range(TRENDING_DAYS)))).alias("days_back")
-    fans = (
-        thin_copies(likes)
-        .select("*", days_back)
-        .select(F.date_sub("day", "days_back").alias("window_start"), *PAIR)
-        .distinct()
-    )
-    counts = fans.groupBy("window_start", "movie_id").agg(F.count("*").alias("n_fans"))
+    fans = _new_fans(ratings).groupBy("window_start", "movie_id")
+    counts = fans.agg(F.count("*").alias("n_fans"))
 
     def rerank(changed: DataFrame, batch_id: int) -> None:
         table = Table(changed.sparkSession, f"{output_dir}/trending")

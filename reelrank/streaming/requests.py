@@ -1,16 +1,18 @@
 """Answering and monitoring the page's requests as they arrive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.functions.ratings import utc_day
+from reelrank.functions.ratings import PAIR, utc_day
 from reelrank.model import FactorModel
 from reelrank.operators import requests as forms
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.recommend import best_unseen
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.scratch import cached, materialize, output_folder
+from reelrank.sources.scratch import cached, output_folder
 from reelrank.sources.table import Table
 from reelrank.streaming.runner import start_batches, thin_copies
 
@@ -23,6 +25,13 @@ def first_deliveries(requests: DataFrame) -> DataFrame:
     return thin_copies(forms.read_form(requests)).dropDuplicates(["request_id"])
 
 
+def _checksum(*tables: DataFrame) -> str:
+    """Changes with the rows of any of the tables, but not with their order."""
+    hashes = [table.selectExpr(f"xxhash64({n}, *) AS hash") for n, table in enumerate(tables)]
+    total = reduce(DataFrame.union, hashes).agg(F.sum(F.col("hash").cast("decimal(20)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def start_serving(
     requests: DataFrame,
     model: FactorModel,
@@ -33,9 +42,14 @@ def start_serving(
 ) -> StreamingQuery:
     """Add each request's best unseen movies to ``answers``, or its reason to ``refusals``.
 
-    All lists are made once at the start, so that a micro-batch never has to read the ratings.
+    All lists are made beforehand, so that a micro-batch never has to read the ratings. They are
+    stored under a checksum of their inputs, and a restart reuses them unless those have changed.
     """
-    lists = materialize(best_unseen(model, ratings, movies, k=forms.PAGE.longest))
+    inputs = model.users, model.movies, ratings.select(*PAIR), movies.select("movie_id")
+    stored = Table(ratings.sparkSession, f"{output_dir}/lists/{_checksum(*inputs)}")
+    if not stored.exists():
+        stored.replace(best_unseen(model, ratings, movies, k=forms.PAGE.longest))
+    lists = stored.read()
 
     def serve(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -54,23 +68,26 @@ def start_outcome_counts(
 ) -> StreamingQuery:
     """Keep the requests and distinct users per UTC day and outcome in ``daily_outcomes``."""
     key = ["day", "outcome"]
+    # A request also counts as a visit, which has no id. The stream passes each on only once.
+    events = forms.read_form(requests).select(
+        utc_day(F.unix_seconds("requested_at")).alias("day"),
+        "status",
+        "user_id",
+        F.explode(F.array("request_id", F.lit(None))).alias("request_id"),
+    )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        visits = Table(batch.sparkSession, f"{output_dir}/visits")
+        table = Table(batch.sparkSession, f"{output_dir}/daily_outcomes")
+        visitor = F.when(F.col("request_id").isNull(), F.col("user_id"))
         with cached(batch) as arrivals:
-            dated = arrivals.withColumn("day", utc_day(F.unix_seconds("requested_at")))
-            per_user = dated.groupBy("day", "status", "user_id").agg(F.count("*").alias("n"))
-            added = visits.append(forms.with_outcome(per_user, user_vectors), batch_id)
-        # Distinct users do not add up, so days are recounted. The filter skips all older files.
-        first_day = F.lit(added.agg(F.min(F.unix_date("day"))).first()[0]).cast("int")
-        recent = visits.read().where(F.col("day") >= F.date_from_unix_date(first_day))
-        counts = recent.groupBy(key).agg(
-            F.sum("n").alias("n_requests"), F.count_distinct("user_id").alias("n_users")
-        )
-        Table(batch.sparkSession, f"{output_dir}/daily_outcomes").upsert(counts, key, batch_id)
+            outcomes = forms.with_outcome(arrivals, user_vectors)
+            gains = outcomes.groupBy(key).agg(F.count("request_id"), F.count(visitor))
+            both = table.read(if_absent=DAILY_OUTCOMES).union(gains)
+            sums = [F.sum(name).alias(name) for name in ("n_requests", "n_users")]
+            table.replace(both.groupBy(key).agg(*sums), batch_id)
 
     checkpoint = f"{output_dir}/checkpoints/daily_outcomes"
-    return start_batches(first_deliveries(requests), count, checkpoint, interval)
+    return start_batches(thin_copies(events).distinct(), count, checkpoint, interval)
 
 
 def stream_serve_requests(

@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.functions.ratings import is_valid
+from reelrank.functions.ratings import RATING_COLUMNS, is_valid
 from reelrank.model import FactorModel
 from reelrank.operators import requests as forms
 from reelrank.operators.als import AlsSettings, train_als
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.recommend import best_unseen
-from reelrank.sources import model_store, schemas
-from reelrank.sources.dataset import Dataset, file_stream
-from reelrank.sources.scratch import cached, scratch_path
+from reelrank.sources import model_store
+from reelrank.sources.dataset import Dataset
+from reelrank.sources.scratch import cached, output_folder
 from reelrank.sources.table import Table
 from reelrank.streaming.requests import ANSWERS, first_deliveries
-from reelrank.streaming.runner import start_batches
+from reelrank.streaming.runner import run_together, start_batches
 
 LIVE_ANSWERS = f"{ANSWERS}, model_generation int"
 
@@ -55,12 +55,14 @@ def start_retraining(
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         table = Table(batch.sparkSession, f"{output_dir}/rating_history")
-        table.append(batch, batch_id)
-        history = table.read()
-        n_valid = history.where(is_valid()).count()
+        gain = table.append(batch, batch_id).agg(F.count_if(is_valid()))
+        tally = Table(batch.sparkSession, f"{output_dir}/valid_rating_count")
+        total = tally.read(if_absent="n bigint").union(gain).agg(F.sum("n").alias("n"))
+        n_valid = tally.replace(total, batch_id).first().n
         served = model_store.find_model(batch.sparkSession, f"{output_dir}/model")
         known = served.metadata if served else {}
         if n_valid > known.get("nRatings", 0) * (1 + min_growth):
+            history = table.read()
             model = train_als(history, settings)
             lineage = {"nRatings": n_valid, "generation": known.get("generation", 0) + 1}
             successor = replace(model, metadata=model.metadata | lineage)
@@ -96,23 +98,28 @@ def start_live_serving(
     return start_batches(first_deliveries(requests), serve, checkpoint, interval)
 
 
-def stream_retrain_and_swap_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a model swap on recorded traffic, and return the answers from before and after it.
+def stream_retrain_and_swap_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    serve_every: str | None = None,
+    train_every: str | None = None,
+    settings: AlsSettings = AlsSettings(),
+) -> DataFrame:
+    """Answer requests while the model is retrained, each from the model in force at the time.
 
-    The saved model, generation 0, answers the earlier half of the requests. Then the trainer
-    catches up with the ratings, and its newest model answers the later half.
+    The saved model is generation 0. The trainer reads ``ratings``, and ``live_ratings`` if the
+    folder has them. With intervals such as ``"10 seconds"`` and ``"6 hours"`` the job runs until
+    its queries are stopped; without them it ends when both have caught up.
     """
-    data, folder = Dataset(spark, data_dir), scratch_path(spark, "rehearsal")
-    release_model(data.model, data.ratings, data.movies, folder)
-    time = F.unix_seconds("requested_at")
-    early = time <= F.lit(data.requests.agg(F.avg(time)).first()[0])
-
-    def serve(arrivals: DataFrame) -> None:
-        arrivals.write.parquet(f"{folder}/inbox", mode="append")
-        inbox = file_stream(spark, schemas.REQUESTS).parquet(f"{folder}/inbox")
-        start_live_serving(inbox, data.movies, folder).awaitTermination()
-
-    serve(data.requests.where(early))
-    start_retraining(data.stream("ratings"), data.movies, folder).awaitTermination()
-    serve(data.requests.where(~early))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
+    if model_store.served_version(spark, f"{folder}/model") is None:
+        release_model(data.model, data.ratings, data.movies, folder)
+    ratings = data.stream("ratings")
+    if data.has("live_ratings"):
+        ratings = ratings.union(data.stream("live_ratings").select(RATING_COLUMNS))
+    run_together(
+        lambda: start_live_serving(data.stream("rec_requests"), data.movies, folder, serve_every),
+        lambda: start_retraining(ratings, data.movies, folder, train_every, settings=settings),
+    )
     return Table(spark, f"{folder}/live_answers").read(if_absent=LIVE_ANSWERS)

@@ -2,10 +2,10 @@
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,9 @@ _STATE_DEFAULTS = {
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # This check bars chained aggregates because a watermark could drop rows between them. No job
+    # here has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 _starting = threading.Lock()
@@ -51,6 +54,17 @@ def start_batches(
         return writer.foreachBatch(handle_and_tidy).start(checkpointLocation=checkpoint)
 
 
+def run_together(*starters: Callable[[], StreamingQuery]) -> None:
+    """Start some queries and wait for all to end. If one fails, the others are stopped."""
+    with ExitStack() as stack:
+        running = []
+        for start in starters:
+            running.append(start())
+            stack.callback(running[-1].stop)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = dict(_STATE_DEFAULTS)
@@ -67,6 +81,11 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def batch_stamp() -> Column:
+    """The same number throughout a micro-batch, also when it is replayed, and in no other."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def thin_copies(stream: DataFrame) -> DataFrame:
     """Drop the copies within each block of rows, before anything is shuffled.
 

@@ -2,6 +2,9 @@
 
 import random
 import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +14,12 @@ from reelrank.jobs import all_jobs
 from reelrank.operators.als import AlsSettings
 from reelrank.sources import deliveries
 from reelrank.sources.dataset import Dataset
+from reelrank.sources.model_store import load_model
 from reelrank.sources.table import Table, Versions
 from reelrank.streaming import retraining
-from reelrank.streaming.ingest import start_rating_ingest
+from reelrank.streaming.ingest import start_rating_ingest, stream_ingest_rating_files
 from reelrank.streaming.ratings import stream_user_vectors
+from reelrank.streaming.requests import stream_serve_requests
 from tests.direct import assert_same_vectors, entries_by_id, fit_directly
 from tests.odd_data import COLD_USER, odd_tables
 from tests.support import (
@@ -157,11 +162,83 @@ def test_requests_are_answered_during_training(spark, odd_dir, tmp_path, monkeyp
     assert rows_of(outcomes) == [(1, "served"), (2, "unknown_user"), (3, "served")]
 
 
-def test_the_replay_swaps_models_between_the_halves_of_the_requests(spark, odd_dir):
-    answers = retraining.stream_retrain_and_swap_model(spark, odd_dir)
-    rows = answers.toPandas()
-    before, after = rows[rows.model_generation == 0], rows[rows.model_generation == 1]
-    assert before.request_id.max() < after.request_id.min()
-    assert not rows.duplicated(["request_id", "rank"]).any()
-    ratings = Dataset(spark, odd_dir).ratings
-    assert answers.join(ratings, ["user_id", "movie_id"]).isEmpty()
+def wait_until(condition):
+    deadline = time.monotonic() + 300
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_the_job_swaps_twice_while_serving_and_then_resumes(spark, tmp_path, monkeypatch):
+    tables = odd_tables() | {"rec_requests": [], "live_ratings": []}
+    data_dir, moment = write_tables(tmp_path / "in", **tables), odd_tables()["rec_requests"][0][1]
+    job = partial(retraining.stream_retrain_and_swap_model, spark, data_dir, str(tmp_path))
+    started, may_finish = threading.Semaphore(0), threading.Semaphore(0)
+    train = retraining.train_als
+
+    def held_training(ratings, settings):
+        started.release()
+        assert may_finish.acquire(timeout=300)
+        return train(ratings, AlsSettings(iterations=1))
+
+    def ask(number):
+        add_file(data_dir, "rec_requests", [(number, moment, "4", 4)])
+        answers = Table(spark, tmp_path / "live_answers")
+        wait_until(lambda: answers.exists() and answers.read().count() == 4 * number)
+
+    def swap(generation):
+        assert started.acquire(timeout=300)
+        ask(generation)
+        may_finish.release()
+        served = partial(load_model, spark, f"{tmp_path}/model")
+        wait_until(lambda: served().metadata.get("generation") == generation)
+
+    monkeypatch.setattr(retraining, "train_als", held_training)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, serve_every="1 second", train_every="1 second")
+        try:
+            swap(1)
+            add_file(data_dir, "live_ratings", [(1, 1, 4.0, 1, moment)] * 1_000)
+            swap(2)
+            ask(3)
+        finally:
+            may_finish.release(2)
+            queries = spark.streams.active
+            for query in queries:
+                query.processAllAvailable()
+            for query in queries:
+                query.stop()
+        running.result()
+
+    add_file(data_dir, "rec_requests", [(number, moment, "4", 4) for number in (1, 4)])
+    lengths = job().groupBy("request_id", "model_generation").count()
+    assert rows_of(lengths) == [(1, 0, 4), (2, 1, 4), (3, 2, 4), (4, 2, 4)]
+    assert not started.acquire(blocking=False)
+
+
+def test_a_stop_while_the_archive_is_restored_loses_no_file(spark, odd_dir, tmp_path, monkeypatch):
+    restore = deliveries.restore_files
+
+    def restore_some_and_die(lines, folder):
+        restore(lines.limit(5), folder)
+        raise InterruptedError
+
+    (tmp_path / "landing" / "_temporary").mkdir(parents=True)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(deliveries, "restore_files", restore_some_and_die)
+        stream_ingest_rating_files(spark, odd_dir, tmp_path)
+    expected = run_sql(odd_dir, definition("stream_ingest_rating_files", "streaming"))
+    for _ in range(2):
+        assert_same_rows(stream_ingest_rating_files(spark, odd_dir, tmp_path).toArrow(), expected)
+
+
+def test_a_restarted_server_reuses_its_lists_until_their_inputs_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **odd_tables())
+
+    def stored_lists() -> int:
+        stream_serve_requests(spark, data_dir, tmp_path)
+        return len(list(tmp_path.glob("lists/*/data/*")))
+
+    assert stored_lists() == stored_lists() == 1
+    add_file(data_dir, "ratings", [(4, 4, 4.0, 4)])
+    assert stored_lists() == 2
