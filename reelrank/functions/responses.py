@@ -36,10 +36,10 @@ def is_json_object(body: Column) -> Column:
     return body.isNotNull() & body.rlike(r"\A\s*\{") & second.eqNullSafe(seal)
 
 
-def hits(body: Column) -> Column:
-    """The ``results`` list of a valid body, else null."""
+def hits(body: Column, is_valid: Column | None = None) -> Column:
+    """The ``results`` list of a valid body, else null. Pass ``is_valid`` if it is known already."""
     parsed = F.from_json(body, "results array<map<string, string>>", _STRICT_JSON)
-    return F.when(is_json_object(body), parsed["results"])
+    return F.when(is_json_object(body) if is_valid is None else is_valid, parsed["results"])
 
 
 def first_hit(body: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions import responses as R
 from reelrank.functions.text import search_key
 from reelrank.operators.catalog import distinct_movies
@@ -24,12 +25,13 @@ def keyed_movies(movies: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``outcome``, ``n_hits`` and the three fields of the first hit."""
-    parsed = responses.withColumn("hits", R.hits(F.col("body")))
+    checked = responses.withColumn("is_valid", R.is_json_object(F.col("body")))
+    parsed = checked.withColumn("hits", R.hits(F.col("body"), F.col("is_valid")))
     n_hits = F.array_size("hits")
     outcome = (
         F.when(n_hits > 0, "hit")
         .when(n_hits == 0, "no_hits")
-        .when(R.is_json_object(F.col("body")), "no_results")
+        .when(F.col("is_valid"), "no_results")
         .otherwise("bad_body")
     )
     return parsed.select(
@@ -45,6 +47,14 @@ def latest_bodies(responses: DataFrame) -> DataFrame:
     return responses.groupBy("search_key").agg(F.max_by("body", recency()).alias("body"))
 
 
+def responses_for(titled: DataFrame, responses: DataFrame) -> DataFrame:
+    """At least the responses for the given titles; only those if the titles are few."""
+    keys = titled.select(search_key("title").alias("search_key"))
+    if not limits.fits_broadcast(keys):
+        return responses
+    return responses.join(F.broadcast(keys), "search_key", "left_semi")
+
+
 def attach_cards(
     titled: DataFrame, responses: DataFrame, style: R.CardStyle = R.CardStyle()
 ) -> DataFrame:

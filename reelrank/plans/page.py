@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelrank.functions.responses import CardStyle
 from reelrank.model import FactorModel
 from reelrank.operators import requests as forms
-from reelrank.operators.cards import attach_cards
-from reelrank.operators.catalog import distinct_movies
+from reelrank.operators.cards import attach_cards, responses_for
+from reelrank.operators.catalog import distinct_movies, movie_ids
 from reelrank.operators.history import ratings_of
 from reelrank.operators.recommend import best_movies, known_users
 from reelrank.operators.skew import skew_join
@@ -38,9 +38,10 @@ def answer_page(
     """
     distinct = forms.distinct_requests(requests, lengths)
     outcomes = materialize(forms.with_outcome(distinct, model.users))
-    lists = best_movies(model, forms.served(outcomes), lengths.longest)
-    cards = materialize(attach_cards(distinct_movies(movies), responses, style))
-    answers = forms.answer(outcomes, materialize(lists))
+    lists = materialize(best_movies(model, forms.served(outcomes), lengths.longest))
+    shown = materialize(distinct_movies(movies).join(movie_ids(lists), "movie_id", "left_semi"))
+    cards = materialize(attach_cards(shown, responses_for(shown, responses), style))
+    answers = forms.answer(outcomes, lists)
     joined = skew_join(answers, cards, "movie_id", costly=True)
     columns = [*answers.columns, *cards.drop("movie_id").columns]
     return PageAnswers(joined.select(columns), forms.unserved(outcomes))

@@ -74,14 +74,23 @@ def ratings_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "null_ts": F.col("ts").isNull(),
         "out_of_range": F.col("rating").isNotNull() & ~R.in_scale(),
         "off_grid": R.in_scale() & (F.col("rating") % 0.5 != 0),
-        "unlisted_movie": F.col("movie_id").isNotNull() & ~F.col("listed"),
     }
-    counts = {name: F.count_if(failed) for name, failed in row_checks.items()}
-    counts["repeated_row"] = F.count("*") - _row_count(data.ratings.distinct())
-    counts["repeated_pair"] = F.count_if(R.has_ids()) - _row_count(seen_pairs(data.ratings))
-    rows = catalog.mark_listed(data.ratings, data.movies)
-    profile = rows.agg(*[count.alias(name) for name, count in counts.items()])
-    return profile.unpivot([], list(counts), "check_name", "n_rows")
+    # One scan, rolled up from distinct rows to pairs and on to movies.
+    rows = data.ratings.groupBy(*R.RATING_COLUMNS).agg(F.count("*").alias("n"))
+    counts = {name: F.when(failed, F.col("n")) for name, failed in row_checks.items()}
+    counts["repeated_row"] = F.col("n") - 1
+    checks = [*counts, "repeated_pair", "unlisted_movie"]
+
+    def sums(names: list[str]) -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+    pairs = rows.withColumns(counts).groupBy(*R.PAIR).agg(*sums(checks[:-2]))
+    pairs = pairs.withColumn("repeated_pair", F.when(R.has_ids(), F.col("total") - 1))
+    movies = pairs.groupBy("movie_id").agg(*sums(checks[:-1]))
+    listed = catalog.movie_ids(data.movies).withColumn("listed", F.lit(True))
+    unlisted = F.when(F.col("movie_id").isNotNull() & F.col("listed").isNull(), F.col("total"))
+    profile = movies.join(listed, "movie_id", "left").withColumn("unlisted_movie", unlisted)
+    return profile.agg(*sums(checks)).unpivot([], checks, "check_name", "n_rows")
 
 
 def model_staleness_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Properties of the plans that matter at scale and that no result would show."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelrank.operators import lines, recommend, sampling
+from reelrank.operators import cards, lines, recommend, sampling
 from reelrank.operators.scoring import score_pairs
+from reelrank.plans.profiles import ratings_quality_profile
+from reelrank.plans.training import trial_report
 from reelrank.sources.dataset import Dataset
 
 
@@ -47,3 +50,16 @@ def test_draws_and_line_parsing_are_single_passes(data, plan_of):
     assert "Exchange" not in plan_of(sampling.split_at_random(sampling.sample(data.ratings)))
     plan = plan_of(lines.accepted(lines.parse_rating_lines(data.rating_lines)))
     assert "Exchange" not in plan and plan.count("replace(line") == 1
+
+
+def test_the_quick_trial_scores_and_shuffles_only_its_two_subsets(data, plan_of):
+    plan = plan_of(trial_report(data.model, data.ratings, F.col("ts") < 5, F.col("ts") > 9))
+    assert "Or(LessThan(ts,5),GreaterThan(ts,9))" in plan and plan.count("ratings.parquet") == 1
+
+
+def test_the_quality_profile_scans_the_ratings_once(spark, odd_dir, plan_of):
+    assert plan_of(ratings_quality_profile(spark, odd_dir)).count("ratings.parquet") == 1
+
+
+def test_a_response_is_validated_once_and_parsed_once(data, plan_of):
+    assert plan_of(cards.parse_responses(data.responses)).count("from_json(") == 2
