@@ -52,23 +52,31 @@ def compact_code(*key: str) -> Column:
 def running_total(
     rows: DataFrame, amount: str, order: Sequence[Column | str], per: str | None = None
 ) -> DataFrame:
-    """Add ``running``, the sum of ``amount`` up to and including each row, and its end ``total``.
+    """Add ``running``, the sum of ``amount`` up to and including each row, and its ``total``."""
+    names = {f"running_{amount}": "running", f"total_{amount}": "total"}
+    return running_totals(rows, [amount], order, per).withColumnsRenamed(names)
+
+
+def running_totals(
+    rows: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], per: str | None = None
+) -> DataFrame:
+    """Add ``running_<amount>`` and ``total_<amount>`` for each of the ``amounts``.
 
     The sums restart for every value of ``per``. Hot groups, and the whole table if there is no
     ``per``, are summed in ranges side by side.
     """
     if per is None:
-        return _running_total_in_ranges(rows, amount, order, [])
+        return _running_totals_in_ranges(rows, amounts, order, [])
     hot = find_hot_keys(rows, per)
     group = Window.partitionBy(per).orderBy(*order)
     ordinary = rows.where(~hot.matches()).select(
         "*",
-        F.sum(amount).over(_so_far(group)).alias("running"),
-        F.sum(amount).over(_throughout(group)).alias("total"),
+        *[F.sum(name).over(_so_far(group)).alias(f"running_{name}") for name in amounts],
+        *[F.sum(name).over(_throughout(group)).alias(f"total_{name}") for name in amounts],
     )
     if not hot.values:
         return ordinary
-    heavy = _running_total_in_ranges(rows.where(hot.matches()), amount, order, [per])
+    heavy = _running_totals_in_ranges(rows.where(hot.matches()), amounts, order, [per])
     return ordinary.unionByName(heavy)
 
 
@@ -80,24 +88,22 @@ def _throughout(window):
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _running_total_in_ranges(
-    rows: DataFrame, amount: str, order: Sequence[Column | str], per: list[str]
+def _running_totals_in_ranges(
+    rows: DataFrame, amounts: Sequence[str], order: Sequence[Column | str], per: list[str]
 ) -> DataFrame:
     labels = {"_range": F.spark_partition_id(), "_group": F.struct(F.lit(0), *per)}
     # Range bounds come from a sample, so the ranges are stored to keep them the same for both uses.
     pieces = materialize(rows.repartitionByRange(*per, *order).withColumns(labels))
     across = Window.partitionBy("_group").orderBy("_range")
-    offsets = (
-        pieces.groupBy(*labels)
-        .agg(F.sum(amount).alias("_sum"))
-        .select(
-            *labels,
-            (F.sum("_sum").over(_so_far(across)) - F.col("_sum")).alias("_before"),
-            F.sum("_sum").over(_throughout(across)).alias("total"),
-        )
-    )
+    within = Window.partitionBy(*labels).orderBy(*order)
+    before, totals, running = {}, {}, {}
+    for name in amounts:
+        before[f"_before_{name}"] = F.sum(name).over(_so_far(across)) - F.col(name)
+        totals[f"total_{name}"] = F.sum(name).over(_throughout(across))
+        running[f"running_{name}"] = F.col(f"_before_{name}") + F.sum(name).over(_so_far(within))
+    sums = pieces.groupBy(*labels).agg(*[F.sum(name).alias(name) for name in amounts])
+    offsets = sums.withColumns(before | totals).drop(*amounts)
     # There is one offset per range and hot key: at most three per shuffle partition.
     placed = pieces.join(F.broadcast(offsets), list(labels))
     placed = placed.repartitionById(limits.busy_tasks(pieces), "_range")
-    within = F.sum(amount).over(_so_far(Window.partitionBy(*labels).orderBy(*order)))
-    return placed.select(*rows.columns, (F.col("_before") + within).alias("running"), "total")
+    return placed.withColumns(running).select(*rows.columns, *running, *totals)

@@ -161,6 +161,16 @@ def _lines(kind: str, lines: list[str]) -> list[tuple]:
     return [(names[place * 3 // len(lines)], place + 1, line) for place, line in enumerate(lines)]
 
 
+def _live_ratings(start: datetime) -> list[tuple]:
+    """Ratings on the hour, so that many fall exactly on a request's time or a week after it."""
+    pick, stars = random.Random(8), [None, 0.0, 0.5, 3.5, 4.0, 5.0]
+    rows = [
+        (pick.choice([None, 1, 1, 2, 4, 9]), pick.choice(MOVIES), pick.choice(stars), None, time)
+        for time in (start + timedelta(hours=pick.randrange(-5, 300)) for _ in range(4_000))
+    ]
+    return rows + rows[:400]
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     pick, draw = random.Random(7), np.random.default_rng(7)
     users, movies = _vectors([*USERS, UNRATED_USER], draw), _vectors(MOVIES, draw)
@@ -203,4 +213,5 @@ def odd_tables() -> dict[str, list[tuple]]:
             (number, key, start + timedelta(days=day), body)
             for number, (key, day, body) in enumerate(searches)
         ],
+        "live_ratings": _live_ratings(start),
     }
