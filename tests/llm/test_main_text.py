@@ -91,9 +91,8 @@ def test_a_verdict_uses_both_ends_of_its_own_sequence_only():
     assert changed.tolist() == [False] * 2 + [True] * 5
 
 
-def test_pages_of_sample_data(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    pages = page_texts(spark, data_dir).toPandas().merge(table_of(data_dir, "pages"))
+def test_pages_of_sample_data(spark, large_dir):
+    pages = page_texts(spark, large_dir).toPandas().merge(table_of(large_dir, "pages"))
     for page in pages.itertuples():
         blocks = re.split("<.*?>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
         lines = [" ".join(html.unescape(block).split()) for block in blocks if block.strip()]

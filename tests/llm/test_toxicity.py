@@ -56,9 +56,10 @@ def test_without_positives_all_texts_score_alike(spark, texts):
     assert 0 < score < 0.3
 
 
-def test_held_out_accuracy_on_sample_data(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
-    scored = toxicity_scores(spark, data_dir).toPandas().merge(table_of(data_dir, "labels"))
+def test_held_out_accuracy_on_sample_data(spark, large_dir):
+    scored = toxicity_scores(spark, large_dir).toPandas().merge(table_of(large_dir, "labels"))
     held_out = scored[scored.held_out]
-    assert held_out.predicted[held_out.toxic == 1].mean() > 0.95
+    toxic = held_out[held_out.toxic == 1]
+    # About half of the junk texts that are labelled toxic contain no insult at all.
+    assert toxic.predicted.mean() > 0.9 and toxic.predicted[toxic.quality == 1].mean() > 0.95
     assert held_out.toxic[held_out.predicted == 1].mean() > 0.95
