@@ -18,7 +18,7 @@ def as_text(column: Column | str) -> Column:
 def as_bytes(column: Column | str) -> Column:
     """The bytes of the text; null becomes empty."""
     column = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(column.cast("binary"), F.lit(b""))
+    return F.coalesce(column.cast("string").cast("binary"), F.lit(b""))
 
 
 def by_slices(

@@ -106,7 +106,8 @@ def without_spans(
     def cut_all(texts: pa.Array, lists: pa.Array) -> pa.Array:
         return pa.array(map(cut, texts.to_pylist(), lists.to_pylist()), pa.binary())
 
-    return F.arrow_udf(cut_all, "binary")(as_bytes(text), spans)
+    # The flag keeps Spark from cutting each text a second time for a later filter.
+    return F.arrow_udf(cut_all, "binary").asNondeterministic()(as_bytes(text), spans)
 
 
 def _rows_with_spans(
