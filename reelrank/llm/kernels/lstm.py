@@ -9,6 +9,9 @@ from reelrank.llm.kernels.ragged import Ragged, offsets_of
 
 _MAX_GRADIENT_NORM = 1.0
 
+# Keeps rare inputs from holding on to weights that they got by chance.
+_INPUT_DECAY = 0.5
+
 
 def _reading_order(sequences: Ragged) -> tuple[np.ndarray, list[slice]]:
     """The elements in the order in which each direction reads them, and the part for each step.
@@ -105,4 +108,5 @@ class BiLstm:
             norm = np.sqrt(sum(np.vdot(gradient, gradient) for gradient in gradients.values()))
             scale = _MAX_GRADIENT_NORM / max(norm, _MAX_GRADIENT_NORM)
             clipped = {name: gradient * scale for name, gradient in gradients.items()}
-            optimiser.step(clipped, rate * (1 - step / steps))
+            optimiser.step(clipped, pace := rate * (1 - step / steps))
+            self.weights["dense"] *= 1 - _INPUT_DECAY * pace

@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements by how they affect the flow of text.
@@ -18,10 +19,10 @@ BLOCK_TAGS = frozenset(
 )
 INLINE_TAGS = frozenset("a b code em i label small span strong time".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BOX_TAGS = set("article aside center dialog div footer form header main nav section td".split())
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN_TAGS = "iframe noembed noframes noscript script style svg template textarea title".split()
 _ENDS_SIBLINGS = {
-    "a": {"a"},
     "dd": {"dd", "dt"},
     "dt": {"dd", "dt"},
     "li": {"li"},
@@ -68,27 +69,38 @@ _OVERLONG_REFERENCE = re.compile(r"(?<=&#)0*+(\d{0,8})\d*+(?<=\d{8})")
 
 
 class Leaf(NamedTuple):
-    """Leaves of one ``block`` read as one paragraph when their texts are joined."""
+    """Leaves of one ``block`` read as one paragraph when their texts are joined.
+
+    ``boxes`` number the two innermost elements around the leaf that divide the page.
+    """
 
     block: int
     path: int
+    boxes: tuple[int, int]
     text: str
 
 
-def hashed_bit(name: str) -> int:
+class _Element(NamedTuple):
+    tag: str
+    path: int
+    boxes: tuple[int, int]
+    block_tag: str
+
+
+def _hashed_bit(name: str) -> int:
     return 1 << len(BIT) + zlib.crc32(name.encode()) % (PATH_BITS - len(BIT))
 
 
-def element_bits(tag: str, attributes: str = "") -> int:
+def _element_bits(tag: str, attributes: str) -> int:
     """What one element adds to the paths of the leaves inside it."""
-    bits, words = BIT.get(tag) or hashed_bit(tag), [tag] if tag in _ROLE_OF_CUE else []
+    bits, words = BIT.get(tag) or _hashed_bit(tag), [tag] if tag in _ROLE_OF_CUE else []
     for name, value in _ATTRIBUTE.findall("" if tag in ("html", "body") else attributes):
         if name.lower() in ("class", "id", "role"):
             words += re.findall(r"[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_CLASS.sub("", value))
         elif name.lower() == "hidden" or name.lower() == "style" and _INVISIBLE.search(value):
             bits |= BIT["@hidden"]
     for word in map(str.lower, words):
-        bits |= BIT[f"@{_ROLE_OF_CUE[word]}"] if word in _ROLE_OF_CUE else hashed_bit(word)
+        bits |= BIT[f"@{_ROLE_OF_CUE[word]}"] if word in _ROLE_OF_CUE else _hashed_bit(word)
     return bits
 
 
@@ -96,32 +108,38 @@ class _OpenElements:
     """The ancestors of the current position, with the end tags supplied that HTML lets one omit."""
 
     def __init__(self):
-        # Each entry is a tag, the path inside it, and the nearest block tag at or above it.
-        self.stack = [("", 0, "")]
-        self.depths = Counter()
+        self.stack = [_Element("", 0, (0, 0), "")]
+        self.depths, self.box_numbers = Counter(), count(1)
 
     @property
-    def path(self) -> int:
-        return self.stack[-1][1]
+    def top(self) -> _Element:
+        return self.stack[-1]
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in BLOCK_TAGS and self.stack[-1][2] == "p":
+        if tag in BLOCK_TAGS and self.top.block_tag == "p":
             self.close("p")
-        while (sibling := self.stack[-1][0 if tag == "a" else 2]) in _ENDS_SIBLINGS.get(tag, ()):
-            self.close(sibling)
-        if tag not in _VOID_TAGS:
-            block = tag if tag in BLOCK_TAGS else self.stack[-1][2]
+        elif tag == "a":
+            self.close("a")
+        while self.top.block_tag in _ENDS_SIBLINGS.get(tag, ()):
+            self.close(self.top.block_tag)
+        if tag in _VOID_TAGS:
+            return
+        _, path, boxes, block_tag = self.top
+        if tag == "main":
             # Whatever wraps the main element is part of the layout.
-            inherited = self.path & ~CLUTTER if tag == "main" else self.path
-            self.stack.append((tag, inherited | element_bits(tag, attributes), block))
-            self.depths[tag] += 1
+            path &= ~CLUTTER
+        if tag in _BOX_TAGS:
+            boxes = next(self.box_numbers), boxes[0]
+        path |= _element_bits(tag, attributes)
+        self.stack.append(_Element(tag, path, boxes, tag if tag in BLOCK_TAGS else block_tag))
+        self.depths[tag] += 1
 
     def close(self, tag: str) -> None:
         depth = self.depths[tag]
         while depth and self.depths[tag] == depth:
-            if tag in INLINE_TAGS and tag != "a" and self.stack[-1][0] in BLOCK_TAGS:
+            if tag in INLINE_TAGS and self.top.tag in BLOCK_TAGS:
                 break
-            self.depths[self.stack.pop()[0]] -= 1
+            self.depths[self.stack.pop().tag] -= 1
 
 
 def _decoded(text: str) -> str:
@@ -140,7 +158,7 @@ def leaves_of(html: str) -> list[Leaf]:
         if text.isspace():
             gap = " "
         elif text:
-            leaves.append(Leaf(block, elements.path, gap + text))
+            leaves.append(Leaf(block, elements.top.path, elements.top.boxes, gap + text))
             gap = ""
         if not found:
             break

@@ -18,7 +18,7 @@ from reelrank.llm import frames
 from reelrank.llm.columns import as_text, by_slices
 from reelrank.llm.kernels.hashing import row_hashes
 from reelrank.llm.kernels.lstm import BiLstm
-from reelrank.llm.kernels.markup import PATH_BITS, Leaf, leaves_of
+from reelrank.llm.kernels.markup import BIT, PATH_BITS, Leaf, leaves_of
 from reelrank.llm.kernels.ragged import Ragged, offsets_of
 from reelrank.llm.kernels.words import plain_words
 from reelrank.llm.page_labels import LabelledPage, Typesetter, labels_from_markup
@@ -44,7 +44,7 @@ class LabellerSettings:
 
 
 def _vectors(pages: Sequence[Sequence[Leaf]]) -> Ragged:
-    """For each leaf: its path's bits, the shares of its words by hash, its length, and a one."""
+    """For each leaf: its path's bits, the shares of its words by hash, its length and place."""
     leaves = [leaf for page in pages for leaf in page]
     packed = b"".join(leaf.path.to_bytes(PATH_BITS // 8) for leaf in leaves)
     paths = np.unpackbits(np.frombuffer(packed, np.uint8)).reshape(-1, PATH_BITS)
@@ -53,8 +53,23 @@ def _vectors(pages: Sequence[Sequence[Leaf]]) -> Ragged:
     cells = buckets.rows() * _WORD_BUCKETS + buckets.values
     counts = np.bincount(cells, minlength=len(leaves) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     n_words = buckets.lengths[:, None]
-    columns = [paths, counts / (n_words + 2), np.log1p(n_words) / 2 - 1, np.ones_like(n_words)]
-    return Ragged(np.hstack(columns, dtype=np.float32), offsets_of([len(page) for page in pages]))
+    bounds = offsets_of([len(page) for page in pages])
+    boxes = Ragged(np.array([leaf.boxes for leaf in leaves], np.int64).reshape(-1, 2), bounds)
+    place = _places(boxes, buckets.lengths * [not leaf.path & BIT["a"] for leaf in leaves])
+    columns = [paths, counts / (n_words + 2), np.log1p(n_words) / 2 - 1, place]
+    return Ragged(np.hstack([*columns, np.ones_like(n_words)], dtype=np.float32), bounds)
+
+
+def _places(boxes: Ragged, prose_words: np.ndarray) -> np.ndarray:
+    """The share of its page's prose in each leaf's two boxes, and which the leaf before is in."""
+    pages = boxes.rows()
+    _, ids = np.unique(pages[:, None] << 32 | boxes.values, return_inverse=True)
+    own, outer = ids.reshape(-1, 2).T
+    direct, nested = (np.bincount(box, prose_words, ids.size) for box in (own, outer))
+    masses = np.column_stack([direct[own], direct[outer], nested[outer]])
+    shares = masses / (1 + np.bincount(pages, prose_words)[pages, None])
+    shared = [box == np.insert(last, 0, -1)[:-1] for box in (own, outer) for last in (own, outer)]
+    return np.column_stack([2 * shares, *shared])
 
 
 @dataclass(frozen=True)
@@ -115,6 +130,6 @@ def train_block_labeller(
     sample = [leaves_of(row.html) for row in drawn]
     examples = [page for page in map(labels_from_markup, sample) if page]
     words = [word for page in sample for leaf in page for word in leaf.text.split()]
-    typesetter = Typesetter(words, settings.seed)
+    typesetter = Typesetter(settings.seed, words)
     examples += [typesetter.page() for _ in range(settings.typeset_pages)]
     return BlockLabeller.fit(examples, settings)

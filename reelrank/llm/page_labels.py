@@ -5,27 +5,28 @@ layouts, with and without telling names, so that the network learns to find an a
 lengths, links and neighbours too.
 """
 
-from itertools import count
 from random import Random
 
 from reelrank.llm.kernels.markup import (
     BIT,
+    BLOCK_TAGS,
     CLUTTER,
     CLUTTER_CUES,
+    CONTENT_CUES,
     HEADINGS,
     Leaf,
-    element_bits,
-    hashed_bit,
+    leaves_of,
 )
 
 LabelledPage = list[tuple[Leaf, bool]]
 
 _HEADING = sum(BIT[tag] for tag in HEADINGS)
-_TAG_OF_ROLE = {"menu": "nav", "sidebar": "aside"}
-_BODY_PATHS = [*["p"] * 12, *"div,h2,h3,ul li,ol li,blockquote p,pre,table tr td".split(",")]
-_INLINE_PATHS = ["a", "a", "b", "em", "i", "code", "span", "strong"]
-_CLUTTER_PATHS = ["", "p", "p", "div", "span", "h3", "h2", "ul li", "div p", "small", "label", "b"]
-_LINK_PATHS = ["a", "ul li a", "div a", "p a"]
+_BODY_TAGS = [*["p"] * 14, *"div,h2,h3,ul li,ol li,blockquote p,pre,table tr td".split(",")]
+_INLINE_TAGS = ["a", "a", "b", "em", "i", "code", "span", "strong"]
+_LINE_TAGS = ["", "", "p", "p", "span", "h1", "h2", "h3", "ul li", "small", "label", "b"]
+
+# Flags the text of content leaves while a page is being made.
+_CONTENT = "\x01"
 
 
 def labels_from_markup(leaves: list[Leaf]) -> LabelledPage | None:
@@ -45,88 +46,109 @@ def _is_clutter(path: int) -> bool:
     return bool(path & CLUTTER & ~(BIT["@header"] if is_headline else 0))
 
 
-class Typesetter:
+def _inside(tags: str, html: str) -> str:
+    for tag in reversed(tags.split()):
+        html = f"<{tag}>{html}</{tag}>"
+    return html
+
+
+class Typesetter(Random):
     """Makes labelled pages in random layouts from a stock of words."""
 
-    def __init__(self, words: list[str], seed: int):
-        self.words, self.random = words or ["text"], Random(seed)
-        self.blocks = count()
+    def __init__(self, seed: int, words: list[str]):
+        super().__init__(seed)
+        self.words = [word for word in words if word.isalnum()] or ["text"]
 
     def page(self) -> LabelledPage:
-        random = self.random
-        named = random.random() < 0.8
-        root = self._path(random.choice(["html body", "html body", "html body div", ""]))
-        column = root | self._container(random.choice(["main", None]) if named else None)
-        article = column | self._container("article" if named and random.random() < 0.8 else None)
-
-        def clutter(parent: int, most: int) -> LabelledPage:
-            parts = [self._clutter(parent, named) for _ in range(random.randint(0, most))]
-            return [example for part in parts for example in part]
-
-        body = self._headline(article)
-        for _ in range(random.choice([0, 1, 1, 2, 3, 5, 8, 12, 30])):
-            body += self._paragraph(article | self._path(random.choice(_BODY_PATHS)))
-            if named and random.random() < 0.15:
-                body += self._clutter(article, named)
-        page = [*clutter(root, 3), *body, *clutter(column, 1), *clutter(root, 3)]
-        if article & BIT["@article"] and random.random() < 0.3:
+        names_article, named_share = self.random() < 0.6, self.choice([0, 0.5, 1, 1])
+
+        def clutter(most: int) -> str:
             # Beside a named article, even unnamed prose is something else.
-            aside = self._block(root | self._path("div p"), random.randint(3, 60), False)
-            page = random.choice([aside + page, page + aside])
-        return page
-
-    def _path(self, tags: str) -> int:
-        path = sum({element_bits(tag) for tag in tags.split()})
-        while self.random.random() < 0.2:
-            path |= hashed_bit(str(self.random.random()))
-        return path
-
-    def _container(self, role: str | None) -> int:
-        tag = _TAG_OF_ROLE.get(role, role)
-        if tag in BIT and self.random.random() < 0.6:
-            return self._path(tag)
-        return self._path(self.random.choice(["div", "div", "section"])) | BIT.get(f"@{role}", 0)
-
-    def _text(self, n_words: int) -> str:
-        start = self.random.randrange(len(self.words))
+            named = [self.random() < named_share for _ in range(self.randint(0, most))]
+            return "".join(self._clutter(name, name or names_article) for name in named)
+
+        article = self._box("article" if names_article else None, self._article(names_article))
+        column = article + clutter(2)
+        if self.random() < 0.6:
+            column = self._box("main" if self.random() < named_share else None, column)
+        body = clutter(3) + column + clutter(3)
+        body = self._box(None, body) if self.random() < 0.3 else body
+        return [
+            (leaf._replace(text=leaf.text.replace(_CONTENT, "")), _CONTENT in leaf.text)
+            for leaf in leaves_of(_inside(self.choice(["html body", "html body", ""]), body))
+        ]
+
+    def _box(self, role: str | None, html: str) -> str:
+        """An element that names its ``role`` by its tag or class, or that does not."""
+        if role == "hidden":
+            return f"<div hidden>{html}</div>"
+        cues = (CLUTTER_CUES | CONTENT_CUES).get(role, "").split()
+        name = self.choice([cues[0], self.choice(cues)]) if cues else ""
+        if name in BLOCK_TAGS:
+            return _inside(name, html)
+        if not name and self.random() < 0.1:
+            return _inside("table tr td", html)
+        tag, noise = self.choice(["div", "div", "section"]), "".join(self.choices("qxzjv", k=3))
+        return f'<{tag} class="{name} {self.choice([noise, ""])}">{html}</{tag}>'
+
+    def _text(self, fewest: int, most: int) -> str:
+        start, n_words = self.randrange(len(self.words)), self.randint(fewest, most)
         return " ".join(self.words[(start + step) % len(self.words)] for step in range(n_words))
 
-    def _block(self, path: int, n_words: int, label: bool) -> LabelledPage:
-        return [(Leaf(next(self.blocks), path, self._text(n_words)), label)]
-
-    def _headline(self, article: int) -> LabelledPage:
-        heading = self._path(self.random.choice(["h1", "h1", "h2"]))
-        n_words = self.random.randint(1, 14)
-        if article & BIT["@article"] and self.random.random() < 0.3:
-            header = article | self._container("header")
-            byline = self._block(header | self._path("p"), self.random.randint(1, 8), False)
-            return self._block(header | heading, n_words, True) + byline
-        if self.random.random() < 0.2:
-            return self._block(article | self._path("p"), 5 * n_words, True)
-        return self._block(article | heading, n_words, True)
-
-    def _paragraph(self, path: int) -> LabelledPage:
-        random, block = self.random, next(self.blocks)
-        leaves = [Leaf(block, path, self._text(1 + int(random.lognormvariate(3.2, 1))))]
-        while random.random() < 0.25:
-            inline = path | self._path(random.choice(_INLINE_PATHS))
-            leaves.append(Leaf(block, inline, self._text(random.randint(1, 5))))
-            leaves.append(Leaf(block, path, self._text(random.randint(1, 30))))
-        return [(leaf, True) for leaf in leaves]
-
-    def _clutter(self, parent: int, named: bool) -> LabelledPage:
-        """Links or short lines; under a telling name, anything up to whole paragraphs."""
-        random = self.random
-        path = parent | self._container(random.choice([*CLUTTER_CUES, "hidden"]) if named else None)
-        if named and random.random() < 0.2:
-            path |= self._container(random.choice(["article", "main"]))
-        if random.random() < (0.3 if named else 0.7):
-            path |= self._path(random.choice(_LINK_PATHS))
-            lines = [(path, random.randint(1, 4)) for _ in range(random.randint(2, 8))]
-        elif named:
-            longest = random.choice([8, 20, 90])
-            kinds = random.choices(_CLUTTER_PATHS, k=random.choice([1, 1, 2, 5]))
-            lines = [(path | self._path(kind), random.randint(1, longest)) for kind in kinds]
-        else:
-            lines = [(path | self._path(random.choice(["span", ""])), random.randint(1, 8))]
-        return [example for line in lines for example in self._block(*line, False)]
+    def _article(self, named: bool) -> str:
+        tags = self.choice([_BODY_TAGS] * 7 + [["div"]])
+        body = ""
+        for _ in range(self.choice([0, 1, 1] * named + [2, 3, 5, 8, 12, 30])):
+            body += _inside(self.choice(tags), self._paragraph())
+            if self.random() < 0.1:
+                body += self._clutter(named=True, may_be_prose=True)
+            elif self.random() < 0.06:
+                cue = self.choice(list(CLUTTER_CUES.values())).split()[-1]
+                attribute = "hidden" if self.random() < 0.25 else f"class={cue}"
+                body += f"<p {attribute}>{self._text(2, 60)}</p>"
+        if self.random() < 0.2:
+            body = self._box(self.choice(["main", None]), body)
+        headline = _inside(self.choice(["h1", "h1", "h2"]), _CONTENT + self._text(1, 14))
+        if named and self.random() < 0.3:
+            headline = self._box("header", headline + _inside("p", self._text(1, 8)))
+        return body if body and self.random() < 0.15 else headline + body
+
+    def _paragraph(self) -> str:
+        html = _CONTENT + self._text(1, 1 + int(self.lognormvariate(4, 0.8)))
+        while self.random() < 0.25:
+            html += _inside(self.choice(_INLINE_TAGS), _CONTENT + self._text(1, 5))
+            html += _CONTENT + self._text(1, 30)
+        return html
+
+    def _clutter(self, named: bool, may_be_prose: bool) -> str:
+        kinds = [self._links, self._links, self._line, self._line, self._notice, self._entries]
+        html = self.choice(kinds + [self._prose] * may_be_prose)()
+        if named and self.random() < 0.15:
+            html = self._box(self.choice(list(CONTENT_CUES)), html)
+        return self._box(self.choice([*CLUTTER_CUES, "hidden"]) if named else None, html)
+
+    def _links(self) -> str:
+        links = [_inside("a", self._text(1, 5)) for _ in range(self.randint(2, 8))]
+        listed = _inside("ul", "".join(_inside("li", link) for link in links))
+        title = self.choice(["", "", _inside("h3", self._text(1, 3))])
+        return title + self.choice([listed, listed, " ".join(links), " | ".join(links)])
+
+    def _line(self) -> str:
+        return _inside(self.choice(_LINE_TAGS), self._text(1, 14))
+
+    def _notice(self) -> str:
+        action = _inside(self.choice(["a", "button"]), self._text(1, 3))
+        return _inside(self.choice(["", "p"]), self._text(5, 30)) + self.choice([action, ""])
+
+    def _entries(self) -> str:
+        """Comments or teasers: small boxes with a name or a link, and some text."""
+        head, body = self.choice(["b", "span", "a", "h4", "h3 a", ""]), self.choice(["p", "p", ""])
+        entries = (
+            (_inside(head, self._text(1, 4)) if head else "") + _inside(body, self._text(3, 45))
+            for _ in range(self.randint(1, 6))
+        )
+        title = self.choice(["", _inside(self.choice(["h2", "h3"]), self._text(1, 3))])
+        return title + "".join(self._box(None, entry) for entry in entries)
+
+    def _prose(self) -> str:
+        return "".join(_inside("p", self._text(10, 90)) for _ in range(self.randint(1, 3)))

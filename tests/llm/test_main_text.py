@@ -26,6 +26,9 @@ PAGES = {
         <div class="sidebar"><p>{OTHER}</div><div class="comment-body"><p>{OTHER}</div></div>""",
     "no_names": f"""<body><div><ul>{MENU}</ul></div><div><h1>Title</h1><p>{ONE}<p>{TWO}</div>
         <div><ul>{MENU}</ul></div><div><span>Made in 2024</span></div>""",
+    "unnamed_comments": f"""<body><div><p>{prose(15, 4)}</p><a href="/ok">Agree</a></div><div>
+        <div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div><h3>Readers</h3>
+        <div><b>Kim</b><p>{OTHER}</div><div><b>Sam</b><p>{prose(20, 5)}</div></div></div>""",
 }
 
 
