@@ -1,4 +1,9 @@
-"""Operators that prepare text corpora for training language models."""
+"""Operators that prepare text corpora for training language models.
+
+All of them read whole texts of any length, give no rows for an empty table, and leave columns that
+they do not use alone, whatever their names. Each says what it does with nulls, empty texts, ties
+and repeated rows.
+"""
 
 import sys
 

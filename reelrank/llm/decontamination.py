@@ -2,7 +2,8 @@
 
 Windows of an item's size are embedded by random walks that turn edit distance into Hamming
 distance. Sampled coordinates of the embeddings are looked up among those of the items, and every
-hit is checked by its exact edit distance. The corpus is only scanned, never shuffled.
+hit is checked by its exact edit distance. Windows with too few of the benchmark's word pairs to
+match any item are not embedded. The corpus is only scanned, never shuffled.
 """
 
 import math
@@ -58,7 +59,7 @@ def find_leaks(
     Returns ``doc_id, item_id, item_words, distance, last_word`` for the closest passage, or the
     first of equally close ones; words count from 0 and ignore case and punctuation. Null and empty
     texts match nothing. Null ids are passed on. A repeated document is reported each time, and a
-    repeated item once.
+    repeated item once. Other columns are ignored, and if either table is empty there are no rows.
     """
     return _leaks(docs, benchmark, settings, id_col, text_col).select(*_LEAK_COLUMNS)
 

@@ -62,7 +62,7 @@ def embedding_groups(
     Only vectors of one length are compared, and with ``label_col`` only those of one label. A null
     label links with nothing, nor does a vector that is null, empty, zero, or has a null or
     non-finite entry. Repeated rows link with each other. A null id names a ``component_id`` only
-    if the component has no other id.
+    if the component has no other id. Other columns are ignored, and an empty table gives no rows.
     """
     label, vector = F.col(label_col) if label_col else F.lit(0), F.col(vector_col)
     # Two hashes, because 64 bits are too few to tell billions of vectors apart.

@@ -76,7 +76,8 @@ class LanguageModel:
         """A struct of ``lang`` and ``score``, the share of the text's n-grams that it explains.
 
         A text that is null or has no letter gets ``und`` and 0, as do all texts if the model knows
-        no language. Ties go to the language with the most training text, then by name.
+        no language. Ties go to the language with the most training text, then by name. The guess
+        depends on the whole text alone; repeated rows, other columns and an empty table do no harm.
         """
         returns = "struct<lang: string, score: double>"
         return by_slices(self._predict, as_text(text), returns, _SCORED_AT_ONCE)

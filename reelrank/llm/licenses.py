@@ -154,7 +154,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Add, or replace, a struct of each text's ``n_words`` and ``matches``.
 
-    Every row stays, repeats included. Null counts as empty, and overlapping matches are all listed.
+    Every row and column stays, repeats included, and an empty table stays empty. Null counts as an
+    empty text, which has no words. All matches are listed, however many and however they overlap.
     """
     index = build_license_index(docs, templates, text_col)
     return docs.withColumn(output_col, index.scan(text_col))

@@ -98,7 +98,8 @@ class BlockLabeller:
         """A whole page's content blocks, one per line, each with its white space collapsed.
 
         Null and empty pages, and those without content, give an empty text. Broken markup is read
-        as far as it goes. Repeated blocks all stay.
+        as far as it goes, and repeated blocks all stay. The text depends on its page alone, so
+        repeated rows, other columns and an empty table do no harm.
         """
         return by_slices(self.extract_batch, as_text(html), "string", 1 << 19)
 

@@ -63,6 +63,7 @@ def mark_repeats(
     Earlier means a lower id, or a lower offset in the same document. Null ids come last, and
     different texts under one id are ordered by their hash. Rows that agree in id and text are one
     document and get the same list. Null texts and those shorter than a window get an empty one.
+    Texts of any length are ranked whole, other columns stay, and an empty table stays empty.
     """
     extended = F.col("row").withField(output_col, F.col("spans"))
     marked = _rows_with_spans(docs, settings, id_col, text_col)

@@ -102,6 +102,8 @@ class UnigramTokenizer:
 
         Null and empty texts give an empty list, and bytes that are not valid UTF-8 count as U+FFFD.
         A space marker in the text itself is spelled in bytes, so it does not come back as a space.
+        Of equally likely paths, that with the longest last piece wins. The ids depend on the text
+        alone, so repeated rows, other columns and an empty table do no harm.
         """
         return by_slices(self.encode_batch, as_text(text), "array<int>", _ENCODED_AT_ONCE)
 

@@ -45,7 +45,7 @@ def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings(
     """The 64-bit SimHash of a text's word shingles.
 
     Words are split at ASCII white space, with A-Z lower-cased. A text shorter than a shingle is its
-    own shingle. A null text, or one without words, gets 0.
+    own shingle. A bit on which the shingles tie is 0. A null text, or one without words, gets 0.
     """
     kernel = partial(vantage.fingerprints, shingle_words=settings.shingle_words, seed=settings.seed)
     return by_slices(kernel, as_bytes(text), "bigint")
@@ -66,7 +66,8 @@ def near_duplicate_groups(
     """For every row: ``doc_id, fingerprint, component_id``, the lowest id that links lead to.
 
     Null and empty texts share the fingerprint 0 and so form one group. Repeated rows each get their
-    row. A null id links like any other but names a component only if it has no other id.
+    row. A null id links like any other but names a component only if it has no other id. Other columns
+    are ignored, and an empty table gives no rows.
     """
     members = _members(docs, settings, id_col, text_col)
     lowest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -77,7 +77,8 @@ class TokenCounter:
         """The number of tokens in a whole text, without begin or end tokens.
 
         Null and empty texts have none. The string of a special token counts as that one token, and
-        bytes that are not valid UTF-8 count as U+FFFD.
+        bytes that are not valid UTF-8 count as U+FFFD. The count depends on the text alone, so
+        repeated rows, other columns and an empty table do no harm.
         """
         return by_slices(self.count_batch, as_text(text), "bigint", _COUNTED_AT_ONCE)
 

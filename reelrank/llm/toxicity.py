@@ -52,7 +52,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how surely the worst passage of a whole text is toxic.
 
-        Null and empty texts get the lowest score that the model gives.
+        Null and empty texts get the lowest score that the model gives. A score depends on its text
+        alone, so repeated rows score alike, and other columns and an empty table do no harm.
         """
         return by_slices(self.score_batch, as_text(text), "double")
 
