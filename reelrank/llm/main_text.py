@@ -54,22 +54,24 @@ def _vectors(pages: Sequence[Sequence[Leaf]]) -> Ragged:
     counts = np.bincount(cells, minlength=len(leaves) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS)
     n_words = buckets.lengths[:, None]
     bounds = offsets_of([len(page) for page in pages])
-    boxes = Ragged(np.array([leaf.boxes for leaf in leaves], np.int64).reshape(-1, 2), bounds)
-    place = _places(boxes, buckets.lengths * [not leaf.path & BIT["a"] for leaf in leaves])
+    place = _places(leaves, Ragged(buckets.lengths, bounds))
     columns = [paths, counts / (n_words + 2), np.log1p(n_words) / 2 - 1, place]
     return Ragged(np.hstack([*columns, np.ones_like(n_words)], dtype=np.float32), bounds)
 
 
-def _places(boxes: Ragged, prose_words: np.ndarray) -> np.ndarray:
-    """The share of its page's prose in each leaf's two boxes, and which the leaf before is in."""
-    pages = boxes.rows()
-    _, ids = np.unique(pages[:, None] << 32 | boxes.values, return_inverse=True)
-    own, outer = ids.reshape(-1, 2).T
-    direct, nested = (np.bincount(box, prose_words, ids.size) for box in (own, outer))
-    masses = np.column_stack([direct[own], direct[outer], nested[outer]])
-    shares = masses / (1 + np.bincount(pages, prose_words)[pages, None])
-    shared = [box == np.insert(last, 0, -1)[:-1] for box in (own, outer) for last in (own, outer)]
-    return np.column_stack([2 * shares, *shared])
+def _places(leaves: list[Leaf], n_words: Ragged) -> np.ndarray:
+    """Which boxes a leaf shares with the one before, and their part of the prose and headlines."""
+    pages = n_words.rows()
+    boxes = np.array([leaf.boxes for leaf in leaves], np.int64).reshape(-1, 2)
+    own, outer = np.unique(pages[:, None] << 32 | boxes, return_inverse=True)[1].reshape(-1, 2).T
+    columns = [box == np.insert(last, 0, -1)[:-1] for box in (own, outer) for last in (own, outer)]
+    prose = n_words.values * [not leaf.path & BIT["a"] for leaf in leaves]
+    headlines = [bool(leaf.path & BIT["h1"]) for leaf in leaves]
+    for amounts in (prose, headlines):
+        direct, nested = (np.bincount(box, amounts, boxes.size) for box in (own, outer))
+        totals = np.maximum(np.bincount(pages, amounts), 1)[pages]
+        columns += [2 * mass / totals for mass in (direct[own], direct[outer], nested[outer])]
+    return np.column_stack(columns)
 
 
 @dataclass(frozen=True)
