@@ -66,8 +66,8 @@ def near_duplicate_groups(
     """For every row: ``doc_id, fingerprint, component_id``, the lowest id that links lead to.
 
     Null and empty texts share the fingerprint 0 and so form one group. Repeated rows each get their
-    row. A null id links like any other but names a component only if it has no other id. Other columns
-    are ignored, and an empty table gives no rows.
+    row. A null id links like any other but names a component only if it has no other id. Other
+    columns are ignored, and an empty table gives no rows.
     """
     members = _members(docs, settings, id_col, text_col)
     lowest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
