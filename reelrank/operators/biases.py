@@ -7,7 +7,7 @@ from reelrank import limits
 from reelrank.functions.ratings import PAIR, is_valid
 from reelrank.model import both_sides
 from reelrank.operators.skew import skew_join
-from reelrank.sources.scratch import cached, materialize
+from reelrank.sources.scratch import cached, materialize, scratch_scope
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -> DataFrame:
@@ -27,11 +27,12 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -
 
     # A user has one pair per movie at most. So with a small catalog the pairs can stay partitioned
     # by user, and no iteration shuffles them again.
-    if n_movies <= limits.HOT_KEY_ROWS.of(ratings):
-        with cached(pairs.repartition(limits.busy_tasks(valid), "user_id")) as by_user:
-            biases = _alternate(by_user, iterations, damping, _join_in_place)
-    else:
-        biases = _alternate(materialize(pairs), iterations, damping, _join_salted)
+    with scratch_scope(ratings.sparkSession) as keep:
+        if n_movies <= limits.HOT_KEY_ROWS.of(ratings):
+            with cached(pairs.repartition(limits.busy_tasks(valid), "user_id")) as by_user:
+                biases = keep(_alternate(by_user, iterations, damping, _join_in_place))
+        else:
+            biases = keep(_alternate(materialize(pairs), iterations, damping, _join_salted))
     return biases.withColumn("global_mean", global_mean)
 
 
@@ -56,4 +57,4 @@ def _alternate(pairs: DataFrame, iterations: int, damping: float, join_users) ->
         movies = materialize(refit("movie_id", biased))
         users = refit("user_id", skew_join(pairs, movies, "movie_id"))
     columns = ["id", "n_ratings", "bias"]
-    return both_sides(materialize(users).toDF(*columns), movies.toDF(*columns))
+    return both_sides(users.toDF(*columns), movies.toDF(*columns))

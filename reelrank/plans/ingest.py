@@ -3,6 +3,8 @@
 A bad line never stops a job and is never lost: it goes to a quarantine table with its reason.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,15 @@ from reelrank.sources.scratch import cached, materialize, output_folder, scratch
 from reelrank.sources.table import Table
 
 
+def _parsed_once(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Holds the verdicts for several readers, with the text of the rejected lines only."""
+    rejected_text = F.when(F.col("status") == lines.REJECTED, F.col("line"))
+    return cached(parsed.withColumn("line", rejected_text))
+
+
 def _publish(parsed: DataFrame, table_dir: str) -> DataFrame:
     spark = parsed.sparkSession
-    only_bad_text = F.when(F.col("status") == lines.REJECTED, F.col("line"))
-    with cached(parsed.withColumn("line", only_bad_text)) as verdicts:
+    with _parsed_once(parsed) as verdicts:
         Table(spark, f"{table_dir}_quarantine").replace(lines.rejected(verdicts))
         return Table(spark, table_dir).replace(lines.accepted(verdicts))
 
@@ -54,9 +61,9 @@ def merge_rating_lines(delivered: DataFrame, table: Table) -> DataFrame:
     The later rating of a pair wins, then the higher, so neither the order of deliveries nor their
     repetition matters.
     """
-    parsed = lines.parse_rating_lines(delivered)
-    _quarantine(parsed, table)
-    incoming = materialize(current_ratings(lines.accepted(parsed)))
+    with _parsed_once(lines.parse_rating_lines(delivered)) as parsed:
+        _quarantine(parsed, table)
+        incoming = materialize(current_ratings(lines.accepted(parsed)))
     changes = materialize(rating_changes(incoming, table.read(if_absent=incoming.schema)))
     table.upsert(changes.select(RATING_COLUMNS), PAIR)
     return changes.select(*PAIR, "change")
@@ -67,11 +74,11 @@ def merge_movie_lines(delivered: DataFrame, table: Table) -> DataFrame:
 
     Each movie takes its last accepted line, by file name and then position. Nothing is deleted.
     """
-    parsed = lines.parse_movie_lines(delivered)
-    _quarantine(parsed, table)
     entry = F.struct("title", "genres")
     last = F.max_by(entry, F.struct("file_name", "line_no")).alias("entry")
-    incoming = lines.accepted(parsed).groupBy("movie_id").agg(last)
+    with _parsed_once(lines.parse_movie_lines(delivered)) as parsed:
+        _quarantine(parsed, table)
+        incoming = materialize(lines.accepted(parsed).groupBy("movie_id").agg(last))
     stored = table.read(if_absent=schemas.MOVIES).select("movie_id", entry.alias("stored"))
     compared = incoming.join(stored, "movie_id", "left")
     changes = materialize(compared.where(~F.col("entry").eqNullSafe(F.col("stored"))))

@@ -16,11 +16,8 @@ from pyspark.sql.types import StructType
 
 from reelrank.sources import folders
 
-# Upserts that readers merge on the fly before the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
-
-# This many appended parts of one tier are merged into one part of the next. The number of live
-# parts, and of times that a row is rewritten, thus grows with the logarithm of the appends.
+# This many parts of one tier are merged into one part of the next. The number of live parts, and of
+# times that a row is rewritten, thus grows only with the logarithm of the number of writes.
 PARTS_PER_TIER = 8
 
 
@@ -134,11 +131,10 @@ class Table:
         """The stored parts and their tiers, after whatever merging is due."""
         parts = manifest["parts"]
         tiers = manifest.get("tiers", [0] * len(parts))
-        rekeyed = len(parts) > 1 and manifest["key"] != key
-        if rekeyed or key and len(parts) > MAX_PENDING_UPSERTS:
+        if len(parts) > 1 and manifest["key"] != key:
             return [self._write(self._contents(manifest))], [tiers[0] + 1]
-        while not key and tiers[-PARTS_PER_TIER:] == [tiers[-1]] * PARTS_PER_TIER:
-            merged = self._write(self._scan(manifest, parts[-PARTS_PER_TIER:]))
+        while tiers[-PARTS_PER_TIER:] == [tiers[-1]] * PARTS_PER_TIER:
+            merged = self._write(self._contents(manifest | {"parts": parts[-PARTS_PER_TIER:]}))
             parts = [*parts[:-PARTS_PER_TIER], merged]
             tiers = [*tiers[:-PARTS_PER_TIER], tiers[-1] + 1]
         return parts, tiers

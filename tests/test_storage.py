@@ -68,7 +68,7 @@ def test_a_replayed_batch_returns_what_it_stored_before(spark, tmp_path, rows):
 
 
 def test_many_upserts_are_merged_and_nothing_is_removed(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(table, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(table, "PARTS_PER_TIER", 2)
     stored = Table(spark, tmp_path)
     for number in range(6):
         stored.upsert(rows((0, str(number)), (number + 1, "new")), ["key"], number)
