@@ -7,7 +7,7 @@ non-negative risk estimator", 2017).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ class ToxicitySettings:
 
     It weighs the ``max_terms`` words and stems that are most over-represented among the positives.
     Each must occur in ``min_positives`` of them, and an estimated ``min_precision`` of the texts
-    that have it must be toxic. ``sparsity`` is the L1 penalty in units of one positive's loss.
+    that have it must be toxic. ``sparsity`` is the L1 penalty in units of one positive's loss. Each
+    step hides a share ``dropout`` of the evidence, so that a text needs few terms to be caught.
     """
 
     max_positives: int = 3_000
@@ -37,7 +38,8 @@ class ToxicitySettings:
     max_terms: int = 512
     min_positives: int = 2
     min_precision: float = 0.3
-    sparsity: float = 0.05
+    sparsity: float = 0.02
+    dropout: float = 0.15
     steps: int = 600
     learning_rate: float = 0.1
 
@@ -75,12 +77,14 @@ def fit_positive_unlabelled(
     as_toxic = one_positive * positive
     as_clean = ~positive / max((~positive).sum(), 1) - as_toxic
     weights, bias = np.zeros(n_terms), np.array([np.log(prior / (1 - prior))])
-    optimiser = Adam({"weights": weights, "bias": bias})
+    optimiser, random = Adam({"weights": weights, "bias": bias}), np.random.default_rng(0)
     for step in range(settings.steps):
-        scores = sigmoid(bias + evidence.times(weights))
+        shown = random.random(len(evidence.values)) >= settings.dropout
+        visible = replace(evidence, values=evidence.values * shown)
+        scores = sigmoid(bias + visible.times(weights))
         clean_risk = as_clean @ scores
         slopes = (np.sign(clean_risk) * as_clean - as_toxic) * scores * (1 - scores)
-        by_term = evidence.gradient(slopes, n_terms) + settings.sparsity * one_positive
+        by_term = visible.gradient(slopes, n_terms) + settings.sparsity * one_positive
         rate = settings.learning_rate * (1 - step / settings.steps)
         optimiser.step({"weights": by_term, "bias": slopes.sum()}, rate)
         np.maximum(weights, 0, out=weights)
