@@ -63,8 +63,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _END_TAG = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _UNSHOWN_TAGS}
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A class such as "has-sidebar" describes the layout of an element, not its own role.
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no)[-_]\S*+")
+# Classes such as "has-sidebar" and "category-social" do not name an element's own role.
+_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*+")
 _OVERLONG_REFERENCE = re.compile(r"(?<=&#)0*+(\d{0,8})\d*+(?<=\d{8})")
 
 

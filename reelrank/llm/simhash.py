@@ -31,7 +31,8 @@ _SAMPLED_PER_SHARD = 64
 class SimHashSettings:
     """What counts as a near duplicate, and how the search is cut up.
 
-    Shards aim at ``shard_size`` fingerprints. At most ``max_sample`` fingerprints reach the driver.
+    Shards aim at ``shard_size`` fingerprints, as far as a sample of ``max_sample`` can cut them. A
+    shard that has more than ``tile_size`` is shared between several tasks.
     """
 
     shingle_words: int = 3
@@ -39,6 +40,7 @@ class SimHashSettings:
     seed: int = 42
     shard_size: int = 16_384
     max_sample: int = 1 << 20
+    tile_size: int = 1 << 22
 
 
 def fingerprint(text: Column | str, settings: SimHashSettings = SimHashSettings()) -> Column:
@@ -109,5 +111,5 @@ def _search(rows: DataFrame, settings: SimHashSettings, links_of_shard: Callable
     shards = materialize(frames.flat_map(points, tree.assign, "shard bigint, fingerprint bigint"))
     link = partial(links_of_shard, radius=settings.max_distance)
     return frames.compare_within_groups(
-        shards, ["shard"], "fingerprint", link, "a bigint, b bigint", 4 * settings.shard_size
+        shards, ["shard"], "fingerprint", link, "a bigint, b bigint", settings.tile_size
     )

@@ -53,7 +53,8 @@ def test_every_close_pair_is_found_even_in_a_dense_cluster(spark, shard_size):
             points.add(point := point ^ 1 << draw.randrange(64))
     points = sorted(point - 2**63 for point in points)
     rows = spark.createDataFrame([*zip([*points, *points, None])], "fingerprint long")
-    found = simhash.close_fingerprints(rows, SimHashSettings(shard_size=shard_size))
+    settings = SimHashSettings(shard_size=shard_size, tile_size=4 * shard_size)
+    found = simhash.close_fingerprints(rows, settings)
     pairs = ((a, b, distance(a, b)) for a, b in combinations(points, 2))
     assert rows_of(found) == [pair for pair in pairs if pair[2] <= 2]
 
@@ -65,7 +66,7 @@ def test_a_drifting_chain_of_near_copies(spark, both_plans):
         texts[number] = " ".join(words)
     _, expected = direct_components(texts)
     docs = docs_of(spark, texts.values())
-    groups = simhash.near_duplicate_groups(docs, SimHashSettings(shard_size=8))
+    groups = simhash.near_duplicate_groups(docs, SimHashSettings(shard_size=8, tile_size=32))
     assert 1 < len(set(expected.values())) < 60
     assert dict(groups.select("doc_id", "component_id").collect()) == expected
 
