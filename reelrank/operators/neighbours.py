@@ -82,7 +82,7 @@ def _without_spare_copies(corpus: DataFrame, needed: int) -> DataFrame:
 
 
 def fit_index(corpus: DataFrame) -> Tree:
-    """A tree whose top is fitted on the driver, and whose cells the executors cut further."""
+    """A tree whose top is fitted to one sample, and whose cells the executors cut further."""
     size = corpus.count()
     cell_size = min(4 * math.sqrt(size), limits.CELL_VECTORS.of(corpus))
     depth = max(0, round(math.log2(size / cell_size)))
