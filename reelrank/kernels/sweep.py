@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.kernels.arrays import to_matrix, unnest
+from reelrank.kernels.memory import reuse_freed_arrays
 from reelrank.kernels.normal_equations import solve_sums, sum_observations, sums_width
 
 
@@ -23,6 +24,7 @@ class Sweep:
     """Works on batches of ``user_id, history``, given all movies' ``id, features`` in id order."""
 
     def __init__(self, movies: pa.Table, objective: Objective):
+        reuse_freed_arrays()
         self.ids, self.vectors = np.asarray(movies["id"]), to_matrix(movies["features"])
         self.rank, self.reg, self.implicit = objective
 

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 
 from reelrank.functions.vectors import COMPARISON_SCALE
 from reelrank.kernels.arrays import lengths_of, places_in_runs, row_dots, to_matrix, unnest
+from reelrank.kernels.memory import reuse_freed_arrays
 
 _SCORES_PER_STRIP = 1 << 19
 
@@ -96,6 +97,7 @@ def match(queries: pa.RecordBatch, shelves: list[Shelf]) -> Iterator[pa.RecordBa
     """Match queries of ``id, features, barred`` with every shelf, leaving out their barred ids."""
     if not len(queries):
         return
+    reuse_freed_arrays()
     ids, vectors = np.asarray(queries["id"]), to_matrix(queries["features"])
     barred_rows, barred_ids = map(np.asarray, unnest(queries["barred"]))
     for shelf in shelves:
