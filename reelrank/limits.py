@@ -34,6 +34,9 @@ CELL_VECTORS = Limit("spark.reelrank.cellVectors", 4_096)
 # A key with fewer rows than this is never worth splitting over several tasks.
 HOT_KEY_ROWS = Limit("spark.reelrank.hotKeyRows", 50_000)
 
+# Tasks that share each key when a stream is joined with a table too large to broadcast.
+STREAM_JOIN_SALTS = Limit("spark.reelrank.streamJoinSalts", 16)
+
 # Most running sums, at eight bytes each, that one process keeps for a least-squares fit.
 SUMS_IN_MEMORY = Limit("spark.reelrank.sumsInMemory", 16_000_000)
 

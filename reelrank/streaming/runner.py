@@ -12,8 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from reelrank import limits
 from reelrank.sources.scratch import is_local, scratch_scope
 
-_STATIC_JOIN_SALTS = 16
-
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State that never expires has to live on disk and not on the executors' heap.
@@ -108,6 +106,7 @@ def static_join(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     if limits.fits_broadcast(table):
         return stream.join(F.broadcast(table), key)
-    salted = stream.withColumn("_salt", F.spark_partition_id() % _STATIC_JOIN_SALTS)
-    copies = table.withColumn("_salt", F.explode(F.lit(list(range(_STATIC_JOIN_SALTS)))))
+    salts = limits.STREAM_JOIN_SALTS.of(table)
+    salted = stream.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.lit(list(range(salts)))))
     return salted.join(copies, [key, "_salt"]).drop("_salt")
