@@ -28,7 +28,7 @@ RANKS_SCHEMA = (
 PAIR_SCHEMA = "rank bigint, next_rank bigint, position bigint, block bigint, offset bigint"
 SPAN_SCHEMA = "doc_order bigint, text_key bigint, start bigint, stop bigint"
 
-_QUESTION = np.dtype([("hash", "<u8"), ("shift", "<i8"), ("offset", "<i4")])
+QUESTION = np.dtype([("hash", "<u8"), ("shift", "<i8"), ("offset", "<i4")])
 _ANSWER = np.dtype([("offset", "<i4"), ("lag", "<i8")])
 
 
@@ -93,35 +93,42 @@ class _Classes:
 
 @dataclass(frozen=True)
 class Seeding:
-    """The first ranks, by a hash of the ``width`` bytes at each position."""
+    """The first ranks, by a hash of the ``width`` bytes at each position.
+
+    Blocks ask about one share of the hashes in each of ``n_passes``, and then learn all answers.
+    """
 
     width: int
+    n_passes: int
     n_buckets: int
 
-    def _classes(self, block: Block) -> tuple[np.ndarray, _Classes]:
+    def _classes(self, block: Block, share: int | None = None) -> tuple[np.ndarray, _Classes]:
         texts = block.texts()
         hashes = gram_hashes(texts.values, self.width).view(np.int64)
-        offsets = np.flatnonzero(texts.has_room(self.width))
+        wanted = texts.has_room(self.width)
+        if share is not None:
+            wanted &= (hashes >> 48 & 0xFFFF) * self.n_passes >> 16 == share
+        offsets = np.flatnonzero(wanted)
         # Sorting values is faster than sorting indices, so the offsets replace the low hash bits.
         # Should that split a class, its parts meet again in their bucket.
         low_bits = (1 << len(hashes).bit_length()) - 1
         members = np.sort(hashes[offsets] & ~low_bits | offsets) & low_bits
         return hashes.view(np.uint64), _Classes(members, block.positions(), hashes[members])
 
-    def ask(self, blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def ask(self, blocks: pa.RecordBatch, share: int) -> Iterator[pa.RecordBatch]:
         """Send each distinct hash of a block, with its first position, to the hash's bucket."""
         for block in Block.each(blocks):
-            hashes, classes = self._classes(block)
+            hashes, classes = self._classes(block, share)
             firsts = np.full(len(hashes), -1)
             firsts[classes.speakers] = classes.firsts
             offsets = np.flatnonzero(firsts >= 0)
             shifts, hashes = firsts[offsets] - offsets, hashes[offsets]
-            questions = parcels.records_of(_QUESTION, hashes, shifts, offsets)
+            questions = parcels.records_of(QUESTION, hashes, shifts, offsets)
             yield parcels.pack(questions, hashes % self.n_buckets, block.number)
 
     def answer(self, bucket: pa.Table) -> pa.Table:
         """Tell the blocks that share a hash how much earlier it occurs first."""
-        questions, blocks = parcels.unpack(bucket, _QUESTION)
+        questions, blocks = parcels.unpack(bucket, QUESTION)
         hashes = questions["hash"].copy()
         order, lags = np.argsort(hashes), np.full(len(hashes), UNIQUE)
         _Classes(order, questions["shift"] + questions["offset"], hashes[order]).rerank(lags)

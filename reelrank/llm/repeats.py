@@ -10,9 +10,10 @@ Two exact reductions come first: copies of a text are ranked once, and a sieve l
 positions that cannot recur. Blocks send each distinct key once, so no passage is a hot key.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,20 +32,23 @@ from reelrank.sources.scratch import materialize, prompt_shuffle_cleanup, releas
 
 _BLOCKS_PER_TASK = 24
 _BLOCKS_PER_SIEVE_BUCKET = 16
+_BLOCKS_IN_SMALLEST_PASS = 16
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """``min_bytes`` decides the result; the others only trade memory against time.
+    """``min_bytes`` decides the result; the others only trade memory and disk against time.
 
     First ranks come from a 64-bit hash of ``seed_bytes`` bytes. A collision matters only between
     two windows that agree in all their other bytes. A task ranks about ``block_bytes`` positions at
-    once.
+    once. First ranks are given in as many passes as it takes for the hashes of one pass to stay
+    within ``shuffle_ratio`` times the size of the texts.
     """
 
     min_bytes: int = 100
     seed_bytes: int = 25
     block_bytes: int = 1 << 19
+    shuffle_ratio: float = 3.0
 
     def __post_init__(self):
         if min(self.min_bytes, self.seed_bytes, self.block_bytes) < 1:
@@ -136,14 +140,16 @@ def _repeated_spans(texts: DataFrame, settings: RepeatSettings) -> DataFrame:
         originals = materialize(equal_texts.agg(F.min("doc_order").alias("doc_order")).drop("text"))
         copies = catalog.join(originals, DOCUMENT_KEY, "left_anti")
         whole_texts = copies.select(*DOCUMENT_KEY, F.lit(0), "n_bytes").distinct()
-        ranked = _ranked_repeats(_stretches(texts, originals, settings), settings)
-        return keep(_maximal(ranked.union(whole_texts)))
+        text_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 1
+        stretches = _stretches(texts, originals, text_bytes, settings)
+        return keep(_maximal(_ranked_repeats(stretches, text_bytes, settings).union(whole_texts)))
 
 
-def _stretches(texts: DataFrame, originals: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _stretches(
+    texts: DataFrame, originals: DataFrame, text_bytes: int, settings: RepeatSettings
+) -> DataFrame:
     """The parts of the original texts that pass the sieve, with their positions in the corpus."""
-    n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 0
-    n_buckets = 1 + n_bytes // (_BLOCKS_PER_SIEVE_BUCKET * settings.block_bytes)
+    n_buckets = 1 + text_bytes // (_BLOCKS_PER_SIEVE_BUCKET * settings.block_bytes)
     sieve = Sieve(settings.min_bytes, n_buckets, settings.block_bytes)
     # A retried task has to route every anchor as it did before, which takes the same batches.
     ordered = texts.select("text_key", "text").sortWithinPartitions("text_key")
@@ -159,7 +165,7 @@ def _stretches(texts: DataFrame, originals: DataFrame, settings: RepeatSettings)
     return materialize(frames.flat_map(marked, sieve.cut_stretches, STRETCH_SCHEMA))
 
 
-def _ranked_repeats(stretches: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _ranked_repeats(stretches: DataFrame, text_bytes: int, settings: RepeatSettings) -> DataFrame:
     """The byte ranges under the windows whose rank is an earlier position."""
     n_blocks = 1 + (stretches.agg(F.sum("size")).first()[0] or 0) // settings.block_bytes
     cores = stretches.sparkSession.sparkContext.defaultParallelism
@@ -167,8 +173,11 @@ def _ranked_repeats(stretches: DataFrame, settings: RepeatSettings) -> DataFrame
     blocks = _blocks(stretches, n_tasks, settings.block_bytes)
     release(stretches)
 
+    most_bytes = n_blocks * settings.block_bytes * doubling.QUESTION.itemsize
+    n_passes = math.ceil(most_bytes / (settings.shuffle_ratio * text_bytes))
+    n_passes = min(n_passes, 1 + n_blocks // _BLOCKS_IN_SMALLEST_PASS)
     length = min(settings.seed_bytes, settings.min_bytes)
-    ranks = _first_ranks(blocks, Seeding(length, 1 + n_blocks // 2), n_tasks)
+    ranks = _first_ranks(blocks, Seeding(length, n_passes, 1 + n_blocks // (2 * n_passes)), n_tasks)
     release(blocks)
     while length < settings.min_bytes and not ranks.where(F.array_max("lags") > 0).isEmpty():
         offset = min(length, settings.min_bytes - length)
@@ -189,12 +198,14 @@ def _blocks(stretches: DataFrame, n_tasks: int, block_bytes: int) -> DataFrame:
 
 
 def _first_ranks(blocks: DataFrame, seeding: Seeding, n_tasks: int) -> DataFrame:
-    # Both uses of the blocks then read one shuffle.
-    blocks = blocks.repartition(n_tasks, "block")
-    questions = frames.flat_map(blocks, seeding.ask, parcels.SCHEMA)
-    buckets = questions.repartition(n_tasks, "receiver").groupBy("receiver")
-    answers = frames.map_groups(buckets, seeding.answer, parcels.SCHEMA)
-    return _update(blocks, answers.withColumnRenamed("receiver", "block"), seeding.learn, n_tasks)
+    def answers(share: int) -> DataFrame:
+        questions = frames.flat_map(dealt, partial(seeding.ask, share=share), parcels.SCHEMA)
+        buckets = questions.repartition(n_tasks, "receiver").groupBy("receiver")
+        return materialize(frames.map_groups(buckets, seeding.answer, parcels.SCHEMA))
+
+    dealt = blocks.repartition(n_tasks, "block")
+    replies = reduce(DataFrame.union, map(answers, range(seeding.n_passes)))
+    return _update(blocks, replies.withColumnRenamed("receiver", "block"), seeding.learn, n_tasks)
 
 
 def _doubled_ranks(ranks: DataFrame, step: Doubling, n_tasks: int) -> DataFrame:
