@@ -4,6 +4,9 @@ Every stage takes the session, the documents that the stage before it kept, and
 All but the last return the columns that they were given, and each accepts an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,27 @@ from reelrank.llm.repeats import remove_repeats
 from reelrank.llm.simhash import drop_near_duplicates
 from reelrank.sources.scratch import materialize, release
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session send texts to Python 8 MB at a time, unless it has a limit of its own.
+
+    Executors keep the buffers of their largest batches, and over five stages those add up.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES, None) is None:
+            spark.conf.set(_BATCH_BYTES, 8 << 20)
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly in one of the labelled languages.
 
@@ -24,22 +47,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keep_identified(docs, train_language_model(docs))
 
 
+@_in_small_batches
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each SimHash group. Repeated rows, and all empty texts, form groups."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats earlier text, update ``n_chars``, and drop rows with no text left."""
     cut = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
     return cut.where("n_chars > 0")
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``; null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row into SentencePiece ids; null and empty texts get none."""
     return encode_documents(docs)
