@@ -24,7 +24,7 @@ SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 
-_ENCODED_AT_ONCE = 1 << 22
+_ENCODED_AT_ONCE = 1 << 21
 _DECODED_AT_ONCE = 1 << 16
 
 
