@@ -30,7 +30,7 @@ from reelrank.llm.kernels.winnowing import STRETCH_SCHEMA, Sieve
 from reelrank.operators.ranking import running_total
 from reelrank.sources.scratch import materialize, prompt_shuffle_cleanup, release, scratch_scope
 
-_BLOCKS_PER_TASK = 24
+_BLOCKS_PER_TASK = 12
 _BLOCKS_PER_SIEVE_BUCKET = 16
 _BLOCKS_IN_SMALLEST_PASS = 16
 
