@@ -199,18 +199,16 @@ def _blocks(stretches: DataFrame, n_tasks: int, block_bytes: int) -> DataFrame:
 
 def _first_ranks(blocks: DataFrame, seeding: Seeding, n_tasks: int) -> DataFrame:
     def answers(share: int) -> DataFrame:
-        questions = frames.flat_map(dealt, partial(seeding.ask, share=share), parcels.SCHEMA)
+        questions = frames.flat_map(blocks, partial(seeding.ask, share=share), parcels.SCHEMA)
         buckets = questions.repartition(n_tasks, "receiver").groupBy("receiver")
         return materialize(frames.map_groups(buckets, seeding.answer, parcels.SCHEMA))
 
-    dealt = blocks.repartition(n_tasks, "block")
     replies = reduce(DataFrame.union, map(answers, range(seeding.n_passes)))
     return _update(blocks, replies.withColumnRenamed("receiver", "block"), seeding.learn, n_tasks)
 
 
 def _doubled_ranks(ranks: DataFrame, step: Doubling, n_tasks: int) -> DataFrame:
     """Sort the positions by their pairs of ranks; the first of equal pairs gives the new rank."""
-    ranks = ranks.repartition(n_tasks, "block")
     pairs = frames.flat_map(ranks, step.open_pairs, doubling.PAIR_SCHEMA)
     equal_pairs = Window.partitionBy("rank", "next_rank")
     reranked = pairs.select(
