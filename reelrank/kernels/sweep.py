@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from reelrank.kernels.arrays import to_matrix, unnest
+from reelrank.kernels.arrays import to_matrix
+from reelrank.kernels.histories import Histories
 from reelrank.kernels.memory import reuse_freed_arrays
 from reelrank.kernels.normal_equations import solve_sums, sum_observations, sums_width
 
@@ -21,7 +21,7 @@ class Objective(NamedTuple):
 
 
 class Sweep:
-    """Works on batches of ``user_id, history``, given all movies' ``id, features`` in id order."""
+    """Works on blocks of users' histories, given all movies' ``id, features`` in id order."""
 
     def __init__(self, movies: pa.Table, objective: Objective):
         reuse_freed_arrays()
@@ -31,25 +31,22 @@ class Sweep:
     def _background(self, vectors: np.ndarray) -> np.ndarray:
         return self.implicit * (vectors.T @ vectors)[np.triu_indices(self.rank)]
 
-    def _observations(self, histories: pa.RecordBatch):
-        users, entries = unnest(histories["history"])
-        movie_ids, weights, targets = map(np.asarray, entries.flatten())
-        return users, np.asarray(pc.index_in(movie_ids, pa.array(self.ids))), weights, targets
+    def solve_users(self, block: Histories) -> pa.RecordBatch:
+        rated = self.vectors[np.searchsorted(self.ids, block.movie_ids)]
+        sums = sum_observations(
+            block.users(), len(block.user_ids), rated, block.movies, block.weights, block.targets
+        )
+        return solve_sums(block.user_ids, sums, self.rank, self.reg, self._background(self.vectors))
 
-    def solve_users(self, histories: pa.RecordBatch) -> pa.RecordBatch:
-        users, movies, *values = self._observations(histories)
-        sums = sum_observations(users, len(histories), self.vectors, movies, *values)
-        background = self._background(self.vectors)
-        return solve_sums(histories["user_id"], sums, self.rank, self.reg, background)
-
-    def movie_shares(self, batches: Iterable[pa.RecordBatch], n_blocks: int) -> pa.RecordBatch:
+    def movie_shares(self, histories: Iterable[Histories], n_blocks: int) -> pa.RecordBatch:
         """These users' share of each block of movies' sums, packed after the common background."""
         sums = np.zeros((len(self.ids), sums_width(self.rank)))
         background = self._background(self.vectors[:0])
-        for histories in batches:
-            solved = to_matrix(self.solve_users(histories)["features"])
-            users, movies, *values = self._observations(histories)
-            sums += sum_observations(movies, len(self.ids), solved, users, *values)
+        for block in histories:
+            solved = to_matrix(self.solve_users(block)["features"])
+            values = block.users(), block.weights, block.targets
+            rated = np.searchsorted(self.ids, block.movie_ids)
+            sums[rated] += sum_observations(block.movies, len(rated), solved, *values)
             background += self._background(solved)
         packed = [np.append(background, part).tobytes() for part in np.array_split(sums, n_blocks)]
         return pa.record_batch({"block": np.arange(n_blocks, dtype=np.int32), "sums": packed})

@@ -18,7 +18,7 @@ from reelrank.kernels.sweep import Objective
 from reelrank.model import FactorModel, in_single_precision, new_metadata
 from reelrank.operators.alternation import alternation
 from reelrank.operators.least_squares import DEFAULT_REG, as_observations, with_counts
-from reelrank.sources.scratch import materialize, scratch_scope
+from reelrank.sources.scratch import materialize, prompt_shuffle_cleanup, scratch_scope
 from reelrank.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -49,10 +49,11 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
     """
     unit = settings.alpha if settings.implicit else 1.0
     objective = Objective(settings.rank, settings.reg / unit, settings.implicit)
-    with scratch_scope(ratings.sparkSession) as keep:
+    with prompt_shuffle_cleanup(ratings.sparkSession), scratch_scope(ratings.sparkSession) as keep:
         observations = _observations(ratings, settings)
         movies = materialize(_random_start(observations, settings))
-        with alternation(observations, movies.count(), objective) as steps:
+        n_movies, n_rows = movies.agg(F.count("*"), F.sum("n")).first()
+        with alternation(observations, n_movies, n_rows, objective) as steps:
             for _ in range(settings.iterations):
                 movies = steps.next_movies(movies)
             movies = keep(in_single_precision(with_counts(movies, unit)))
@@ -63,7 +64,7 @@ def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> Fact
 def _random_start(observations: DataFrame, settings: AlsSettings) -> DataFrame:
     # A shared first entry lets the first half-step fit each user's mean rating.
     noise = [uniform(["id"], f"start {i}", settings.seed) - 0.5 for i in range(1, settings.rank)]
-    rated = observations.select(F.col("movie_id").alias("id")).distinct()
+    rated = observations.groupBy(F.col("movie_id").alias("id")).agg(F.count("*").alias("n"))
     return rated.withColumn("features", F.array(F.lit(1.0), *noise))
 
 
@@ -115,7 +116,8 @@ def continue_als(
     finished = progress.read().groupBy("iteration").agg(rmse).collect() if progress.exists() else []
     errors = [row.rmse for row in sorted(finished)[: settings.iterations]]
     movies = movies_after(len(errors))
-    with alternation(observations, n_movies, Objective(settings.rank, settings.reg)) as steps:
+    objective = Objective(settings.rank, settings.reg)
+    with alternation(observations, n_movies, n_ratings, objective) as steps:
         for iteration in range(len(errors) + 1, settings.iterations + 1):
             fit = Observation()
             solved = steps.next_movies(movies).withColumn("iteration", F.lit(iteration))

@@ -5,20 +5,29 @@ id in one task. Here repeats are merged first, and each movie's normal equations
 tasks.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelrank import limits
+from reelrank.kernels.histories import deal, pack, unpack
 from reelrank.kernels.normal_equations import sums_width
 from reelrank.kernels.sweep import Objective, Sweep
 from reelrank.operators import least_squares
 from reelrank.sources.scratch import cached, materialize, release, scratch_scope
 
+# In each iteration a task sends sums for the whole catalog, so it should stand for many ratings.
+_BLOCKS_PER_TASK = 16
+
+_DEALT = (
+    "block int, user_id array<bigint>, movie_id array<bigint>, "
+    "weight array<double>, target array<double>"
+)
+
 
 class JoinedSteps:
     """For any catalog: every half-step joins the pairs with the other side's vectors."""
@@ -78,7 +87,7 @@ class BroadcastSteps:
 
         def solve_users(batches):
             sweep = Sweep(shared.value, objective)
-            return map(sweep.solve_users, batches)
+            return map(sweep.solve_users, unpack(batches))
 
         return self._histories.mapInArrow(solve_users, least_squares.SOLUTIONS)
 
@@ -87,7 +96,7 @@ class BroadcastSteps:
         n_blocks = min(movies.sparkSession.sparkContext.defaultParallelism, self._n_movies)
 
         def sum_shares(batches):
-            yield Sweep(shared.value, objective).movie_shares(batches, n_blocks)
+            yield Sweep(shared.value, objective).movie_shares(unpack(batches), n_blocks)
 
         def solve_block(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -99,21 +108,34 @@ class BroadcastSteps:
         return blocks.applyInArrow(solve_block, least_squares.SOLUTIONS)
 
 
+def _history_blocks(observations: DataFrame, n_rows: int) -> DataFrame:
+    """One row of ``histories`` per block of users, spread evenly over whole waves of tasks."""
+    size = limits.RATINGS_IN_MEMORY.of(observations)
+    cores = observations.sparkSession.sparkContext.defaultParallelism
+    n_tasks = cores * math.ceil(n_rows / (cores * _BLOCKS_PER_TASK * size))
+    n_blocks = n_tasks * math.ceil(n_rows / (n_tasks * size))
+
+    def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"histories": [pack(batches, size)]})
+
+    dealt = observations.mapInArrow(lambda batches: deal(batches, n_blocks, size), _DEALT)
+    blocks = dealt.repartitionById(n_tasks, "block").groupBy("block")
+    return blocks.applyInArrow(pack_block, "histories binary")
+
+
 @contextmanager
 def alternation(
-    observations: DataFrame, n_movies: int, objective: Objective
+    observations: DataFrame, n_movies: int, n_rows: int, objective: Objective
 ) -> Iterator[JoinedSteps | BroadcastSteps]:
-    """Prepare ``observations`` of ``n_movies`` distinct movies for many iterations.
+    """Prepare ``n_rows`` ``observations`` of ``n_movies`` distinct movies for many iterations.
 
     Results must be stored before the block ends, since all that they depend on is then released.
     """
-    pairs = least_squares.merge_repeats(observations)
-    if not 0 < n_movies * sums_width(objective.rank) <= limits.SUMS_IN_MEMORY.of(pairs):
+    if not 0 < n_movies * sums_width(objective.rank) <= limits.SUMS_IN_MEMORY.of(observations):
+        pairs = least_squares.merge_repeats(observations)
         with closing(JoinedSteps(materialize(pairs), objective)) as steps:
             yield steps
         return
-    history = F.collect_list(F.struct("movie_id", "weight", "target")).alias("history")
-    by_user = pairs.repartition(limits.busy_tasks(observations), "user_id").groupBy("user_id")
-    with cached(by_user.agg(history)) as histories:
+    with cached(_history_blocks(observations, n_rows)) as histories:
         with closing(BroadcastSteps(histories, n_movies, objective)) as steps:
             yield steps

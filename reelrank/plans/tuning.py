@@ -14,7 +14,7 @@ from reelrank.operators.als import AlsSettings, train_als
 from reelrank.operators.sampling import fold_number, in_sample, in_training
 from reelrank.operators.scoring import error, rmse, score_pairs
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.scratch import prompt_shuffle_cleanup, scratch_scope
 
 # A fit is a long chain of short stages, so several at once use the cluster better.
 CONCURRENT_FITS = 4
@@ -27,7 +27,7 @@ def _run_trials(spark: SparkSession, trial: Callable[..., DataFrame], cases: Seq
         with scratch_scope(spark) as keep:
             return keep(trial(*case))
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    with prompt_shuffle_cleanup(spark), ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(run), case) for case in cases]
         return reduce(DataFrame.unionByName, [future.result() for future in running])
 

@@ -5,6 +5,7 @@ own under ``spark.checkpoint.dir`` and removes that folder, and nothing else, wh
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ _RUN_NAME = f"reelrank-{uuid.uuid4().hex}"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_switching = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -81,12 +84,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 @contextmanager
 def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each query's shuffle files as it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    # Blocks on several threads may end in any order; the last one puts the first value back.
+    with _switching:
+        before = _cleanup_before.setdefault(spark, [])
+        before.append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _switching:
+            spark.conf.set(_SHUFFLE_CLEANUP, before.pop())
 
 
 @contextmanager

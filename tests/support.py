@@ -1,5 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
+import json
+from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -46,6 +48,31 @@ def session_settings(spark, settings: dict):
             spark.conf.unset(key)
 
 
+@contextmanager
+def shuffled(spark, tmp_path):
+    """Yields the ``rows`` and ``bytes`` that a block shuffles, read from an event log at its end."""
+    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    (folder := tmp_path / "events").mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty(60_000)
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "log").read_text().splitlines()):
+        if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+            totals["rows"] += written["Shuffle Records Written"]
+            totals["bytes"] += written["Shuffle Bytes Written"]
+
+
 def as_table(name: str, rows: list[tuple]) -> pa.Table:
     fields = [field.split() for field in schemas.BY_TABLE[name].split(", ")]
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in fields})

@@ -26,6 +26,7 @@ from tests.support import (
     read_vectors,
     run_sql,
     session_settings,
+    shuffled,
     valid_ratings,
 )
 
@@ -75,6 +76,35 @@ def test_training_leaves_only_its_two_tables_behind(spark, odd_dir, plan):
     assert set(cached()) <= before
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_small_blocks_keep_repeats_wide_ids_and_uneven_stars(spark, implicit):
+    ratings = spark.range(0, 3_000, 1, 3).selectExpr(
+        "IF(id % 3 = 0, 0, id % 41 - 20) * 400000000000000000 AS user_id",
+        "xxhash64(id % 23) AS movie_id",
+        "0.5 + id % 1013 / 226D AS rating",
+    )
+    blocks = {limits.RATINGS_IN_MEMORY.key: 30, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    fits = []
+    for plan in (blocks, PLANS["joins"]):
+        with session_settings(spark, plan):
+            fits.append(sides(train_als(ratings, AlsSettings(2, 1, implicit=implicit)).vectors()))
+    for ours, theirs in zip(*fits):
+        assert_same_vectors(ours, theirs, 1e-6)
+
+
+def test_a_fit_shuffles_each_rating_once_and_keeps_no_shuffle_files(spark, tmp_path):
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {file for top in disk.localDirsString() for file in Path(top).glob("*/shuffle_*")}
+
+    ratings = spark.range(50_000).selectExpr("id % 997 user_id", "id % 53 movie_id", "3D rating")
+    before = shuffle_files()
+    with shuffled(spark, tmp_path) as moved:
+        train_als(ratings, AlsSettings(rank=2, iterations=2))
+        assert shuffle_files() <= before
+    assert 0 < moved["rows"] < 50_000
+
+
 def test_production_factors_on_sample_data(spark, small_dir, caplog):
     ratings = valid_ratings(small_dir)
     with caplog.at_level(logging.INFO, "reelrank"):
