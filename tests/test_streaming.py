@@ -20,6 +20,8 @@ from reelrank.streaming import retraining
 from reelrank.streaming.ingest import start_rating_ingest, stream_ingest_rating_files
 from reelrank.streaming.ratings import stream_user_vectors
 from reelrank.streaming.requests import stream_serve_requests
+from reelrank.streaming.runner import start_batches
+from reelrank.streaming.votes import stream_current_movie_ratings
 from tests.direct import assert_same_vectors, entries_by_id, fit_directly
 from tests.odd_data import COLD_USER, odd_tables
 from tests.support import (
@@ -87,6 +89,20 @@ def test_a_stream_resumes_without_losing_or_doubling(spark, odd_dir, tmp_path, n
         assert dict(refused.collect()) == expected.to_dict()
 
 
+def test_votes_are_flushed_with_each_batch_and_share_one_memory_budget(spark, odd_dir, tmp_path):
+    stream_current_movie_ratings(spark, odd_dir, tmp_path)
+    checkpoint = tmp_path / "checkpoints/movie_votes"
+    assert list(checkpoint.rglob("*.sst")) and not list(checkpoint.rglob("*.changelog"))
+
+    def note_setting(batch, _):
+        key = "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage"
+        bounded.append(batch.sparkSession.conf.get(key, None))
+
+    bounded, ratings = [], Dataset(spark, odd_dir).stream("ratings")
+    start_batches(ratings, note_setting, str(tmp_path / "other")).awaitTermination()
+    assert bounded == ["true"]
+
+
 def test_user_vectors_end_at_the_direct_fit(spark, odd_dir, tmp_path, both_plans):
     found = run_in_pieces(spark, stream_user_vectors, "ratings", tmp_path).toPandas()
     ratings, movies = valid_ratings(odd_dir), read_vectors(odd_dir, "movie_factors")
