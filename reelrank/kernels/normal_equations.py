@@ -12,11 +12,22 @@ from reelrank.kernels.arrays import to_lists
 
 _ENTRIES_PER_SOLVE = 1 << 22
 
+# Few enough for the operands of a batched product to stay in the processor's cache.
+_ENTRIES_PER_PRODUCT = 1 << 16
+
 
 def sums_width(rank: int) -> int:
     return 1 + rank + rank * (rank + 1) // 2
 
 
+def _batches_of_owners(counts: np.ndarray, rank: int) -> list[np.ndarray]:
+    """Owners with similar counts, who are padded to one length and share a batched product."""
+    owners = np.argsort(counts, kind="stable")
+    size_classes = np.frexp(counts[owners] ** 2)[1]
+    products = np.cumsum(counts[owners]) * rank // _ENTRIES_PER_PRODUCT
+    return np.split(owners, np.flatnonzero(np.diff(size_classes + products)) + 1)
+
+
 def sum_observations(owners, n_owners: int, vectors, partners, weights, targets) -> np.ndarray:
     """One row of sums per owner. Observation ``n`` has ``y = vectors[partners[n]]``."""
     rank = vectors.shape[1]
@@ -25,16 +36,13 @@ def sum_observations(owners, n_owners: int, vectors, partners, weights, targets)
     counts = np.bincount(owners, minlength=n_owners)
     starts = np.cumsum(counts) - counts
     sums = np.zeros((n_owners, sums_width(rank)))
-    # Owners with similar counts are padded to one length and share a batched matrix product.
-    size_classes = np.frexp(counts**2)[1]
-    for size_class in np.unique(size_classes[counts > 0]):
-        members = np.flatnonzero(size_classes == size_class)
-        places = np.arange(counts[members].max())
+    for members in _batches_of_owners(counts, rank):
+        places = np.arange(counts[members].max(initial=0))
         real = places < counts[members, None]
-        picks = by_owner[starts[members, None] + places * real]
-        y, weight = vectors.take(partners[picks], axis=0), weights[picks] * real
-        moments = (targets[picks] * real)[:, None, :] @ y
-        squares = (y * weight[:, :, None]).transpose(0, 2, 1) @ y
+        picks = by_owner.take(starts[members, None] + places * real)
+        y, weight = vectors.take(partners.take(picks), axis=0), weights.take(picks) * real
+        moments = (targets.take(picks) * real)[:, None, :] @ y
+        squares = np.einsum("mnk,mn->mnk", y, weight).transpose(0, 2, 1) @ y
         sums[members] = np.column_stack([weight.sum(axis=1), moments[:, 0], squares[:, i, j]])
     return sums
 

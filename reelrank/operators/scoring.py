@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import dot
 from reelrank.model import FactorModel
-from reelrank.operators.skew import skew_join
+from reelrank.operators.skew import skew_join, vector_join
 
 
 def score_pairs(
@@ -20,7 +20,7 @@ def score_pairs(
     users = model.users.selectExpr("id AS user_id", "features AS user_vector")
     movies = model.movies.selectExpr("id AS movie_id", "features AS movie_vector")
     # Users first: that join is the likelier to shuffle, and the rows are still narrow.
-    joined = skew_join(skew_join(pairs, users, "user_id", how, costly), movies, "movie_id", how)
+    joined = vector_join(skew_join(pairs, users, "user_id", how, costly), movies, "movie_id", how)
     score = dot("user_vector", "movie_vector", model.rank)
     if not keep_cold:
         return joined.select(*pairs.columns, score.alias("score"))

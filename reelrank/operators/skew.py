@@ -82,6 +82,13 @@ def skew_join(
     return hot.salted(rows).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def vector_join(rows: DataFrame, vectors: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like ``skew_join``, but as many ``vectors`` as a search would broadcast are broadcast too."""
+    if limits.fits_broadcast(vectors) or vectors.count() <= limits.BROADCAST_VECTORS.of(vectors):
+        return rows.join(F.broadcast(vectors), key, how)
+    return skew_join(rows, vectors, key, how)
+
+
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Drop the part of a large table that a few ``rows`` cannot match, before it is shuffled."""
     keys = rows.select(key).distinct()
