@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelrank.jobs import all_jobs
 from reelrank.operators.als import AlsSettings
 from reelrank.plans import training
 from reelrank.sources.dataset import Dataset
@@ -47,3 +48,7 @@ def test_a_fresh_model_is_evaluated_in_one_shuffle(passes, tmp_path):
         return training.load_or_train(ratings, f"{tmp_path}/model", settings=QUICK).summary()
 
     assert passes(start) < 1.3
+
+
+def test_the_learning_curve_shuffles_the_held_out_fifth_once_per_sample(passes):
+    assert passes(all_jobs()["sample_fraction_learning_curve"]) < 1.3
