@@ -46,7 +46,7 @@ class Shelf:
         # Only all-zero queries use this row: their scores all tie, so the lowest ids win.
         self.screen[rank, :size] = 0 if goal.margin else -np.arange(size)
 
-    def _shortlist(self, queries, lengths, barred_rows, barred_ids):
+    def _shortlist(self, queries, lengths, barred_rows, barred_ids, min_cosines):
         """Rows and columns of all pairs that can be among the best."""
         divisors = np.where(lengths > 0, lengths, 1.0)
         unit = np.column_stack([queries / divisors[:, None], lengths == 0]).astype(np.float32)
@@ -62,14 +62,16 @@ class Shelf:
         slack = 4 * len(self.screen) * np.finfo(np.float32).eps
         slack += self.goal.margin / (divisors * (self.lengths.max() or 1.0))
         floor = np.partition(peaks, -self.goal.k, axis=1)[:, -self.goal.k] - slack
+        if min_cosines is not None:
+            floor = np.fmax(floor, min_cosines - slack)
         rows, lanes = np.nonzero(peaks > floor[:, None])
         found, depths = np.nonzero(rough[rows, :, lanes] > floor[rows, None])
         return rows[found], depths * self.lanes + lanes[found]
 
-    def best(self, queries, barred_rows, barred_ids):
+    def best(self, queries, barred_rows, barred_ids, min_cosines=None):
         """Query rows, ranks, ids and scores of the matches; ties go to the lower id."""
         lengths = lengths_of(queries)
-        rows, columns = self._shortlist(queries, lengths, barred_rows, barred_ids)
+        rows, columns = self._shortlist(queries, lengths, barred_rows, barred_ids, min_cosines)
         merit = scores = row_dots(queries[rows], self.vectors[columns]) + 0.0
         if self.goal.cosine:
             scores = scores / (lengths[rows] * self.lengths[columns])
@@ -94,19 +96,24 @@ def shelves_of(corpus: pa.Table, goal: Goal) -> list[Shelf]:
 
 
 def match(queries: pa.RecordBatch, shelves: list[Shelf]) -> Iterator[pa.RecordBatch]:
-    """Match queries of ``id, features, barred`` with every shelf, leaving out their barred ids."""
+    """Match queries of ``id, features, barred`` with every shelf, leaving out their barred ids.
+
+    In a search by cosine, matches that are clearly below a query's ``min_cosine`` are left out too.
+    """
     if not len(queries):
         return
     reuse_freed_arrays()
     ids, vectors = np.asarray(queries["id"]), to_matrix(queries["features"])
     barred_rows, barred_ids = map(np.asarray, unnest(queries["barred"]))
+    cosines = np.asarray(queries["min_cosine"]) if "min_cosine" in queries.column_names else None
     for shelf in shelves:
         step = max(16, _SCORES_PER_STRIP // len(shelf.ids))
         strips = []
         for start in range(0, len(ids), step):
             own = slice(*np.searchsorted(barred_rows, [start, start + step]))
             strip = vectors[start : start + step]
-            rows, *found = shelf.best(strip, barred_rows[own] - start, barred_ids[own])
+            least = None if cosines is None else cosines[start : start + step]
+            rows, *found = shelf.best(strip, barred_rows[own] - start, barred_ids[own], least)
             strips.append((ids[start + rows], *found))
         columns = [np.concatenate(column) for column in zip(*strips)]
         yield pa.record_batch(

@@ -68,7 +68,9 @@ def _search_by_cells(queries: DataFrame, corpus: DataFrame, goal: Goal, reach: f
     floor = F.coalesce("score", F.lit(-1.0)) - _TIE_TOLERANCE
     radius = reach * F.sqrt(2 - 2 * floor)
     others = F.array_except(cells_near("features", radius), F.array("cell"))
-    routes = queries.join(kth, "id", "left").select("id", "features", others.alias("cells"))
+    # Without the floor, every visited cell would return k matches, nearly all of them in vain.
+    route = "id", "features", floor.alias("min_cosine"), others.alias("cells")
+    routes = queries.join(kth, "id", "left").select(*route)
     visits = materialize(routes).withColumn("cell", F.explode("cells"))
     elsewhere = search.search_cells(visits, corpus, goal)
     return search.merge_matches(at_home.unionByName(elsewhere), goal)

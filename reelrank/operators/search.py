@@ -102,6 +102,7 @@ def search_cells(
 
     A cell's queries are cut into blocks and its corpus into shards, and every block meets every
     shard in a tile of bounded size. Returns the winners of all tiles, for ``merge_matches``.
+    Queries by cosine may have a column ``min_cosine``, below which they need no match.
     """
     tile = ["cell", "block", "shard"]
     pieces = F.ceil(F.count("*") / limits.TILE_VECTORS.of(corpus))
@@ -126,7 +127,8 @@ def search_cells(
         found = (part for batch in block.to_batches() for part in match(batch, shelves))
         return pa.Table.from_batches(found, schema)
 
-    blocks, shards = blocks.select(*tile, "id", "features", "barred"), _shelved(shards, *tile)
+    asked = [name for name in ("id", "features", "barred", "min_cosine") if name in blocks.columns]
+    blocks, shards = blocks.select(*tile, *asked), _shelved(shards, *tile)
     tasks = max(limits.busy_tasks(blocks), limits.busy_tasks(shards))
     blocks, shards = (side.repartition(tasks, *tile).groupBy(*tile) for side in (blocks, shards))
     return blocks.cogroup(shards).applyInArrow(search_tile, _MATCHES)

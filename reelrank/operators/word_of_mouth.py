@@ -13,7 +13,7 @@ from reelrank.operators.ranking import top_k
 from reelrank.operators.recommend import LIST_COLUMNS, LIST_LENGTH
 from reelrank.operators.scoring import score_pairs
 from reelrank.operators.search import search_cells
-from reelrank.operators.skew import skew_join
+from reelrank.operators.skew import skew_join, vector_join
 from reelrank.sources.scratch import materialize
 
 
@@ -32,9 +32,9 @@ def liked_by_neighbours(
     ties = materialize(neighbours.select("user_id", "neighbour_id"))
     vectors = listed_vectors(model.movies, movies).selectExpr("id AS movie_id", "features")
     theirs = ratings_of(ratings, ties.selectExpr("neighbour_id AS user_id"))
-    likes = materialize(liked_pairs(skew_join(theirs, vectors, "movie_id", "left_semi")))
+    likes = materialize(liked_pairs(vector_join(theirs, vectors, "movie_id", "left_semi")))
     avid, likes = avid_users(likes).toDF("neighbour_id"), likes.toDF("neighbour_id", "movie_id")
-    seen = seen_pairs(ratings_of(ratings, ties))
+    seen = materialize(seen_pairs(ratings_of(ratings, ties)))
 
     # The join multiplies the rows, so they are spread out before it and not after.
     ordinary = skew_join(ties, avid, "neighbour_id", "left_anti")
@@ -44,7 +44,7 @@ def liked_by_neighbours(
     if not avid.isEmpty():
         to_avid = skew_join(ties, avid, "neighbour_id", "left_semi")
         of_avid = skew_join(likes, avid, "neighbour_id", "left_semi")
-        of_avid = materialize(skew_join(of_avid, vectors, "movie_id"))
+        of_avid = materialize(vector_join(of_avid, vectors, "movie_id"))
         found = _search_long_histories(model, to_avid, of_avid, seen, k)
         best = _best_of(model, best.select(PAIR).union(found).distinct(), k)
 

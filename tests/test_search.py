@@ -140,3 +140,18 @@ def test_approx_similar_users_on_sample_data(spark, request, folder):
     found = approx_similar_users(spark, data_dir).toPandas()
     found[["user_id", "neighbour_id"]] = found[["user_id", "neighbour_id"]].map(places.get)
     assert 0.8 <= recall(found, np.array(list(users.values())), 10) < 1
+
+
+def test_other_cells_return_only_matches_that_can_enter_a_list(spark, monkeypatch):
+    vectors, merge, offered = tastes(1_500, 6), neighbours.search.merge_matches, []
+
+    def count_and_merge(found, goal):
+        offered.append(found.count())
+        return merge(found, goal)
+
+    monkeypatch.setattr(neighbours.search, "merge_matches", count_and_merge)
+    with session_settings(spark, {limits.BROADCAST_VECTORS.key: 5}):
+        table = as_frame(spark, vectors)
+        found = rows_of(nearest_neighbours(table, table, 10).select("query_id", "rank", "match_id"))
+    assert [row[2] for row in found] == np.argsort(-cosines(vectors))[:, :10].ravel().tolist()
+    assert offered[0] < 3 * len(found)
