@@ -15,7 +15,7 @@ from reelrank import limits
 from reelrank.functions.vectors import comparable
 from reelrank.kernels.top_scores import Goal, match, shelves_of
 from reelrank.operators.ranking import top_k
-from reelrank.operators.skew import skew_join
+from reelrank.operators.skew import skew_join, vector_join
 from reelrank.sources.scratch import materialize
 
 _MATCHES = StructType(
@@ -51,7 +51,7 @@ def best_matches(
     if barred is not None:
         # This bounds each query's barred list by the part of the corpus that it is searched in.
         known = corpus.select(F.col("id").alias("match_id"))
-        barred = skew_join(barred, known, "match_id", "left_semi")
+        barred = vector_join(barred, known, "match_id", "left_semi")
 
     if corpus.count() <= limits.BROADCAST_VECTORS.of(corpus):
         return search_broadcast(queries, corpus, goal, barred)

@@ -52,3 +52,7 @@ def test_a_fresh_model_is_evaluated_in_one_shuffle(passes, tmp_path):
 
 def test_the_learning_curve_shuffles_the_held_out_fifth_once_per_sample(passes):
     assert passes(all_jobs()["sample_fraction_learning_curve"]) < 1.3
+
+
+def test_the_nightly_job_shuffles_once_to_evaluate_and_once_to_find_seen_movies(passes):
+    assert passes(all_jobs()["batch_train_and_recommend"]) < 2.5
