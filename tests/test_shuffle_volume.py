@@ -56,3 +56,7 @@ def test_the_learning_curve_shuffles_the_held_out_fifth_once_per_sample(passes):
 
 def test_the_nightly_job_shuffles_once_to_evaluate_and_once_to_find_seen_movies(passes):
     assert passes(all_jobs()["batch_train_and_recommend"]) < 2.5
+
+
+def test_a_release_shuffles_lists_of_seen_movies_and_not_single_ratings(passes):
+    assert passes(all_jobs()["stream_retrain_and_swap_model"], settings=QUICK) < 0.5
