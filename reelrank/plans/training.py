@@ -15,7 +15,7 @@ from reelrank.operators.sampling import TRAIN_SHARE, in_sample, in_training, is_
 from reelrank.operators.scoring import error, rmse, score_pairs
 from reelrank.sources import model_store
 from reelrank.sources.dataset import Dataset
-from reelrank.sources.scratch import output_folder
+from reelrank.sources.scratch import materialize, output_folder
 from reelrank.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -212,13 +212,16 @@ def challenge_served_model(
     """
     spark = ratings.sparkSession
     served = model_store.load_model(spark, model_dir)
-    valid, held_out = ratings.where(is_valid()), made_since(holdout_start)
-    challenger = train_als(valid.where(~held_out), settings)
+    valid, is_recent = ratings.where(is_valid()), made_since(holdout_start)
+    challenger = train_als(valid.where(~is_recent), settings)
     version = model_store.stage_model(challenger, model_dir)
 
-    recent = score_pairs(served, valid.where(held_out), keep_cold=True)
-    recent = recent.select(*valid.columns, F.col("score").alias("saved_score"))
-    rows = valid.where(~held_out).unionByName(recent, allowMissingColumns=True)
+    # The rows are about to be shuffled, so they carry a flag in place of their time.
+    recent = score_pairs(served, valid.where(is_recent), keep_cold=True)
+    recent = recent.selectExpr(*PAIR, "rating", "true AS held_out", "score AS saved_score")
+    earlier = valid.where(~is_recent).selectExpr(*PAIR, "rating", "false AS held_out")
+    rows = earlier.unionByName(materialize(recent), allowMissingColumns=True)
+    held_out = F.col("held_out")
     compared = F.col("saved_score").isNotNull() & F.col("score").isNotNull()
     saved_rmse, new_rmse = _rmse_where(compared, F.col("saved_score")), _rmse_where(compared)
     verdict = score_pairs(challenger, rows, keep_cold=True).agg(

@@ -60,3 +60,7 @@ def test_the_nightly_job_shuffles_once_to_evaluate_and_once_to_find_seen_movies(
 
 def test_a_release_shuffles_lists_of_seen_movies_and_not_single_ratings(passes):
     assert passes(all_jobs()["stream_retrain_and_swap_model"], settings=QUICK) < 0.5
+
+
+def test_a_challenge_shuffles_each_rating_once_for_each_model_that_scores_it(passes):
+    assert passes(all_jobs()["retrain_and_promote"]) < 1.5
