@@ -139,3 +139,8 @@ def alternation(
     with cached(_history_blocks(observations, n_rows)) as histories:
         with closing(BroadcastSteps(histories, n_movies, objective)) as steps:
             yield steps
+        lineage = histories.rdd
+        # Spark cleans up only along dependencies that it has already looked at.
+        lineage.toDebugString()
+    # The shuffle behind a cache belongs to no query, so no query's end drops its files.
+    lineage.cleanShuffleDependencies(blocking=True)
