@@ -1,6 +1,7 @@
 """Users' observations in compact blocks, which a fit reads once per iteration.
 
-Tables here have the columns ``user_id, movie_id, weight, target``.
+Tables here have the columns ``user_id, movie_id, weight, target``. ``merge`` is the NumPy function
+that combines the values of a pair's repeats.
 """
 
 import io
@@ -52,13 +53,13 @@ def _numbered(column: pa.ChunkedArray, n_blocks: int = 1) -> tuple[np.ndarray, n
     return ids[order], positions[np.asarray(encoded.indices)]
 
 
-def _merged(rows: pa.Table, n_blocks: int = 1) -> Histories:
+def _merged(rows: pa.Table, merge: np.ufunc, n_blocks: int = 1) -> Histories:
     user_ids, users = _numbered(rows["user_id"], n_blocks)
     movie_ids, movies = _numbered(rows["movie_id"])
     pairs = users * len(movie_ids) + movies
     order = np.argsort(pairs)
     starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    values = [np.add.reduceat(np.asarray(rows[name])[order], starts) for name in _COLUMNS[2:]]
+    values = [merge.reduceat(np.asarray(rows[name])[order], starts) for name in _COLUMNS[2:]]
     firsts = order[starts]
     return Histories(user_ids, np.bincount(users[firsts]), movie_ids, movies[firsts], *values)
 
@@ -76,10 +77,12 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def deal(batches: Iterable[pa.RecordBatch], n_blocks: int, size: int) -> Iterator[pa.RecordBatch]:
+def deal(
+    batches: Iterable[pa.RecordBatch], n_blocks: int, size: int, merge: np.ufunc
+) -> Iterator[pa.RecordBatch]:
     """For every ``size`` observations, one row of lists per ``block``, with repeats merged."""
     for chunk in _chunks(batches, size):
-        merged = _merged(chunk, n_blocks)
+        merged = _merged(chunk, merge, n_blocks)
         blocks, firsts = np.unique(_block_of(merged.user_ids, n_blocks), return_index=True)
         bounds = np.append(0, np.cumsum(merged.lengths))[np.append(firsts, -1)].astype(np.int32)
         lists = [pa.ListArray.from_arrays(bounds, part.chunk(0)) for part in merged.table().columns]
@@ -93,12 +96,13 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
         return next((copy for copy in copies if (copy == values).all()), values)
 
 
-def pack(dealt: Iterable[pa.RecordBatch], size: int) -> bytes:
+def pack(dealt: Iterable[pa.RecordBatch], size: int, merge: np.ufunc) -> bytes:
     """Merge what was dealt to one block, ``size`` observations at a time."""
     flat = (pa.record_batch({name: rows[name].flatten() for name in _COLUMNS}) for rows in dealt)
     block = None
     for chunk in _chunks(flat, size):
-        block = _merged(chunk if block is None else pa.concat_tables([block.table(), chunk]))
+        rows = chunk if block is None else pa.concat_tables([block.table(), chunk])
+        block = _merged(rows, merge)
     block = block._replace(
         movies=block.movies.astype(np.min_scalar_type(len(block.movie_ids))),
         weights=_narrowed(block.weights),

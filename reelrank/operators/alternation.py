@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -108,7 +109,7 @@ class BroadcastSteps:
         return blocks.applyInArrow(solve_block, least_squares.SOLUTIONS)
 
 
-def _history_blocks(observations: DataFrame, n_rows: int) -> DataFrame:
+def _history_blocks(observations: DataFrame, n_rows: int, merge: np.ufunc) -> DataFrame:
     """One row of ``histories`` per block of users, spread evenly over whole waves of tasks."""
     size = limits.RATINGS_IN_MEMORY.of(observations)
     cores = observations.sparkSession.sparkContext.defaultParallelism
@@ -116,9 +117,9 @@ def _history_blocks(observations: DataFrame, n_rows: int) -> DataFrame:
     n_blocks = n_tasks * math.ceil(n_rows / (n_tasks * size))
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"histories": [pack(batches, size)]})
+        yield pa.record_batch({"histories": [pack(batches, size, merge)]})
 
-    dealt = observations.mapInArrow(lambda batches: deal(batches, n_blocks, size), _DEALT)
+    dealt = observations.mapInArrow(lambda batches: deal(batches, n_blocks, size, merge), _DEALT)
     blocks = dealt.repartitionById(n_tasks, "block").groupBy("block")
     return blocks.applyInArrow(pack_block, "histories binary")
 
@@ -129,14 +130,17 @@ def alternation(
 ) -> Iterator[JoinedSteps | BroadcastSteps]:
     """Prepare ``n_rows`` ``observations`` of ``n_movies`` distinct movies for many iterations.
 
+    Repeats of a pair add up, but under an implicit objective they are copies and count once.
     Results must be stored before the block ends, since all that they depend on is then released.
     """
     if not 0 < n_movies * sums_width(objective.rank) <= limits.SUMS_IN_MEMORY.of(observations):
-        pairs = least_squares.merge_repeats(observations)
+        links = observations.distinct() if objective.implicit else observations
+        pairs = least_squares.merge_repeats(links)
         with closing(JoinedSteps(materialize(pairs), objective)) as steps:
             yield steps
         return
-    with cached(_history_blocks(observations, n_rows)) as histories:
+    merge = np.maximum if objective.implicit else np.add
+    with cached(_history_blocks(observations, n_rows, merge)) as histories:
         with closing(BroadcastSteps(histories, n_movies, objective)) as steps:
             yield steps
         lineage = histories.rdd

@@ -64,3 +64,7 @@ def test_a_release_shuffles_lists_of_seen_movies_and_not_single_ratings(passes):
 
 def test_a_challenge_shuffles_each_rating_once_for_each_model_that_scores_it(passes):
     assert passes(all_jobs()["retrain_and_promote"]) < 1.5
+
+
+def test_implicit_links_need_no_shuffle_of_their_own(passes):
+    assert passes(training.train_implicit_factors) < 0.5
