@@ -22,6 +22,17 @@ def unnest(lists):
     return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists)
 
 
+def to_parts(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two neighbouring ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_parts(parts: pa.BinaryArray, kind) -> np.ndarray:
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
+
+
 def lengths_of(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(row_dots(matrix, matrix))
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from reelrank.kernels.arrays import from_parts, to_parts
 from reelrank.kernels.memory import reuse_freed_arrays
 
 _COLUMNS = ["user_id", "movie_id", "weight", "target"]
@@ -80,13 +81,29 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
 def deal(
     batches: Iterable[pa.RecordBatch], n_blocks: int, size: int, merge: np.ufunc
 ) -> Iterator[pa.RecordBatch]:
-    """For every ``size`` observations, one row of lists per ``block``, with repeats merged."""
+    """For every ``size`` observations, one row of bytes per ``block``, with repeats merged.
+
+    A weight or target takes ``width`` bytes, the fewest that lose nothing.
+    """
     for chunk in _chunks(batches, size):
         merged = _merged(chunk, merge, n_blocks)
         blocks, firsts = np.unique(_block_of(merged.user_ids, n_blocks), return_index=True)
-        bounds = np.append(0, np.cumsum(merged.lengths))[np.append(firsts, -1)].astype(np.int32)
-        lists = [pa.ListArray.from_arrays(bounds, part.chunk(0)) for part in merged.table().columns]
-        yield pa.record_batch([blocks, *lists], names=["block", *_COLUMNS])
+        bounds = np.append(0, np.cumsum(merged.lengths))[np.append(firsts, -1)]
+        user_ids, movie_ids, *values = map(np.asarray, merged.table().columns)
+        values = _narrowed(np.stack(values))
+        parts = [to_parts(column, bounds) for column in (user_ids, movie_ids, *values)]
+        widths = np.full(len(blocks), values.itemsize, np.int32)
+        yield pa.record_batch([blocks, widths, *parts], names=["block", "width", *_COLUMNS])
+
+
+def _received(dealt: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in dealt:
+        widths = np.asarray(batch["width"])
+        for width in np.unique(widths):
+            rows = batch.filter(widths == width)
+            ids = [from_parts(rows[name], np.int64) for name in _COLUMNS[:2]]
+            values = [from_parts(rows[name], f"f{width}").astype(float) for name in _COLUMNS[2:]]
+            yield pa.record_batch([*ids, *values], names=_COLUMNS)
 
 
 def _narrowed(values: np.ndarray) -> np.ndarray:
@@ -98,9 +115,8 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 
 def pack(dealt: Iterable[pa.RecordBatch], size: int, merge: np.ufunc) -> bytes:
     """Merge what was dealt to one block, ``size`` observations at a time."""
-    flat = (pa.record_batch({name: rows[name].flatten() for name in _COLUMNS}) for rows in dealt)
     block = None
-    for chunk in _chunks(flat, size):
+    for chunk in _chunks(_received(dealt), size):
         rows = chunk if block is None else pa.concat_tables([block.table(), chunk])
         block = _merged(rows, merge)
     block = block._replace(

@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank import limits
+from reelrank.functions.ratings import PAIR
 from reelrank.kernels.histories import deal, pack, unpack
 from reelrank.kernels.normal_equations import sums_width
 from reelrank.kernels.sweep import Objective, Sweep
@@ -24,10 +26,7 @@ from reelrank.sources.scratch import cached, materialize, release, scratch_scope
 # In each iteration a task sends sums for the whole catalog, so it should stand for many ratings.
 _BLOCKS_PER_TASK = 16
 
-_DEALT = (
-    "block int, user_id array<bigint>, movie_id array<bigint>, "
-    "weight array<double>, target array<double>"
-)
+_DEALT = "block int, width int, user_id binary, movie_id binary, weight binary, target binary"
 
 
 class JoinedSteps:
@@ -110,16 +109,22 @@ class BroadcastSteps:
 
 
 def _history_blocks(observations: DataFrame, n_rows: int, merge: np.ufunc) -> DataFrame:
-    """One row of ``histories`` per block of users, spread evenly over whole waves of tasks."""
+    """One row of ``histories`` per block of users, spread evenly over whole waves of tasks.
+
+    A small fit gets only as many tasks as it can fill with a block, so that the sums that it
+    shuffles grow with its ratings and not with the cluster.
+    """
     size = limits.RATINGS_IN_MEMORY.of(observations)
     cores = observations.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores * math.ceil(n_rows / (cores * _BLOCKS_PER_TASK * size))
+    waves = math.ceil(n_rows / (cores * _BLOCKS_PER_TASK * size))
+    n_tasks = min(cores * waves, math.ceil(n_rows / size))
     n_blocks = n_tasks * math.ceil(n_rows / (n_tasks * size))
 
     def pack_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"histories": [pack(batches, size, merge)]})
 
-    dealt = observations.mapInArrow(lambda batches: deal(batches, n_blocks, size, merge), _DEALT)
+    rows = observations.withColumns({name: F.col(name).cast("long") for name in PAIR})
+    dealt = rows.mapInArrow(lambda batches: deal(batches, n_blocks, size, merge), _DEALT)
     blocks = dealt.repartitionById(n_tasks, "block").groupBy("block")
     return blocks.applyInArrow(pack_block, "histories binary")
 

@@ -1,9 +1,13 @@
 """How often the training jobs shuffle the ratings once the users are too many to broadcast."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelrank.jobs import all_jobs
-from reelrank.operators.als import AlsSettings
+from reelrank.kernels.histories import deal
+from reelrank.kernels.normal_equations import sums_width
+from reelrank.operators.als import AlsSettings, train_als
 from reelrank.plans import training
 from reelrank.sources.dataset import Dataset
 from tests.odd_data import odd_tables
@@ -68,3 +72,19 @@ def test_a_challenge_shuffles_each_rating_once_for_each_model_that_scores_it(pas
 
 def test_implicit_links_need_no_shuffle_of_their_own(passes):
     assert passes(training.train_implicit_factors) < 0.5
+
+
+def test_a_small_fit_sends_the_sums_of_its_catalog_once_per_iteration(spark, tmp_path):
+    ratings = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id % 997 AS user_id", "id % 500 AS movie_id", "1D + id % 7 / 2 AS rating"
+    )
+    with shuffled(spark, tmp_path) as moved:
+        train_als(ratings, AlsSettings(iterations=3))
+    assert moved["bytes"] < 1.5 * 3 * 500 * sums_width(10) * 8
+
+
+def test_half_stars_travel_to_their_blocks_in_two_bytes():
+    ids = np.arange(1_000)
+    columns = {"user_id": ids, "movie_id": ids, "weight": np.ones(1_000), "target": ids % 10 / 2}
+    (dealt,) = deal([pa.record_batch(columns)], 4, 1_000, np.add)
+    assert dealt.nbytes < 21 * len(ids)
