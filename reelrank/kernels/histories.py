@@ -13,6 +13,7 @@ import pyarrow as pa
 
 from reelrank.kernels.arrays import from_parts, to_parts
 from reelrank.kernels.memory import reuse_freed_arrays
+from reelrank.kernels.normal_equations import Layout, lay_out
 
 _COLUMNS = ["user_id", "movie_id", "weight", "target"]
 
@@ -36,7 +37,16 @@ class Histories(NamedTuple):
         return pa.table([*ids, self.weights, self.targets], names=_COLUMNS)
 
 
-def _block_of(ids: np.ndarray, n_blocks: int) -> np.ndarray:
+class Block(NamedTuple):
+    """Histories as a fit keeps them: laid out once for each of its two half-steps."""
+
+    user_ids: np.ndarray
+    movie_ids: np.ndarray
+    by_user: Layout
+    by_movie: Layout
+
+
+def block_of(ids: np.ndarray, n_blocks: int) -> np.ndarray:
     """Mixed as in SplitMix64, so that no pattern in the ids crowds a block."""
     bits = ids.astype(np.uint64)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
@@ -44,19 +54,19 @@ def _block_of(ids: np.ndarray, n_blocks: int) -> np.ndarray:
     return (bits % n_blocks).astype(np.int32)
 
 
-def _numbered(column: pa.ChunkedArray, n_blocks: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def numbered(column: pa.ChunkedArray, n_blocks: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids by block and value, and each row's position among them."""
     encoded = column.combine_chunks().dictionary_encode()
     ids = np.asarray(encoded.dictionary)
-    order = np.lexsort((ids, _block_of(ids, n_blocks)))
+    order = np.lexsort((ids, block_of(ids, n_blocks)))
     positions = np.empty_like(order)
     positions[order] = np.arange(len(order))
     return ids[order], positions[np.asarray(encoded.indices)]
 
 
 def _merged(rows: pa.Table, merge: np.ufunc, n_blocks: int = 1) -> Histories:
-    user_ids, users = _numbered(rows["user_id"], n_blocks)
-    movie_ids, movies = _numbered(rows["movie_id"])
+    user_ids, users = numbered(rows["user_id"], n_blocks)
+    movie_ids, movies = numbered(rows["movie_id"])
     pairs = users * len(movie_ids) + movies
     order = np.argsort(pairs)
     starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
@@ -65,7 +75,7 @@ def _merged(rows: pa.Table, merge: np.ufunc, n_blocks: int = 1) -> Histories:
     return Histories(user_ids, np.bincount(users[firsts]), movie_ids, movies[firsts], *values)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     reuse_freed_arrays()
     held, n_held = [], 0
     for batch in batches:
@@ -85,9 +95,9 @@ def deal(
 
     A weight or target takes ``width`` bytes, the fewest that lose nothing.
     """
-    for chunk in _chunks(batches, size):
+    for chunk in chunks(batches, size):
         merged = _merged(chunk, merge, n_blocks)
-        blocks, firsts = np.unique(_block_of(merged.user_ids, n_blocks), return_index=True)
+        blocks, firsts = np.unique(block_of(merged.user_ids, n_blocks), return_index=True)
         bounds = np.append(0, np.cumsum(merged.lengths))[np.append(firsts, -1)]
         user_ids, movie_ids, *values = map(np.asarray, merged.table().columns)
         values = _narrowed(np.stack(values))
@@ -116,24 +126,23 @@ def _narrowed(values: np.ndarray) -> np.ndarray:
 def pack(dealt: Iterable[pa.RecordBatch], size: int, merge: np.ufunc) -> bytes:
     """Merge what was dealt to one block, ``size`` observations at a time."""
     block = None
-    for chunk in _chunks(_received(dealt), size):
+    for chunk in chunks(_received(dealt), size):
         rows = chunk if block is None else pa.concat_tables([block.table(), chunk])
         block = _merged(rows, merge)
-    block = block._replace(
-        movies=block.movies.astype(np.min_scalar_type(len(block.movie_ids))),
-        weights=_narrowed(block.weights),
-        targets=_narrowed(block.targets),
-    )
+    users, values = block.users(), (_narrowed(block.weights), _narrowed(block.targets))
+    by_user = lay_out(users, len(block.user_ids), block.movies, *values)
+    by_movie = lay_out(block.movies, len(block.movie_ids), users, *values)
     packed = io.BytesIO()
-    for array in block:
+    for array in (block.user_ids, block.movie_ids, *by_user, *by_movie):
         np.save(packed, array)
     return packed.getvalue()
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Histories]:
-    """The blocks in the column ``histories``, with their values in double precision again."""
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in the column ``histories``."""
     for batch in batches:
         for value in batch["histories"]:
             packed = io.BytesIO(value.as_py())
-            *pairs, weights, targets = (np.load(packed) for _ in Histories._fields)
-            yield Histories(*pairs, weights.astype(np.float64), targets.astype(np.float64))
+            ids = [np.load(packed) for _ in range(2)]
+            layouts = [Layout(*(np.load(packed) for _ in Layout._fields)) for _ in range(2)]
+            yield Block(*ids, *layouts)

@@ -5,6 +5,8 @@ An id's observations ``(y, weight, target)`` are summed up in one row: the total
 number of tasks can share the observations of one id.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -13,38 +15,100 @@ from reelrank.kernels.arrays import to_lists
 _ENTRIES_PER_SOLVE = 1 << 22
 
 # Few enough for the operands of a batched product to stay in the processor's cache.
-_ENTRIES_PER_PRODUCT = 1 << 16
+_OBSERVATIONS_PER_PRODUCT = 1 << 13
 
 
 def sums_width(rank: int) -> int:
     return 1 + rank + rank * (rank + 1) // 2
 
 
-def _batches_of_owners(counts: np.ndarray, rank: int) -> list[np.ndarray]:
+def _batches_of_owners(counts: np.ndarray) -> list[np.ndarray]:
     """Owners with similar counts, who are padded to one length and share a batched product."""
     owners = np.argsort(counts, kind="stable")
     size_classes = np.frexp(counts[owners] ** 2)[1]
-    products = np.cumsum(counts[owners]) * rank // _ENTRIES_PER_PRODUCT
+    products = np.cumsum(counts[owners]) // _OBSERVATIONS_PER_PRODUCT
     return np.split(owners, np.flatnonzero(np.diff(size_classes + products)) + 1)
 
 
-def sum_observations(owners, n_owners: int, vectors, partners, weights, targets) -> np.ndarray:
-    """One row of sums per owner. Observation ``n`` has ``y = vectors[partners[n]]``."""
-    rank = vectors.shape[1]
-    i, j = np.triu_indices(rank)
-    by_owner = np.argsort(owners.astype(np.min_scalar_type(n_owners)), kind="stable")
+class Layout(NamedTuple):
+    """Observations in the order of the batched products, to be summed up for any vectors.
+
+    Each row of ``shapes`` is a batch: how many ``owners`` it has, and how many entries each of them
+    is padded to. ``partners`` count from 1, and 0 is padding. An entry weighs ``unit``, except that
+    those at ``odd_places`` have ``odd_weights``. ``totals`` is every owner's total weight.
+    """
+
+    owners: np.ndarray
+    shapes: np.ndarray
+    partners: np.ndarray
+    targets: np.ndarray
+    unit: np.ndarray
+    odd_places: np.ndarray
+    odd_weights: np.ndarray
+    totals: np.ndarray
+
+    def _products(self, table: np.ndarray, start: int, n_members: int, length: int) -> np.ndarray:
+        """One flattened product for each member of the batch that begins at entry ``start``."""
+        rank, end = table.shape[1] - 1, start + n_members * length
+        y = table.take(self.partners[start:end], axis=0)
+        y[:, rank] = self.targets[start:end]
+        odd = slice(*self.odd_places.searchsorted(np.uint32([start, end])))
+        weighted, factors = y.copy(), self.odd_weights[odd].astype(np.float64) / self.unit
+        weighted[self.odd_places[odd] - start, :rank] *= factors[:, None]
+        shape = n_members, length, rank + 1
+        products = y.reshape(shape)[:, :, :rank].transpose(0, 2, 1) @ weighted.reshape(shape)
+        return products.reshape(n_members, rank * (rank + 1))
+
+    def sums(self, vectors: np.ndarray) -> np.ndarray:
+        """One row of sums per owner, given the vectors of all partners."""
+        rank = vectors.shape[1]
+        i, j = np.triu_indices(rank)
+        # With the target as a last entry of each vector, one product gives both kinds of sums.
+        wanted = np.append(np.arange(rank) * (rank + 1) + rank, i * (rank + 1) + j)
+        table = np.pad(vectors, ((1, 0), (0, 1)))
+        sums = np.empty((len(self.owners), sums_width(rank)))
+        first = start = 0
+        for n_members, length in self.shapes.tolist():
+            members = self.owners[first : first + n_members]
+            sums[members, 1:] = self._products(table, start, n_members, length)[:, wanted]
+            first, start = first + n_members, start + n_members * length
+        sums[:, 0] = self.totals
+        sums[:, rank + 1 :] *= self.unit
+        return sums
+
+
+def lay_out(owners, n_owners: int, partners, weights, targets) -> Layout:
+    """All sorting and padding, which no vector has a part in."""
+    owner_type = np.min_scalar_type(n_owners)
+    by_owner = np.argsort(owners.astype(owner_type), kind="stable").astype(np.uint32)
     counts = np.bincount(owners, minlength=n_owners)
     starts = np.cumsum(counts) - counts
-    sums = np.zeros((n_owners, sums_width(rank)))
-    for members in _batches_of_owners(counts, rank):
-        places = np.arange(counts[members].max(initial=0))
-        real = places < counts[members, None]
-        picks = by_owner.take(starts[members, None] + places * real)
-        y, weight = vectors.take(partners.take(picks), axis=0), weights.take(picks) * real
-        moments = (targets.take(picks) * real)[:, None, :] @ y
-        squares = np.einsum("mnk,mn->mnk", y, weight).transpose(0, 2, 1) @ y
-        sums[members] = np.column_stack([weight.sum(axis=1), moments[:, 0], squares[:, i, j]])
-    return sums
+    batches = _batches_of_owners(counts)
+    shapes = np.array([(len(members), counts[members].max(initial=0)) for members in batches])
+    real, picks = [], []
+    for members, length in zip(batches, shapes[:, 1]):
+        places = np.arange(length)
+        real.append(places < counts[members, None])
+        picks.append(by_owner.take(starts[members, None] + places, mode="clip"))
+    real, picks = np.concatenate(real, axis=None), np.concatenate(picks, axis=None)
+    numbers = partners.astype(np.min_scalar_type(int(partners.max(initial=0)) + 1)) + 1
+    unit = np.float64(weights.min() if weights.size and weights.all() else 1)
+    odd_places = np.flatnonzero(real & (weights != unit)[picks]).astype(np.uint32)
+    return Layout(
+        np.concatenate(batches).astype(owner_type),
+        shapes,
+        numbers[picks] * real,
+        targets[picks],
+        unit,
+        odd_places,
+        weights[picks[odd_places]],
+        np.bincount(owners, weights, n_owners),
+    )
+
+
+def sum_observations(owners, n_owners: int, vectors, partners, weights, targets) -> np.ndarray:
+    """One row of sums per owner. Observation ``n`` has ``y = vectors[partners[n]]``."""
+    return lay_out(owners, n_owners, partners, weights, targets).sums(vectors)
 
 
 def solve_sums(ids, sums: np.ndarray, rank: int, reg: float, background=0.0) -> pa.RecordBatch:

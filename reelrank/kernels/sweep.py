@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 
 from reelrank.kernels.arrays import to_matrix
-from reelrank.kernels.histories import Histories
+from reelrank.kernels.histories import Block
 from reelrank.kernels.memory import reuse_freed_arrays
-from reelrank.kernels.normal_equations import solve_sums, sum_observations, sums_width
+from reelrank.kernels.normal_equations import solve_sums, sums_width
 
 
 class Objective(NamedTuple):
@@ -31,22 +31,19 @@ class Sweep:
     def _background(self, vectors: np.ndarray) -> np.ndarray:
         return self.implicit * (vectors.T @ vectors)[np.triu_indices(self.rank)]
 
-    def solve_users(self, block: Histories) -> pa.RecordBatch:
+    def solve_users(self, block: Block) -> pa.RecordBatch:
         rated = self.vectors[np.searchsorted(self.ids, block.movie_ids)]
-        sums = sum_observations(
-            block.users(), len(block.user_ids), rated, block.movies, block.weights, block.targets
-        )
+        sums = block.by_user.sums(rated)
         return solve_sums(block.user_ids, sums, self.rank, self.reg, self._background(self.vectors))
 
-    def movie_shares(self, histories: Iterable[Histories], n_blocks: int) -> pa.RecordBatch:
+    def movie_shares(self, histories: Iterable[Block], n_blocks: int) -> pa.RecordBatch:
         """These users' share of each block of movies' sums, packed after the common background."""
         sums = np.zeros((len(self.ids), sums_width(self.rank)))
         background = self._background(self.vectors[:0])
         for block in histories:
             solved = to_matrix(self.solve_users(block)["features"])
-            values = block.users(), block.weights, block.targets
             rated = np.searchsorted(self.ids, block.movie_ids)
-            sums[rated] += sum_observations(block.movies, len(rated), solved, *values)
+            sums[rated] += block.by_movie.sums(solved)
             background += self._background(solved)
         packed = [np.append(background, part).tobytes() for part in np.array_split(sums, n_blocks)]
         return pa.record_batch({"block": np.arange(n_blocks, dtype=np.int32), "sums": packed})

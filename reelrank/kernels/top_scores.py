@@ -46,15 +46,18 @@ class Shelf:
         # Only all-zero queries use this row: their scores all tie, so the lowest ids win.
         self.screen[rank, :size] = 0 if goal.margin else -np.arange(size)
 
-    def _shortlist(self, queries, lengths, barred_rows, barred_ids, min_cosines):
+    def columns_of(self, ids: pa.Array) -> np.ndarray:
+        """Each id's position on the shelf, or -1."""
+        return np.asarray(pc.index_in(ids, pa.array(self.ids)).fill_null(-1))
+
+    def _shortlist(self, queries, lengths, barred_rows, barred_columns, min_cosines):
         """Rows and columns of all pairs that can be among the best."""
         divisors = np.where(lengths > 0, lengths, 1.0)
         unit = np.column_stack([queries / divisors[:, None], lengths == 0]).astype(np.float32)
         rough = unit @ self.screen
         rough[:, len(self.ids) :] = -np.inf
-        columns = np.searchsorted(self.ids, barred_ids).clip(max=len(self.ids) - 1)
-        present = self.ids[columns] == barred_ids
-        rough[barred_rows[present], columns[present]] = -np.inf
+        present = barred_columns >= 0
+        rough[barred_rows[present], barred_columns[present]] = -np.inf
 
         # The k-th highest of the lanes' peaks is a floor under the k-th highest score.
         rough = rough.reshape(len(queries), -1, self.lanes)
@@ -68,10 +71,10 @@ class Shelf:
         found, depths = np.nonzero(rough[rows, :, lanes] > floor[rows, None])
         return rows[found], depths * self.lanes + lanes[found]
 
-    def best(self, queries, barred_rows, barred_ids, min_cosines=None):
+    def best(self, queries, barred_rows, barred_columns, min_cosines=None):
         """Query rows, ranks, ids and scores of the matches; ties go to the lower id."""
         lengths = lengths_of(queries)
-        rows, columns = self._shortlist(queries, lengths, barred_rows, barred_ids, min_cosines)
+        rows, columns = self._shortlist(queries, lengths, barred_rows, barred_columns, min_cosines)
         merit = scores = row_dots(queries[rows], self.vectors[columns]) + 0.0
         if self.goal.cosine:
             scores = scores / (lengths[rows] * self.lengths[columns])
@@ -104,16 +107,16 @@ def match(queries: pa.RecordBatch, shelves: list[Shelf]) -> Iterator[pa.RecordBa
         return
     reuse_freed_arrays()
     ids, vectors = np.asarray(queries["id"]), to_matrix(queries["features"])
-    barred_rows, barred_ids = map(np.asarray, unnest(queries["barred"]))
+    barred_rows, barred_ids = unnest(queries["barred"])
     cosines = np.asarray(queries["min_cosine"]) if "min_cosine" in queries.column_names else None
     for shelf in shelves:
         step = max(16, _SCORES_PER_STRIP // len(shelf.ids))
-        strips = []
+        barred, strips = shelf.columns_of(barred_ids), []
         for start in range(0, len(ids), step):
             own = slice(*np.searchsorted(barred_rows, [start, start + step]))
             strip = vectors[start : start + step]
             least = None if cosines is None else cosines[start : start + step]
-            rows, *found = shelf.best(strip, barred_rows[own] - start, barred_ids[own], least)
+            rows, *found = shelf.best(strip, barred_rows[own] - start, barred[own], least)
             strips.append((ids[start + rows], *found))
         columns = [np.concatenate(column) for column in zip(*strips)]
         yield pa.record_batch(

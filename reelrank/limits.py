@@ -40,7 +40,7 @@ STREAM_JOIN_SALTS = Limit("spark.reelrank.streamJoinSalts", 16)
 # Most running sums, at eight bytes each, that one process keeps for a least-squares fit.
 SUMS_IN_MEMORY = Limit("spark.reelrank.sumsInMemory", 16_000_000)
 
-# Ratings that a least-squares fit merges, stores and sums up as one block.
+# Ratings that a fit or a search merges at a time, and that a fit stores and sums up as one block.
 RATINGS_IN_MEMORY = Limit("spark.reelrank.ratingsInMemory", 500_000)
 
 # Likes that a task counts together before it passes the counts on.

@@ -5,6 +5,9 @@ is broadcast. A larger one meets the queries in tiles of bounded size, and the t
 merged.
 """
 
+import math
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +16,16 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from reelrank import limits
 from reelrank.functions.vectors import comparable
+from reelrank.kernels.barred import deal_pairs, deal_queries, gather_block
 from reelrank.kernels.top_scores import Goal, match, shelves_of
 from reelrank.operators.ranking import top_k
 from reelrank.operators.skew import skew_join, vector_join
 from reelrank.sources.scratch import materialize
 
+# A block of queries meets the corpus in about this many pairs, which also bounds its barred ones.
+_PAIRS_PER_BLOCK = 1 << 24
+_BLOCKS_PER_TASK = 16
+
 _MATCHES = StructType(
     [
         StructField("shelf", StringType()),
@@ -82,6 +90,9 @@ def search_broadcast(
     queries: DataFrame, corpus: DataFrame, goal: Goal, barred: DataFrame | None = None
 ) -> DataFrame:
     """Search a corpus whose size the caller has checked."""
+    queries = queries.select("id", "features")
+    if barred is not None:
+        return _search_blocks(queries, corpus, goal, barred)
     shared = corpus.sparkSession.sparkContext.broadcast(_shelved(corpus).toArrow())
 
     def search_partition(batches):
@@ -89,10 +100,34 @@ def search_broadcast(
         for batch in batches:
             yield from match(batch, shelves)
 
-    queries = queries.select("id", "features")
-    if barred is None:
-        queries = queries.repartition(limits.busy_tasks(queries), "id")
-    return _with_barred(queries, barred, goal).mapInArrow(search_partition, _MATCHES)
+    queries = queries.repartition(limits.busy_tasks(queries), "id")
+    return _with_barred(queries, None, goal).mapInArrow(search_partition, _MATCHES)
+
+
+def _search_blocks(
+    queries: DataFrame, corpus: DataFrame, goal: Goal, barred: DataFrame
+) -> DataFrame:
+    """Queries meet their barred pairs in blocks, since ``collect_set`` would sort every pair."""
+    context, size = corpus.sparkSession.sparkContext, limits.RATINGS_IN_MEMORY.of(barred)
+    vectors = _shelved(corpus).toArrow()
+    shared, cores = context.broadcast(vectors), context.defaultParallelism
+    n_blocks = math.ceil(queries.count() * len(vectors) / _PAIRS_PER_BLOCK) or 1
+    n_tasks = min(n_blocks, cores * math.ceil(n_blocks / (cores * _BLOCKS_PER_TASK)))
+
+    def deal_barred(batches):
+        return deal_pairs(batches, shared.value["id"].unique(), n_blocks, size)
+
+    def search_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shelves = shelves_of(shared.value, goal)
+        for batch in gather_block(batches, shared.value["id"].unique(), size).to_batches():
+            yield from match(batch, shelves)
+
+    with_block = StructType([*queries.schema, StructField("block", IntegerType())]).toNullable()
+    asked = queries.mapInArrow(lambda batches: deal_queries(batches, n_blocks), with_block)
+    pairs = barred.selectExpr("bigint(query_id) AS query_id", "bigint(match_id) AS match_id")
+    parts = pairs.mapInArrow(deal_barred, "block int, query_ids binary, places binary")
+    dealt = asked.unionByName(parts, allowMissingColumns=True).repartitionById(n_tasks, "block")
+    return dealt.groupBy("block").applyInArrow(search_block, _MATCHES)
 
 
 def search_cells(

@@ -3,8 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from reelrank.kernels.arrays import to_lists, to_matrix
+from reelrank.kernels.histories import deal, pack, unpack
 from reelrank.kernels.normal_equations import sum_observations
+from reelrank.kernels.sweep import Objective, Sweep
 
 
 def test_sums_are_right_without_holding_a_vector_for_every_observation():
@@ -23,3 +27,23 @@ def test_sums_are_right_without_holding_a_vector_for_every_observation():
         y = vectors[partners[own]]
         squares = ((y.T * weights[own]) @ y)[np.triu_indices(rank)]
         np.testing.assert_allclose(sums[owner], [weights[own].sum(), *targets[own] @ y, *squares])
+
+
+def test_an_iteration_is_right_without_sorting_the_ratings_again(monkeypatch):
+    draw, size = np.random.default_rng(4), 9_000
+    users, movies = draw.integers(0, 256, (2, size))
+    stars, start = draw.integers(1, 11, size) / 2, draw.random((256, 3))
+    rows = {"user_id": users, "movie_id": movies, "weight": np.ones(size), "target": stars}
+    packed = pack(deal([pa.record_batch(rows)], 1, size, np.add), size, np.add)
+    sweep = Sweep(pa.table({"id": range(256), "features": to_lists(start)}), Objective(3, 0.1))
+    with monkeypatch.context() as patch:
+        patch.delattr(np, "argsort")
+        shares = sweep.movie_shares(unpack([pa.record_batch({"histories": [packed]})]), 1)
+
+    def fit(owners, y):
+        masks = [owners == owner for owner in range(256)]
+        ridges = [y[own].T @ y[own] + 0.1 * own.sum() * np.eye(3) for own in masks]
+        return np.array([np.linalg.solve(a, stars[own] @ y[own]) for a, own in zip(ridges, masks)])
+
+    found = to_matrix(sweep.solve_movies([shares], 0, 1)["features"])
+    np.testing.assert_allclose(found, fit(movies, fit(users, start[movies])[users]))

@@ -30,6 +30,11 @@ def test_lists_need_no_product_and_read_only_the_ids_of_the_ratings(data, plan_o
     assert "struct<user_id:bigint,movie_id:bigint>" in plan and "rating:double" not in plan
 
 
+def test_seen_movies_are_not_sorted_row_by_row(data, plan_of):
+    plan = plan_of(recommend.best_unseen(data.model, data.ratings, data.movies))
+    assert "ObjectHashAggregate" not in plan and "SortMergeJoin" not in plan
+
+
 def test_a_small_model_scores_without_a_shuffle_or_python(data, plan_of):
     plan = plan_of(score_pairs(data.model, data.ratings))
     assert "hashpartitioning" not in plan and "Python" not in plan and "Arrow" not in plan

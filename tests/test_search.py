@@ -79,6 +79,21 @@ def test_best_matches_equal_all_pairs(spark, both_plans, margin):
     assert rows_of(found) == all_pairs(queries, corpus, 4, barred, margin)
 
 
+def test_barred_pairs_reach_their_queries_across_blocks_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.search._PAIRS_PER_BLOCK", 2_000)
+    draw = np.random.default_rng(5)
+    queries, corpus = draw.integers(-2, 3, (40, 2)), draw.integers(-2, 3, (300, 2))
+    barred = [(0, other % 298) for other in range(2_000)] + [(None, 1)] * 300 + [(3, None)]
+    barred += map(tuple, draw.integers((10, 0), (60, 320), (3_000, 2)).tolist())
+    pairs = spark.createDataFrame(barred, "query_id long, match_id long").coalesce(2)
+    twice = as_frame(spark, queries).union(as_frame(spark, queries)).coalesce(2)
+    small = {limits.RATINGS_IN_MEMORY.key: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with session_settings(spark, small):
+        found = best_matches(twice, as_frame(spark, corpus), 4, pairs)
+        rows = rows_of(found.select("query_id", "rank", "match_id", "score"))
+    assert rows == sorted(2 * all_pairs(queries, corpus, 4, set(barred), 0.0))
+
+
 def test_an_empty_side_gives_no_matches(spark, both_plans):
     some, none = as_frame(spark, tastes(30, 2)), spark.createDataFrame([], schemas.VECTORS)
     for search in (best_matches, nearest_neighbours):
