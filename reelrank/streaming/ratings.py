Count trending fans four weeks at a time

Symptom: stream_trending_movies shuffled 221 MB to process 65 MB of ratings.
Evidence: Each like was shuffled to the counts of seven separate windows; that exchange alone carried 12.7 million rows and 127 MB.
Fix: A movie's counts for 28 consecutive windows now share one row, and are unfolded and cut to each window's top ten before they move again. The state's layout changes, so a running stream must be started on a new output folder.
Effect: at 1 GB of input CPU 1673 -> 1530 s, shuffle 2.62 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 209 -> 138 MB; at 6 GB of input CPU 7932 -> 8035 s, shuffle 12.54 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 213 -> 138 MB; with hot keys, at 1 GB of input CPU 1367 -> 1363 s, shuffle 2.10 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 209 -> 138 MB.

@@ -18,6 +18,10 @@ from reelrank.streaming.runner import batch_stamp, start_batches, static_join, t
 TRENDING_DAYS = 7
 TRENDING_LENGTH = 10
 
+# A movie's counts for this many consecutive windows share a row, so that most likes touch one row
+# and not seven. The layout of the stream's checkpoint depends on it.
+_WINDOWS_PER_PERIOD = 4 * TRENDING_DAYS
+
 DAILY_ERRORS = (
     "day date, n_scored bigint, n_dropped bigint, mean_error double, rmse double, "
     "errors double, squares double"
@@ -55,9 +59,10 @@ def start_daily_errors(
 
 
 def _new_fans(ratings: DataFrame) -> DataFrame:
-    """A row of ``window_start, movie_id`` the first time that a user likes a movie in a window.
+    """A row of ``start, movie_id`` the first time that a user likes a movie in a window.
 
     The state holds the days on which each user liked each movie; windows are derived from them.
+    ``start`` is a window's first day, counted from 1970.
     """
     day = F.unix_date(utc_day(F.col("ts"))).alias("day")
     likes = thin_copies(ratings.where(is_like()).select(*PAIR, day).dropna()).distinct()
@@ -70,25 +75,43 @@ def _new_fans(ratings: DataFrame) -> DataFrame:
 
     earlier = F.filter("likes", lambda like: like["stamp"] != batch_stamp())
     gained = F.explode(F.array_except(windows(F.col("likes")), windows(earlier)))
-    starts = pairs.select(gained.alias("start"), "movie_id")
-    return starts.select(F.date_from_unix_date("start").alias("window_start"), "movie_id")
+    return pairs.select(gained.alias("start"), "movie_id")
+
+
+def _counts_by_period(fans: DataFrame) -> DataFrame:
+    """Rows of ``period, movie_id, counts``, with a count of fans for each window of the period."""
+    period = F.floor(F.col("start") / _WINDOWS_PER_PERIOD)
+    placed = fans.withColumns({"period": period, "offset": F.pmod("start", _WINDOWS_PER_PERIOD)})
+    counts = [F.count_if(F.col("offset") == offset) for offset in range(_WINDOWS_PER_PERIOD)]
+    return placed.groupBy("period", "movie_id").agg(F.array(*counts).alias("counts"))
+
+
+def _counts_by_window(periods: DataFrame) -> DataFrame:
+    """The counts of ``periods`` as ``window_start, movie_id, n_fans``, where there is a fan."""
+    counts = periods.select("period", "movie_id", F.posexplode("counts").alias("offset", "n_fans"))
+    start = (F.col("period") * _WINDOWS_PER_PERIOD + F.col("offset")).cast("int")
+    window_start = F.date_from_unix_date(start).alias("window_start")
+    return counts.where(F.col("n_fans") > 0).select(window_start, "movie_id", "n_fans")
+
+
+def _leaders(counts: DataFrame) -> DataFrame:
+    best = top_k(counts, TRENDING_LENGTH, [F.desc("n_fans"), "movie_id"], ["window_start"])
+    return best.select("window_start", "rank", "movie_id", "n_fans")
 
 
 def start_trending(
     ratings: DataFrame, movies: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the catalog movies with the most fans in each sliding week in the table ``trending``."""
-    fans = _new_fans(ratings).groupBy("window_start", "movie_id")
-    counts = fans.agg(F.count("*").alias("n_fans"))
+    counts = _counts_by_period(_new_fans(ratings))
 
     def rerank(changed: DataFrame, batch_id: int) -> None:
         table = Table(changed.sparkSession, f"{output_dir}/trending")
         listed = changed.join(movie_ids(movies), "movie_id", "left_semi")
-        # Counts only grow, so a movie that is neither in a list nor changed cannot enter one.
-        both = table.read(if_absent=TRENDING).drop("rank").unionByName(listed)
+        # Counts only grow, so only the leaders among the changed movies can enter a list.
+        both = table.read(if_absent=TRENDING).unionByName(_leaders(_counts_by_window(listed)))
         rivals = both.groupBy("window_start", "movie_id").agg(F.max("n_fans").alias("n_fans"))
-        best = top_k(rivals, TRENDING_LENGTH, [F.desc("n_fans"), "movie_id"], ["window_start"])
-        table.replace(best.select("window_start", "rank", "movie_id", "n_fans"), batch_id)
+        table.replace(_leaders(rivals), batch_id)
 
     return start_batches(counts, rerank, f"{output_dir}/checkpoints/trending", interval)
 
