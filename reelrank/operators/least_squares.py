Fold in cold ids without shuffling everyone's ratings

Symptom: For ten times the ratings, fold_in_cold_ids shuffled 86 times as much (2.2 to 192 MB) and took 13 times the CPU.
Evidence: Once the known users were too many to broadcast, all ratings were shuffled to find the cold ones (111 MB), and again for a hot-key probe (41 MB); the ratings were scanned six times.
Fix: The cold ids are found from the distinct ids, and their ratings are picked out once and stored for the fit. Those ids are broadcast only within the existing size limits; beyond them the ratings take one salted shuffle.
Effect: at 1 GB of input CPU 436 -> 372 s, shuffle 1.71 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 1.56 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 38 -> 67 MB; at 6 GB of input CPU 1488 -> 897 s, shuffle 10.12 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 16.24 -> 9.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 397 -> 331 s, shuffle 1.66 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 1.47 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 38 -> 67 MB.

@@ -13,7 +13,7 @@ from reelrank.functions.ratings import PAIR, is_valid
 from reelrank.kernels.arrays import to_matrix
 from reelrank.kernels.normal_equations import solve_sums
 from reelrank.model import FactorModel
-from reelrank.operators.skew import gather, skew_join
+from reelrank.operators.skew import gather, skew_join, vector_join
 from reelrank.sources.scratch import materialize
 
 DEFAULT_REG = 0.01
@@ -85,12 +85,24 @@ def fit_side(
     return solve(sums, rank, reg, background)
 
 
+def _cold_observations(observations: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """The observations whose ``key`` has no vector in ``known``."""
+    known_ids = known.select(F.col("id").alias(key))
+    if limits.fits_broadcast(known_ids):
+        return skew_join(observations, known_ids, key, "left_anti")
+    # Cold ids tend to be far fewer than known ones, and finding them shuffles ids, not ratings.
+    rated_ids = observations.select(key).distinct()
+    cold_ids = materialize(skew_join(rated_ids, known_ids, key, "left_anti", costly=True))
+    return vector_join(observations, cold_ids, key, "left_semi")
+
+
 def fold_in(model: FactorModel, ratings: DataFrame, reg: float = DEFAULT_REG) -> FactorModel:
     """Vectors for just the users and movies that ``model`` lacks, fitted to its stored vectors."""
     observations = as_observations(ratings)
 
     def fit_cold(key: str, known: DataFrame, fixed: DataFrame) -> DataFrame:
-        cold = skew_join(observations, known.select(F.col("id").alias(key)), key, "left_anti")
+        # Stored, or each of the fit's probes for hot keys would sift all ratings again.
+        cold = materialize(_cold_observations(observations, key, known))
         return materialize(with_counts(fit_side(cold, key, fixed, model.rank, reg)))
 
     return FactorModel(
