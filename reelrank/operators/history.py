@@ -51,12 +51,15 @@ def rating_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``change`` is ``updated`` for the former and ``inserted`` for the latter.
     """
-    # The semi join comes first so that a small delivery does not shuffle the stored table.
-    rivals = stored.join(incoming.select(*PAIR), PAIR, "left_semi")
-    compared = incoming.join(rivals.select(*PAIR, vote().alias("rival")), PAIR, "left")
-    winners = compared.where(F.col("rival").isNull() | (vote() > F.col("rival")))
-    change = F.when(F.col("rival").isNull(), "inserted").otherwise("updated")
-    return winners.select(*incoming.columns, change.alias("change"))
+    # The semi join keeps a small delivery from shuffling the stored table; a large one must anyway.
+    pairs = incoming.select(*PAIR)
+    rivals = stored.join(pairs, PAIR, "left_semi") if limits.fits_broadcast(pairs) else stored
+    offers = incoming.select(*PAIR, vote().alias("offer"))
+    compared = offers.join(rivals.alias("rival"), PAIR, "left")
+    is_new = F.col("rival.user_id").isNull()
+    winners = compared.where(is_new | (F.col("offer") > vote()))
+    change = F.when(is_new, "inserted").otherwise("updated")
+    return winners.select(*PAIR, "offer.rating", "offer.ts", change.alias("change"))
 
 
 def ends_of(pairs: DataFrame) -> DataFrame:

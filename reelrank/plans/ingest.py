@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import limits
 from reelrank.functions.ratings import PAIR, RATING_COLUMNS
 from reelrank.operators import lines
 from reelrank.operators.catalog import distinct_movies
@@ -56,7 +57,7 @@ def _quarantine(parsed: DataFrame, table: Table) -> None:
 
 
 def merge_rating_lines(delivered: DataFrame, table: Table) -> DataFrame:
-    """Upsert lines into a table of current ratings; returns ``user_id, movie_id, change``.
+    """Upsert lines into a table of current ratings; returns the rows written and their ``change``.
 
     The later rating of a pair wins, then the higher, so neither the order of deliveries nor their
     repetition matters.
@@ -66,11 +67,11 @@ def merge_rating_lines(delivered: DataFrame, table: Table) -> DataFrame:
         incoming = materialize(current_ratings(lines.accepted(parsed)))
     changes = materialize(rating_changes(incoming, table.read(if_absent=incoming.schema)))
     table.upsert(changes.select(RATING_COLUMNS), PAIR)
-    return changes.select(*PAIR, "change")
+    return changes
 
 
 def merge_movie_lines(delivered: DataFrame, table: Table) -> DataFrame:
-    """Upsert lines into a catalog table; returns ``movie_id, change``.
+    """Upsert lines into a catalog table; returns the rows written and their ``change``.
 
     Each movie takes its last accepted line, by file name and then position. Nothing is deleted.
     """
@@ -84,11 +85,22 @@ def merge_movie_lines(delivered: DataFrame, table: Table) -> DataFrame:
     changes = materialize(compared.where(~F.col("entry").eqNullSafe(F.col("stored"))))
     table.upsert(changes.select("movie_id", "entry.*"), ["movie_id"])
     change = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    return changes.select("movie_id", change.alias("change"))
+    return changes.select("movie_id", "entry.*", change.alias("change"))
 
 
-def _with_change(table: Table, changes: DataFrame, key: list[str]) -> DataFrame:
-    return table.read().join(changes, key, "left").fillna("kept", "change")
+def _with_change(before: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """The table that held ``before`` until a merge made ``changes``, with each row's ``change``."""
+    if limits.fits_broadcast(changes.select(key)):
+        # This reads the few changes twice, but unlike a full join it leaves the table unshuffled.
+        kept = before.join(changes, key, "left_anti")
+        return kept.withColumn("change", F.lit("kept")).unionByName(changes)
+    changed = F.col("change").isNotNull()
+    values = [
+        F.when(changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name)
+        for name in before.drop(*key).columns
+    ]
+    both = before.alias("old").join(changes.alias("new"), key, "full")
+    return both.select(*key, *values, "change").fillna("kept", "change")
 
 
 def ingest_ratings_csv(
@@ -117,7 +129,8 @@ def merge_rating_deliveries(
     table = Table(spark, f"{output_folder(spark, output_dir)}/current_ratings")
     if not table.exists():
         table.replace(current_ratings(data.ratings))
-    return _with_change(table, merge_rating_lines(data.rating_lines, table), PAIR)
+    before = table.read()
+    return _with_change(before, merge_rating_lines(data.rating_lines, table), PAIR)
 
 
 def merge_catalog_deliveries(
@@ -128,7 +141,8 @@ def merge_catalog_deliveries(
     table = Table(spark, f"{output_folder(spark, output_dir)}/catalog")
     if not table.exists():
         table.replace(distinct_movies(data.movies))
-    return _with_change(table, merge_movie_lines(data.movie_lines, table), ["movie_id"])
+    before = table.read()
+    return _with_change(before, merge_movie_lines(data.movie_lines, table), ["movie_id"])
 
 
 def export_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -50,7 +50,10 @@ def session_settings(spark, settings: dict):
 
 @contextmanager
 def shuffled(spark, tmp_path):
-    """Yields the ``rows`` and ``bytes`` that a block shuffles, read from an event log at its end."""
+    """Yields the ``rows`` and ``bytes`` that a block shuffles, read from an event log at its end.
+
+    ``scanned`` is the number of rows that it reads from tables.
+    """
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     (folder := tmp_path / "events").mkdir()
     conf = context.getConf().set("spark.eventLog.compress", "false")
@@ -71,6 +74,8 @@ def shuffled(spark, tmp_path):
         if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
             totals["rows"] += written["Shuffle Records Written"]
             totals["bytes"] += written["Shuffle Bytes Written"]
+        if read := event.get("Task Metrics", {}).get("Input Metrics"):
+            totals["scanned"] += read["Records Read"]
 
 
 def as_table(name: str, rows: list[tuple]) -> pa.Table:
